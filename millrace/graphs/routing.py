@@ -7,7 +7,7 @@ tile; only the remaining, exposed places go on to the next level. The tree stays
 result row, so its stops meet in one task at the end, for work that is nearly linear in their number.
 """
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterable, Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -74,7 +74,7 @@ def _lightest_tree(points: np.ndarray, edges: list[Edge]) -> Iterator[Edge]:
             yield edges[index]
 
 
-def _walk_around(tree: Iterator[Edge] | list[Edge], size: int) -> np.ndarray:
+def _walk_around(tree: Iterable[Edge], size: int) -> np.ndarray:
     neighbours = [[] for _ in range(size)]
     for start, end in tree:
         neighbours[start].append(end)
@@ -83,7 +83,7 @@ def _walk_around(tree: Iterator[Edge] | list[Edge], size: int) -> np.ndarray:
     while waiting:
         place, came_from = waiting.pop()
         order.append(place)
-        waiting.extend((other, place) for other in neighbours[place] if other != came_from)
+        waiting.extend((other, place) for other in sorted(neighbours[place]) if other != came_from)
     return np.array(order)
 
 

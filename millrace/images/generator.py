@@ -84,23 +84,32 @@ def train_generator(
     batch_size: int = 16,
     seed: int = 42,
 ) -> DataFrame:
-    """Train on all whole images, write both losses per epoch to `output`, and return newly drawn images."""
-    spark, random, history = files.sparkSession, np.random.default_rng(seed), []
-    parameters = _network(random, _NOISE, side * side * CHANNELS) + _network(random, side * side * CHANNELS, 1)
+    """Train on all whole images, write both losses per epoch to `output`, and return newly drawn images.
+
+    The two players circle around their equilibrium, so images are drawn from the mean of the generators of
+    the later half of the epochs (Yazici et al., 2019).
+    """
+    spark, random, values = files.sparkSession, np.random.default_rng(seed), side * side * CHANNELS
+    parameters = _network(random, _NOISE, values) + _network(random, values, 1)
+    history, generators = [], []
     shards = shuffled_shards(files.where(is_whole_image()), "path", fewest_rows=32 * batch_size)
     with cached_blocks(shards.select(*IMAGE_FIELDS), lambda batch: (resized(*batch.columns, side),)) as blocks:
         if not blocks.rows:
             raise ValueError("There are no whole images to train on.")
         for epoch in range(1, epochs + 1):
-            parameters = averaged_epoch(blocks, parameters, gradients, (seed, epoch), learning_rate, batch_size, _MEAN_DECAY)
-            history.append((epoch, *(loss / blocks.rows for loss in blocks.sum(partial(_block_losses, parameters, seed)))))
+            seeds = seed, epoch
+            parameters = averaged_epoch(blocks, parameters, gradients, seeds, learning_rate, batch_size, _MEAN_DECAY)
+            totals = blocks.sum(partial(_block_losses, parameters, seed))
+            history.append((epoch, *(total / blocks.rows for total in totals)))
+            generators.append(parameters[:4])
     local_frame(spark, history, "epoch int, generator_loss double, discriminator_loss double").write.parquet(output)
+    generator = [np.mean(versions, axis=0) for versions in zip(*generators[epochs // 2 :], strict=True)]
 
     @F.arrow_udf("binary")
     def draw(numbers: pa.Array) -> pa.Array:
-        noise = np.array([np.random.default_rng([seed, number]).standard_normal(_NOISE) for number in numbers.to_pylist()])
-        pixels = np.rint((np.tanh(_forward(parameters[:4], noise)[1]) + 1) / 2 * FULL_SCALE).astype(np.uint8)
-        return pa.array(map(bytes, pixels), pa.binary())
+        noise = [np.random.default_rng([seed, number]).standard_normal(_NOISE) for number in numbers.to_pylist()]
+        levels = (np.tanh(_forward(generator, np.array(noise))[1]) + 1) / 2
+        return pa.array(map(bytes, np.rint(levels * FULL_SCALE).astype(np.uint8)), pa.binary())
 
-    size = F.lit(side)
-    return spark.range(samples).select(F.col("id").alias("sample_no"), size.alias("height"), size.alias("width"), draw("id").alias("pixels"))
+    images = spark.range(samples).select("id", F.lit(side), F.lit(side), draw("id"))
+    return images.toDF("sample_no", *IMAGE_FIELDS)

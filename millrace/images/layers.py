@@ -44,9 +44,17 @@ def _cell_rows(
 
 
 def convolve(
-    images: DataFrame, kernels: np.ndarray, bias: float | np.ndarray = 0.05, stride: int = 1, padding: int = 1
+    images: DataFrame,
+    kernels: np.ndarray | None = None,
+    bias: float | np.ndarray = 0.05,
+    stride: int = 1,
+    padding: int = 1,
 ) -> DataFrame:
-    """Slide `kernels` over each zero-padded image scaled to [0, 1]; a cell has `z`, `relu` and `sigmoid`."""
+    """Slide filters over each zero-padded image scaled to [0, 1]; a cell has `z`, `relu` and `sigmoid`.
+
+    `kernels` is laid out like `filter_bank`, its default, and `bias` is one number or one per filter.
+    """
+    kernels = filter_bank() if kernels is None else kernels
     window = kernels.shape[1:3]
 
     def layer(image: np.ndarray) -> list[np.ndarray]:

@@ -4,14 +4,14 @@ from pyspark.sql import DataFrame, SparkSession
 
 from millrace.images.classifier import train_classifier, train_on_frozen_features
 from millrace.images.generator import train_generator
-from millrace.images.layers import convolve, filter_bank, pool
+from millrace.images.layers import convolve, pool
 from millrace.plans.lineage import scratch_path
 from millrace.sources.files import read_dataset, read_spread
 
 
 def image_convolution(spark: SparkSession, data_dir: str) -> DataFrame:
     """Eight 3 by 3 filters applied to every image."""
-    return convolve(read_spread(spark, data_dir, "image_files"), filter_bank())
+    return convolve(read_spread(spark, data_dir, "image_files"))
 
 
 def image_pooling(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,6 +1,6 @@
 """Fitting the Lotka-Volterra equations to many pairs of series at once.
 
-    d prey / dt     = prey * (prey_growth - predation * predators)
+    d prey / dt      = prey * (prey_growth - predation * predators)
     d predators / dt = predators * (conversion * prey - predator_death)
 
 Spark groups the series and deals them out; a task searches the rates of many of them together.
@@ -21,22 +21,29 @@ RATE_BOUNDS = {
     "predator_death": (0.1, 3.0),
     "conversion": (0.1, 3.0),
 }
+_LOW, _HIGH = np.array(list(RATE_BOUNDS.values())).T[..., None, None]
 
 _CANDIDATES = 60
 _CROSSOVER = 0.7
 _SUBSTEPS = 16
 _SERIES_PER_SEARCH = 128
+_POLISHING_STEPS = 10
+_DAMPINGS = np.geomspace(1e-9, 1e2, 12)
+_NUDGE = 1e-7
 
+# What a residual counts for once the model has blown up.
+_WORST_RESIDUAL = 1e6
 
-def weighted_errors(rates: np.ndarray, steps: np.ndarray) -> np.ndarray:
-    """The error of each candidate: `rates` is [rate, series, candidate] and `steps` [series, t, 4].
 
-    A step holds the prey, its weight, the predators and their weight. The model starts at the first
-    observations and is advanced by leapfrog steps, which keep both populations positive and cycles closed.
+def _residuals(rates: np.ndarray, steps: np.ndarray) -> np.ndarray:
+    """Weighted residuals as [series, candidate, residual], for `rates` as [rate, series, candidate].
+
+    `steps` is [series, t, 4]: the prey, its weight, the predators and their weight. The model starts at the
+    first observations and is advanced by leapfrog steps, which keep populations positive and cycles closed.
     """
     growth, predation, death, conversion = rates / _SUBSTEPS
     (prey, _, predators, _), *later = steps.transpose(1, 2, 0)[..., None]
-    errors = np.zeros(rates.shape[1:])
+    residuals = []
     with np.errstate(over="ignore", invalid="ignore"):
         for seen_prey, prey_weight, seen_predators, predator_weight in later:
             prey = prey * np.exp((growth - predation * predators) / 2)
@@ -44,27 +51,46 @@ def weighted_errors(rates: np.ndarray, steps: np.ndarray) -> np.ndarray:
                 predators = predators * np.exp(conversion * prey - death)
                 change = growth - predation * predators
                 prey *= np.exp(change if remaining else change / 2)
-            errors += prey_weight * (prey - seen_prey) ** 2 + predator_weight * (predators - seen_predators) ** 2
-    return np.nan_to_num(errors, nan=np.inf, posinf=np.inf)
+            residuals += [prey_weight**0.5 * (prey - seen_prey), predator_weight**0.5 * (predators - seen_predators)]
+    return np.fmin(np.stack(residuals, axis=-1), _WORST_RESIDUAL)
+
+
+def _errors(rates: np.ndarray, steps: np.ndarray) -> np.ndarray:
+    return np.square(_residuals(rates, steps)).sum(axis=-1)
+
+
+def _best(rates: np.ndarray, errors: np.ndarray) -> np.ndarray:
+    return rates[:, np.arange(len(errors)), errors.argmin(axis=1), None]
 
 
 def _evolve(steps: np.ndarray, generations: int, seed: int) -> np.ndarray:
-    """Differential evolution; returns the best rates and their error for each series.
+    """Find each series' best valley by differential evolution.
 
     All series share one sequence of random numbers, so a result does not depend on its neighbours.
     """
-    random, series = np.random.default_rng(seed), np.arange(len(steps))
-    low, high = np.array(list(RATE_BOUNDS.values())).T[..., None, None]
-    rates = np.repeat(random.uniform(low, high, (len(low), 1, _CANDIDATES)), len(steps), axis=1)
-    errors = weighted_errors(rates, steps)
+    random, shape = np.random.default_rng(seed), (len(RATE_BOUNDS), 1, _CANDIDATES)
+    rates = np.repeat(random.uniform(_LOW, _HIGH, shape), len(steps), axis=1)
+    errors = _errors(rates, steps)
     for _ in range(generations):
-        best = rates[:, series, errors.argmin(axis=1), None]
         spread = rates[..., random.permutation(_CANDIDATES)] - rates[..., random.permutation(_CANDIDATES)]
-        mutants = np.clip(best + random.uniform(0.5, 1.5, _CANDIDATES) * spread, low, high)
-        trials = np.where(random.random((len(low), 1, _CANDIDATES)) < _CROSSOVER, mutants, rates)
-        trial_errors = weighted_errors(trials, steps)
+        mutants = np.clip(_best(rates, errors) + random.uniform(0.5, 1.5, _CANDIDATES) * spread, _LOW, _HIGH)
+        trials = np.where(random.random(shape) < _CROSSOVER, mutants, rates)
+        trial_errors = _errors(trials, steps)
         rates, errors = np.where(trial_errors < errors, trials, rates), np.minimum(trial_errors, errors)
-    return np.column_stack([*rates[:, series, errors.argmin(axis=1)], errors.min(axis=1)])
+    return _best(rates, errors)
+
+
+def _polish(best: np.ndarray, steps: np.ndarray) -> np.ndarray:
+    """Descend to the valley's floor by Gauss-Newton steps, trying all dampings at once and keeping the best."""
+    identity = np.eye(len(RATE_BOUNDS))
+    for _ in range(_POLISHING_STEPS):
+        residuals = _residuals(best, steps)
+        slopes = (_residuals(best + _NUDGE * identity[:, None], steps) - residuals) / _NUDGE
+        curvatures = (slopes @ slopes.mT)[:, None] + _DAMPINGS[:, None, None] * identity
+        moves = np.linalg.pinv(curvatures, hermitian=True) @ (slopes @ residuals.mT)[:, None]
+        trials = np.dstack([best, np.clip(best - moves[..., 0].transpose(2, 0, 1), _LOW, _HIGH)])
+        best = _best(trials, _errors(trials, steps))
+    return best
 
 
 def fit_predator_prey(
@@ -79,7 +105,9 @@ def fit_predator_prey(
         for length in np.unique(lengths):
             alike = np.flatnonzero(lengths == length)
             for rows in np.split(alike, range(_SERIES_PER_SEARCH, len(alike), _SERIES_PER_SEARCH)):
-                fits[rows] = _evolve(matrix(histories.take(rows)).reshape(len(rows), -1, 4), generations, seed)
+                steps = matrix(histories.take(rows)).reshape(len(rows), -1, 4)
+                best = _polish(_evolve(steps, generations, seed), steps)
+                fits[rows] = np.hstack([*best, _errors(best, steps)])
         return list_array(fits)
 
     measurement = F.struct("t", F.col("series") == predator, F.array("observed", "weight").alias("numbers"))

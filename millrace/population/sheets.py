@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from millrace.functions.numbers import plain_decimal
 from millrace.operators.ordering import first_per_key
-from millrace.sources.files import read_delimited, store
+from millrace.sources.files import file_name, read_delimited, store
 
 AGE_STEP = 5
 AGES = range(0, 101, AGE_STEP)
@@ -20,7 +20,7 @@ def read_sheet_files(spark: SparkSession, path: str) -> DataFrame:
     """
     cells = [f"age_{age}" for age in AGES]
     schema = "row_no bigint, area_name string, area_code bigint, ref_year int, " + " string, ".join(cells) + " string"
-    sheet = F.regexp_extract("_metadata.file_name", r"([^.]*)\.csv$", 1)
+    sheet = F.regexp_extract(file_name(), r"([^.]*)\.csv$", 1)
     return read_delimited(spark, path, schema, header=False).select(
         "row_no", sheet.alias("sheet"), "area_name", "area_code", "ref_year", F.array(*cells).alias("cells")
     )

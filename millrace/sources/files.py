@@ -55,9 +55,14 @@ def write_delimited(frame: DataFrame, path: str, separator: str = ",") -> None:
     frame.write.options(**_DELIMITED_DIALECT).csv(path, sep=separator, header=True, lineSep="\n")
 
 
+def file_name() -> Column:
+    """The name of the file that a scanned row comes from, without Spark's percent-encoding."""
+    return F.url_decode(F.replace(F.col("_metadata.file_name"), F.lit("+"), F.lit("%2B")))
+
+
 def read_whole_texts(spark: SparkSession, path: str) -> DataFrame:
     """Read every file as one row: `name`, the file's name without its extension, and `text`."""
-    name = F.regexp_replace(F.col("_metadata.file_name"), r"\.[^.]*$", "")
+    name = F.regexp_replace(file_name(), r"\.[^.]*$", "")
     return spark.read.text(path, wholetext=True).select(name.alias("name"), F.col("value").alias("text"))
 
 

@@ -1,10 +1,11 @@
 """Recognising repeated requests in a stream, for a fixed time from first sight."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from millrace.audit.repeats import REQUEST_FIELDS, TTL_SECONDS, mark_repeats
+from millrace.audit.repeats import REQUEST_FIELDS, TTL_SECONDS, mark_repeats, state_changing_requests
+from millrace.audit.trail import AUDIT_SCHEMA
 from millrace.functions.times import seconds_between
 from millrace.plans.lineage import materialize
 from millrace.plans.shaping import overall
@@ -46,3 +47,11 @@ def start_repeat_detection(
         anchors.replace(marked.where(~F.col("is_repeat") & (age < ttl_seconds)), label)
 
     return start(for_each_batch(requests, judge), table, interval_seconds)
+
+
+def watch_archive_for_repeats(
+    spark: SparkSession, archive: str, table: str, ttl_seconds: int = TTL_SECONDS, interval_seconds: int | None = 10
+) -> StreamingQuery:
+    """Mark repeated requests as JSON-lines files of the audit trail arrive in a folder, in time order."""
+    requests = state_changing_requests(spark.readStream.json(archive, AUDIT_SCHEMA))
+    return start_repeat_detection(requests, table, ttl_seconds, interval_seconds)

@@ -3,32 +3,20 @@ import os
 import pytest
 
 from millrace.session import build_session
-from millrace.settings import BLOCK_ROWS, BROADCAST_BYTES, ROWS_PER_TASK
-
-pytest.register_assert_rewrite("tests.support")
-
-# Under these settings a few rows take the paths of large data: shuffled joins, split keys, many slices.
-LARGE_DATA_SETTINGS = {
-    BROADCAST_BYTES.name: "0",
-    ROWS_PER_TASK.name: "5",
-    BLOCK_ROWS.name: "7",
-    "spark.sql.autoBroadcastJoinThreshold": "-1",
-    "spark.sql.adaptive.coalescePartitions.enabled": "false",
-    "spark.sql.execution.arrow.maxRecordsPerBatch": "16",
-}
+from tests.support import LARGE_DATA_SETTINGS, settings
 
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
     """A session in a time zone far from UTC, on which no result may depend."""
-    settings = {
+    overrides = {
         "spark.sql.shuffle.partitions": "8",
         "spark.driver.memory": "8g",
         "spark.ui.showConsoleProgress": "false",
         "spark.sql.session.timeZone": "Asia/Kathmandu",
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
     }
-    session = build_session("millrace-tests", "local[*]", settings)
+    session = build_session("millrace-tests", "local[*]", overrides)
     session.sparkContext.setLogLevel("ERROR")
     yield session
     session.stop()
@@ -37,12 +25,8 @@ def spark(tmp_path_factory):
 @pytest.fixture(params=["small_data", "large_data"])
 def any_scale(request, spark):
     """The session, once as it is and once with every size limit set very low."""
-    settings = LARGE_DATA_SETTINGS if request.param == "large_data" else {}
-    for name, value in settings.items():
-        spark.conf.set(name, value)
-    yield spark
-    for name in settings:
-        spark.conf.unset(name)
+    with settings(spark, LARGE_DATA_SETTINGS if request.param == "large_data" else {}):
+        yield spark
 
 
 @pytest.fixture(scope="session")
@@ -53,3 +37,7 @@ def data_root():
 @pytest.fixture(scope="session")
 def data_dir(data_root):
     return f"{data_root}/sf0.01"
+
+
+def pytest_make_parametrize_id(argname):
+    return "sql" if argname == "statement" else None

@@ -2,7 +2,8 @@
 
 import json
 import math
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator, Mapping
+from contextlib import contextmanager
 from datetime import UTC, datetime, timedelta
 from pathlib import Path
 
@@ -11,11 +12,33 @@ import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 
 from millrace.audit.trail import AUDIT_SCHEMA
+from millrace.settings import BLOCK_ROWS, BROADCAST_BYTES, ROWS_PER_TASK
 from millrace.sources.local import local_frame
 from millrace.sources.logs import LOG_SCHEMA
 
 NOON = datetime(2025, 3, 1, 12, tzinfo=UTC)
 
+# Under these settings a few rows take the paths of large data: shuffled joins, split keys, many slices.
+LARGE_DATA_SETTINGS = {
+    BROADCAST_BYTES.name: "0",
+    ROWS_PER_TASK.name: "5",
+    BLOCK_ROWS.name: "7",
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.adaptive.coalescePartitions.enabled": "false",
+    "spark.sql.execution.arrow.maxRecordsPerBatch": "16",
+}
+
+
+@contextmanager
+def settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
+    for name, value in values.items():
+        spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        for name in values:
+            spark.conf.unset(name)
+
 
 def frame(spark: SparkSession, rows: Iterable[tuple], schema: str) -> DataFrame:
     """Rows in several partitions, so that nothing can rely on their order."""
@@ -68,7 +91,7 @@ def run_sql(sql: str, data_dir: str) -> tuple[list[str], list[tuple]]:
 
 def assert_matches_sql(result: DataFrame, sql: str, data_dir: str) -> None:
     columns, expected = run_sql(sql, data_dir)
-    assert result.columns == columns
+    assert result.columns == columns, f"found the columns {result.columns}, wanted {columns}"
     assert_rows(result, expected)
 
 
