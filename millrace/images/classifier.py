@@ -17,7 +17,7 @@ from millrace.functions.rules import recode
 from millrace.images.folder import with_folder_labels
 from millrace.images.pixels import CHANNELS, FULL_SCALE, IMAGE_FIELDS, is_whole_image, resized
 from millrace.learning.descent import Parameters, averaged_epoch, log_losses, sigmoid
-from millrace.learning.estimators import fit_all, score_all
+from millrace.learning.estimators import fit, score
 from millrace.operators.blocks import Sums, cached_blocks, list_array
 from millrace.plans.lineage import materialize
 from millrace.plans.shaping import shuffled_shards
@@ -154,5 +154,5 @@ def train_on_frozen_features(
         return list_array(extract(resized(heights, widths, pixels, side)).astype(float))
 
     examples = materialize(images.withColumn("features", features(*IMAGE_FIELDS)).drop(*IMAGE_FIELDS))
-    head = fit_all({"head": LogisticRegression(maxIter=30, regParam=0.001)}, _split(examples, "train"))
-    return _report(score_all(head, _split(examples, "val", "test")).withColumnRenamed("score", "probability"), output)
+    head = fit(LogisticRegression(maxIter=30, regParam=0.001), _split(examples, "train"))
+    return _report(score(head, _split(examples, "val", "test")).withColumnRenamed("score", "probability"), output)

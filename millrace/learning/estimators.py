@@ -1,13 +1,13 @@
-"""Fitting and applying several MLlib classifiers to the same examples."""
+"""Fitting MLlib classifiers to examples, and training several models side by side."""
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
 
 from pyspark import inheritable_thread_target
 from pyspark.ml import Estimator, Model
 from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from millrace.plans.lineage import materialize
@@ -15,25 +15,30 @@ from millrace.plans.lineage import materialize
 _TWO_CLASSES = {"ml_attr": {"type": "nominal", "num_vals": 2}}
 
 
-def _as_vectors(examples: DataFrame) -> DataFrame:
+def as_vectors(examples: DataFrame) -> DataFrame:
     return examples.withColumn("features", array_to_vector("features"))
 
 
-def fit_all(estimators: Mapping[str, Estimator], training: DataFrame) -> dict[str, Model]:
-    """Fit the estimators side by side; a tree's deep levels are small jobs that leave most cores idle."""
-    training = _as_vectors(training).withMetadata("label", _TWO_CLASSES)
-    in_this_session = inheritable_thread_target(training.sparkSession)
-    with ThreadPoolExecutor(len(estimators)) as pool:
-        fits = {name: pool.submit(in_this_session(estimator.fit), training) for name, estimator in estimators.items()}
-        return {name: fit.result() for name, fit in fits.items()}
-
-
-def score_all(models: Mapping[str, Model], examples: DataFrame) -> DataFrame:
-    """One row per example and `model`, with the probability of label 1 as `score`; computed once."""
-    kept = examples.drop("features").columns
-    score = vector_to_array(F.col("probability"))[1].alias("score")
-    parts = (
-        model.transform(_as_vectors(examples)).select(F.lit(name).alias("model"), *kept, score)
-        for name, model in models.items()
-    )
-    return reduce(DataFrame.union, map(materialize, parts))
+def fit(estimator: Estimator, training: DataFrame) -> Model:
+    """Fit a classifier of two classes, even if the examples show only one."""
+    return estimator.fit(as_vectors(training).withMetadata("label", _TWO_CLASSES))
+
+
+def score(model: Model, examples: DataFrame) -> DataFrame:
+    """Replace the features by `score`, the probability of label 1."""
+    probability = vector_to_array(F.col("probability"))[1].alias("score")
+    return model.transform(as_vectors(examples)).select(*examples.drop("features").columns, probability)
+
+
+def side_by_side(spark: SparkSession, experiments: Mapping[str, Callable[[], DataFrame]]) -> DataFrame:
+    """Run experiments at the same time and stack their results, with each one's name as `model`.
+
+    Training a tree is a chain of small jobs, which alone would leave most cores idle.
+    """
+
+    def run(name: str) -> DataFrame:
+        return materialize(experiments[name]().select(F.lit(name).alias("model"), "*"))
+
+    with ThreadPoolExecutor(len(experiments)) as pool:
+        results = [pool.submit(inheritable_thread_target(spark)(run), name) for name in experiments]
+        return reduce(DataFrame.unionByName, (result.result() for result in results))

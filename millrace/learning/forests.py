@@ -1,0 +1,157 @@
+"""Deep random forests whose trees are never assembled in one place.
+
+MLlib shuffles a histogram for every node and keeps the whole forest in one process, and a deep forest has
+millions of nodes. So MLlib grows only the crowns, the top levels where nodes are few and hold many rows. The
+rows under each crown leaf are then shuffled to one task, which grows the rest of that branch in memory
+(Gieseke and Igel, 2018). The branches stay in a DataFrame.
+"""
+
+import math
+from dataclasses import dataclass
+from itertools import accumulate
+
+import numpy as np
+import pyarrow as pa
+from pyspark.ml.classification import RandomForestClassificationModel, RandomForestClassifier
+from pyspark.ml.functions import vector_to_array
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from millrace.functions.hashing import draw
+from millrace.functions.numbers import thresholds_reached
+from millrace.learning.estimators import as_vectors, fit
+from millrace.operators.blocks import matrix, summarize_against
+from millrace.operators.joins import lookup
+from millrace.plans.lineage import materialize
+from millrace.plans.shaping import spread_by
+from millrace.settings import ROWS_PER_TASK
+
+_BINS = 32
+_ROWS_FOR_BIN_EDGES = 10_000
+_CROWN_DEPTHS = (2, 12)
+_BRANCH = ["tree", "leaf"]
+
+# A branch is a table of nodes. Rows up to `split_bin` in `feature` go to `left`, the others to `left` + 1.
+# A leaf sends all rows to itself.
+_NODE_FIELDS = {"feature": "bigint", "split_bin": "bigint", "left": "bigint", "probability": "double"}
+
+
+def _codes(rows: pa.Table) -> np.ndarray:
+    return np.frombuffer(b"".join(rows["codes"].to_numpy()), np.uint8).reshape(rows.num_rows, -1)
+
+
+def _impurity(weights: np.ndarray) -> np.ndarray:
+    """Half the weighted Gini impurity of class weights along the first axis; 0 for an empty side."""
+    return weights[0] * weights[1] / np.maximum(weights[0] + weights[1], 1e-300)
+
+
+def _grow(
+    codes: np.ndarray, labels: np.ndarray, weights: np.ndarray, depth: int, random: np.random.Generator
+) -> list[np.ndarray]:
+    """Grow a branch level by level, trying the square root of the number of features at every node."""
+    features, tries = codes.shape[1], math.ceil(math.sqrt(codes.shape[1]))
+    rows, node_of = np.arange(len(codes)), np.zeros(len(codes), int)
+    levels, first, nodes = [], 0, 1
+    while nodes:
+        tried = random.random((nodes, features)).argpartition(tries - 1)[:, :tries]
+        slots = (labels[rows] * nodes + node_of)[:, None] * tries + np.arange(tries)
+        cells = slots * _BINS + codes[rows[:, None], tried[node_of]]
+        histograms = np.bincount(cells.ravel(), weights[rows].repeat(tries), 2 * nodes * tries * _BINS)
+        below = histograms.reshape(2, nodes, tries, _BINS).cumsum(axis=3)
+        total = below[..., -1:]
+        gains = (_impurity(total) - _impurity(below) - _impurity(total - below)).reshape(nodes, -1)
+
+        splits = (gains.max(axis=1) > 1e-9) & (len(levels) < depth)
+        best_try, best_bin = np.divmod(gains.argmax(axis=1), _BINS)
+        feature, split_bin = tried[np.arange(nodes), best_try], np.where(splits, best_bin, _BINS)
+        first_child = 2 * (splits.cumsum() - 1)
+        left = first + np.where(splits, nodes + first_child, np.arange(nodes))
+        levels.append((feature, split_bin, left, total[1, :, 0, 0] / total[:, :, 0, 0].sum(axis=0)))
+
+        rows, node_of = rows[splits[node_of]], node_of[splits[node_of]]
+        node_of = first_child[node_of] + (codes[rows, feature[node_of]] > split_bin[node_of])
+        first, nodes = first + nodes, 2 * splits.sum()
+    return [np.concatenate(column) for column in zip(*levels, strict=True)]
+
+
+def _votes(rows: pa.Table, branches: pa.Table) -> pa.Table:
+    codes, everyone = _codes(rows), np.arange(rows.num_rows)
+    votes, shares = np.zeros((2, rows.num_rows))
+    for index, share in enumerate(branches["share"].to_pylist()):
+        feature, split_bin, left, probability = (branches[name][index].values.to_numpy() for name in _NODE_FIELDS)
+        nodes, previous = np.zeros(rows.num_rows, int), None
+        while not np.array_equal(nodes, previous):
+            nodes, previous = left[nodes] + (codes[everyone, feature[nodes]] > split_bin[nodes]), nodes
+        votes += share * probability[nodes]
+        shares += share
+    return pa.table({"id": rows["id"], "votes": votes, "shares": shares})
+
+
+@dataclass(frozen=True)
+class _Crowns:
+    model: RandomForestClassificationModel
+    bin_edges: np.ndarray
+
+    def place(self, examples: DataFrame) -> DataFrame:
+        """One row per example and `tree`, with its `leaf` and with a byte per feature as `codes`."""
+        bin_edges = self.bin_edges
+
+        @F.arrow_udf("binary")
+        def encode(features: pa.Array) -> pa.Array:
+            codes = np.column_stack(list(map(np.searchsorted, bin_edges, matrix(features).T))).astype(np.uint8)
+            return pa.array(map(bytes, codes), pa.binary())
+
+        routed = self.model.transform(as_vectors(examples.withColumn("codes", encode("features"))))
+        kept = [*examples.drop("features").columns, "codes"]
+        placed = materialize(routed.select(*kept, vector_to_array(F.col("leaves")).cast("array<int>").alias("leaves")))
+        return placed.select(*kept, F.posexplode("leaves").alias(*_BRANCH))
+
+
+@dataclass(frozen=True)
+class DeepForest:
+    crowns: _Crowns
+    branches: DataFrame
+
+    def score(self, examples: DataFrame) -> DataFrame:
+        """Replace the features of examples with unique ids by `score`, the mean probability of label 1."""
+        placed = self.crowns.place(examples.select("id", "features"))
+        votes = summarize_against(placed, self.branches, _votes, "id bigint, votes double, shares double", _BRANCH)
+        scores = votes.groupBy("id").agg((F.sum("votes") / F.sum("shares")).alias("score"))
+        return examples.drop("features").join(scores, "id")
+
+
+def _bootstrap_count(key: Column, seed: int) -> Column:
+    """How often a bootstrap sample draws a row, which follows a Poisson distribution of mean 1."""
+    cumulative = accumulate(math.exp(-1) / math.factorial(count) for count in range(12))
+    return thresholds_reached(draw(key, seed, "bootstrap", 2**40) / 2**40, list(cumulative))
+
+
+def grow_forest(training: DataFrame, trees: int, depth: int, seed: int, weight: str | None = None) -> DeepForest:
+    """Train a forest on examples, optionally weighted by a column.
+
+    The crowns get deeper as the data grows. Where a crown leaf still has too many rows for one task, they
+    are dealt out to several branches, which share that tree's vote.
+    """
+    rows_per_task, (shallowest, deepest) = ROWS_PER_TASK.of(training), _CROWN_DEPTHS
+    training = training.select("id", "label", "features", (F.col(weight) if weight else F.lit(1.0)).alias("weight"))
+    crown_depth = min(shallowest + (training.count() // rows_per_task).bit_length(), deepest, depth)
+    estimator = RandomForestClassifier(
+        numTrees=trees, maxDepth=crown_depth, weightCol="weight", leafCol="leaves", seed=seed
+    )
+    sample = training.orderBy(F.xxhash64("id")).limit(_ROWS_FOR_BIN_EDGES).toArrow()["features"]
+    crowns = _Crowns(fit(estimator, training), np.quantile(matrix(sample), np.arange(1, _BINS) / _BINS, axis=0).T)
+
+    def grow_branch(rows: pa.Table) -> pa.Table:
+        tree, leaf, part, parts = (rows[name][0].as_py() for name in (*_BRANCH, "part", "parts"))
+        random = np.random.default_rng([seed, tree, leaf, part])
+        nodes = _grow(_codes(rows), rows["label"].to_numpy(), rows["weight"].to_numpy(), depth - crown_depth, random)
+        branch = {"tree": np.int32(tree), "leaf": np.int32(leaf), "share": 1 / parts}
+        return pa.Table.from_pylist([branch | dict(zip(_NODE_FIELDS, nodes, strict=True))])
+
+    draws = _bootstrap_count(F.struct("id", "tree"), seed)
+    drawn = crowns.place(training).withColumn("weight", F.col("weight") * draws).where(F.col("weight") > 0)
+    parts = drawn.groupBy(*_BRANCH).agg(F.ceil(F.count("*") / rows_per_task).alias("parts"))
+    dealt = lookup(drawn, parts, _BRANCH).withColumn("part", F.pmod(F.xxhash64("id", "tree"), "parts")).drop("id")
+    schema = "tree int, leaf int, share double" + "".join(f", {n} array<{t}>" for n, t in _NODE_FIELDS.items())
+    task = [*_BRANCH, "part"]
+    return DeepForest(crowns, materialize(spread_by(dealt, task).groupBy(*task).applyInArrow(grow_branch, schema)))

@@ -1,16 +1,19 @@
-"""Decision trees and random forests, trained by MLlib and judged on held-out examples."""
+"""Decision trees and random forests, judged on held-out examples."""
 
 import math
+from functools import partial
 
+from pyspark.ml import Estimator
 from pyspark.ml.classification import DecisionTreeClassifier, RandomForestClassifier
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from millrace.learning.estimators import fit_all, score_all
+from millrace.learning.estimators import fit, score, side_by_side
 from millrace.learning.evaluation import CONFUSION, RATES, curves, metrics, score_steps
 from millrace.learning.examples import split_examples, with_class_weights
-from millrace.operators.joins import lookup
+from millrace.learning.forests import grow_forest
 from millrace.plans.lineage import materialize
+from millrace.plans.shaping import overall
 
 SHALLOW, DEEP, DEEPEST = 3, 20, 30
 FOREST_SIZE = 100
@@ -18,14 +21,18 @@ FOREST_SIZE = 100
 
 def compare_trees(examples: DataFrame, output: str, seed: int = 42) -> DataFrame:
     """Test a shallow and a deep tree and forest, and write their ROC and precision-recall curves."""
-    estimators = {
-        "small_tree": DecisionTreeClassifier(maxDepth=SHALLOW, seed=seed),
-        "deep_tree": DecisionTreeClassifier(maxDepth=DEEP, seed=seed),
-        "small_forest": RandomForestClassifier(numTrees=FOREST_SIZE, maxDepth=SHALLOW, seed=seed),
-        "deep_forest": RandomForestClassifier(numTrees=FOREST_SIZE, maxDepth=DEEP, seed=seed),
-    }
     training, test = split_examples(examples)
-    steps = materialize(score_steps(score_all(fit_all(estimators, training), test), ["model"]))
+
+    def tested(estimator: Estimator) -> DataFrame:
+        return score(fit(estimator, training), test)
+
+    experiments = {
+        "small_tree": partial(tested, DecisionTreeClassifier(maxDepth=SHALLOW, seed=seed)),
+        "deep_tree": partial(tested, DecisionTreeClassifier(maxDepth=DEEP, seed=seed, cacheNodeIds=True)),
+        "small_forest": partial(tested, RandomForestClassifier(numTrees=FOREST_SIZE, maxDepth=SHALLOW, seed=seed)),
+        "deep_forest": lambda: grow_forest(training, FOREST_SIZE, DEEP, seed).score(test),
+    }
+    steps = materialize(score_steps(side_by_side(examples.sparkSession, experiments), ["model"]))
     curves(steps, ["model"]).write.parquet(output, partitionBy="model")
     return metrics(steps, ["model"], {">0.5": F.col("score") > 0.5}).select(
         "model",
@@ -42,35 +49,40 @@ def compare_trees(examples: DataFrame, output: str, seed: int = 42) -> DataFrame
 def screen_for_recall(examples: DataFrame, output: str, threshold: float = 0.2, seed: int = 42) -> DataFrame:
     """Score the test split with a class-balanced forest and a low threshold; its metrics go to `output`."""
     training, test = split_examples(examples)
-    forest = RandomForestClassifier(numTrees=FOREST_SIZE, maxDepth=DEEP, weightCol="class_weight", seed=seed)
-    scored = score_all(fit_all({"balanced_forest": forest}, with_class_weights(training, F.col("label"))), test)
-    is_flagged = F.col("score") >= threshold
-    metrics(score_steps(scored, ["model"]), ["model"], {f">={threshold}": is_flagged}).write.parquet(output)
+    forest = grow_forest(with_class_weights(training, F.col("label")), FOREST_SIZE, DEEP, seed, "class_weight")
+    scored, is_flagged = materialize(forest.score(test)), F.col("score") >= threshold
+    metrics(score_steps(scored, []), [], {f">={threshold}": is_flagged}).write.parquet(output)
     return scored.select("id", "label", F.col("score").alias("probability"), is_flagged.cast("int").alias("predicted"))
 
 
-def decision_surfaces(examples: DataFrame, step: float = 0.05, border: float = 0.5, seed: int = 1) -> DataFrame:
-    """Predict on a grid around examples of two features, with trees of several depths and leaf sizes."""
-    estimators = {
-        "depth_2": DecisionTreeClassifier(maxDepth=2, seed=seed),
-        "depth_5": DecisionTreeClassifier(maxDepth=5, seed=seed),
-        "deep": DecisionTreeClassifier(maxDepth=DEEPEST, seed=seed),
-        "leaf_5": DecisionTreeClassifier(maxDepth=DEEPEST, minInstancesPerNode=5, seed=seed),
-    }
-    training, test = split_examples(examples, test_share=0.3, seed=seed)
-    models = fit_all(estimators, training)
-
+def _grid_around(examples: DataFrame, step: float, border: float) -> DataFrame:
     features = [F.col("features")[index] for index in (0, 1)]
-    extents = training.agg(*(F.array(F.min(feature) - border, F.max(feature) + border) for feature in features)).first()
+    extents = examples.agg(*(F.array(F.min(each) - border, F.max(each) + border) for each in features)).first()
     grid = examples.sparkSession.range(1, numPartitions=1).drop("id")
     for axis, (low, high) in zip("xy", extents, strict=True):
         last_step = math.ceil((high - 1e-9 - low) / step) - 1
         grid = grid.withColumn(f"{axis}_step", F.explode(F.sequence(F.lit(0), F.lit(last_step))))
         grid = grid.withColumn(axis, low + F.col(f"{axis}_step") * step)
+    return grid.withColumn("features", F.array("x", "y"))
 
-    predicted = (F.col("score") > 0.5).cast("int")
-    accuracy = F.avg((predicted == F.col("label")).cast("int")).alias("test_accuracy")
-    surfaces = score_all(models, grid.withColumn("features", F.array("x", "y")))
-    return lookup(surfaces, score_all(models, test).groupBy("model").agg(accuracy), ["model"]).select(
-        "model", "x_step", "y_step", "x", "y", predicted.alias("predicted"), "test_accuracy"
-    )
+
+def decision_surfaces(examples: DataFrame, step: float = 0.05, border: float = 0.5, seed: int = 1) -> DataFrame:
+    """Predict on a grid around examples of two features, with trees of several depths and leaf sizes."""
+    training, test = split_examples(examples, test_share=0.3, seed=seed)
+    grid, predicted = _grid_around(training, step, border), (F.col("score") > 0.5).cast("int")
+
+    def surface(depth: int, leaf_size: int = 1) -> DataFrame:
+        estimator = DecisionTreeClassifier(maxDepth=depth, minInstancesPerNode=leaf_size, seed=seed, cacheNodeIds=True)
+        tree = fit(estimator, training)
+        accuracy = overall(score(tree, test), F.avg((predicted == F.col("label")).cast("int")))
+        return score(tree, grid).select(
+            "x_step", "y_step", "x", "y", predicted.alias("predicted"), accuracy.alias("test_accuracy")
+        )
+
+    experiments = {
+        "depth_2": partial(surface, 2),
+        "depth_5": partial(surface, 5),
+        "deep": partial(surface, DEEPEST),
+        "leaf_5": partial(surface, DEEPEST, leaf_size=5),
+    }
+    return side_by_side(examples.sparkSession, experiments)
