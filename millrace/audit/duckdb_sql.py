@@ -25,7 +25,8 @@ _RUNS = f"""{CALLS},
 starts AS (
     FROM submissions WHERE ts IS NOT NULL
     QUALIFY row_number() OVER (PARTITION BY submission_id ORDER BY ts, args) = 1),
-reports AS (SELECT submission_id, ts, {json_string("result_preview", "status")} AS reported FROM timed WHERE status = 'OK'),
+reports AS (SELECT submission_id, ts, {json_string("result_preview", "status")} AS reported FROM timed
+    WHERE status = 'OK'),
 runs AS (
     SELECT s.job_type, s.ts AS started_at, r.ts AS ended_at, coalesce(reported, 'RUNNING') AS final_status,
         epoch_us(r.ts) - epoch_us(s.ts) AS micros
@@ -58,7 +59,8 @@ samples(metric, label1, label2, label3, amount) AS (
     SELECT 'requests', source, tool, if(status = 'OK', 'success', 'error'), 1 FROM timed WHERE status IN ('OK', 'ERROR')
     UNION ALL SELECT 'jobs_submitted', job_type, if(status = 'OK', 'success', 'submitted'), NULL, 1
         FROM timed WHERE tool = 'submit_job' AND status IN ('STARTED', 'OK')
-    UNION ALL SELECT 'messages_produced', topic, NULL, NULL, 1 FROM timed WHERE tool = 'produce_sample' AND status = 'OK'
+    UNION ALL SELECT 'messages_produced', topic, NULL, NULL, 1 FROM timed WHERE tool = 'produce_sample'
+        AND status = 'OK'
     UNION ALL SELECT 'messages_consumed', topic, NULL, NULL, {json_integer("result_preview", "count")}
         FROM timed WHERE tool = 'consume_sample' AND status = 'OK'
     UNION ALL SELECT 'rows_written', {json_string("args", "table")}, NULL, NULL,
@@ -77,12 +79,14 @@ spans AS (
     WHERE status IN ('OK', 'ERROR') AND ts >= started_at GROUP BY source, tool, request_id)
 SELECT source, tool, upper_bound, count(*) FILTER (seconds <= upper_bound::DOUBLE) AS bucket_count,
     count(*) AS call_count, sum(seconds) AS duration_sum
-FROM (SELECT *, unnest(split('0.005 0.01 0.025 0.05 0.1 0.25 0.5 1 2.5 5 10 30 60 +Inf', ' ')) AS upper_bound FROM spans)
+FROM (SELECT *, unnest(split('0.005 0.01 0.025 0.05 0.1 0.25 0.5 1 2.5 5 10 30 60 +Inf', ' ')) AS upper_bound
+    FROM spans)
 GROUP BY ALL"""
 
 ACTIVE_JOBS = f"""WITH {_RUNS},
 changes(job_type, ts, step) AS (
-    SELECT job_type, started_at, 1 FROM runs UNION ALL SELECT job_type, ended_at, -1 FROM runs WHERE ended_at IS NOT NULL)
+    SELECT job_type, started_at, 1 FROM runs UNION ALL SELECT job_type, ended_at, -1 FROM runs
+        WHERE ended_at IS NOT NULL)
 SELECT job_type, ts, count(*) FILTER (step = 1) AS started, count(*) FILTER (step = -1) AS ended,
     (sum(sum(step)) OVER (PARTITION BY job_type ORDER BY ts))::BIGINT AS active
 FROM changes GROUP BY job_type, ts"""
@@ -99,7 +103,8 @@ FROM (SELECT *, unnest(split('5 10 30 60 120 300 600 1800 3600 +Inf', ' ')) AS u
 WHERE micros IS NOT NULL GROUP BY ALL"""
 
 TOPIC_RELATIONS = f"""WITH {CALLS}
-SELECT submission_id, job_type, input_topic AS topic, 'consume' AS operation FROM submissions WHERE input_topic IS NOT NULL
+SELECT submission_id, job_type, input_topic AS topic, 'consume' AS operation FROM submissions
+    WHERE input_topic IS NOT NULL
 UNION
 SELECT s.submission_id, s.job_type, c.topic, c.tool FROM submissions s JOIN calls c USING (request_id)
 WHERE c.status = 'OK' AND c.topic IS NOT NULL"""

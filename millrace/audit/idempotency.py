@@ -55,9 +55,9 @@ def cached_results(audit: DataFrame) -> DataFrame:
     Errors are never cached and the cache never expires.
     """
     keys = ["request_id", "tool"]
-    rows = timed(audit.select(*keys, "ts", "status", "result_preview", F.struct("*").alias("row")).distinct())
-    success = F.struct("ts", F.col("result_preview").isNull().alias("is_empty"), "result_preview")
-    rows = materialize(rows.select(*keys, "ts", "status", F.when(F.col("status") == OK, success).alias("success")))
+    result = F.struct("ts", F.col("result_preview").isNull().alias("is_empty"), "result_preview")
+    success = F.when(F.col("status") == OK, result).alias("success")
+    rows = materialize(timed(audit.distinct()).select(*keys, "ts", "status", success))
     calls = materialize(
         rows.groupBy(*keys)
         .agg(F.count_if(F.col("status") == STARTED).alias("deliveries"), F.min("success").alias("cached"))

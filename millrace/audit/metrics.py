@@ -45,7 +45,9 @@ def labelled_metrics(audit: DataFrame) -> DataFrame:
         ),
         _sample("messages_produced", is_call("produce_sample", OK), [topic]),
         _sample("messages_consumed", is_call("consume_sample", OK), [topic], json.integer(outcome("count"))),
-        _sample("rows_written", is_call("write", OK), [json.string(argument("table"))], json.integer(outcome("written"))),
+        _sample(
+            "rows_written", is_call("write", OK), [json.string(argument("table"))], json.integer(outcome("written"))
+        ),
     ]
     counters = (
         rows.select(F.inline(F.array(*increments)))

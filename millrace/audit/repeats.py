@@ -17,7 +17,7 @@ from millrace.functions.strings import joined
 from millrace.functions.times import MICROS_PER_SECOND
 from millrace.operators.joins import as_of_join, measured_join
 from millrace.operators.ordering import top_rows
-from millrace.plans.lineage import Gathered, materialize
+from millrace.plans.lineage import Gathered, materialize, spill
 
 REQUEST_FIELDS = ("ts", "request_id", "tool", "args")
 REQUEST_ORDER = ("ts", "request_id", "args")
@@ -70,7 +70,7 @@ def _anchors(requests: DataFrame, ttl_micros: int, listed_per_period: int) -> Da
         if cut.isEmpty():
             break
         resumed = measured_join(pending.drop("origin"), cut, ["likeness"], "inner")
-        pending = materialize(resumed.where(micros >= F.col("origin")))
+        pending = spill(resumed.where(micros >= F.col("origin")))
 
     return found.rows().select(
         "likeness",

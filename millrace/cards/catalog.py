@@ -6,8 +6,8 @@ from pyspark.sql import functions as F
 from millrace.functions import json
 from millrace.functions.numbers import ceil_quotient
 from millrace.functions.rules import recode
-from millrace.operators.ordering import number_rows
 from millrace.plans.shaping import evaluate_once
+from millrace.sources.files import with_positions
 
 CARD_SCHEMA = {
     "id": json.string,
@@ -29,13 +29,7 @@ RARITY_RANKS = {"FREE": 1, "COMMON": 2, "RARE": 3, "EPIC": 4, "LEGENDARY": 5}
 
 def read_dump(spark: SparkSession, path: str) -> DataFrame:
     """Read the lines of a dump's files, with `line_no` counting from 1 through the files in name order."""
-    place = {
-        "file": F.col("_metadata.file_path"),
-        "split": F.col("_metadata.file_block_start"),
-        "index": F.monotonically_increasing_id(),
-    }
-    lines = spark.read.text(path).select(F.col("value").alias("line"), *(c.alias(n) for n, c in place.items()))
-    return number_rows(lines, [], list(place), "line_no").select("line_no", "line")
+    return with_positions(spark.read.text(path), "line_no").select("line_no", F.col("value").alias("line"))
 
 
 def parse_cards(dump: DataFrame) -> DataFrame:

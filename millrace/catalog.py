@@ -29,6 +29,7 @@ FILE_FORMATS = {
     "crashes": report.read_crash_export,
     "images": folder.read_image_folder,
     "offers": loans.read_offer_files,
+    "photos": folder.read_photo_folder,
     "sheets": sheets.read_sheet_files,
 }
 

@@ -8,7 +8,7 @@ import argparse
 import inspect
 import types
 import typing
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,9 +16,10 @@ from pyspark.sql.streaming import StreamingQuery
 
 from millrace.catalog import FILE_FORMATS, JOBS
 from millrace.session import build_session
+from millrace.sources.jdbc import Publisher, jdbc_publisher
 from millrace.sources.logs import FolderLog, KafkaLog, LogSource, ReplayedLog
 from millrace.sources.tables import Table
-from millrace.streaming.delivery import Sink, jdbc_sink, table_sink
+from millrace.streaming.delivery import Sink, publishing_sink, table_sink
 
 
 def open_frame(spark: SparkSession, location: str) -> DataFrame:
@@ -35,14 +36,21 @@ def open_log(spark: SparkSession, location: str) -> LogSource:
     return ReplayedLog(open_frame(spark, rest)) if kind == "replay" else FolderLog(spark, location)
 
 
+def open_publisher(_: SparkSession, location: str | None) -> Publisher | None:
+    return jdbc_publisher(*location.rsplit("#", 1)) if location else None
+
+
 def open_sink(spark: SparkSession, location: str) -> Sink:
-    return jdbc_sink(*location.rsplit("#", 1)) if location.startswith("jdbc:") else table_sink(spark, location)
+    if location.startswith("jdbc:"):
+        return publishing_sink(open_publisher(spark, location))
+    return table_sink(spark, location)
 
 
 _RESOURCES = {
     DataFrame: (open_frame, f"Parquet folder, table, or FORMAT:PATH with one of {', '.join(FILE_FORMATS)}"),
     LogSource: (open_log, "kafka:SERVERS, replay:PATH of an archived log, or a folder that log files arrive in"),
     Sink: (open_sink, "JDBC_URL#TABLE, or the path of a table"),
+    Publisher | None: (open_publisher, "JDBC_URL#TABLE of a database table that gets the rows too"),
 }
 _SCALARS = {str: str, int: int, float: float, date: date.fromisoformat, datetime: datetime.fromisoformat}
 
@@ -57,7 +65,8 @@ def _option(parameter: inspect.Parameter) -> dict | None:
         return {**presence, "type": _SCALARS[kind]}
     if kind is bool:
         return {**presence, "action": argparse.BooleanOptionalAction}
-    container, parse = typing.get_origin(kind), next((_SCALARS[t] for t in _SCALARS if t in typing.get_args(kind)), None)
+    container = typing.get_origin(kind)
+    parse = next((parse for scalar, parse in _SCALARS.items() if scalar in typing.get_args(kind)), None)
     if parse and container is Sequence:
         return {**presence, "type": parse, "nargs": "+"}
     if parse and container is types.UnionType:
@@ -70,7 +79,8 @@ def build_parser() -> argparse.ArgumentParser:
     commands = parser.add_subparsers(dest="job", required=True, metavar="JOB")
     for name, job in JOBS.items():
         description = inspect.getdoc(job)
-        command = commands.add_parser(name, help=description.splitlines()[0].replace("%", "%%"), description=description)
+        summary = description.splitlines()[0].replace("%", "%%")
+        command = commands.add_parser(name, help=summary, description=description)
         signature = inspect.signature(job)
         for parameter in signature.parameters.values():
             if parameter.kind is parameter.VAR_KEYWORD:

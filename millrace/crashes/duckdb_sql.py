@@ -33,7 +33,8 @@ WITH filled AS (
     SELECT posted_speed_limit, injuries_total AS injuries,
         quantile_cont(injuries_total, [0.25, 0.5, 0.75]) OVER (PARTITION BY posted_speed_limit) AS q
     FROM crashes WHERE posted_speed_limit IS NOT NULL AND injuries_total IS NOT NULL),
-fenced AS (SELECT *, injuries BETWEEN q[1] - 1.5 * (q[3] - q[1]) AND q[3] + 1.5 * (q[3] - q[1]) AS is_inside FROM filled)
+fenced AS (SELECT *, injuries BETWEEN q[1] - 1.5 * (q[3] - q[1]) AND q[3] + 1.5 * (q[3] - q[1]) AS is_inside
+    FROM filled)
 SELECT posted_speed_limit, count(*) AS crash_count, q[1] AS q1, q[2] AS median, q[3] AS q3,
     min(injuries) FILTER (is_inside) AS whisker_low, max(injuries) FILTER (is_inside) AS whisker_high,
     count(*) FILTER (NOT is_inside) AS outliers

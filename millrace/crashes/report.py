@@ -9,7 +9,7 @@ from millrace.functions.geo import is_located
 from millrace.functions.rules import recode
 from millrace.functions.times import from_twelve_hour_text
 from millrace.plans.lineage import materialize
-from millrace.sources.files import read_delimited, store
+from millrace.sources.files import read_by_header, store
 
 CRASH_SCHEMA = (
     "crash_id bigint, crash_date string, crash_hour int, crash_day_of_week int, beat_id bigint, "
@@ -22,7 +22,8 @@ OTHER = "Other"
 
 
 def read_crash_export(spark: SparkSession, path: str) -> DataFrame:
-    return read_delimited(spark, path, CRASH_SCHEMA)
+    """Read the columns of `CRASH_SCHEMA` from CSV files with a header."""
+    return read_by_header(spark, path, CRASH_SCHEMA)
 
 
 def count_charts(crashes: DataFrame, output: str, rare_percent: int = 2) -> DataFrame:
@@ -34,7 +35,9 @@ def count_charts(crashes: DataFrame, output: str, rare_percent: int = 2) -> Data
     hour = F.when(F.col("crash_hour").between(0, 23), F.col("crash_hour"))
     columns = {"weekday": F.col("crash_day_of_week"), "hour": hour, "weather": F.col("weather_condition")}
     labels = F.map_from_arrays(F.lit(list(columns)), F.array(*(column.cast("string") for column in columns.values())))
-    counts = materialize(crashes.select(F.explode(labels).alias("chart", "label")).dropna().groupBy("chart", "label").count())
+    counts = materialize(
+        crashes.select(F.explode(labels).alias("chart", "label")).dropna().groupBy("chart", "label").count()
+    )
     totals = dict(counts.groupBy("chart").sum("count").collect())
     totals["weather_folded"] = totals.get("weather", 0)
 

@@ -1,8 +1,9 @@
 """What the decision jobs return, stated in DuckDB's SQL."""
 
+from millrace.decisions.loans import OFFER_HEADERS
 from millrace.functions.duckdb_sql import plain_decimal
 
-_TERMS = ("interest_rate", "max_loan_amount", "origination_fee", "late_payment_fee", "max_loan_tenure", "prepayment_penalty")
+_TERMS = list(OFFER_HEADERS)[2:]
 _NUMBERS = ", ".join(f"{plain_decimal(name, 'DECIMAL(24, 6)')} AS {name}" for name in _TERMS)
 
 USABLE_OFFERS = f"""
@@ -44,8 +45,10 @@ WITH budgets AS (SELECT DISTINCT p_size AS budget FROM part WHERE p_size BETWEEN
 with_research AS (SELECT budget, unnest(range(3, budget + 1))::INT AS research FROM budgets),
 with_job AS (SELECT *, unnest(range(2, research + 1))::INT AS job FROM with_research),
 splits AS (
-    SELECT *, count(*) OVER week AS feasible, 8 * sqrt(research) AS insight, 6 * job AS income, 5 * sqrt(fitness) AS health,
-        quantile_cont(income, [0.33, 0.66]) OVER week AS incomes, quantile_cont(health, [0.33, 0.66]) OVER week AS healths
+    SELECT *, count(*) OVER week AS feasible,
+        8 * sqrt(research) AS insight, 6 * job AS income, 5 * sqrt(fitness) AS health,
+        quantile_cont(income, [0.33, 0.66]) OVER week AS incomes,
+        quantile_cont(health, [0.33, 0.66]) OVER week AS healths
     FROM (SELECT *, unnest(range(4, 2 * job + 1))::INT AS fitness FROM with_job)
     WHERE research + job + fitness <= budget WINDOW week AS (PARTITION BY budget)),
 studious AS (FROM splits QUALIFY insight >= 0.9 * max(insight) OVER (PARTITION BY budget) - 1e-9),

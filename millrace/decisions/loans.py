@@ -17,7 +17,7 @@ from millrace.decisions.pareto import pareto_front
 from millrace.functions.numbers import plain_decimal
 from millrace.plans.lineage import materialize
 from millrace.plans.shaping import evaluate_once
-from millrace.sources.files import read_delimited
+from millrace.sources.files import read_by_header
 
 # The columns of an offer file, in order, with their headers.
 OFFER_HEADERS = {
@@ -44,10 +44,10 @@ _TERMS = list(OFFER_HEADERS)[2:]
 
 
 def read_offer_files(spark: SparkSession, path: str) -> DataFrame:
-    """Read semicolon-separated offers, leaving their terms as text. Unexpected headers are an error."""
-    schema = ", ".join(f"`{header}` string" for header in OFFER_HEADERS.values())
-    offers = read_delimited(spark, path, schema, ";", enforceSchema=False).toDF(*OFFER_HEADERS)
-    return offers.withColumn("offer_id", F.col("offer_id").cast("bigint"))
+    """Read semicolon-separated offers, leaving their terms as text. Offers without an id are numbered."""
+    id_header, *others = OFFER_HEADERS.values()
+    schema = f"`{id_header}` bigint" + "".join(f", `{header}` string" for header in others)
+    return read_by_header(spark, path, schema, ";").toDF(*OFFER_HEADERS)
 
 
 def usable_offers(offers: DataFrame) -> DataFrame:

@@ -25,11 +25,14 @@ def parse_embedded(text: Column) -> Column:
     return parse(F.regexp_extract(text, r"(?s)^[^{]*(\{.*\})", 1))
 
 
-def member(document: Column, *path: str) -> Column:
-    """Return the value under a path of keys: SQL null if absent, a variant null if written as null."""
+def member(document: Column, *path: str, as_type: str = "variant") -> Column:
+    """Return the value under a path of keys: SQL null if absent, a variant null if written as null.
+
+    With `as_type` the value is cast by Spark's lenient rules, on which the typed functions below build.
+    """
     if not path:
-        return document
-    return F.try_variant_get(document, "$" + "".join(f'["{key}"]' for key in path), "variant")
+        return document if as_type == "variant" else document.try_cast(as_type)
+    return F.try_variant_get(document, "$" + "".join(f'["{key}"]' for key in path), as_type)
 
 
 def members(document: Column) -> Column:
@@ -49,28 +52,28 @@ def is_null(document: Column, *path: str) -> Column:
 
 def string(document: Column, *path: str) -> Column:
     # Only JSON strings can be cast to binary, whereas every value can be cast to string.
-    return member(document, *path).try_cast("binary").cast("string")
+    return member(document, *path, as_type="binary").cast("string")
 
 
 def boolean(document: Column, *path: str) -> Column:
-    value = member(document, *path)
-    return F.when(F.schema_of_variant(value) == "BOOLEAN", value.try_cast("boolean"))
+    is_boolean = F.schema_of_variant(member(document, *path)) == "BOOLEAN"
+    return F.when(is_boolean, member(document, *path, as_type="boolean"))
 
 
 def integer(document: Column, *path: str) -> Column:
     """Return a number written without fraction or exponent that fits 64 bits."""
-    value = member(document, *path)
-    return F.when(F.schema_of_variant(value) == "BIGINT", value.try_cast("bigint"))
+    is_integer = F.schema_of_variant(member(document, *path)) == "BIGINT"
+    return F.when(is_integer, member(document, *path, as_type="bigint"))
 
 
 def number(document: Column, *path: str, as_type: str = "double") -> Column:
-    value = member(document, *path)
-    type_name = F.substring_index(F.schema_of_variant(value), "(", 1)
-    return F.when(type_name.isin("BIGINT", "DECIMAL", "DOUBLE"), value.try_cast(as_type))
+    # Strings and booleans can be cast to numbers too. The costly test for a boolean only runs on 0 and 1.
+    is_boolean = member(document, *path, as_type="double").isin(0, 1) & boolean(document, *path).isNotNull()
+    return F.when(string(document, *path).isNull() & ~is_boolean, member(document, *path, as_type=as_type))
 
 
 def array(document: Column, *path: str) -> Column:
-    return member(document, *path).try_cast("array<variant>")
+    return member(document, *path, as_type="array<variant>")
 
 
 def string_array(document: Column, *path: str) -> Column:
@@ -87,11 +90,6 @@ def text(document: Column, source: Column, key: str) -> Column:
     A variant sorts keys and normalises fractions, so such values are cut from `source`, the text that
     `document` was parsed from.
     """
-    return F.when(
-        ~is_null(document, key),
-        F.coalesce(
-            string(document, key),
-            integer(document, key).cast("string"),
-            F.get_json_object(source, f"$['{key}']"),
-        ),
-    )
+    cut_out = F.when(~is_null(document, key), F.get_json_object(source, f"$['{key}']"))
+    whole_number = F.when(member(document, key, as_type="bigint").isNotNull(), integer(document, key))
+    return F.coalesce(string(document, key), whole_number.cast("string"), cut_out)

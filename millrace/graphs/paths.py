@@ -101,7 +101,10 @@ def weighted_distances(edges: DataFrame, start: int | None = None) -> DataFrame:
             reached = materialize(
                 offers.union(reached.select("vertex", "distance", F.col("distance").alias("known")))
                 .groupBy("vertex")
-                .agg(F.min("distance").alias("distance"), (~F.min("known").eqNullSafe(F.min("distance"))).alias("improved"))
+                .agg(
+                    F.min("distance").alias("distance"),
+                    (~F.min("known").eqNullSafe(F.min("distance"))).alias("improved"),
+                )
             )
             improved, least = reached.agg(F.count_if("improved"), F.min("distance")).first()
     negative_cycle = F.lit(least < 0)

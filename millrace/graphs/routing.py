@@ -18,16 +18,17 @@ from millrace.functions.geo import EARTH_RADIUS_KM
 from millrace.functions.numbers import quotient
 from millrace.operators.joins import measured_join
 from millrace.operators.ordering import number_rows
-from millrace.plans.lineage import materialize
+from millrace.plans.lineage import materialize, spill
 from millrace.plans.shaping import spread_by
 
 Edge = tuple[int, int]
 
-# Two neighbours in one of these sectors are nearer to each other than the farther one is to the centre.
-_SECTORS = 7
 _MOST_PLACES_UNTANGLED = 400
 _LEAST_GAIN_KM = 1e-9
 
+# Below this squared angle, rounding noise decides in which direction a neighbour lies.
+_NO_DISTANCE = 1e-26
+
 
 def _unit_vectors(latitude: np.ndarray, longitude: np.ndarray) -> np.ndarray:
     north, east = np.radians(latitude), np.radians(longitude)
@@ -40,19 +41,17 @@ def _kilometres(start: np.ndarray, end: np.ndarray) -> np.ndarray:
 
 
 def _spanning_tree(points: np.ndarray) -> list[Edge]:
-    """Prim's algorithm, in memory linear in the points."""
-    outside = np.arange(1, len(points))
-    gaps, attachments = np.full(len(outside), np.inf), np.zeros(len(outside), dtype=int)
+    """Prim's algorithm, in memory linear in the points. Those in the tree are moved out to infinity."""
+    outside = points.T.copy()
+    gaps, attachments = np.full(len(points), np.inf), np.zeros(len(points), dtype=int)
     edges, newest = [], 0
-    while len(outside):
-        offered = np.square(points[outside] - points[newest]).sum(axis=1)
+    for _ in range(len(points) - 1):
+        outside[:, newest] = gaps[newest] = np.inf
+        offsets = outside - points[newest, :, None]
+        offered = np.einsum("ij,ij->j", offsets, offsets)
         attachments[offered < gaps] = newest
-        gaps = np.minimum(gaps, offered)
-        nearest = gaps.argmin()
-        newest = int(outside[nearest])
-        edges.append((newest, int(attachments[nearest])))
-        stays = outside != newest
-        outside, gaps, attachments = outside[stays], gaps[stays], attachments[stays]
+        newest = int(np.minimum(gaps, offered, out=gaps).argmin())
+        edges.append((newest, int(attachments[newest])))
     return edges
 
 
@@ -129,16 +128,15 @@ def _solve_tile(tile: pa.Table) -> pa.Table:
     north, east = np.radians(latitude), np.radians(longitude)
     to_parallel = np.minimum(north - north.min(), north.max() - north)
     sideways = np.minimum(np.minimum(east - east.min(), east.max() - east), np.pi / 2)
-    margin = EARTH_RADIUS_KM * np.minimum(to_parallel, np.arcsin(np.cos(north) * np.sin(sideways)))
+    margin = np.minimum(to_parallel, np.arcsin(np.cos(north) * np.sin(sideways)))
 
-    eastward = _unit_vectors(np.zeros_like(latitude), longitude + 90)
-    northward = _unit_vectors(latitude + 90, longitude)
-    is_exposed = []
-    for index, point in enumerate(points):
-        distances = _kilometres(points, point)
-        near = points[(distances > 0) & (distances < margin[index])] - point
-        bearings = np.arctan2(near @ eastward[index], near @ northward[index])
-        is_exposed.append(len(np.unique(np.floor(bearings * _SECTORS / (2 * np.pi)) % _SECTORS)) < _SECTORS)
+    # Two neighbours in one octant are nearer to each other than the farther one is to the centre.
+    eastward = _unit_vectors(np.zeros_like(latitude), longitude + 90) @ points.T
+    northward = _unit_vectors(latitude + 90, longitude) @ points.T
+    squared_sines = eastward * eastward + northward * northward
+    is_near = (squared_sines > _NO_DISTANCE) & (squared_sines < np.sin(margin[:, None]) ** 2) & (points @ points.T > 0)
+    octants = np.uint8(4) * (eastward > 0) + np.uint8(2) * (northward > 0) + (abs(eastward) > abs(northward))
+    is_exposed = np.bitwise_or.reduce(is_near.view(np.uint8) << octants, axis=1) != 0xFF
 
     ids = tile["place_id"].to_pylist()
     links = {start: ids[end] for start, end in _spanning_tree(points)}
@@ -160,17 +158,18 @@ def _reduce_large_groups(places: DataFrame, keys: Sequence[str], tile_size: int)
         strip_size = tile_size * F.ceil(F.sqrt(F.col("count") / tile_size))
         strips = number_rows(measured_join(exposed, large, keys, "inner"), keys, ["longitude", "place_id"], "x")
         strips = strips.withColumn("strip", quotient(F.col("x") - 1, strip_size))
+        tiles = number_rows(strips, [*keys, "strip"], ["latitude", "place_id"], "y")
+        tile = [*keys, "strip", "tile"]
         solved = (
-            number_rows(strips, [*keys, "strip"], ["latitude", "place_id"], "y")
-            .withColumn("tile", quotient(F.col("y") - 1, tile_size))
-            .groupBy(*keys, "strip", "tile")
+            spread_by(tiles.withColumn("tile", quotient(F.col("y") - 1, tile_size)), tile)
+            .groupBy(*tile)
             .applyInArrow(_solve_tile, "place_id bigint, link bigint, stays_exposed boolean")
         )
         updates = {
             "links": F.array_compact(F.array_append("links", F.col("link"))),
             "is_exposed": F.coalesce("stays_exposed", "is_exposed"),
         }
-        places = materialize(places.join(solved, "place_id", "left").withColumns(updates).select(*places.columns))
+        places = spill(places.join(solved, "place_id", "left").withColumns(updates).select(*places.columns))
 
 
 def short_tours(stops: DataFrame, keys: Sequence[str], tile_size: int = 2000) -> DataFrame:

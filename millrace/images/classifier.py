@@ -61,7 +61,8 @@ def gradients(parameters: Parameters, _: np.random.Generator, images: np.ndarray
     pooled = responses.mean(axis=1)
     errors = (sigmoid(pooled @ output_weights + output_bias) - labels) / len(labels)
     blame = (responses > 0) * (errors[:, None, None] * output_weights / patches.shape[1])
-    return np.tensordot(patches, blame, [(0, 1), (0, 1)]), blame.sum(axis=(0, 1)), errors @ pooled, errors.sum(keepdims=True)
+    filter_slopes = np.tensordot(patches, blame, [(0, 1), (0, 1)])
+    return filter_slopes, blame.sum(axis=(0, 1)), errors @ pooled, errors.sum(keepdims=True)
 
 
 def _labelled(files: DataFrame, classes: Sequence[str]) -> DataFrame:
@@ -107,7 +108,12 @@ def train_classifier(
     Loss and accuracy after each epoch go to `<output>/history`, the final accuracy to `<output>/accuracy`.
     """
     images, random, history = _labelled(files, classes), np.random.default_rng(seed), []
-    parameters = [random.normal(0, (2 / _TAPS) ** 0.5, (_TAPS, filters)), np.zeros(filters), random.normal(0, filters**-0.5, filters), np.zeros(1)]
+    parameters = [
+        random.normal(0, (2 / _TAPS) ** 0.5, (_TAPS, filters)),
+        np.zeros(filters),
+        random.normal(0, filters**-0.5, filters),
+        np.zeros(1),
+    ]
     shards = shuffled_shards(_split(images, "train"), "path", fewest_rows=16 * batch_size)
     with cached_blocks(shards, _pack) as training, cached_blocks(_split(images, "val"), _pack) as validation:
         for epoch in range(1, epochs + 1):

@@ -2,7 +2,7 @@
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from millrace.functions.rules import first_match
@@ -10,6 +10,7 @@ from millrace.images.pixels import FULL_SCALE, IMAGE_FIELDS, decode, is_whole_im
 from millrace.operators.joins import lookup
 from millrace.operators.ordering import number_rows
 from millrace.plans.lineage import materialize
+from millrace.sources.files import file_path, store
 from millrace.sources.folders import Folder
 
 _PPM_HEADER = r"^P6\s+(\d{1,9})\s+(\d{1,9})\s+255\s"
@@ -18,22 +19,45 @@ _LABELLED_PATH = r"^([^/]+)/([^/]+)/[^/]+\z"
 _CHANNEL_MEANS = ("mean_red", "mean_green", "mean_blue")
 
 
+def _scan_tree(spark: SparkSession, root: str, file_format: str) -> DataFrame:
+    return spark.read.format(file_format).option("recursiveFileLookup", True).load(root)
+
+
+def _relative_path(spark: SparkSession, root: str) -> Column:
+    return F.substr(file_path(), F.lit(len(Folder(spark, root).qualified_name()) + 2)).alias("path")
+
+
 def read_image_folder(spark: SparkSession, root: str) -> DataFrame:
     """Read all files under `root` as binary PPM images, with their `path` relative to it.
 
     Any other file comes out with a null height and width.
     """
-    files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(root)
     start = F.decode(F.substring("content", 1, _LONGEST_HEADER), "ISO-8859-1")
     header, width, height = (F.regexp_extract(start, _PPM_HEADER, group) for group in range(3))
-    return files.select(
-        F.substr("path", F.lit(len(Folder(spark, root).qualified_name()) + 2)).alias("path"),
+    return _scan_tree(spark, root, "binaryFile").select(
+        _relative_path(spark, root),
         height.try_cast("int").alias("height"),
         width.try_cast("int").alias("width"),
         F.substr("content", F.length(header) + 1).alias("pixels"),
     )
 
 
+def read_photo_folder(spark: SparkSession, root: str) -> DataFrame:
+    """Like `read_image_folder`, for JPEG, PNG, GIF and BMP files. Others get a height and width of -1."""
+
+    @F.arrow_udf("binary")
+    def as_rgb(data: pa.Array, channels: pa.Array) -> pa.Array:
+        # Spark decodes to grey, to blue-green-red, or to that with alpha.
+        images = (
+            np.frombuffer(pixels, np.uint8).reshape(-1, abs(count))[:, [2, 1, 0] if count > 1 else [0, 0, 0]]
+            for pixels, count in zip(data.to_pylist(), channels.to_pylist(), strict=True)
+        )
+        return pa.array((image.tobytes() for image in images), pa.binary())
+
+    pixels = as_rgb("image.data", "image.nChannels").alias("pixels")
+    return _scan_tree(spark, root, "image").select(_relative_path(spark, root), "image.height", "image.width", pixels)
+
+
 def _rescale(heights: pa.Array, widths: pa.Array, pixels: pa.Array) -> pa.Array:
     images = list(decode(heights, widths, pixels))
     means = np.array([image.mean(axis=(0, 1)) / FULL_SCALE for image in images])
@@ -41,29 +65,31 @@ def _rescale(heights: pa.Array, widths: pa.Array, pixels: pa.Array) -> pa.Array:
     return pa.StructArray.from_arrays([*means.T, values], [*_CHANNEL_MEANS, "values"])
 
 
+def with_folder_labels(files: DataFrame) -> DataFrame:
+    """Add `data_split` and `class_name` from the path; both are empty for a file outside a class folder."""
+    data_split, class_name = (F.regexp_extract("path", _LABELLED_PATH, group) for group in (1, 2))
+    return files.withColumns({"data_split": data_split, "class_name": class_name})
+
+
 def load_labelled_images(files: DataFrame, output: str) -> DataFrame:
     """Label images by their folders, and return their sizes and mean colours.
 
     Class ids follow the alphabetical order of all class names. The images are written by split to
     `<output>/images` with `values` within [0, 1], and the other files are counted in `<output>/skipped`.
+    The many small files are opened once and packed into partitions of a normal size.
     """
-    reason = first_match({"not_an_image": ~is_whole_image(), "not_in_class_folder": ~F.col("path").rlike(_LABELLED_PATH)})
-    files = materialize(files.withColumn("reason", reason))
+    faults = {"not_an_image": ~is_whole_image(), "not_in_class_folder": ~F.col("path").rlike(_LABELLED_PATH)}
+    files = materialize(files.withColumn("reason", first_match(faults)).hint("rebalance"))
     skipped = files.dropna(subset="reason").groupBy("reason").agg(F.count("*").alias("files"))
     skipped.write.parquet(f"{output}/skipped")
 
-    images = files.where(F.col("reason").isNull()).transform(with_folder_labels)
+    images = with_folder_labels(files.where(F.col("reason").isNull()))
     classes = number_rows(images.select("class_name").distinct(), [], ["class_name"])
+    class_id = (F.col("position") - 1).cast("int").alias("class_id")
+    rescale = F.arrow_udf(_rescale, "".join(f"{name} double, " for name in _CHANNEL_MEANS) + "values array<float>")
     labelled = (
         lookup(images, classes, ["class_name"])
-        .withColumn("rescaled", F.arrow_udf(_rescale, " double, ".join([*_CHANNEL_MEANS, "values array<float>"]))(*IMAGE_FIELDS))
-        .select("path", "data_split", "class_name", (F.col("position") - 1).cast("int").alias("class_id"), "height", "width", "rescaled.*")
+        .withColumn("rescaled", rescale(*IMAGE_FIELDS))
+        .select("path", "data_split", "class_name", class_id, "height", "width", "rescaled.*")
     )
-    labelled.write.parquet(f"{output}/images", partitionBy="data_split")
-    return labelled.drop("values")
-
-
-def with_folder_labels(files: DataFrame) -> DataFrame:
-    """Add `data_split` and `class_name` from the path; both are empty for a file outside a class folder."""
-    segments = {"data_split": 1, "class_name": 2}
-    return files.withColumns({name: F.regexp_extract("path", _LABELLED_PATH, group) for name, group in segments.items()})
+    return store(labelled, f"{output}/images", partition_by="data_split").drop("values")

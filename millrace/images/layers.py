@@ -86,5 +86,12 @@ def pool(images: DataFrame, size: int = 3, strides: Sequence[int] = (1, 2)) -> D
         _cell_rows(images.where(F.least("height", "width") >= size), layer, "channel", values)
         .withColumn("stride", F.explode(F.lit(list(strides))))
         .where((top % stride == 0) & (left % stride == 0))
-        .select("path", stride, "channel", (top / stride).cast("int").alias("row_no"), (left / stride).cast("int").alias("col_no"), *values)
+        .select(
+            "path",
+            stride,
+            "channel",
+            (top / stride).cast("int").alias("row_no"),
+            (left / stride).cast("int").alias("col_no"),
+            *values,
+        )
     )

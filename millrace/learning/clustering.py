@@ -16,22 +16,31 @@ from millrace.plans.shaping import shuffled_shards
 from millrace.sources.local import local_frame
 
 # Distances are computed this many at a time, which keeps them in the processor's cache.
-_DISTANCES_AT_ONCE = 32_768
-_FEWEST_POINTS_PER_SHARD = 10_000
+_DISTANCES_AT_ONCE = 65_536
+_FEWEST_POINTS_PER_SHARD = 20_000
 
 
 def _nearest(points: np.ndarray, centroids: np.ndarray) -> np.ndarray:
-    """The index of each point's nearest centroid; the lowest wins a tie."""
+    """The index of each point's nearest centroid; the lowest wins a tie.
+
+    One matrix product ranks the centroids. Points whose two best are within its rounding error of each
+    other are measured again directly.
+    """
+    centre = centroids.mean(axis=0)
+    shifted, targets = np.column_stack([points - centre, np.ones(len(points))]), centroids - centre
+    norms = np.square(targets).sum(axis=1)
+    factors = np.vstack([-2 * targets.T, norms])
+    tolerance = 1e-12 * (norms.max() + np.square(shifted[:, :-1]).max() * points.shape[1])
+
     nearest, stride = np.empty(len(points), np.int32), max(1, _DISTANCES_AT_ONCE // len(centroids))
-    axes = np.ascontiguousarray(centroids.T)
     for start in range(0, len(points), stride):
-        some = points[start : start + stride]
-        squares = np.zeros((len(some), len(centroids)))
-        for coordinates, axis in zip(some.T, axes, strict=True):
-            offsets = coordinates[:, None] - axis
-            offsets *= offsets
-            squares += offsets
-        nearest[start : start + stride] = squares.argmin(axis=1)
+        scores = shifted[start : start + stride] @ factors
+        rows, best = np.arange(len(scores)), scores.argmin(axis=1)
+        scores[rows, best] += tolerance
+        doubtful = np.flatnonzero(scores.argmin(axis=1) != best)
+        if len(doubtful):
+            best[doubtful] = np.square(points[start + doubtful, None] - centroids).sum(axis=2).argmin(axis=1)
+        nearest[start : start + stride] = best
     return nearest
 
 

@@ -7,7 +7,8 @@ usable AS (
 
 _SCORES = f"""{USABLE_MOLECULES},
 scores AS (
-    SELECT generate_subscripts(descriptors, 1)::INT AS descriptor, unnest(descriptors) AS score, activity FROM usable)"""
+    SELECT generate_subscripts(descriptors, 1)::INT AS descriptor, unnest(descriptors) AS score, activity
+        FROM usable)"""
 
 DESCRIPTOR_RANKING = f"""WITH {_SCORES},
 cells AS (
@@ -27,7 +28,8 @@ ranked AS (
         (rank() OVER ascending + count(*) OVER ascending) / 2 AS mid_rank
     FROM scores WINDOW ascending AS (PARTITION BY descriptor ORDER BY score)),
 counts AS (
-    SELECT descriptor, rule, count(*) FILTER (says_one AND activity = 1) AS tp, count(*) FILTER (says_one AND activity = 0) AS fp,
+    SELECT descriptor, rule, count(*) FILTER (says_one AND activity = 1) AS tp,
+        count(*) FILTER (says_one AND activity = 0) AS fp,
         count(*) FILTER (NOT says_one AND activity = 1) AS fn, count(*) FILTER (NOT says_one AND activity = 0) AS tn,
         avg(-ln(if(activity = 1, clipped, 1 - clipped))) AS log_loss, sum(mid_rank * activity) AS rank_sum
     FROM (SELECT *, unnest(['>=0.2', '>0.5']) AS rule, unnest([score >= 0.2, score > 0.5]) AS says_one FROM ranked)
@@ -52,7 +54,8 @@ NEAREST_CENTROIDS = """
 WITH cells AS (
     SELECT vec_id, label, generate_subscripts(embedding, 1) AS axis, unnest(embedding)::DOUBLE AS coordinate
     FROM embeddings WHERE len(embedding) = 64 AND len([e FOR e IN embedding IF isfinite(e)]) = 64),
-centroids AS (SELECT label AS nearest_label, axis, avg(coordinate) AS mean FROM cells WHERE label IS NOT NULL GROUP BY ALL)
+centroids AS (SELECT label AS nearest_label, axis, avg(coordinate) AS mean FROM cells WHERE label IS NOT NULL
+    GROUP BY ALL)
 SELECT vec_id, nearest_label, sqrt(sum((coordinate - mean) ** 2)) AS euclidean, sum(abs(coordinate - mean)) AS manhattan
 FROM cells JOIN centroids USING (axis) GROUP BY vec_id, nearest_label
 QUALIFY row_number() OVER (PARTITION BY vec_id ORDER BY euclidean, nearest_label) = 1"""

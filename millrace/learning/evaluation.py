@@ -40,7 +40,9 @@ def score_steps(scored: DataFrame, keys: Sequence[str]) -> DataFrame:
 def curves(steps: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The points of the ROC and precision-recall curves, starting from point 0, where nothing is predicted."""
     point = F.struct("point_no", F.col("score").alias("threshold"), "tp", "fp")
-    origin = F.struct(F.lit(0).alias("point_no"), F.lit(None).alias("threshold"), F.lit(0).alias("tp"), F.lit(0).alias("fp"))
+    origin = F.struct(
+        F.lit(0).alias("point_no"), F.lit(None).alias("threshold"), F.lit(0).alias("tp"), F.lit(0).alias("fp")
+    )
     points = F.when(F.col("point_no") == 1, F.array(origin, point)).otherwise(F.array(point))
     return steps.select(*keys, F.inline(points), "tp_overall", "fp_overall").select(
         *keys,
@@ -59,8 +61,15 @@ def metrics(steps: DataFrame, keys: Sequence[str], rules: Mapping[str, Column])
     positives, negatives = F.col("positives"), F.col("negatives")
 
     def confusion(name: str, predicts_one: Column) -> Column:
-        cells = ((predicts_one, positives), (predicts_one, negatives), (~predicts_one, positives), (~predicts_one, negatives))
-        counts = (F.sum(side.cast("int") * rows).alias(cell) for cell, (side, rows) in zip(CONFUSION, cells, strict=True))
+        cells = (
+            (predicts_one, positives),
+            (predicts_one, negatives),
+            (~predicts_one, positives),
+            (~predicts_one, negatives),
+        )
+        counts = (
+            F.sum(side.cast("int") * rows).alias(cell) for cell, (side, rows) in zip(CONFUSION, cells, strict=True)
+        )
         return F.struct(F.lit(name).alias("rule"), *counts)
 
     probability = clip(F.col("score"), PROBABILITY_FLOOR, 1 - PROBABILITY_FLOOR)

@@ -21,7 +21,9 @@ def rank_features(examples: DataFrame, keep: int, bins: int = 10) -> DataFrame:
     """
     bin_no = F.least(F.floor(bins * F.col("value")), F.lit(bins - 1)).alias("bin")
     cells = feature_values(examples).groupBy("feature", bin_no, "label").agg(F.count("*").cast("double").alias("rows"))
-    total, in_bin, in_class = (F.sum("rows").over(Window.partitionBy("feature", *by)) for by in ([], ["bin"], ["label"]))
+    total, in_bin, in_class = (
+        F.sum("rows").over(Window.partitionBy("feature", *by)) for by in ([], ["bin"], ["label"])
+    )
     information = F.col("rows") / total * F.log(F.col("rows") * total / (in_bin * in_class))
     scores = (
         cells.select("feature", information.alias("information"))

@@ -18,7 +18,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from millrace.functions.hashing import draw
-from millrace.functions.numbers import thresholds_reached
 from millrace.learning.estimators import as_vectors, fit
 from millrace.operators.blocks import matrix, summarize_against
 from millrace.operators.joins import lookup
@@ -28,6 +27,7 @@ from millrace.settings import ROWS_PER_TASK
 
 _BINS = 32
 _ROWS_FOR_BIN_EDGES = 10_000
+_QUANTILES = 512
 _CROWN_DEPTHS = (2, 12)
 _BRANCH = ["tree", "leaf"]
 
@@ -123,7 +123,8 @@ class DeepForest:
 def _bootstrap_count(key: Column, seed: int) -> Column:
     """How often a bootstrap sample draws a row, which follows a Poisson distribution of mean 1."""
     cumulative = accumulate(math.exp(-1) / math.factorial(count) for count in range(12))
-    return thresholds_reached(draw(key, seed, "bootstrap", 2**40) / 2**40, list(cumulative))
+    counts = np.searchsorted(list(cumulative), (np.arange(_QUANTILES) + 0.5) / _QUANTILES)
+    return F.lit(counts)[draw(key, seed, "bootstrap", _QUANTILES)]
 
 
 def grow_forest(training: DataFrame, trees: int, depth: int, seed: int, weight: str | None = None) -> DeepForest:
@@ -148,9 +149,9 @@ def grow_forest(training: DataFrame, trees: int, depth: int, seed: int, weight:
         branch = {"tree": np.int32(tree), "leaf": np.int32(leaf), "share": 1 / parts}
         return pa.Table.from_pylist([branch | dict(zip(_NODE_FIELDS, nodes, strict=True))])
 
-    draws = _bootstrap_count(F.struct("id", "tree"), seed)
-    drawn = crowns.place(training).withColumn("weight", F.col("weight") * draws).where(F.col("weight") > 0)
-    parts = drawn.groupBy(*_BRANCH).agg(F.ceil(F.count("*") / rows_per_task).alias("parts"))
+    placed, draws = crowns.place(training), _bootstrap_count(F.xxhash64("id", "tree"), seed)
+    drawn = placed.withColumn("weight", F.col("weight") * draws).where(F.col("weight") > 0)
+    parts = placed.groupBy(*_BRANCH).agg(F.ceil(F.count("*") / rows_per_task).alias("parts"))
     dealt = lookup(drawn, parts, _BRANCH).withColumn("part", F.pmod(F.xxhash64("id", "tree"), "parts")).drop("id")
     schema = "tree int, leaf int, share double" + "".join(f", {n} array<{t}>" for n, t in _NODE_FIELDS.items())
     task = [*_BRANCH, "part"]

@@ -5,18 +5,23 @@ from pyspark.sql import functions as F
 
 from millrace.functions.rules import is_true
 from millrace.learning.examples import is_held_out, with_class_weights
+from millrace.plans.lineage import materialize
 from millrace.plans.shaping import evaluate_once
-from millrace.sources.files import read_delimited, store
+from millrace.sources.files import read_by_header, store
 
 DESCRIPTORS = 64
-DESCRIPTOR_HEADERS = [f"D{number}" for number in range(1, DESCRIPTORS + 1)]
 
 
-def read_assay_files(spark: SparkSession, path: str) -> DataFrame:
-    """Read CSV files with a header and the columns id, activity and one per descriptor."""
-    schema = "molecule_id bigint, activity int, " + ", ".join(f"{name} double" for name in DESCRIPTOR_HEADERS)
-    rows = read_delimited(spark, path, schema, multiLine=False)
-    return rows.select("molecule_id", "activity", F.array(*DESCRIPTOR_HEADERS).alias("descriptors"))
+def descriptor_headers(width: int = DESCRIPTORS) -> list[str]:
+    return [f"D{number}" for number in range(1, width + 1)]
+
+
+def read_assay_files(spark: SparkSession, path: str, width: int = DESCRIPTORS) -> DataFrame:
+    """Read CSV files with the columns activity, D1, D2 and so on, and optionally molecule_id."""
+    headers = descriptor_headers(width)
+    schema = "molecule_id bigint, activity int" + "".join(f", {name} double" for name in headers)
+    rows = read_by_header(spark, path, schema, multiLine=False)
+    return rows.select("molecule_id", "activity", F.array(*headers).alias("descriptors"))
 
 
 def descriptor(number: int) -> Column:
@@ -24,30 +29,33 @@ def descriptor(number: int) -> Column:
     return F.get("descriptors", number - 1)
 
 
-def _with_usability(molecules: DataFrame) -> DataFrame:
-    # array_max takes NaN for the greatest number, and array_contains is unknown if it meets a null instead.
+def _with_usability(molecules: DataFrame, width: int) -> DataFrame:
+    # array_max takes NaN for the greatest number, and a failed array_contains is null if it met a null.
     in_range = (F.array_min("descriptors") >= 0) & (F.array_max("descriptors") <= 1)
-    is_complete = (F.array_size("descriptors") == DESCRIPTORS) & ~F.array_contains("descriptors", -1.0)
+    is_complete = (F.array_size("descriptors") == width) & ~F.array_contains("descriptors", -1.0)
     return evaluate_once(molecules, is_usable=is_true(F.col("activity").isin(0, 1) & in_range & is_complete))
 
 
-def usable_molecules(molecules: DataFrame) -> DataFrame:
-    """The molecules with an activity of 0 or 1 and all descriptors present and within [0, 1]."""
-    return _with_usability(molecules).where("is_usable").drop("is_usable")
+def usable_molecules(molecules: DataFrame, width: int = DESCRIPTORS) -> DataFrame:
+    """The molecules with an activity of 0 or 1 and exactly `width` descriptors, all within [0, 1]."""
+    return _with_usability(molecules, width).where("is_usable").drop("is_usable")
 
 
-def molecule_examples(molecules: DataFrame) -> DataFrame:
+def molecule_examples(molecules: DataFrame, width: int = DESCRIPTORS) -> DataFrame:
     """The usable molecules in the columns that the trainers take: `id`, `label` and `features`."""
-    return usable_molecules(molecules).select("molecule_id", "activity", "descriptors").toDF("id", "label", "features")
+    usable = usable_molecules(molecules, width)
+    return usable.select("molecule_id", "activity", "descriptors").toDF("id", "label", "features")
 
 
-def build_training_table(molecules: DataFrame, output: str, test_share: float = 0.25, seed: int = 42) -> DataFrame:
+def build_training_table(
+    molecules: DataFrame, output: str, test_share: float = 0.25, seed: int = 42, width: int = DESCRIPTORS
+) -> DataFrame:
     """Write and return all molecules by `data_split`: 'train' with class weights, 'test' or 'rejected'."""
     split = (
         F.when(~F.col("is_usable"), "rejected")
         .when(is_held_out(F.col("molecule_id"), test_share, seed), "test")
         .otherwise("train")
     )
-    rows = _with_usability(molecules).select(*molecules.columns, split.alias("data_split"))
+    rows = materialize(_with_usability(molecules, width).select(*molecules.columns, split.alias("data_split")))
     training_label = F.when(F.col("data_split") == "train", F.col("activity"))
     return store(with_class_weights(rows, training_label), output, partition_by="data_split")

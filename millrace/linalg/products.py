@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from millrace.functions.numbers import is_finite
 from millrace.operators.blocks import matrix
 from millrace.operators.joins import hot_keys, salted_join
+from millrace.plans.shaping import spread_by
 
 
 def coordinate_entries(frame: DataFrame, row: str, column: str, value: str) -> DataFrame:
@@ -29,14 +30,14 @@ def sparse_product(left: DataFrame, right: DataFrame) -> DataFrame:
         left.select("k", F.lit(True).alias("is_left"))
         .union(right.select("k", F.lit(False)))
         .groupBy("k")
-        .agg((F.count_if("is_left").cast("double") * F.count_if(~F.col("is_left"))).alias("cost"))
-    )
-    terms = salted_join(
-        left.groupBy("i", "k").agg(F.sum("a").alias("a")),
-        right.groupBy("k", "j").agg(F.sum("b").alias("b")),
-        ["k"],
-        hot_keys(costs, "cost"),
+        .agg(((F.count_if("is_left") + 1.0) * (F.count_if(~F.col("is_left")) + 1.0)).alias("cost"))
     )
+    hot = hot_keys(costs, "cost")
+    if hot is None:
+        # One shuffle of each side then serves both the adding up and the join.
+        left, right = spread_by(left, ["k"]), spread_by(right, ["k"])
+    left, right = left.groupBy("i", "k").agg(F.sum("a").alias("a")), right.groupBy("k", "j").agg(F.sum("b").alias("b"))
+    terms = salted_join(left, right, ["k"], hot)
     return terms.groupBy("i", "j").agg(F.sum(F.col("a") * F.col("b")).alias("value"))
 
 

@@ -142,7 +142,7 @@ def cached_blocks(
                 yield pa.record_batch({"block": [pickle.dumps(pack(batch))]})
 
     blocks = frame.mapInArrow(packed, "block binary").rdd.map(lambda row: pickle.loads(row.block))
-    blocks.persist(StorageLevel.MEMORY_AND_DISK)
+    blocks.persist(StorageLevel.MEMORY_AND_DISK_DESER)
     try:
         yield Blocks(blocks, blocks.map(lambda block: len(block[0])).sum())
     finally:

@@ -35,6 +35,18 @@ def materialize(frame: DataFrame) -> DataFrame:
     return frame.checkpoint()
 
 
+def spill(frame: DataFrame) -> DataFrame:
+    """Like `materialize`, but as a Parquet table, which is slower to set up and faster to read.
+
+    It also replaces the plan's size estimate by a true size. A checkpoint keeps the estimate, which a loop
+    that joins a frame with its own summary would square in every pass.
+    """
+    spark = frame.sparkSession
+    path = scratch_path(spark, "spill")
+    frame.write.parquet(path)
+    return spark.read.schema(frame.schema).parquet(path)
+
+
 class Gathered:
     """The union of the materialized results of a loop, with a plan that stays small however long it runs."""
 

@@ -37,7 +37,8 @@ FROM men FULL JOIN women USING (area_code, ref_year)"""
 PROJECTION = f"""WITH {SHEET_ROWS},
 totals AS (SELECT area_code, ref_year, coalesce(list_sum(people), 0) AS total FROM everyone),
 bases AS (FROM totals WHERE ref_year <= 2005 QUALIFY ref_year = max(ref_year) OVER (PARTITION BY area_code))
-SELECT area_code, 'history' AS kind, ref_year, NULL::INT AS base_year, total AS people FROM totals WHERE ref_year >= 1950
+SELECT area_code, 'history' AS kind, ref_year, NULL::INT AS base_year, total AS people FROM totals
+    WHERE ref_year >= 1950
 UNION ALL
 SELECT area_code, 'projection', (2005 + 5 * step)::INT, ref_year, total * 0.99 ** step
 FROM (SELECT *, unnest(range(21)) AS step FROM bases)"""
@@ -57,7 +58,8 @@ years AS (
         women.people[1] AS girls, max(greatest(boys, girls)) OVER area AS peak
     FROM men JOIN women USING (area_code, ref_year) WHERE boys IS NOT NULL AND girls IS NOT NULL
     WINDOW area AS (PARTITION BY area_code) QUALIFY count(*) OVER area >= 3 AND peak > 0),
-points AS (SELECT area_code, unnest(['male', 'female']) AS sheet, t, unnest([boys, girls]) / peak AS observed FROM years),
+points AS (SELECT area_code, unnest(['male', 'female']) AS sheet, t, unnest([boys, girls]) / peak AS observed
+    FROM years),
 scored AS (
     SELECT *, observed - t * regr_slope(observed, t) OVER series - regr_intercept(observed, t) OVER series AS residual,
         if(min(observed) OVER series = max(observed) OVER series, 1,

@@ -19,7 +19,8 @@ parsed AS (
             WHEN 'role' THEN {json_string("reply", "evidence")} END AS explanation
     FROM entries WHERE attempt BETWEEN 1 AND 3),
 valid AS (
-    FROM parsed WHERE said IS NOT NULL AND (technique = 'naive' OR confidence BETWEEN 0 AND 1 OR explanation IS NOT NULL)
+    FROM parsed
+    WHERE said IS NOT NULL AND (technique = 'naive' OR confidence BETWEEN 0 AND 1 OR explanation IS NOT NULL)
     QUALIFY row_number() OVER (PARTITION BY qa_id, technique ORDER BY attempt) = 1)"""
 
 SCORED_QUESTIONS = f"""WITH {_VALID_REPLIES}
@@ -31,7 +32,8 @@ TECHNIQUE_METRICS = f"""WITH {_VALID_REPLIES},
 judged AS (
     SELECT technique, answer::INT AS truth, coalesce(said, false)::INT AS guess, said IS NULL AS is_default
     FROM asked LEFT JOIN (FROM valid WHERE attempt <= 2) USING (qa_id, technique) WHERE answer IS NOT NULL)
-SELECT technique, count(*) AS item_count, count(*) FILTER (is_default) AS defaulted, avg((truth = guess)::INT) AS accuracy,
+SELECT technique, count(*) AS item_count, count(*) FILTER (is_default) AS defaulted,
+    avg((truth = guess)::INT) AS accuracy,
     coalesce(avg(truth) FILTER (guess = 1), 0) AS precision, coalesce(avg(guess) FILTER (truth = 1), 0) AS recall,
     coalesce(2 * sum(truth * guess) / nullif(sum(truth + guess), 0), 0) AS f1
 FROM judged GROUP BY technique"""
@@ -47,7 +49,8 @@ prompted AS (SELECT *, 'text: ' || passage || '\nquestion: ' || question || '\na
 examples AS (
     SELECT row_number() OVER (ORDER BY answer) AS number, answer, arg_min(plain_prompt, qa_id) AS prompt
     FROM prompted WHERE data_split = 'train' GROUP BY answer),
-preface AS (SELECT string_agg('Example ' || number || ':\n' || prompt || answer || '\n\n', '' ORDER BY number) FROM examples)
+preface AS (
+    SELECT string_agg('Example ' || number || ':\n' || prompt || answer || '\n\n', '' ORDER BY number) FROM examples)
 SELECT qa_id, plain_prompt, concat((FROM preface), '\nNow answer this question:\n', plain_prompt) AS few_shot_prompt
 FROM prompted WHERE data_split = 'validation'"""
 

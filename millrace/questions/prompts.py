@@ -64,7 +64,9 @@ def padded_token_ids(items: DataFrame, length: int = 2048) -> DataFrame:
         .withColumn("token_count", F.size("tokens"))
     )
     vocabulary = number_rows(tokenized.select(F.explode("tokens").alias("token")).distinct(), [], ["token"], "id")
-    slots = tokenized.select("qa_id", "token_count", F.posexplode_outer(F.slice("tokens", 1, length)).alias("slot", "token"))
+    slots = tokenized.select(
+        "qa_id", "token_count", F.posexplode_outer(F.slice("tokens", 1, length)).alias("slot", "token")
+    )
     filled = F.when(F.col("token").isNotNull(), F.struct("slot", F.col("id").cast("int").alias("id")))
     padding = F.array_repeat(F.lit(0), length - F.size("ids"))
     return (

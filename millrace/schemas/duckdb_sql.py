@@ -19,13 +19,15 @@ proposals AS (
         AND len([f FOR f IN fields IF list_count(f.types) < len(f.types)]) = 0, false) AS is_readable
     FROM declared),
 readable AS (
-    SELECT *, row_number() OVER (PARTITION BY subject ORDER BY turn)::INT AS schema_no FROM proposals WHERE is_readable)"""
+    SELECT *, row_number() OVER (PARTITION BY subject ORDER BY turn)::INT AS schema_no FROM proposals
+        WHERE is_readable)"""
 
 PROPOSAL_VERDICTS = f"""WITH RECURSIVE {_PROPOSALS},
 judged(subject, turn, in_force, versions, verdict, offending_fields) AS (
     SELECT subject, 0::BIGINT, coalesce(fields, [])[:0], 0, '', []::VARCHAR[] FROM proposals WHERE turn = 1
     UNION ALL
-    SELECT subject, turn, if(outcome = 'registered', fields, in_force), versions + (outcome = 'registered')::INT, outcome,
+    SELECT subject, turn, if(outcome = 'registered', fields, in_force), versions + (outcome = 'registered')::INT,
+        outcome,
         list_sort(CASE outcome WHEN 'fields_removed' THEN gone WHEN 'type_changed' THEN altered ELSE [] END)
     FROM (
         SELECT p.*, in_force, versions,
@@ -35,26 +37,33 @@ judged(subject, turn, in_force, versions, verdict, offending_fields) AS (
             CASE WHEN NOT is_readable THEN 'unreadable' WHEN len(gone) > 0 THEN 'fields_removed'
                 WHEN len(altered) > 0 THEN 'type_changed' ELSE 'registered' END AS outcome
         FROM judged j JOIN proposals p ON p.subject = j.subject AND p.turn = j.turn + 1))
-SELECT partition_no, log_offset, subject, verdict, if(verdict = 'registered', versions, NULL) AS version, offending_fields
+SELECT partition_no, log_offset, subject, verdict, if(verdict = 'registered', versions, NULL) AS version,
+    offending_fields
 FROM judged JOIN proposals USING (subject, turn)"""
 
 FIELD_CHANGES = f"""WITH {_PROPOSALS},
-listed AS (SELECT subject, schema_no, field.name AS field_name, field FROM (SELECT *, unnest(fields) AS field FROM readable)),
+listed AS (
+    SELECT subject, schema_no, field.name AS field_name, field
+    FROM (SELECT *, unnest(fields) AS field FROM readable)),
 sides AS (
     SELECT subject, schema_no, field_name, a.field AS before, b.field AS after
-    FROM (SELECT * REPLACE (schema_no + 1 AS schema_no) FROM listed) a FULL JOIN listed b USING (subject, schema_no, field_name))
+    FROM (SELECT * REPLACE (schema_no + 1 AS schema_no) FROM listed) a
+    FULL JOIN listed b USING (subject, schema_no, field_name))
 SELECT partition_no, log_offset, field_name, subject,
     CASE WHEN before IS NULL THEN 'added' WHEN after IS NULL THEN 'removed' ELSE 'retyped' END AS change,
     array_to_string(before.types, '|') AS old_type, array_to_string(after.types, '|') AS new_type,
-    change = 'removed' OR (change = 'retyped' AND NOT (before.is_union AND list_contains(before.types, 'null'))) AS breaking
+    change = 'removed'
+        OR (change = 'retyped' AND NOT (before.is_union AND list_contains(before.types, 'null'))) AS breaking
 FROM sides JOIN readable USING (subject, schema_no) WHERE schema_no > 1 AND before IS DISTINCT FROM after"""
 
 MESSAGE_VERDICTS = f"""WITH {_PROPOSALS},
 latest AS (SELECT subject AS topic, arg_max(fields, schema_no) AS fields FROM readable GROUP BY subject),
 messages AS (
-    SELECT *, {json_kind("payload")} = 'OBJECT' AS is_object FROM log LEFT JOIN latest USING (topic) WHERE topic <> '_schemas'),
+    SELECT *, {json_kind("payload")} = 'OBJECT' AS is_object FROM log LEFT JOIN latest USING (topic)
+        WHERE topic <> '_schemas'),
 cells AS (
-    SELECT topic, partition_no, log_offset, field, json_extract(try_cast(payload AS JSON), '$."' || field.name || '"') AS cell,
+    SELECT topic, partition_no, log_offset, field,
+        json_extract(try_cast(payload AS JSON), '$."' || field.name || '"') AS cell,
         CASE coalesce(json_type(cell), 'NULL')
             WHEN 'NULL' THEN ['null'] WHEN 'VARCHAR' THEN ['string'] WHEN 'BOOLEAN' THEN ['boolean']
             WHEN 'ARRAY' THEN [] WHEN 'OBJECT' THEN [] WHEN 'DOUBLE' THEN ['float', 'double']

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from millrace.functions.rules import first_match, recode
 from millrace.operators.joins import as_of_join, measured_join
 from millrace.operators.ordering import first_per_key, running_sums, top_rows
-from millrace.plans.lineage import Gathered, materialize
+from millrace.plans.lineage import Gathered, materialize, spill
 from millrace.schemas.proposals import (
     altered_required_fields,
     is_compatible,
@@ -63,7 +63,7 @@ def _demands(proposals: DataFrame, queue_length: int) -> DataFrame:
         )
         if unfinished.isEmpty():
             return found.rows().withColumnsRenamed({"position": "since", "fields": "in_force"})
-        pending = materialize(
+        pending = spill(
             measured_join(pending, unfinished, ["subject"], "inner")
             .where((F.col("position") > F.col("judged_up_to")) & is_compatible(F.col("in_force"), F.col("fields")))
             .select("subject", "fields", "position")

@@ -1,11 +1,13 @@
 """Plain files with declared schemas. Writers refuse to touch a path that already exists."""
 
+import csv
 from collections.abc import Mapping
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StringType, StructField, StructType
 
+from millrace.operators.ordering import number_rows
 from millrace.plans.shaping import spread
 
 # Quotes are doubled as in RFC 4180, and spaces belong to the cell.
@@ -37,7 +39,7 @@ def store(frame: DataFrame, path: str, partition_by: str | None = None) -> DataF
 
 
 def read_delimited(
-    spark: SparkSession, path: str, schema: StructType | str, separator: str = ",", **options: str | bool
+    spark: SparkSession, path: str, schema: StructType | str | None, separator: str = ",", **options: str | bool
 ) -> DataFrame:
     """Read delimited files with a header line.
 
@@ -50,14 +52,48 @@ def read_delimited(
     return spark.read.options(**{**_DELIMITED_DIALECT, **defaults, **options}).csv(path, schema, separator)
 
 
+def with_positions(scan: DataFrame, name: str) -> DataFrame:
+    """Number the rows of a file scan from 1, through its files in name order."""
+    place = {
+        "_file": F.col("_metadata.file_path"),
+        "_split": F.col("_metadata.file_block_start"),
+        "_row": F.monotonically_increasing_id(),
+    }
+    return number_rows(scan.withColumns(place), [], list(place), name).drop(*place)
+
+
+def read_by_header(
+    spark: SparkSession, path: str, schema: str, separator: str = ",", **options: str | bool
+) -> DataFrame:
+    """Read the columns of `schema` from delimited files that hold them, in any case and order, among others.
+
+    The first column of `schema` is an id. If the files lack it, rows are numbered by their position.
+    """
+    declared = StructType.fromDDL(schema)
+    types = {field.name.lower(): field.dataType for field in declared}
+    first_line = spark.read.text(path, lineSep="\n").first()
+    if first_line and first_line.value.endswith("\r"):
+        options = {"lineSep": "\r\n", **options}
+    headers = next(csv.reader([first_line.value], delimiter=separator)) if first_line else declared.names
+    layout = StructType([StructField(name, types.get(name.lower(), StringType())) for name in headers])
+    rows = read_delimited(spark, path, layout, separator, enforceSchema=False, **options)
+    if declared.names[0].lower() not in map(str.lower, headers):
+        rows = with_positions(rows, declared.names[0])
+    return rows.select(*(F.col(f"`{name}`").alias(name) for name in declared.names))
+
+
 def write_delimited(frame: DataFrame, path: str, separator: str = ",") -> None:
     """Write files that `read_delimited` reads back unchanged."""
     frame.write.options(**_DELIMITED_DIALECT).csv(path, sep=separator, header=True, lineSep="\n")
 
 
+def file_path() -> Column:
+    """The path of the file that a scanned row comes from, without Spark's percent-encoding."""
+    return F.url_decode(F.replace(F.col("_metadata.file_path"), F.lit("+"), F.lit("%2B")))
+
+
 def file_name() -> Column:
-    """The name of the file that a scanned row comes from, without Spark's percent-encoding."""
-    return F.url_decode(F.replace(F.col("_metadata.file_name"), F.lit("+"), F.lit("%2B")))
+    return F.substring_index(file_path(), "/", -1)
 
 
 def read_whole_texts(spark: SparkSession, path: str) -> DataFrame:

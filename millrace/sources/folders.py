@@ -41,9 +41,8 @@ class Folder:
         finally:
             stream.close()
 
-    def set_modified(self, name: str, epoch_millis: int) -> None:
-        """Set a file's modification time, failing on stores that would silently ignore it."""
+    def set_modified(self, name: str, epoch_millis: int) -> bool:
+        """Set a file's modification time, and say whether that worked; object stores silently ignore it."""
         path = self._child(name)
         self._files.setTimes(path, epoch_millis, -1)
-        if self._files.getFileStatus(path).getModificationTime() != epoch_millis:
-            raise OSError(f"The file system of {path.toString()} does not let modification times be set.")
+        return self._files.getFileStatus(path).getModificationTime() == epoch_millis

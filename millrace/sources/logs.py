@@ -51,8 +51,9 @@ def replay(rows: DataFrame, order: Sequence[str], batch_size: int | None = None)
     """Stream stored rows in order, in micro-batches of about `batch_size` rows.
 
     The rows are range-partitioned into files in the shared folder. Spark's file source takes files by
-    modification time, so the files are stamped in order. By default a batch is as large as the cluster
-    handles comfortably, but at most half of the rows.
+    modification time, so the files are stamped in order. A store that cannot do so gets a single
+    micro-batch, which is in order trivially. By default a batch is as large as the cluster handles
+    comfortably, but at most half of the rows.
     """
     spark = rows.sparkSession
     cores = spark.sparkContext.defaultParallelism
@@ -64,10 +65,11 @@ def replay(rows: DataFrame, order: Sequence[str], batch_size: int | None = None)
     rows.repartitionByRange(math.ceil(total / batch_size) * files_per_batch, *order).write.parquet(path)
     folder = Folder(spark, path)
     parts = [name for name in folder.names() if name.startswith("part-")]
-    first_stamp = int(time.time() * 1000) - len(parts)
-    for index, name in enumerate(sorted(parts, key=lambda part: int(part.split("-")[1]))):
-        folder.set_modified(name, first_stamp + index)
-    return spark.readStream.schema(rows.schema).option("maxFilesPerTrigger", files_per_batch).parquet(path)
+    parts.sort(key=lambda name: int(name.split("-")[1]))
+    reader, first_stamp = spark.readStream.schema(rows.schema), int(time.time() * 1000) - len(parts)
+    if all(folder.set_modified(name, first_stamp + index) for index, name in enumerate(parts)):
+        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    return reader.parquet(path)
 
 
 @dataclass(frozen=True)

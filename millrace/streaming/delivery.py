@@ -2,13 +2,13 @@
 
 import logging
 import time
-from collections.abc import Callable, Mapping
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from millrace.sources.jdbc import append_over_jdbc
+from millrace.sources.jdbc import Publisher
 from millrace.sources.logs import LOG_SCHEMA, LogSource
 from millrace.sources.tables import Table
 from millrace.streaming.running import for_each_batch, start
@@ -35,11 +35,11 @@ def table_sink(spark: SparkSession, path: str, objection: Column | None = None)
     return deliver
 
 
-def jdbc_sink(url: str, table: str, options: Mapping[str, str] | None = None) -> Sink:
-    """A sink for a database table that deduplicates by topic, partition and offset."""
+def publishing_sink(publish: Publisher) -> Sink:
+    """A sink that takes all messages or, if publishing fails, none."""
 
     def deliver(messages: DataFrame, _label: str) -> DataFrame:
-        append_over_jdbc(messages, url, table, options=options)
+        publish(messages)
         return messages.withColumn("error", F.lit("")).limit(0)
 
     return deliver

@@ -1,11 +1,13 @@
 """Starting streams with a checkpoint and a trigger."""
 
-from collections.abc import Callable, Iterator
-from contextlib import contextmanager
+from collections.abc import Callable
+from contextlib import AbstractContextManager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from millrace.session import temporary_settings
+
 _STATE_STORE_SETTING = "spark.sql.streaming.stateStore.providerClass"
 _ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
@@ -29,21 +31,15 @@ def for_each_batch(
         try:
             # Counting runs every partition, which commits the stream's state even if `handle` reads none.
             if batch.count():
-                handle(batch, f"batch-{batch_id}")
+                # Stateful streams switch adaptive execution off; without it small batches make many tiny files.
+                with temporary_settings(batch.sparkSession, {"spark.sql.adaptive.enabled": "true"}):
+                    handle(batch, f"batch-{batch_id}")
         finally:
             batch.unpersist()
 
     return stream.writeStream.outputMode(mode).foreachBatch(run)
 
 
-@contextmanager
-def state_on_disk(spark: SparkSession) -> Iterator[None]:
+def state_on_disk(spark: SparkSession) -> AbstractContextManager:
     """Give streams started in this context a RocksDB state store, unless the session has chosen a store."""
-    if spark.conf.get(_STATE_STORE_SETTING, None) is not None:
-        yield
-        return
-    spark.conf.set(_STATE_STORE_SETTING, _ROCKSDB)
-    try:
-        yield
-    finally:
-        spark.conf.unset(_STATE_STORE_SETTING)
+    return temporary_settings(spark, {_STATE_STORE_SETTING: spark.conf.get(_STATE_STORE_SETTING, _ROCKSDB)})

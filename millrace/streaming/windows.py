@@ -7,6 +7,7 @@ from pyspark.sql.streaming import StreamingQuery
 from millrace.events.messages import EVENT_TOPIC, LATENESS_MINUTES, is_late, lag_seconds, parse_events
 from millrace.events.windows import window_aggregates
 from millrace.functions.times import utc_date
+from millrace.sources.jdbc import Publisher
 from millrace.sources.logs import LogSource
 from millrace.sources.tables import Table
 from millrace.streaming.running import for_each_batch, start
@@ -36,11 +37,13 @@ def start_sliding_windows(
     lateness_minutes: int = LATENESS_MINUTES,
     batch_size: int | None = None,
     interval_seconds: int | None = 30,
+    publish: Publisher | None = None,
 ) -> StreamingQuery:
     """Keep a table of counts and mean values per event type and sliding window current.
 
     Events that reach the log more than `lateness_minutes` after their timestamp are left out. A revised
-    window replaces its earlier row, and only the days with revisions are rewritten.
+    window replaces its earlier row, and only the days with revisions are rewritten. Revised windows also go
+    to `publish` if it is given.
     """
     events = parse_events(source.stream(topic, batch_size)).where(~is_late(lateness_minutes))
     windows = window_aggregates(_watermarked_by_arrival(events, lateness_minutes), window_minutes, slide_minutes)
@@ -49,6 +52,8 @@ def start_sliding_windows(
     def revise(batch: DataFrame, label: str) -> None:
         dated = batch.withColumn("window_date", utc_date(F.col("window_start")))
         target.upsert(dated, ["window_start", "event_type"], label)
+        if publish:
+            publish(batch)
 
     return start(for_each_batch(windows, revise, "update"), table, interval_seconds)
 

@@ -1,10 +1,11 @@
 """What each chapter of a book is about, and what its hero does.
 
 Stop words, lemmas and word classes come from a lexicon table of `form`, `lemma` and `word_class`. Words are
-counted before they are looked up in it.
+counted before they are looked up in it. A book is a single row, so books are partitioned by id once, and all
+counting and ranking within them needs no further shuffle.
 """
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from millrace.functions.rules import is_true
@@ -12,7 +13,7 @@ from millrace.functions.strings import joined, sentences, words
 from millrace.operators.joins import lookup
 from millrace.operators.ordering import top_rows
 from millrace.plans.lineage import materialize
-from millrace.plans.shaping import evaluate_once
+from millrace.plans.shaping import evaluate_once, spread_by
 from millrace.sources.files import read_whole_texts
 from millrace.text.terms import best_first, tf_idf
 
@@ -23,14 +24,15 @@ _CHAPTER = ["book_id", "chapter"]
 
 def read_books(spark: SparkSession, path: str, heroes: DataFrame) -> DataFrame:
     """Read each file `<book_id>.txt` whole as a `body`, adding its `hero` from a table by `book_id`."""
-    bodies = read_whole_texts(spark, path).select(F.col("name").cast("bigint").alias("book_id"), F.col("text").alias("body"))
-    return lookup(bodies, heroes.select("book_id", "hero"), ["book_id"])
+    files = read_whole_texts(spark, path)
+    bodies = files.select(F.col("name").cast("bigint").alias("book_id"), F.col("text").alias("body"))
+    return bodies.join(heroes.select("book_id", "hero"), "book_id", "left")
 
 
 def _stories(books: DataFrame, outline_length: int) -> DataFrame:
     """Each book's lower-cased hero, and its text after the table of contents."""
     story = F.substr("body", F.lit(outline_length + 1))
-    return books.select("book_id", F.lower("hero").alias("hero"), story.alias("story"))
+    return spread_by(books, ["book_id"]).select("book_id", F.lower("hero").alias("hero"), story.alias("story"))
 
 
 def _with_lemmas(counts: DataFrame, lexicon: DataFrame, word_class: str) -> DataFrame:
@@ -86,12 +88,12 @@ def chapter_tfidf(
     books: DataFrame, lexicon: DataFrame, limit: int = 10, outline_length: int = OUTLINE_LENGTH
 ) -> DataFrame:
     """The words that best set each chapter apart from the others of its book."""
-    counts = materialize(_chapter_words(books, lexicon, outline_length))
-    lengths = counts.groupBy(*_CHAPTER).agg(F.sum("word_count").alias("length"))
-    spreads = counts.groupBy("book_id", "word").agg(F.count("*").alias("containing"))
-    measured = lookup(lookup(counts.where(_is_reported()), lengths, _CHAPTER), spreads, ["book_id", "word"])
-    scored = measured.withColumn("score", tf_idf(*map(F.col, ["word_count", "length", "containing", "chapters"])))
-    return top_rows(scored, _CHAPTER, best_first("score", "word"), limit).select(*_CHAPTER, "position", "word", "score")
+    length = F.sum("word_count").over(Window.partitionBy(*_CHAPTER))
+    containing = F.count("*").over(Window.partitionBy("book_id", "word"))
+    score = tf_idf(F.col("word_count"), length, containing, F.col("chapters"))
+    scored = _chapter_words(books, lexicon, outline_length).withColumn("score", score).where(_is_reported())
+    ranked = top_rows(scored, _CHAPTER, best_first("score", "word"), limit)
+    return ranked.select(*_CHAPTER, "position", "word", "score")
 
 
 def hero_verbs(
@@ -114,5 +116,6 @@ def hero_verbs(
     )
     ranked = top_rows(counts, ["book_id"], [F.desc("verb_count"), "verb"], limit)
     verbs = materialize(ranked.select("book_id", "position", "verb", "verb_count"))
-    _write_report(verbs, F.format_string("Book %d", "book_id"), F.format_string("%s (%d)", "verb", "verb_count"), report)
+    heading = F.format_string("Book %d", "book_id")
+    _write_report(verbs, heading, F.format_string("%s (%d)", "verb", "verb_count"), report)
     return verbs

@@ -93,7 +93,9 @@ def compression_ratios(documents: DataFrame) -> DataFrame:
     @F.pandas_udf("huffman_bits bigint, lzw_codes bigint")
     def measure(texts: pd.Series) -> pd.DataFrame:
         texts = texts.fillna("")
-        return pd.DataFrame({"huffman_bits": texts.map(huffman_bits), "lzw_codes": texts.map(str.encode).map(lzw_codes)})
+        return pd.DataFrame(
+            {"huffman_bits": texts.map(huffman_bits), "lzw_codes": texts.map(str.encode).map(lzw_codes)}
+        )
 
     bits, codes = F.col("sizes.huffman_bits"), F.col("sizes.lzw_codes")
     return documents.withColumn("sizes", measure("text")).select(

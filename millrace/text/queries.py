@@ -11,18 +11,18 @@ from millrace.text.terms import count_words, distinctive_terms
 
 def book_chapter_tfidf(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten most distinctive words of every chapter."""
-    return chapter_tfidf(read_spread(spark, data_dir, "books"), read_dataset(spark, data_dir, "lexicon"))
+    return chapter_tfidf(read_dataset(spark, data_dir, "books"), read_dataset(spark, data_dir, "lexicon"))
 
 
 def book_hero_verbs(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten verbs most often found beside every book's hero."""
-    books, lexicon = read_spread(spark, data_dir, "books"), read_dataset(spark, data_dir, "lexicon")
+    books, lexicon = read_dataset(spark, data_dir, "books"), read_dataset(spark, data_dir, "lexicon")
     return hero_verbs(books, lexicon, scratch_path(spark, "verb-report"))
 
 
 def document_tfidf_terms(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten most distinctive terms of every document."""
-    return distinctive_terms(read_spread(spark, data_dir, "documents"))
+    return distinctive_terms(read_dataset(spark, data_dir, "documents"))
 
 
 def document_word_counts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,8 +6,8 @@ from pyspark.sql import functions as F
 from millrace.functions.strings import word_count, words
 from millrace.operators.joins import lookup
 from millrace.operators.ordering import top_rows
-from millrace.plans.lineage import materialize
-from millrace.plans.shaping import evaluate_once, overall
+from millrace.plans.lineage import materialize, spill
+from millrace.plans.shaping import evaluate_once, overall, spread_by
 
 # Scores are ranked at this precision, so that rounding noise cannot break a tie.
 _RANKING_DECIMALS = 9
@@ -19,7 +19,7 @@ def tf_idf(count: Column, length: Column, containing: Column, documents: Column)
 
 
 def best_first(score: str, term: str) -> list[Column]:
-    return [F.round(score, _RANKING_DECIMALS).desc(), F.col(term)]
+    return [F.rint(F.col(score) * 10**_RANKING_DECIMALS).desc(), F.col(term)]
 
 
 def count_words(documents: DataFrame) -> DataFrame:
@@ -29,9 +29,12 @@ def count_words(documents: DataFrame) -> DataFrame:
 
 
 def distinctive_terms(documents: DataFrame, limit: int = 10) -> DataFrame:
-    """Each document's terms with the highest TF-IDF against the whole corpus."""
-    counts = materialize(
-        evaluate_once(documents, terms=words(F.col("text")))
+    """Each document's terms with the highest TF-IDF against the whole corpus.
+
+    Documents are partitioned by id, so their terms are counted and cut to the best few without moving.
+    """
+    counts = spill(
+        evaluate_once(spread_by(documents, ["doc_id"]), terms=words(F.col("text")))
         .withColumn("length", F.size("terms"))
         .select("doc_id", "length", F.explode("terms").alias("term"))
         .groupBy("doc_id", "length", "term")

@@ -46,7 +46,8 @@ SELECT topic, message, acknowledged, coalesce(copies, 0) AS logged,
 FROM sent LEFT JOIN copies USING (topic, message)"""
 
 DASHBOARD = f"""WITH {LOG}, {CALLS},
-names(name) AS (SELECT topic FROM log UNION SELECT msg_key FROM log WHERE topic = '_schemas' UNION SELECT topic FROM calls)
+names(name) AS (
+    SELECT topic FROM log UNION SELECT msg_key FROM log WHERE topic = '_schemas' UNION SELECT topic FROM calls)
 SELECT name AS topic,
     (SELECT count(*) FROM log WHERE log.topic = name) AS messages,
     (SELECT count(DISTINCT partition_no) FROM log WHERE log.topic = name) AS partitions_used,

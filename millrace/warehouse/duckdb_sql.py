@@ -10,13 +10,15 @@ requests AS (
     FROM timed WHERE tool = 'write' AND status = 'STARTED' AND table_name IS NOT NULL AND records IS NOT NULL
     QUALIFY row_number() OVER (PARTITION BY request_id ORDER BY ts, args) = 1),
 listed AS (SELECT *, unnest(records) AS record, (generate_subscripts(records, 1) - 1)::INT AS position FROM requests),
-keyed AS (SELECT *, json_extract(record, '$."' || key_field || '"') AS cell FROM listed WHERE {json_kind("record")} = 'OBJECT'),
+keyed AS (SELECT *, json_extract(record, '$."' || key_field || '"') AS cell FROM listed
+    WHERE {json_kind("record")} = 'OBJECT'),
 written AS (SELECT *, {json_string("cell")} AS key_value FROM keyed)
 SELECT request_id, position, table_name, if(key_value IS NULL, NULL, key_field) AS key_name, key_value,
     if(key_value IS NULL, NULL, floor(epoch(ts))::BIGINT) AS version,
     {json_string("record", "event_type")} AS event_type, {json_number("record", "value")} AS value
 FROM written QUALIFY key_value IS NULL
-    OR row_number() OVER (PARTITION BY table_name, key_field, key_value ORDER BY ts DESC, request_id DESC, position DESC) = 1"""
+    OR row_number() OVER (
+        PARTITION BY table_name, key_field, key_value ORDER BY ts DESC, request_id DESC, position DESC) = 1"""
 
 PURCHASE_PREVIEW = """
 SELECT row_number() OVER (ORDER BY ts, event_id, user_id, value)::INT AS position, event_id, ts, user_id, value,

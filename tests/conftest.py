@@ -2,8 +2,8 @@ import os
 
 import pytest
 
-from millrace.session import build_session
-from tests.support import LARGE_DATA_SETTINGS, settings
+from millrace.session import build_session, temporary_settings
+from tests.support import LARGE_DATA_SETTINGS
 
 
 @pytest.fixture(scope="session")
@@ -25,7 +25,7 @@ def spark(tmp_path_factory):
 @pytest.fixture(params=["small_data", "large_data"])
 def any_scale(request, spark):
     """The session, once as it is and once with every size limit set very low."""
-    with settings(spark, LARGE_DATA_SETTINGS if request.param == "large_data" else {}):
+    with temporary_settings(spark, LARGE_DATA_SETTINGS if request.param == "large_data" else {}):
         yield spark
 
 

@@ -113,18 +113,38 @@ def test_a_flood_of_one_request_is_chained_exactly(any_scale):
 
 
 def test_latency_ignores_outcomes_before_the_start(spark):
-    rows = [(0, "a", "OK"), (1, "a", "STARTED"), (1.005, "a", "ERROR"), (9, "a", "OK"), (0, "b", "STARTED"), (0.005001, "b", "OK"), (0, "c", "STARTED")]
-    histogram = latency_histogram(trail_of(spark, [call(t, name, "query", {}, status) for t, name, status in rows]), ["0.005"])
+    rows = [
+        (0, "a", "OK"),
+        (1, "a", "STARTED"),
+        (1.005, "a", "ERROR"),
+        (9, "a", "OK"),
+        (0, "b", "STARTED"),
+        (0.005001, "b", "OK"),
+        (0, "c", "STARTED"),
+    ]
+    histogram = latency_histogram(
+        trail_of(spark, [call(t, name, "query", {}, status) for t, name, status in rows]), ["0.005"]
+    )
     assert_rows(histogram.drop("source", "tool"), [("0.005", 1, 2, 0.010001), ("+Inf", 2, 2, 0.010001)])
 
 
 def test_jobs_end_at_their_first_final_report(spark):
     submitted = [(10, "a"), (15, "a"), (20, "b"), (30, "c")]
-    reports = [(5, "a", "FAILED"), (30, "a", "TERMINATED"), (30, "a", "COMPLETED"), (40, "a", "FAILED"), (20, "b", "COMPLETED"), (35, "c", "RUNNING"), (1, "unknown", "FAILED")]
+    reports = [
+        (5, "a", "FAILED"),
+        (30, "a", "TERMINATED"),
+        (30, "a", "COMPLETED"),
+        (40, "a", "FAILED"),
+        (20, "b", "COMPLETED"),
+        (35, "c", "RUNNING"),
+        (1, "unknown", "FAILED"),
+    ]
     trail = trail_of(
         spark,
         [call(t, "r", "submit_job", {"job_type": 7}, "OK", {"submission_id": job}) for t, job in submitted]
-        + [call(t, "r", "job_status", {}, "OK", {"submission_id": job, "status": status}) for t, job, status in reports],
+        + [
+            call(t, "r", "job_status", {}, "OK", {"submission_id": job, "status": status}) for t, job, status in reports
+        ],
     )
     assert_rows(active_jobs(trail), [(None, at(10), 1, 0, 1), (None, at(20), 1, 1, 1), (None, at(30), 1, 1, 1)])
     expected = [(None, "COMPLETED", 2, 10.0, 19.8, 20.0, False), (None, "RUNNING", 1, None, None, None, None)]
@@ -134,13 +154,22 @@ def test_jobs_end_at_their_first_final_report(spark):
 def test_unreadable_replies_fall_back_to_keywords(spark):
     # The requests and model replies are made up for the test.
     exchanges = {
-        "fenced": ("hello", '<think>{"actions": 1}\n</think>```json\n{"actions": [{"tool": "x"}, 3, {"tool": 4}]}\n```'),
+        "fenced": (
+            "hello",
+            '<think>{"actions": 1}\n</think>```json\n{"actions": [{"tool": "x"}, 3, {"tool": 4}]}\n```',
+        ),
         "asks": ("hello", '{"clarify": ["which?"]}'),
         "two": ("LIST and create a Topic", "{} or {}"),
         "cut": ("list my topics", '{"actions": ['),
         "none": (None, None),
     }
-    trail = trail_of(spark, [call(0, name, "make_plan", {"content": said}, "OK", {"reply": reply}) for name, (said, reply) in exchanges.items()])
+    trail = trail_of(
+        spark,
+        [
+            call(0, name, "make_plan", {"content": said}, "OK", {"reply": reply})
+            for name, (said, reply) in exchanges.items()
+        ],
+    )
     expected = [
         ("fenced", "model", ["x"], False),
         ("asks", "model", [], True),
@@ -166,4 +195,6 @@ def test_action_arguments_are_checked_at_their_bounds(spark):
     ]
     reply = json.dumps({"actions": [None, *({"tool": tool, "args": args} for tool, args, _ in cases)]})
     checked = check_actions(trail_of(spark, [call(0, "r", "make_plan", {}, "OK", {"reply": reply})]))
-    assert_rows(checked.select("position", "errors", "all_ok"), [(i + 1, case[2], False) for i, case in enumerate(cases)])
+    assert_rows(
+        checked.select("position", "errors", "all_ok"), [(i + 1, case[2], False) for i, case in enumerate(cases)]
+    )

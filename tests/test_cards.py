@@ -9,7 +9,8 @@ from millrace.cards import duckdb_sql as sql
 from millrace.cards import queries
 from millrace.cards.catalog import load_catalog, read_dump
 from millrace.cards.duels import decide_duels, duel_standings
-from tests.support import assert_matches_sql, assert_rows, frame, settings
+from millrace.session import temporary_settings
+from tests.support import assert_matches_sql, assert_rows, frame
 
 
 def card(attack, health, **fields):
@@ -49,8 +50,10 @@ def test_queries_match_their_sql(spark, data_dir, query, statement):
 def test_lines_are_numbered_across_files_and_splits(spark, tmp_path):
     # The cut and mistyped lines are corrupted on purpose for the test.
     (tmp_path / "a.jsonl").write_text("\n".join([card(2, 5, rarity="EPIC"), "", card(1, 1)[:-1], card(1.0, 1)]))
-    (tmp_path / "b.jsonl").write_text("\n".join([card(0, 5, rarity="epic", name=3), *["[]"] * 90, card(-2, 5, name="x")]))
-    with settings(spark, {"spark.sql.files.maxPartitionBytes": "64"}):
+    (tmp_path / "b.jsonl").write_text(
+        "\n".join([card(0, 5, rarity="epic", name=3), *["[]"] * 90, card(-2, 5, name="x")])
+    )
+    with temporary_settings(spark, {"spark.sql.files.maxPartitionBytes": "64"}):
         loaded = load_catalog(read_dump(spark, str(tmp_path)))
     expected = [(1, None, 4, 3), (5, None, 0, -1), (96, "x", 0, -2)]
     assert_rows(loaded.select("line_no", "name", "rarity_int", "self_kill_attacks"), expected)

@@ -25,7 +25,15 @@ def test_generated_events_flow_from_the_log_to_a_report(spark, tmp_path):
     for command in (
         ["events-generate", "--output", log, "--count", "60", "--start", "2025-03-01T23:59:58Z"],
         ["stream-ingest", "--source", f"replay:{log}", "--table", table, "--interval-seconds", "none"],
-        ["warehouse-preview", "--sql", "SELECT count(*) AS n FROM {e} GROUP BY event_date ORDER BY n", "--tables", f"e={table}", "--result", result],
+        [
+            "warehouse-preview",
+            "--sql",
+            "SELECT count(*) AS n FROM {e} GROUP BY event_date ORDER BY n",
+            "--tables",
+            f"e={table}",
+            "--result",
+            result,
+        ],
     ):
         run(spark, build_parser().parse_args(command))
     assert_rows(spark.read.parquet(result), [(1, 20, 2), (2, 40, 2)])

@@ -23,7 +23,10 @@ def test_kmeans_matches_a_single_machine_despite_ties_and_copies(spark, clusters
     points = np.random.default_rng(4).integers(0, 6, (300, 3)).astype(float)
     centroids, nearest = lloyd(points, clusters, iterations)
     clustering = kmeans(points_of(spark, points.tolist()), "id", "vector", clusters, iterations)
-    assert_rows(clustering.centroids, [(i, centroid, int((nearest == i).sum())) for i, centroid in enumerate(centroids.tolist())])
+    assert_rows(
+        clustering.centroids,
+        [(i, centroid, int((nearest == i).sum())) for i, centroid in enumerate(centroids.tolist())],
+    )
     assert_rows(clustering.assignments.select("id", "cluster"), enumerate(nearest.tolist()))
 
 
@@ -40,7 +43,13 @@ def test_no_points_give_no_clusters(spark):
 
 def test_nearest_centroids_with_more_labels_than_a_block(any_scale):
     rows = [(2 * label + side, [10.0 * label, side], label) for label in range(20) for side in (0, 1)]
-    odd = [(100, [5.0, 0.5], None), (101, [float("nan"), 0.0], 0), (102, [None, 1.0], 0), (103, [1.0], 0), (104, None, 0)]
+    odd = [
+        (100, [5.0, 0.5], None),
+        (101, [float("nan"), 0.0], 0),
+        (102, [None, 1.0], 0),
+        (103, [1.0], 0),
+        (104, None, 0),
+    ]
     embeddings = frame(any_scale, rows + odd, "vec_id bigint, embedding array<float>, label int")
     expected = [(vec_id, label, 0.5, 0.5) for vec_id, _, label in rows] + [(100, 0, 5.0, 5.0)]
     assert_rows(nearest_class_centroids(embeddings, dimensions=2), expected)

@@ -26,8 +26,12 @@ def test_only_weather_strictly_below_two_percent_is_folded(spark, tmp_path):
     weather = ["CLEAR"] * 94 + [""] * 2 + ["FOG"] + ["Other"] * 3 + [None]
     schema = "weather_condition string, crash_hour int, crash_day_of_week int"
     charts = count_charts(frame(spark, [(label, 24, None) for label in weather], schema), str(tmp_path / "charts"))
-    assert_rows(charts.where("chart = 'weather_folded'").drop("chart"), [("CLEAR", 94, 94.0), ("", 2, 2.0), ("Other", 4, 4.0)])
-    assert_rows(charts.where("chart IN ('hour', 'weekday')").drop("chart"), [(str(hour), 0, None) for hour in range(24)])
+    assert_rows(
+        charts.where("chart = 'weather_folded'").drop("chart"), [("CLEAR", 94, 94.0), ("", 2, 2.0), ("Other", 4, 4.0)]
+    )
+    assert_rows(
+        charts.where("chart IN ('hour', 'weekday')").drop("chart"), [(str(hour), 0, None) for hour in range(24)]
+    )
 
 
 def test_estimated_distinct_counts_are_within_five_percent(spark, data_dir):

@@ -31,7 +31,13 @@ def test_queries_match_their_sql(spark, data_dir, query, statement):
 
 
 def test_offer_files_are_ranked_and_unusable_offers_set_aside(spark, tmp_path):
-    lines = [";".join(OFFER_HEADERS.values()), '1;"A;B";5;100;1;1;1;1', "2;;4; 100 ;1;3;1;1", "3;C;4.0;300;1;2;1;1", "4;D;1,5;1;1;1;1;1"]
+    lines = [
+        ";".join(OFFER_HEADERS.values()),
+        '1;"A;B";5;100;1;1;1;1',
+        "2;;4; 100 ;1;3;1;1",
+        "3;C;4.0;300;1;2;1;1",
+        "4;D;1,5;1;1;1;1;1",
+    ]
     (tmp_path / "offers.csv").write_text("\n".join(lines))
     ranked = rank_offers(read_offer_files(spark, str(tmp_path / "offers.csv")), str(tmp_path / "rejects"))
     expected = [
@@ -50,7 +56,13 @@ def test_concession_bounds_are_inclusive_and_exact(any_scale):
 
 
 def test_a_twenty_hour_week(spark):
-    splits = {"concession": (12, 4, 4), "epsilon_33_33": (12, 4, 4), "epsilon_33_66": (10, 4, 6), "epsilon_66_33": (11, 5, 4), "epsilon_66_66": (9, 5, 6)}
+    splits = {
+        "concession": (12, 4, 4),
+        "epsilon_33_33": (12, 4, 4),
+        "epsilon_33_66": (10, 4, 6),
+        "epsilon_66_33": (11, 5, 4),
+        "epsilon_66_66": (9, 5, 6),
+    }
     budgets = frame(spark, [(20,), (20,), (8,), (169,), (None,)], "budget int")
     assert_rows(allocate_hours(budgets), [(20, method, 127, *hours) for method, hours in splits.items()])
 
@@ -58,15 +70,22 @@ def test_a_twenty_hour_week(spark):
 @pytest.mark.parametrize("keep_equal", [True, False])
 def test_a_large_front_matches_pairwise_comparison(any_scale, keep_equal):
     draw = random.Random(6)
-    points = [(a, b, a + b + draw.randrange(2)) for a, b in ((draw.randrange(9), draw.randrange(9) / 2) for _ in range(150))]
+    points = [
+        (a, b, a + b + draw.randrange(2)) for a, b in ((draw.randrange(9), draw.randrange(9) / 2) for _ in range(150))
+    ]
 
     def beats(rival, point):
-        return rival[0] <= point[0] and rival[1] <= point[1] and rival[2] >= point[2] and (rival != point or not keep_equal)
+        return rival[0] <= point[0] and rival[1] <= point[1] and rival[2] >= point[2] and (
+            rival != point or not keep_equal
+        )
 
     expected = [(i, *p) for i, p in enumerate(points) if not any(beats(r, p) for j, r in enumerate(points) if j != i)]
     options = frame(any_scale, [(i, *point) for i, point in enumerate(points)], "id int, a int, b double, c double")
     assert len(expected) > 20
-    assert_rows(pareto_front(options, [Criterion("a", False), Criterion("b", False), Criterion("c", True)], keep_equal), expected)
+    assert_rows(
+        pareto_front(options, [Criterion("a", False), Criterion("b", False), Criterion("c", True)], keep_equal),
+        expected,
+    )
 
 
 def expected_knapsacks(rows):
@@ -81,19 +100,33 @@ def expected_knapsacks(rows):
             best[weight:] = np.maximum(best[weight:], best[:-weight] + value)
             if weight <= room:
                 room, greedy = room - weight, greedy + value
-        solved.append((key, len(items), capacity, int(best[-1]), greedy, 100 * greedy / int(best[-1]) if greedy else 100.0))
+        solved.append(
+            (key, len(items), capacity, int(best[-1]), greedy, 100 * greedy / int(best[-1]) if greedy else 100.0)
+        )
     mean = sum(row[-1] for row in solved) / len(solved)
     return [(*row, mean) for row in solved]
 
 
 def test_order_knapsacks_match_plain_dynamic_programming(spark, data_dir):
-    rows = [(row["l_orderkey"], row["l_quantity"], row["l_extendedprice"]) for row in dataset_rows(data_dir, "lineitem")]
+    rows = [
+        (row["l_orderkey"], row["l_quantity"], row["l_extendedprice"]) for row in dataset_rows(data_dir, "lineitem")
+    ]
     assert_rows(queries.order_knapsack(spark, data_dir), expected_knapsacks(rows))
 
 
 def test_large_groups_are_solved_exactly_from_their_core(any_scale):
     draw = random.Random(8)
-    rows = [(1, 6, 9), (1, 5, 7), (1, 5, 7), (1, 4, 1), (2, 3, 3), (3, 0.9, 5), (3, 51, 5), (3, float("nan"), 5), (3, 2, None)]
+    rows = [
+        (1, 6, 9),
+        (1, 5, 7),
+        (1, 5, 7),
+        (1, 4, 1),
+        (2, 3, 3),
+        (3, 0.9, 5),
+        (3, 51, 5),
+        (3, float("nan"), 5),
+        (3, 2, None),
+    ]
     rows += [(4, 7, 10)] * 901 + [(4, 3, 4)] * 400
     for key, weights in enumerate([(49, 50), (1, 50), (17, 31, 47), range(1, 51)], start=5):
         rows += [(key, weight, 1000 * weight + draw.randrange(300)) for weight in draw.choices(weights, k=1500)]

@@ -93,8 +93,12 @@ def test_generated_messages_parse_back_to_their_events(spark, tmp_path):
 
 
 def test_generated_load_is_as_large_as_the_topic_and_uniform(spark, data_dir):
-    [(count, start)] = run_sql("SELECT count(*), min(epoch(appended_at)) FROM topic_log WHERE topic = 'raw_events'", data_dir)[1]
-    seq, ids, _, types, users, values, _ = zip(*sorted(rows_of(queries.synthetic_event_load(spark, data_dir))), strict=True)
+    [(count, start)] = run_sql(
+        "SELECT count(*), min(epoch(appended_at)) FROM topic_log WHERE topic = 'raw_events'", data_dir
+    )[1]
+    seq, ids, _, types, users, values, _ = zip(
+        *sorted(rows_of(queries.synthetic_event_load(spark, data_dir))), strict=True
+    )
     assert seq == tuple(range(count))
     assert ids[20] == f"evt_{int(start) + 2}_20"
     for drawn, choices in ((types, 6), (users, 100)):

@@ -18,7 +18,20 @@ def assert_maps(spark, function, cases: dict, schema="a string"):
 
 def test_parsing_accepts_exactly_one_strict_value(spark):
     # These texts are corrupted on purpose for the test.
-    broken = ["", None, "{} x", "{} {}", "{},{}", "{}]", "{},1]", "{'a':1}", '{"a":NaN}', '{"a":01}', '{"a":1,}', '{"a":']
+    broken = [
+        "",
+        None,
+        "{} x",
+        "{} {}",
+        "{},{}",
+        "{}]",
+        "{},1]",
+        "{'a':1}",
+        '{"a":NaN}',
+        '{"a":01}',
+        '{"a":1,}',
+        '{"a":',
+    ]
     cases = {' {"a": [1, null]}\n': '{"a":[1,null]}', "7": "7", **dict.fromkeys(broken)}
     assert_maps(spark, lambda text: F.to_json(json.parse(text)), cases)
 
@@ -43,7 +56,9 @@ def test_members_as_text_keep_their_key_order(spark):
 
 
 def test_canonical_json_sorts_keys_and_keeps_numbers(spark):
-    cases = {'{"b":1.50,"a":{"y":1E3,"x":["é😀",null]}}': '{"a": {"x": ["\\u00e9\\ud83d\\ude00", null], "y": 1E3}, "b": 1.50}'}
+    cases = {
+        '{"b":1.50,"a":{"y":1E3,"x":["é😀",null]}}': '{"a": {"x": ["\\u00e9\\ud83d\\ude00", null], "y": 1E3}, "b": 1.50}'
+    }
     assert_maps(spark, canonical_json, {**cases, "{": None, '{"a": NaN}': None, None: None})
 
 

@@ -88,13 +88,18 @@ def test_queries_match_their_sql(spark, data_dir, query, statement):
 
 @pytest.mark.parametrize(("query", "_job", "expected"), SEARCHES)
 def test_queries_match_a_sequential_search(spark, data_dir, query, _job, expected):
-    assert_rows(query(spark, data_dir), expected([tuple(row.values()) for row in dataset_rows(data_dir, "graph_edges")]))
+    assert_rows(
+        query(spark, data_dir), expected([tuple(row.values()) for row in dataset_rows(data_dir, "graph_edges")])
+    )
 
 
 @pytest.mark.parametrize(("_query", "job", "expected"), SEARCHES)
 def test_searches_on_a_dirty_graph_with_a_hub(any_scale, _query, job, expected):
     draw = random.Random(7)
-    edges = [(draw.choice([3, draw.randrange(90), draw.randrange(90)]), draw.randrange(90), draw.randint(1, 20)) for _ in range(110)]
+    edges = [
+        (draw.choice([3, draw.randrange(90), draw.randrange(90)]), draw.randrange(90), draw.randint(1, 20))
+        for _ in range(110)
+    ]
     assert_rows(job(frame(any_scale, edges + ODD_EDGES, EDGES)), expected(edges + ODD_EDGES))
 
 
@@ -130,7 +135,11 @@ def expected_crossing(is_free):
 def test_grid_routes_match_a_sequential_search(spark):
     draw = np.random.default_rng(1)
     grids = [draw.random(draw.integers(1, 9, 2)) < share for share in (0, 0.6, 0.8, 1) for _ in range(15)]
-    rows = frame(spark, [(i, grid.shape[1], grid.ravel().tolist()) for i, grid in enumerate(grids)], "id int, width int, is_free array<boolean>")
+    rows = frame(
+        spark,
+        [(i, grid.shape[1], grid.ravel().tolist()) for i, grid in enumerate(grids)],
+        "id int, width int, is_free array<boolean>",
+    )
     crossings = list(map(expected_crossing, grids))
     mean = sum(route for _, route in crossings) / len(grids)
     assert_rows(cross_grids(rows), [(i, *crossing, mean) for i, crossing in enumerate(crossings)])
@@ -138,7 +147,9 @@ def test_grid_routes_match_a_sequential_search(spark):
 
 def distance_matrix(places):
     north, east = np.radians(places).T
-    half = np.sin((north[:, None] - north) / 2) ** 2 + np.outer(np.cos(north), np.cos(north)) * np.sin((east[:, None] - east) / 2) ** 2
+    half = np.sin(
+        (north[:, None] - north) / 2
+    ) ** 2 + np.outer(np.cos(north), np.cos(north)) * np.sin((east[:, None] - east) / 2) ** 2
     return 2 * EARTH_RADIUS_KM * np.arcsin(np.sqrt(half))
 
 
@@ -152,7 +163,11 @@ def spanning_tree_length(matrix):
 
 
 def stops_of(spark, groups):
-    rows = [(name, 10_000 * number + i, *place, i) for number, (name, places) in enumerate(groups.items()) for i, place in enumerate(places.tolist())]
+    rows = [
+        (name, 10_000 * number + i, *place, i)
+        for number, (name, places) in enumerate(groups.items())
+        for i, place in enumerate(places.tolist())
+    ]
     return frame(spark, rows, "name string, stop_id bigint, latitude double, longitude double, visited_at int")
 
 

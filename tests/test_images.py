@@ -1,4 +1,6 @@
 import math
+import struct
+import zlib
 from itertools import product
 
 import numpy as np
@@ -6,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from millrace.images import classifier, generator, queries
-from millrace.images.folder import load_labelled_images, read_image_folder
+from millrace.images.folder import load_labelled_images, read_image_folder, read_photo_folder
 from millrace.images.layers import convolve, pool
 from millrace.learning.descent import log_losses
 from millrace.sources.files import read_dataset
@@ -55,7 +57,11 @@ def test_pooling_matches_its_definition(spark, strides):
 
 
 def test_layer_queries_cover_every_whole_image(spark, data_dir):
-    sizes = rows_of(read_dataset(spark, data_dir, "image_files").where("length(pixels) = 3 * height * width").select("height", "width"))
+    sizes = rows_of(
+        read_dataset(spark, data_dir, "image_files").where(
+            "length(pixels) = 3 * height * width"
+        ).select("height", "width")
+    )
     assert queries.image_convolution(spark, data_dir).count() == sum(8 * h * w for h, w in sizes)
     windows = sum(len(range(0, h - 2, s)) * len(range(0, w - 2, s)) for h, w in sizes for s in (1, 2))
     assert queries.image_pooling(spark, data_dir).count() == 3 * windows
@@ -63,7 +69,13 @@ def test_layer_queries_cover_every_whole_image(spark, data_dir):
 
 def test_a_folder_tree_is_labelled_and_other_files_are_counted(spark, tmp_path):
     image = b"P6\n2 1\n255\n" + bytes([10, 0, 255, 41, 0, 255])
-    files = {"val/dog/föto (1) 50%.ppm": image, "train/Zebra/a.ppm": image, "train/b.ppm": image, "val/cat/cut.ppm": image[:-1], "val/cat/n.txt": b"hi"}
+    files = {
+        "val/dog/föto (1) 50%.ppm": image,
+        "train/Zebra/a.ppm": image,
+        "train/b.ppm": image,
+        "val/cat/cut.ppm": image[:-1],
+        "val/cat/n.txt": b"hi",
+    }
     for name, content in files.items():
         (tmp_path / "my tree" / name).parent.mkdir(parents=True, exist_ok=True)
         (tmp_path / "my tree" / name).write_bytes(content)
@@ -74,11 +86,33 @@ def test_a_folder_tree_is_labelled_and_other_files_are_counted(spark, tmp_path):
     assert_rows(spark.read.parquet(str(tmp_path / "out/images/data_split=val")).select(F.array_max("values")), [(1.0,)])
 
 
+def png(colour_type, row):
+    """A PNG file of one row of two pixels."""
+    chunks = [
+        b"IHDR" + struct.pack(">IIBB3x", 2, 1, 8, colour_type),
+        b"IDAT" + zlib.compress(bytes([0, *row])),
+        b"IEND",
+    ]
+    framed = (struct.pack(">I", len(chunk) - 4) + chunk + struct.pack(">I", zlib.crc32(chunk)) for chunk in chunks)
+    return b"\x89PNG\r\n\x1a\n" + b"".join(framed)
+
+
+def test_photos_of_any_colour_type_become_rgb(spark, tmp_path):
+    files = {"a+b é.png": png(2, range(6)), "alpha.png": png(6, range(8)), "grey.png": png(0, [7, 9]), "n.txt": b"hi"}
+    for name, content in files.items():
+        (tmp_path / name).write_bytes(content)
+    pixels = {"a+b é.png": range(6), "alpha.png": [0, 1, 2, 4, 5, 6], "grey.png": [7, 7, 7, 9, 9, 9]}
+    expected = [(name, 1, 2, bytes(values)) for name, values in pixels.items()]
+    assert_rows(read_photo_folder(spark, str(tmp_path)), [*expected, ("n.txt", -1, -1, b"")])
+
+
 def assert_slopes(loss, parameters, slopes, draw):
     """Compare analytic slopes with a central difference along a random direction of each parameter."""
     for index, slope in slopes:
         nudge = 1e-6 * draw.standard_normal(slope.shape)
-        up, down = (loss([*parameters[:index], parameters[index] + step, *parameters[index + 1 :]]) for step in (nudge, -nudge))
+        up, down = (
+            loss([*parameters[:index], parameters[index] + step, *parameters[index + 1 :]]) for step in (nudge, -nudge)
+        )
         assert (up - down) / 2 == pytest.approx((slope * nudge).sum(), rel=1e-3)
 
 

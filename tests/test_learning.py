@@ -9,7 +9,7 @@ from millrace.learning import duckdb_sql as sql
 from millrace.learning import queries
 from millrace.learning.evaluation import curves, metrics, score_steps
 from millrace.learning.logistic import Run, train
-from millrace.learning.molecules import DESCRIPTOR_HEADERS, build_training_table, read_assay_files, usable_molecules
+from millrace.learning.molecules import build_training_table, descriptor_headers, read_assay_files, usable_molecules
 from tests.support import assert_matches_sql, assert_rows, frame, rows_of, run_sql
 
 EXAMPLES = "id bigint, label int, features array<double>"
@@ -50,14 +50,20 @@ def held_out(result, data_dir):
 
 def test_only_complete_molecules_are_usable(spark):
     endings = [[1.0], [-0.0], [None], [float("nan")], [-1.0], [1.1], [], [0.5, 0.5]]
-    rows = [(i, 1, [0.0] * 63 + ending) for i, ending in enumerate(endings)] + [(8, 2, [0.0] * 64), (9, None, [0.0] * 64), (10, 0, None)]
+    rows = [(i, 1, [0.0] * 63 + ending) for i, ending in enumerate(endings)] + [
+        (8, 2, [0.0] * 64),
+        (9, None, [0.0] * 64),
+        (10, 0, None),
+    ]
     molecules = frame(spark, rows, "molecule_id bigint, activity int, descriptors array<double>")
     assert_rows(usable_molecules(molecules).select("molecule_id"), [(0,), (1,)])
 
 
 def test_assay_files_are_split_and_weighted(spark, tmp_path):
     lines = [f"{i},{int(i % 4 == 0)}" + ",0.5" * 64 for i in range(40)] + ["40,1,0.5", "41,x" + ",0.5" * 64]
-    (tmp_path / "assay.csv").write_text("\n".join([",".join(["id", "Activity", *DESCRIPTOR_HEADERS]), *lines]))
+    (tmp_path / "assay.csv").write_text(
+        "\n".join([",".join(["molecule_id", "Activity", *descriptor_headers()]), *lines])
+    )
     table = build_training_table(read_assay_files(spark, str(tmp_path / "assay.csv")), str(tmp_path / "table"))
     splits = [(i, "rejected" if i >= 40 else "test" if is_test(i) else "train") for i in range(42)]
     assert_rows(table.select("molecule_id", "data_split"), splits)
@@ -66,7 +72,9 @@ def test_assay_files_are_split_and_weighted(spark, tmp_path):
 
 
 def test_curves_and_metrics_with_ties_and_a_missing_class(any_scale):
-    rows = [("m", *pair) for pair in zip([0.9, 0.8, 0.8, 0.4, 0.4, 0.1], [1, 0, 1, 1, 0, 0], strict=True)] + [("none", 0.0, 0)]
+    rows = [
+        ("m", *pair) for pair in zip([0.9, 0.8, 0.8, 0.4, 0.4, 0.1], [1, 0, 1, 1, 0, 0], strict=True)
+    ] + [("none", 0.0, 0)]
     steps = score_steps(frame(any_scale, rows, "model string, score double, label int"), ["model"])
     roc = curves(steps, ["model"]).where("model = 'm'").select("point_no", "false_positive_rate", "recall")
     assert_rows(roc, [(0, 0.0, 0.0), (1, 0.0, 1 / 3), (2, 1 / 3, 2 / 3), (3, 2 / 3, 1.0), (4, 1.0, 1.0)])
@@ -89,7 +97,9 @@ def plain_losses(features, labels, optimizer, rate, epochs):
 
 
 def test_learning_curves_match_a_single_machine(spark, data_dir):
-    _, labels, features = map(np.array, zip(*(row for row in usable_rows(data_dir) if not is_test(row[0])), strict=True))
+    _, labels, features = map(
+        np.array, zip(*(row for row in usable_rows(data_dir) if not is_test(row[0])), strict=True)
+    )
     expected = [
         (optimizer, rate, *point)
         for optimizer in ("gd", "adam")
@@ -145,6 +155,8 @@ def test_shallow_surfaces_are_simpler_than_deep_ones(spark, data_dir):
     cells = queries.tree_decision_surface(spark, data_dir).toPandas()
     assert cells.test_accuracy.min() >= 0.6
     assert np.allclose(cells.x - 0.05 * cells.x_step, cells.x.min())
-    surfaces = {name: part.pivot(index="x_step", columns="y_step", values="predicted") for name, part in cells.groupby("model")}
+    surfaces = {
+        name: part.pivot(index="x_step", columns="y_step", values="predicted") for name, part in cells.groupby("model")
+    }
     assert len(surfaces) == 4 and not any(surface.isna().any(axis=None) for surface in surfaces.values())
     assert len(surfaces["depth_2"].drop_duplicates()) <= 3 < len(surfaces["deep"].drop_duplicates())

@@ -28,14 +28,20 @@ def test_products_add_repeats_keep_zeros_and_skip_broken_entries(any_scale):
 
     left, right = np.random.default_rng(1).integers(-1, 2, (2, 6, 6)).astype(float)
     assert (left @ right == 0).any()
-    assert_rows(sparse_product(entries(left), entries(right)), [(*cell, value) for cell, value in np.ndenumerate(left @ right)])
+    assert_rows(
+        sparse_product(entries(left), entries(right)), [(*cell, value) for cell, value in np.ndenumerate(left @ right)]
+    )
 
 
 def test_an_empty_matrix_has_zero_dot_products(spark):
-    assert_rows(gram_matrix(frame(spark, [], "row array<double>"), "row", 2), [(i, j, 0.0) for i in (1, 2) for j in (1, 2)])
+    assert_rows(
+        gram_matrix(frame(spark, [], "row array<double>"), "row", 2), [(i, j, 0.0) for i in (1, 2) for j in (1, 2)]
+    )
 
 
 def test_broken_vectors_reduce_to_null(spark):
-    vectors = frame(spark, enumerate([[1.0, 2.0, 3.0], [], None, [9.0, None], [float("inf")]]), "id int, v array<float>")
+    vectors = frame(
+        spark, enumerate([[1.0, 2.0, 3.0], [], None, [9.0, None], [float("inf")]]), "id int, v array<float>"
+    )
     expected = [(0, 6.0, 6.0, 3.0, 10.75, 3.0)] + [(i, None, None, None, None, 3.0) for i in range(1, 5)]
     assert_rows(reduce_vectors(vectors, "id", "v"), expected)

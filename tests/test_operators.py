@@ -14,7 +14,8 @@ from millrace.operators.profiling import (
     correlation_matrix,
     histogram,
 )
-from tests.support import LARGE_DATA_SETTINGS, assert_rows, frame, rows_of, settings
+from millrace.session import temporary_settings
+from tests.support import LARGE_DATA_SETTINGS, assert_rows, frame, rows_of
 
 SCHEMA = "key string, id int, value int"
 
@@ -22,7 +23,9 @@ SCHEMA = "key string, id int, value int"
 def skewed_rows(count=200):
     """Half of the rows share one key, and some have none."""
     draw = random.Random(1)
-    return [(draw.choice(["hot", "hot", None, f"k{draw.randrange(9)}"]), i, draw.randrange(-9, 30)) for i in range(count)]
+    return [
+        (draw.choice(["hot", "hot", None, f"k{draw.randrange(9)}"]), i, draw.randrange(-9, 30)) for i in range(count)
+    ]
 
 
 def by_key(rows):
@@ -53,14 +56,21 @@ def test_total_numbering_puts_nan_last_of_numbers(any_scale):
 def test_top_rows_beyond_the_optimizer_threshold(spark):
     rows = skewed_rows()
     expected = [(*row, i + 1) for group in by_key(rows).values() for i, row in enumerate(group[:5])]
-    with settings(spark, {"spark.sql.optimizer.windowGroupLimitThreshold": "2"}):
+    with temporary_settings(spark, {"spark.sql.optimizer.windowGroupLimitThreshold": "2"}):
         assert_rows(top_rows(frame(spark, rows, SCHEMA), ["key"], ["id"], 5), expected)
 
 
 def test_percentiles_match_numpy(any_scale):
     rows, percents = skewed_rows(), {"low": 0, "third": 33, "top": 100}
     expected = [
-        (key, *(np.percentile([row[2] for row in group], p, method=m).item() for p in percents.values() for m in ("linear", "higher")))
+        (
+            key,
+            *(
+                np.percentile([row[2] for row in group], p, method=m).item()
+                for p in percents.values()
+                for m in ("linear", "higher")
+            ),
+        )
         for key, group in by_key(rows).items()
     ]
     assert_rows(percentiles(frame(any_scale, rows, SCHEMA), ["key"], "value", percents), expected)
@@ -74,7 +84,7 @@ def test_lookup_matches_null_keys_and_keeps_unmatched_rows(any_scale):
 
 def test_a_hot_key_is_joined_in_many_tasks(spark):
     rows = spark.range(4000).withColumn("key", F.when(F.col("id") > 9, "hot"))
-    with settings(spark, LARGE_DATA_SETTINGS):
+    with temporary_settings(spark, LARGE_DATA_SETTINGS):
         table = frame(spark, [("hot", 1)], "key string, flag int")
         joined = salted_join(rows, table, ["key"], hot_keys(rows.groupBy("key").count()))
         sizes = [size for _, size in rows_of(joined.groupBy(F.spark_partition_id()).count())]
@@ -94,7 +104,10 @@ def test_as_of_join_takes_the_last_version_not_after_the_row(any_scale):
         ties=["number"],
     )
     expected = [
-        (*row, *max((v[1:] for v in versions if v[0] == row[0] and v[1] <= row[2]), default=(None,) * 3)) for row in rows
+        (
+            *row,
+            *max((v[1:] for v in versions if v[0] == row[0] and v[1] <= row[2]), default=(None,) * 3),
+        ) for row in rows
     ]
     assert_rows(joined, expected)
 
@@ -110,7 +123,9 @@ def test_histogram_edges_and_degenerate_ranges(spark):
     def of(*values):
         return histogram(frame(spark, [(value,) for value in values], "v double"), "v", 3)
 
-    assert_rows(of(0.0, 0.5, 3.0, None, float("nan"), float("-inf")), [(0, 0.0, 1.0, 2), (1, 1.0, 2.0, 0), (2, 2.0, 3.0, 1)])
+    assert_rows(
+        of(0.0, 0.5, 3.0, None, float("nan"), float("-inf")), [(0, 0.0, 1.0, 2), (1, 1.0, 2.0, 0), (2, 2.0, 3.0, 1)]
+    )
     assert_rows(of(2.0, 2.0), [(0, 2.0, 2.0, 2), (1, 2.0, 2.0, 0), (2, 2.0, 2.0, 0)])
     assert_rows(of(None), [])
 
@@ -121,7 +136,9 @@ def test_box_plot_finds_whiskers_and_outliers(spark):
 
 
 def test_correlations_are_pairwise_and_undefined_for_constants(spark):
-    rows = frame(spark, [(1, 6, 3, None), (2, 4, 3, None), (3, 2, 3, None), (9, None, 3, None)], "a int, b int, c int, d int")
+    rows = frame(
+        spark, [(1, 6, 3, None), (2, 4, 3, None), (3, 2, 3, None), (9, None, 3, None)], "a int, b int, c int, d int"
+    )
     cells = {row[:2]: row[2:] for row in rows_of(correlation_matrix(rows, rows.columns))}
     assert len(cells) == 16
     assert cells["a", "a"] == (4, 1.0)

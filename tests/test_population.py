@@ -39,14 +39,20 @@ def test_sheet_files_lose_their_preamble_and_unreadable_cells(spark, tmp_path):
 
 def test_features_keep_their_content_and_gain_the_indicator(spark, tmp_path):
     geometry = {"type": "Polygon", "coordinates": [[[0, 0.5], [1, 1], [0, 0.5]]]}
-    features = [{"type": "Feature", "properties": {"name": name, "iso": 1, "indicator": "old"}, "geometry": geometry} for name in "AB"]
+    features = [
+        {"type": "Feature", "properties": {"name": name, "iso": 1, "indicator": "old"}, "geometry": geometry}
+        for name in "AB"
+    ]
     (tmp_path / "map.json").write_text(json.dumps({"type": "FeatureCollection", "features": features}, indent=2))
     cells = [(1, 1990, "5"), (2, 1990, "50"), (3, 1990, "-"), (4, 2005, "7")]
     sheets = frame(spark, [(row, "both", "A", 1, year, [cell]) for row, year, cell in cells], SHEETS)
     coloured = colour_map(sheets, str(tmp_path / "map.json"), str(tmp_path / "out"), year=1990)
     assert_rows(coloured, [("A", 50.0, True, 3), ("B", 0.0, False, 1)])
     written = [json.loads(line) for path in (tmp_path / "out").glob("*.json") for line in path.read_text().splitlines()]
-    assert {**features[0], "properties": {"name": "A", "iso": 1, "indicator": 50, "has_data": True, "colour_class": 3}} in written
+    assert {
+        **features[0],
+        "properties": {"name": "A", "iso": 1, "indicator": 50, "has_data": True, "colour_class": 3},
+    } in written
 
 
 def test_short_and_empty_series_are_skipped_and_constant_ones_weigh_one(spark):

@@ -25,7 +25,10 @@ def test_queries_match_their_sql(spark, data_dir, query, statement):
 
 
 def test_a_short_class_is_not_made_up_for(spark, tmp_path):
-    rows = [(i, "train", "q", "p", i > 0) for i in range(9)] + [(9, "validation", "q", "p", False), (10, "train", None, "p", False)]
+    rows = [(i, "train", "q", "p", i > 0) for i in range(9)] + [
+        (9, "validation", "q", "p", False),
+        (10, "train", None, "p", False),
+    ]
     frame(spark, rows, ITEMS).write.parquet(str(tmp_path / "items"), partitionBy="data_split")
     sample = build_finetune_set(read_split(spark, str(tmp_path / "items"), "train"), str(tmp_path / "set"), size=6)
     assert_rows(sample.groupBy("response").count(), [('{"answer": true}', 3), ('{"answer": false}', 1)])
@@ -39,7 +42,9 @@ def test_prompts_insert_texts_unchanged_and_skip_missing_examples(spark):
 
 
 def test_truncated_words_still_take_their_place_in_the_vocabulary(any_scale):
-    items = frame(any_scale, [(1, "train", "B a", "é c", True), (2, "train", "", "12", True), (3, "train", "c", "", True)], ITEMS)
+    items = frame(
+        any_scale, [(1, "train", "B a", "é c", True), (2, "train", "", "12", True), (3, "train", "c", "", True)], ITEMS
+    )
     expected = [(1, 4, [4, 3, 2], [1, 1, 1]), (2, 0, [0, 0, 0], [0, 0, 0]), (3, 1, [3, 0, 0], [1, 0, 0])]
     assert_rows(padded_token_ids(items, length=3), expected)
 

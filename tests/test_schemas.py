@@ -32,7 +32,10 @@ def test_queries_match_their_sql(spark, data_dir, query, statement):
 
 def test_verdicts_match_a_sequential_registry(any_scale):
     draw, types = random.Random(5), ["int", ["null", "int"], ["null", "int"], ["int", "null"], ["int"]]
-    history = [(draw.choice("ttu"), {name: draw.choice(types) for name in "abc"[: draw.randint(1, 1 + i // 25)]}) for i in range(75)]
+    history = [
+        (draw.choice("ttu"), {name: draw.choice(types) for name in "abc"[: draw.randint(1, 1 + i // 25)]})
+        for i in range(75)
+    ]
     in_force, versions, expected = {}, Counter(), []
     for offset, (subject, fields) in enumerate(history):
         old = in_force.get(subject, {})
@@ -45,22 +48,36 @@ def test_verdicts_match_a_sequential_registry(any_scale):
             versions[subject] += 1
             expected.append((offset, "registered", versions[subject], []))
     log = log_of(any_scale, [proposal(offset, fields, subject) for offset, (subject, fields) in enumerate(history)])
-    assert_rows(judge_proposals(log, queue_length=3).select("log_offset", "verdict", "version", "offending_fields"), expected)
+    assert_rows(
+        judge_proposals(log, queue_length=3).select("log_offset", "verdict", "version", "offending_fields"), expected
+    )
 
 
 def test_the_registry_is_written_with_hints(spark, tmp_path):
-    schemas = [[("a", "int"), ("a", "int")], {"a": "int"}, {"a": "int", "b": ["null", "long"]}, {"b": "long"}, {"a": [1]}]
+    schemas = [
+        [("a", "int"), ("a", "int")],
+        {"a": "int"},
+        {"a": "int", "b": ["null", "long"]},
+        {"b": "long"},
+        {"a": [1]},
+    ]
     build_registry(log_of(spark, [proposal(*each) for each in enumerate(schemas)]), str(tmp_path))
     latest = [("t", 2, "a", "int", False), ("t", 2, "b", "null|long", True)]
     assert_rows(spark.read.parquet(str(tmp_path / "latest")), latest)
     assert_rows(spark.read.parquet(str(tmp_path / "registry")), [("t", 1, "a", "int", False), *latest])
-    hints = [(0, MIGRATION_HINTS["unreadable"]), (3, MIGRATION_HINTS["fields_removed"]), (4, MIGRATION_HINTS["unreadable"])]
+    hints = [
+        (0, MIGRATION_HINTS["unreadable"]),
+        (3, MIGRATION_HINTS["fields_removed"]),
+        (4, MIGRATION_HINTS["unreadable"]),
+    ]
     assert_rows(spark.read.parquet(str(tmp_path / "refusals")).select("log_offset", "hint"), hints)
 
 
 def test_a_union_of_one_type_differs_from_that_type(spark):
     log = log_of(spark, [proposal(0, {"a": "null", "b": ["null"]}), proposal(1, {"b": "null", "a": ["null"]})])
-    assert_rows(field_changes(log).select("field_name", "change", "breaking"), [("a", "retyped", True), ("b", "retyped", False)])
+    assert_rows(
+        field_changes(log).select("field_name", "change", "breaking"), [("a", "retyped", True), ("b", "retyped", False)]
+    )
 
 
 def test_types_admit_only_their_own_values(spark):

@@ -4,7 +4,8 @@ import pytest
 from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
-from millrace.sources.files import read_delimited, store, write_delimited
+from millrace.sources.files import read_by_header, read_delimited, store, write_delimited
+from millrace.sources.folders import Folder
 from millrace.sources.jdbc import flatten
 from millrace.sources.logs import KafkaLog, from_kafka_records, replay
 from millrace.sources.tables import Table, compact_table
@@ -20,13 +21,38 @@ def table(spark, tmp_path):
 
 
 def test_delimited_files_survive_a_round_trip(spark, tmp_path):
-    texts = ["", None, " padded ", 'say "hi", twice', "two\nlines", "dos\r\nlines", "cr\r", "back\\slash\\", "#1", "\\N", '""', "é;"]
+    texts = [
+        "",
+        None,
+        " padded ",
+        'say "hi", twice',
+        "two\nlines",
+        "dos\r\nlines",
+        "cr\r",
+        "back\\slash\\",
+        "#1",
+        "\\N",
+        '""',
+        "é;",
+    ]
     rows = [(text, index, text) for index, text in enumerate(texts)]
     schema = "head string, id int, tail string"
     write_delimited(frame(spark, rows, schema), str(tmp_path / "csv"))
     assert_rows(read_delimited(spark, str(tmp_path / "csv"), schema), rows)
 
 
+@pytest.mark.parametrize("line_end", ["\n", "\r\n"])
+def test_columns_are_found_by_header_and_missing_ids_are_positions(spark, tmp_path, line_end):
+    files = {
+        "a.csv": ["EXTRA,Rate (%),NAME", "x,1.5,first", "y,n/a,second"],
+        "b.csv": ["EXTRA,Rate (%),NAME", ",3,third"],
+    }
+    for name, lines in files.items():
+        (tmp_path / name).write_bytes(line_end.join(lines).encode())
+    rows = read_by_header(spark, str(tmp_path), "id bigint, name string, `rate (%)` double")
+    assert_rows(rows, [(1, "first", 1.5), (2, "second", None), (3, "third", 3.0)])
+
+
 def test_writers_leave_existing_folders_alone(spark, tmp_path):
     (tmp_path / "precious.txt").write_text("keep")
     with pytest.raises(AnalysisException, match="already exists"):
@@ -74,12 +100,15 @@ def test_a_table_cannot_be_reopened_with_another_layout(spark, table):
         Table.create(spark, table.path, "day int, key string", partition_by="day")
 
 
-def test_a_replay_delivers_all_rows_in_order(spark, tmp_path):
+@pytest.mark.parametrize("can_stamp_files", [True, False])
+def test_a_replay_delivers_all_rows_in_order(spark, tmp_path, monkeypatch, can_stamp_files):
+    if not can_stamp_files:
+        monkeypatch.setattr(Folder, "set_modified", lambda *_: False)
     batches = []
     stream = replay(frame(spark, [(number * 37 % 100,) for number in range(100)], "id int"), ["id"], batch_size=9)
     writer = for_each_batch(stream, lambda batch, _: batches.append(sorted(rows_of(batch))))
     start(writer, str(tmp_path), None).awaitTermination()
-    assert len(batches) == 12
+    assert len(batches) == (12 if can_stamp_files else 1)
     assert [row for batch in batches for row in batch] == [(number,) for number in range(100)]
 
 

@@ -13,7 +13,18 @@ from millrace.streaming.ingest import start_event_ingest, start_event_routing
 from millrace.streaming.repeats import watch_archive_for_repeats
 from millrace.streaming.throughput import read_lag_metrics, start_lag_monitor
 from millrace.streaming.windows import start_closed_windows, start_sliding_windows
-from tests.support import assert_matches_sql, assert_rows, at, call, dataset_rows, event, log_of, message, trail_of
+from tests.support import (
+    assert_matches_sql,
+    assert_rows,
+    at,
+    call,
+    dataset_rows,
+    event,
+    log_of,
+    message,
+    rows_of,
+    trail_of,
+)
 from tests.test_audit import sequential_verdicts
 
 
@@ -77,7 +88,9 @@ def test_ingest_keeps_each_first_event_across_crashes(spark, feed, output):
     week = 7 * 86_400
     early = [message(1, 1, event("a", 0, value=2)), message(0, 1, event("a", 5, value=1)), message(2, 2, "junk")]
     later = [message(3, week, event("a", week, value=3)), message(4, week, event("late", 0, value=4))]
-    feed(start_event_ingest, early, later)
+    published = set()
+    feed(start_event_ingest, early, later, publish=lambda rows: published.update(rows_of(rows)))
+    assert_rows(Table(spark, output).read(), published)
     assert_rows(Table(spark, output).read().select("event_id", "value"), [("a", 1.0), ("late", 4.0)])
     assert_rows(Table(spark, f"{output}/dead_letters").read(), [(*early[2], "not_json_object")])
 
@@ -92,7 +105,10 @@ def test_ingest_can_deduplicate_by_another_key_or_not_at_all(spark, feed, output
 
 def test_routing_puts_each_message_in_exactly_one_table(spark, feed, output):
     long_junk = "x" * 500
-    feed(start_event_routing, [message(0, 600, event("ok", 0)), message(1, 600.001, event("b", 0)), message(2, 700, long_junk)])
+    feed(
+        start_event_routing,
+        [message(0, 600, event("ok", 0)), message(1, 600.001, event("b", 0)), message(2, 700, long_junk)],
+    )
     assert_rows(Table(spark, output).read().select("event_id"), [("ok",)])
     dead_letters = Table(spark, f"{output}/dead_letters").read().select("payload", "reason")
     assert_rows(dead_letters, [(event("b", 0), "late"), (long_junk, "not_json_object")])
@@ -102,10 +118,18 @@ def test_sliding_windows_survive_a_future_event_and_expire_by_arrival(spark, fee
     arrivals = [
         [message(0, 10, event("a", 10, None, value=1)), message(1, 20, event("future", 60_000, None))],
         [message(2, 300, event("b", 20, None, value=2))],
-        [message(3, 620, event("c", 20, None, value=6)), message(4, 621, event("late", 20, None)), message(5, 6000, event("d", 6000, None))],
+        [
+            message(3, 620, event("c", 20, None, value=6)),
+            message(4, 621, event("late", 20, None)),
+            message(5, 6000, event("d", 6000, None)),
+        ],
     ]
     progress = feed(start_sliding_windows, *arrivals, window_minutes=2)
-    expected = [(at(start + shift), *rest) for start, *rest in [(0, 3, 3.0), (6000, 1, None), (60_000, 1, None)] for shift in (-60, 0)]
+    expected = [
+        (at(start + shift), *rest)
+        for start, *rest in [(0, 3, 3.0), (6000, 1, None), (60_000, 1, None)]
+        for shift in (-60, 0)
+    ]
     assert_rows(Table(spark, output).read().select("window_start", "event_count", "avg_value"), expected)
     assert progress[-1].stateOperators[0].numRowsTotal == 4
 

@@ -36,7 +36,10 @@ def best_chapter_words(data_dir, score):
     lemmas = dict(sorted(nouns, reverse=True))
     for book in dataset_rows(data_dir, "books"):
         pieces = regex.split(r"(?i)\bchapter\s{0,3}.{1,5}\b", (book["body"] or "")[655:])
-        chapters = [Counter(lemmas.get(w, w) for w in regex.findall(r"\p{L}+", piece.lower()) if w not in stop) for piece in pieces]
+        chapters = [
+            Counter(lemmas.get(w, w) for w in regex.findall(r"\p{L}+", piece.lower()) if w not in stop)
+            for piece in pieces
+        ]
         for number, chapter in enumerate(chapters[1:], start=1):
             scores = {word: score(word, chapter, chapters) for word in chapter if word != (book["hero"] or "").lower()}
             best = sorted(scores, key=lambda word: (-round(scores[word], 9), word))[:10]
@@ -57,14 +60,27 @@ def test_chapter_tfidf_matches_a_single_machine(spark, data_dir):
 
 
 def test_book_files_become_reports(any_scale, tmp_path):
-    story = "Front.\r\nCHAPTER I.\r\nÉva ran; the cats ran! A cat saw.\r\néchapter 2 runs\r\nChapter 2.\r\nMedievaÉVA runs, is"
+    story = "Front.\r\nCHAPTER I.\r\nÉva ran; the cats ran! A cat saw.\r\néchapter 2 runs\r\n"
+    story += "Chapter 2.\r\nMedievaÉVA runs, is"
     (tmp_path / "7.txt").write_bytes(("😀" * 655 + story).encode())
-    books = read_books(any_scale, str(tmp_path / "*.txt"), frame(any_scale, [(7, "Éva")], "book_id bigint, hero string"))
-    entries = [("cats", "cat", "noun"), ("cats", "kit", "noun"), ("ran", "run", "verb"), ("runs", None, "verb"), ("is", "be", "verb")]
+    books = read_books(
+        any_scale, str(tmp_path / "*.txt"), frame(any_scale, [(7, "Éva")], "book_id bigint, hero string")
+    )
+    entries = [
+        ("cats", "cat", "noun"),
+        ("cats", "kit", "noun"),
+        ("ran", "run", "verb"),
+        ("runs", None, "verb"),
+        ("is", "be", "verb"),
+    ]
     lexicon = frame(any_scale, entries * 2 + [(form, None, "stop") for form in ("the", "a", "is")], LEXICON)
     chapter_keywords(books, lexicon, str(tmp_path / "words"), limit=3)
     hero_verbs(books, lexicon, str(tmp_path / "verbs"))
-    lines = ["Book 7, chapter 1: cat (2), ran (2), runs (1)", "Book 7, chapter 2: medievaéva (1), runs (1)", "Book 7: run (2), runs (1)"]
+    lines = [
+        "Book 7, chapter 1: cat (2), ran (2), runs (1)",
+        "Book 7, chapter 2: medievaéva (1), runs (1)",
+        "Book 7: run (2), runs (1)",
+    ]
     assert_rows(any_scale.read.text([str(tmp_path / "words"), str(tmp_path / "verbs")]), [(line,) for line in lines])
 
 
@@ -101,12 +117,22 @@ def test_a_lone_character_gets_one_bit(spark):
 
 def test_compression_of_known_texts(spark):
     documents = frame(spark, enumerate(["aaaabbc", "abababab", "ééé", "", None]), DOCUMENTS)
-    expected = [(0, 10, 5.6, 6, 56 / 72), (1, 8, 8.0, 5, 64 / 60), (2, 3, 8.0, 4, 1.0), (3, 0, None, 0, None), (4, 0, None, 0, None)]
+    expected = [
+        (0, 10, 5.6, 6, 56 / 72),
+        (1, 8, 8.0, 5, 64 / 60),
+        (2, 3, 8.0, 4, 1.0),
+        (3, 0, None, 0, None),
+        (4, 0, None, 0, None),
+    ]
     assert_rows(compression_ratios(documents), expected)
 
 
 def test_compressed_sizes_match_plain_coders(spark, data_root):
     folder = f"{data_root}/sf0.001"
     texts = {row["doc_id"]: row["text"] or "" for row in dataset_rows(folder, "documents")}
-    expected = [(key, optimal_bits(Counter(text).values()), len(lzw_phrases(text.encode()))) for key, text in texts.items()]
-    assert_rows(queries.document_compression_ratios(spark, folder).select("doc_id", "huffman_bits", "lzw_codes"), expected)
+    expected = [
+        (key, optimal_bits(Counter(text).values()), len(lzw_phrases(text.encode()))) for key, text in texts.items()
+    ]
+    assert_rows(
+        queries.document_compression_ratios(spark, folder).select("doc_id", "huffman_bits", "lzw_codes"), expected
+    )

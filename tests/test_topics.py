@@ -33,7 +33,10 @@ def test_compaction_honours_deletions_and_is_idempotent(spark, tmp_path):
 def test_retention_refuses_settings_out_of_range(any_scale, tmp_path):
     messages = [message(0, -0.001, "old"), message(1, 0, "edge"), message(2, -9999, "default", topic="other")]
     wanted = [(0, 7_200_000), (1, 3_600_000), (2, 3_599_999), (3, 7_200_000.0)]
-    trail = trail_of(any_scale, [call(t, f"r{t}", "set_retention", {"topic": "raw_events", "retention_ms": ms}, "OK") for t, ms in wanted])
+    trail = trail_of(
+        any_scale,
+        [call(t, f"r{t}", "set_retention", {"topic": "raw_events", "retention_ms": ms}, "OK") for t, ms in wanted],
+    )
     outcome = expire_messages(log_of(any_scale, messages), trail, str(tmp_path), cutoff=at(3600))
     assert_rows(outcome, [("raw_events", 3_600_000, 1, 1, at(0)), ("other", 604_800_000, 1, 0, at(-9999))])
     assert_rows(any_scale.read.parquet(str(tmp_path / "retained")), messages[1:])

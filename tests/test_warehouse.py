@@ -27,7 +27,10 @@ def test_later_requests_merge_into_stored_rows_once(spark, tmp_path):
         return call(seconds, request_id, "write", {"table": "t", "data": data, "deduplication_key": "id"})
 
     first = [write(10, "r1", {"id": "a", "value": 1}, {"id": "b", "value": 2}, 7, {"id": 5, "value": 3})]
-    later = [write(5, "older", {"id": "b", "value": 4}), write(20, "r2", {"id": "a", "value": 5}, {"id": "a", "value": 6})]
+    later = [
+        write(5, "older", {"id": "b", "value": 4}),
+        write(20, "r2", {"id": "a", "value": 5}, {"id": "a", "value": 6}),
+    ]
     retry = [write(30, "r1", {"id": "a", "value": 7})]
     for calls in (first, later + retry, first + later):
         stored = apply_writes(trail_of(spark, calls), str(tmp_path))
