@@ -46,9 +46,11 @@ def _contract(edges: DataFrame, level: int) -> tuple[DataFrame, DataFrame]:
         for chunk in chunks(batches, edges_per_chunk):
             yield _local_leaders(chunk, level)
 
-    # A vertex has at most one leader per chunk, whatever its degree.
+    # Sorting makes a retried task form the same chunks, and so name the same leaders. The window is small:
+    # a vertex has one leader per chunk, whatever its degree.
     ties = materialize(
-        edges.mapInArrow(merge, "vertex bigint, leader bigint")
+        edges.sortWithinPartitions("src", "dst")
+        .mapInArrow(merge, "vertex bigint, leader bigint")
         .withColumn("label", F.min("leader").over(Window.partitionBy("vertex")))
         .distinct()
     )

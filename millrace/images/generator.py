@@ -94,8 +94,6 @@ def train_generator(
     history, generators = [], []
     shards = shuffled_shards(files.where(is_whole_image()), "path", fewest_rows=32 * batch_size)
     with cached_blocks(shards.select(*IMAGE_FIELDS), lambda batch: (resized(*batch.columns, side),)) as blocks:
-        if not blocks.rows:
-            raise ValueError("There are no whole images to train on.")
         for epoch in range(1, epochs + 1):
             seeds = seed, epoch
             parameters = averaged_epoch(blocks, parameters, gradients, seeds, learning_rate, batch_size, _MEAN_DECAY)

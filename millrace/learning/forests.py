@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from millrace.functions.hashing import draw
 from millrace.learning.estimators import as_vectors, fit
+from millrace.learning.features import feature_values
 from millrace.operators.blocks import matrix, summarize_against
 from millrace.operators.joins import lookup
 from millrace.plans.lineage import materialize
@@ -26,7 +27,6 @@ from millrace.plans.shaping import spread_by
 from millrace.settings import ROWS_PER_TASK
 
 _BINS = 32
-_ROWS_FOR_BIN_EDGES = 10_000
 _QUANTILES = 512
 _CROWN_DEPTHS = (2, 12)
 _BRANCH = ["tree", "leaf"]
@@ -120,6 +120,12 @@ class DeepForest:
         return examples.drop("features").join(scores, "id")
 
 
+def _bin_edges(examples: DataFrame) -> np.ndarray:
+    """For each feature, the quantiles that cut it into bins of about equally many examples."""
+    edges = F.percentile_approx("value", [step / _BINS for step in range(1, _BINS)], 10 * _BINS)
+    return np.array([row[1] for row in sorted(feature_values(examples).groupBy("feature").agg(edges).collect())])
+
+
 def _bootstrap_count(key: Column, seed: int) -> Column:
     """How often a bootstrap sample draws a row, which follows a Poisson distribution of mean 1."""
     cumulative = accumulate(math.exp(-1) / math.factorial(count) for count in range(12))
@@ -139,8 +145,7 @@ def grow_forest(training: DataFrame, trees: int, depth: int, seed: int, weight:
     estimator = RandomForestClassifier(
         numTrees=trees, maxDepth=crown_depth, weightCol="weight", leafCol="leaves", seed=seed
     )
-    sample = training.orderBy(F.xxhash64("id")).limit(_ROWS_FOR_BIN_EDGES).toArrow()["features"]
-    crowns = _Crowns(fit(estimator, training), np.quantile(matrix(sample), np.arange(1, _BINS) / _BINS, axis=0).T)
+    crowns = _Crowns(fit(estimator, training), _bin_edges(training))
 
     def grow_branch(rows: pa.Table) -> pa.Table:
         tree, leaf, part, parts = (rows[name][0].as_py() for name in (*_BRANCH, "part", "parts"))

@@ -58,6 +58,8 @@ def screen_for_recall(examples: DataFrame, output: str, threshold: float = 0.2,
 def _grid_around(examples: DataFrame, step: float, border: float) -> DataFrame:
     features = [F.col("features")[index] for index in (0, 1)]
     extents = examples.agg(*(F.array(F.min(each) - border, F.max(each) + border) for each in features)).first()
+    if extents[0][0] is None:
+        raise ValueError("There are no rows to learn from.")
     grid = examples.sparkSession.range(1, numPartitions=1).drop("id")
     for axis, (low, high) in zip("xy", extents, strict=True):
         last_step = math.ceil((high - 1e-9 - low) / step) - 1

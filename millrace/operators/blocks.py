@@ -114,6 +114,8 @@ class Blocks:
 
     def sum(self, measure: Callable[..., Sums]) -> Sums:
         """Make one pass: call `measure` with each block's arrays and add up the tuples it returns."""
+        if not self.rows:
+            raise ValueError("There are no rows to learn from.")
 
         def add_up(blocks: Iterator[tuple]) -> Iterator[Sums]:
             first = next(blocks, None)

@@ -44,7 +44,8 @@ SELECT area_code, 'projection', (2005 + 5 * step)::INT, ref_year, total * 0.99 *
 FROM (SELECT *, unnest(range(21)) AS step FROM bases)"""
 
 TREND_LINES = f"""WITH {SHEET_ROWS},
-totals AS (SELECT area_code, sheet, ref_year - 1950 AS x, list_sum(people) AS y FROM counted WHERE y IS NOT NULL),
+totals AS (
+    SELECT area_code, sheet, ref_year::BIGINT - 1950 AS x, list_sum(people) AS y FROM counted WHERE y IS NOT NULL),
 lines AS (
     SELECT area_code, sheet, count(*) AS points, if(points > 1, regr_slope(y, x), NULL) AS slope,
         if(points > 1, regr_intercept(y, x), NULL) AS intercept

@@ -15,7 +15,6 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
-    "spark.python.unix.domain.socket.enabled": "true",
 }
 
 

@@ -1,4 +1,4 @@
-"""Size limits that choose between strategies. Each is a Spark setting, and none changes a result."""
+"""Size limits that choose between strategies. Each is a Spark setting; exact results never depend on them."""
 
 from dataclasses import dataclass
 
