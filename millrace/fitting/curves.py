@@ -9,10 +9,9 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from millrace.functions.hashing import hex_value
 from millrace.operators.blocks import Blocks, Sums, cached_blocks, summarize_against
 from millrace.operators.ordering import running_minimum
 from millrace.plans.lineage import materialize
@@ -116,13 +115,6 @@ def search_rational_grid(points: DataFrame, grid: Grid = Grid()) -> DataFrame:
     return _mark_best(grid.expand(sums, "a"), "rational", a * a * F.col("ss") - 2 * a * F.col("sy") + F.col("yy"))
 
 
-def seeded_candidates(spark: SparkSession, count: int) -> DataFrame:
-    """A repeatable starting population: parameters `a` to `d` in (0, 2], from a hash of `candidate`."""
-    digest = F.md5(F.col("id").cast("string"))
-    parameters = (((1 + hex_value(digest, 2 * index, 2)) / 128).alias(name) for index, name in enumerate("abcd"))
-    return spark.range(1, count + 1).select(F.col("id").cast("int").alias("candidate"), *parameters)
-
-
 def _candidate_losses(points: pa.Table, candidates: pa.Table) -> pa.Table:
     x, y = points["x"].to_numpy(), points["y"].to_numpy()
     parameters = zip(*(candidates[name].to_pylist() for name in "abcd"), strict=True)
@@ -131,7 +123,10 @@ def _candidate_losses(points: pa.Table, candidates: pa.Table) -> pa.Table:
 
 
 def score_candidates(points: DataFrame, candidates: DataFrame) -> DataFrame:
-    """Each candidate's squared error for (a x + b) / (x^2 + c x + d), and the least up to that candidate."""
+    """Each candidate's squared error for (a x + b) / (x^2 + c x + d), and the least up to that candidate.
+
+    `candidates` has a number, `candidate`, and the parameters `a` to `d`: one generation of any search.
+    """
     candidates = materialize(candidates)
     partials = summarize_against(points, candidates, _candidate_losses, "candidate int, loss double")
     losses = partials.groupBy("candidate").agg(F.sum("loss").alias("loss"))

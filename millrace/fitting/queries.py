@@ -2,13 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from millrace.fitting.curves import (
-    fit_rational,
-    score_candidates,
-    search_linear_grid,
-    search_rational_grid,
-    seeded_candidates,
-)
+from millrace.fitting.curves import fit_rational, search_linear_grid, search_rational_grid
 from millrace.learning.molecules import descriptor, usable_molecules
 from millrace.plans.lineage import materialize
 from millrace.sources.files import read_spread
@@ -31,9 +25,3 @@ def grid_search_fit(spark: SparkSession, data_dir: str) -> DataFrame:
     """The loss of a line for descriptor 4 and of a reciprocal curve for descriptor 2, over a whole grid."""
     straight, falling = _points(spark, data_dir, 4, 2)
     return search_linear_grid(straight).union(search_rational_grid(falling))
-
-
-def candidate_curve_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Two hundred candidate curves scored against descriptor 3."""
-    (points,) = _points(spark, data_dir, 3)
-    return score_candidates(points, seeded_candidates(spark, 200))

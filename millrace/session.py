@@ -28,7 +28,17 @@ def build_session(
     builder = SparkSession.builder.appName(name).config(map={**RECOMMENDED_SETTINGS, **(settings or {})})
     if master:
         builder = builder.master(master)
-    return builder.getOrCreate()
+    spark = builder.getOrCreate()
+    for setting, value in local_shuffle_width(spark).items():
+        spark.conf.set(setting, value)
+    return spark
+
+
+def local_shuffle_width(spark: SparkSession) -> dict[str, str]:
+    """One shuffle partition per core, for a local session that was left at Spark's default of 200."""
+    context, setting = spark.sparkContext, "spark.sql.shuffle.partitions"
+    is_unsuited = context.master.startswith("local") and spark.conf.get(setting, None) is None
+    return {setting: str(context.defaultParallelism)} if is_unsuited else {}
 
 
 @contextmanager

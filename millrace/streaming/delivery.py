@@ -73,8 +73,9 @@ def start_delivery(
     if max_tries < 1:
         raise ValueError("A message needs at least one try.")
     messages = source.stream(topic, batch_size)
-    retried = Table.create(messages.sparkSession, f"{output}/retried", _REFUSED_SCHEMA)
-    parked = Table.create(messages.sparkSession, f"{output}/parked", _REFUSED_SCHEMA)
+    spark = messages.sparkSession
+    retried = Table.create(spark, f"{output}/retried", _REFUSED_SCHEMA)
+    parked = Table.create(spark, f"{output}/parked", _REFUSED_SCHEMA)
 
     def deliver(pending: DataFrame, batch_label: str) -> None:
         for tries in range(1, max_tries + 1):
@@ -88,7 +89,7 @@ def start_delivery(
                 return
             time.sleep(backoff_seconds * 2 ** (tries - 1))
 
-    return start(for_each_batch(messages, deliver), output, interval_seconds)
+    return start(spark, for_each_batch(messages, deliver), output, interval_seconds)
 
 
 def delivery_report(log: DataFrame, delivered: DataFrame, parked: DataFrame) -> DataFrame:

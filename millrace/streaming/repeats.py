@@ -46,7 +46,7 @@ def start_repeat_detection(
         age = seconds_between(F.col("ts"), overall(marked, F.max("ts")))
         anchors.replace(marked.where(~F.col("is_repeat") & (age < ttl_seconds)), label)
 
-    return start(for_each_batch(requests, judge), table, interval_seconds)
+    return start(spark, for_each_batch(requests, judge), table, interval_seconds)
 
 
 def watch_archive_for_repeats(

@@ -6,19 +6,23 @@ from contextlib import AbstractContextManager
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from millrace.session import temporary_settings
+from millrace.session import local_shuffle_width, temporary_settings
 
 _STATE_STORE_SETTING = "spark.sql.streaming.stateStore.providerClass"
 _ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
-def start(writer: DataStreamWriter, output: str, interval_seconds: int | None) -> StreamingQuery:
-    """Run a micro-batch every `interval_seconds`; with None, process what is there and stop."""
+def start(spark: SparkSession, writer: DataStreamWriter, output: str, interval_seconds: int | None) -> StreamingQuery:
+    """Run a micro-batch every `interval_seconds`; with None, process what is there and stop.
+
+    A stream opens one state store per shuffle partition in every micro-batch, and keeps that number for good.
+    """
     if interval_seconds is None:
         writer = writer.trigger(availableNow=True)
     else:
         writer = writer.trigger(processingTime=f"{interval_seconds} seconds")
-    return writer.option("checkpointLocation", f"{output}/_checkpoint").start()
+    with temporary_settings(spark, local_shuffle_width(spark)):
+        return writer.option("checkpointLocation", f"{output}/_checkpoint").start()
 
 
 def for_each_batch(

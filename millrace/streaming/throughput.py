@@ -66,7 +66,7 @@ def start_lag_monitor(
         finally:
             minutes.unpersist()
 
-    return start(measured.writeStream.foreachBatch(record), table, interval_seconds)
+    return start(spark, measured.writeStream.foreachBatch(record), table, interval_seconds)
 
 
 def read_lag_metrics(spark: SparkSession, table: str) -> DataFrame:

@@ -47,7 +47,8 @@ def start_sliding_windows(
     """
     events = parse_events(source.stream(topic, batch_size)).where(~is_late(lateness_minutes))
     windows = window_aggregates(_watermarked_by_arrival(events, lateness_minutes), window_minutes, slide_minutes)
-    target = Table.create(events.sparkSession, table, f"{WINDOW_SCHEMA}, window_date date", "window_date")
+    spark = events.sparkSession
+    target = Table.create(spark, table, f"{WINDOW_SCHEMA}, window_date date", "window_date")
 
     def revise(batch: DataFrame, label: str) -> None:
         dated = batch.withColumn("window_date", utc_date(F.col("window_start")))
@@ -55,7 +56,7 @@ def start_sliding_windows(
         if publish:
             publish(batch)
 
-    return start(for_each_batch(windows, revise, "update"), table, interval_seconds)
+    return start(spark, for_each_batch(windows, revise, "update"), table, interval_seconds)
 
 
 def start_closed_windows(
@@ -78,4 +79,5 @@ def start_closed_windows(
         .withWatermark("ts", f"{lateness_minutes} minutes")
     )
     windows = window_aggregates(events, window_minutes, window_minutes)
-    return start(windows.writeStream.format("parquet").option("path", output), output, interval_seconds)
+    writer = windows.writeStream.format("parquet").option("path", output)
+    return start(events.sparkSession, writer, output, interval_seconds)

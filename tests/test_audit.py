@@ -1,7 +1,6 @@
 import hashlib
 import json
 import random
-from datetime import datetime, timedelta
 
 import pytest
 from pyspark.sql import functions as F
@@ -14,28 +13,10 @@ from millrace.audit.job_runs import active_jobs, sla_report
 from millrace.audit.metrics import latency_histogram
 from millrace.audit.repeats import mark_repeats, state_changing_requests
 from millrace.audit.trail import STATE_CHANGING_TOOLS, archive_trail, read_archive
+from tests.single_machine import sequential_verdicts
 from tests.support import assert_matches_sql, assert_rows, at, call, dataset_rows, frame, trail_of
 
 
-def sequential_verdicts(calls, ttl_seconds):
-    """Mark repeats the way a single service would, one request after the other."""
-    requests = {
-        (datetime.fromisoformat(ts), request_id, args, tool)
-        for ts, _, request_id, _, tool, args, status, *_ in calls
-        if status == "STARTED" and tool in STATE_CHANGING_TOOLS
-    }
-    anchors = {}
-    for ts, request_id, args, tool in sorted(requests):
-        try:
-            key = tool, json.dumps(json.loads(args), sort_keys=True)
-        except ValueError:
-            key = tool, args
-        is_repeat = key in anchors and ts - anchors[key][1] < timedelta(seconds=ttl_seconds)
-        if not is_repeat:
-            anchors[key] = request_id, ts
-        yield request_id, tool, ts, is_repeat, *anchors[key]
-
-
 def digest(text):
     return hashlib.sha256(text.encode()).hexdigest()[:16]
 

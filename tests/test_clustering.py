@@ -2,18 +2,10 @@ import numpy as np
 import pytest
 
 from millrace.learning.clustering import kmeans, nearest_class_centroids
+from tests.single_machine import lloyd
 from tests.support import assert_rows, frame
 
 
-def lloyd(points, clusters, iterations):
-    centroids = np.array(list(dict.fromkeys(map(tuple, points)))[:clusters])
-    for _ in range(iterations):
-        nearest = np.square(points[:, None] - centroids).sum(axis=2).argmin(axis=1)
-        for cluster in np.unique(nearest):
-            centroids[cluster] = points[nearest == cluster].mean(axis=0)
-    return centroids, nearest
-
-
 def points_of(spark, points):
     return frame(spark, enumerate(points), "id bigint, vector array<double>")
 

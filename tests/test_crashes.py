@@ -4,8 +4,8 @@ import pytest
 from millrace.crashes import duckdb_sql as sql
 from millrace.crashes import queries
 from millrace.crashes.report import count_charts
+from tests.single_machine import lloyd
 from tests.support import assert_matches_sql, assert_rows, dataset_rows, frame, rows_of, run_sql
-from tests.test_clustering import lloyd
 
 
 @pytest.mark.parametrize(

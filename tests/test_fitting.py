@@ -1,11 +1,10 @@
 import numpy as np
 import pytest
 
-from millrace.fitting import duckdb_sql as sql
 from millrace.fitting import queries
-from millrace.fitting.curves import Grid, fit_rational, search_linear_grid, search_rational_grid
-from tests.support import assert_matches_sql, assert_rows, frame, rows_of
-from tests.test_learning import usable_rows
+from millrace.fitting.curves import Grid, fit_rational, score_candidates, search_linear_grid, search_rational_grid
+from tests.single_machine import usable_rows
+from tests.support import assert_rows, frame, rows_of
 
 POINTS = "x double, y double"
 
@@ -14,8 +13,16 @@ def descriptors(data_dir):
     return np.array([row[2] for row in usable_rows(data_dir)]).T
 
 
-def test_candidate_losses_match_their_sql(spark, data_dir):
-    assert_matches_sql(queries.candidate_curve_scoring(spark, data_dir), sql.CANDIDATE_LOSSES, data_dir)
+def test_candidate_losses_match_numpy(any_scale):
+    draw = np.random.default_rng(5)
+    (x, y), parameters = draw.random((2, 30)), (0.1 + draw.random((20, 4))).tolist()
+    losses = [np.square((a * x + b) / (x * x + c * x + d) - y).sum().item() for a, b, c, d in parameters]
+    rows = [(number, *each) for number, each in enumerate(parameters)]
+    candidates = frame(any_scale, rows, "candidate int, a double, b double, c double, d double")
+    points = frame(any_scale, zip(x, y, strict=True), POINTS)
+    expected = [(*row, losses[row[0]], min(losses[: row[0] + 1])) for row in rows]
+    assert_rows(score_candidates(points, candidates), expected)
+    assert_rows(score_candidates(points.limit(0), candidates), [(*row, 0.0, 0.0) for row in rows])
 
 
 def test_grid_losses_match_summing_every_residual(spark, data_root):

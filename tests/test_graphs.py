@@ -1,4 +1,3 @@
-import heapq
 import random
 from collections import defaultdict
 
@@ -13,6 +12,7 @@ from millrace.graphs.edges import adjacency_pages
 from millrace.graphs.grids import cross_grids
 from millrace.graphs.paths import hop_paths, weighted_distances
 from millrace.graphs.routing import short_tours
+from tests.single_machine import distances, expected_crossing
 from tests.support import assert_matches_sql, assert_rows, dataset_rows, frame, rows_of
 
 EDGES = "src bigint, dst bigint, weight int"
@@ -30,17 +30,6 @@ def network(edges, weighted=False):
     return graph
 
 
-def distances(graph, start):
-    settled, waiting = {}, [(0, start)]
-    while waiting:
-        distance, vertex = heapq.heappop(waiting)
-        if vertex not in settled:
-            settled[vertex] = distance
-            for other, weight in graph[vertex].items():
-                heapq.heappush(waiting, (distance + weight, other))
-    return settled
-
-
 def hub(graph):
     return min(graph, key=lambda vertex: (-len(graph[vertex]), vertex))
 
@@ -125,13 +114,6 @@ def test_a_hub_is_split_into_pages(any_scale):
     assert_rows(pages.where("vertex = 0"), [(0, 0, 7, [1, 2, 3]), (0, 1, 7, [4, 5, 6]), (0, 2, 7, [7])])
 
 
-def expected_crossing(is_free):
-    cells = [tuple(cell) for cell in np.argwhere(is_free).tolist()]
-    free = set(cells)
-    graph = {(r, c): dict.fromkeys(free & {(r + 1, c), (r - 1, c), (r, c + 1), (r, c - 1)}, 1) for r, c in cells}
-    return len(cells), distances(graph, cells[0]).get(cells[-1], -1) + 1 if cells else 0
-
-
 def test_grid_routes_match_a_sequential_search(spark):
     draw = np.random.default_rng(1)
     grids = [draw.random(draw.integers(1, 9, 2)) < share for share in (0, 0.6, 0.8, 1) for _ in range(15)]

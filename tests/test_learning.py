@@ -10,7 +10,8 @@ from millrace.learning import queries
 from millrace.learning.evaluation import curves, metrics, score_steps
 from millrace.learning.logistic import Run, train
 from millrace.learning.molecules import build_training_table, descriptor_headers, read_assay_files, usable_molecules
-from tests.support import assert_matches_sql, assert_rows, frame, rows_of, run_sql
+from tests.single_machine import usable_rows
+from tests.support import assert_matches_sql, assert_rows, frame, rows_of
 
 EXAMPLES = "id bigint, label int, features array<double>"
 
@@ -32,10 +33,6 @@ def is_test(molecule_id):
     return hashlib.md5(f"{molecule_id}:42".encode()).hexdigest() < "4"
 
 
-def usable_rows(data_dir):
-    return run_sql(f"WITH {sql.USABLE_MOLECULES} FROM usable", data_dir)[1]
-
-
 def area_under_curve(labels, scores):
     gaps = scores[labels == 1, None] - scores[labels == 0]
     return ((gaps > 0) + (gaps == 0) / 2).mean()

@@ -107,7 +107,7 @@ def test_a_replay_delivers_all_rows_in_order(spark, tmp_path, monkeypatch, can_s
     batches = []
     stream = replay(frame(spark, [(number * 37 % 100,) for number in range(100)], "id int"), ["id"], batch_size=9)
     writer = for_each_batch(stream, lambda batch, _: batches.append(sorted(rows_of(batch))))
-    start(writer, str(tmp_path), None).awaitTermination()
+    start(spark, writer, str(tmp_path), None).awaitTermination()
     assert len(batches) == (12 if can_stamp_files else 1)
     assert [row for batch in batches for row in batch] == [(number,) for number in range(100)]
 

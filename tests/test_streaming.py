@@ -13,6 +13,7 @@ from millrace.streaming.ingest import start_event_ingest, start_event_routing
 from millrace.streaming.repeats import watch_archive_for_repeats
 from millrace.streaming.throughput import read_lag_metrics, start_lag_monitor
 from millrace.streaming.windows import start_closed_windows, start_sliding_windows
+from tests.single_machine import sequential_verdicts
 from tests.support import (
     assert_matches_sql,
     assert_rows,
@@ -25,7 +26,6 @@ from tests.support import (
     rows_of,
     trail_of,
 )
-from tests.test_audit import sequential_verdicts
 
 
 def lose_last_commit(output: str) -> None:

@@ -3,13 +3,13 @@ from collections import Counter
 from itertools import pairwise
 
 import pytest
-import regex
 
 from millrace.sources.files import read_dataset
 from millrace.text import duckdb_sql as sql
 from millrace.text import queries
 from millrace.text.books import chapter_keywords, hero_verbs, read_books
 from millrace.text.compression import compression_ratios, corpus_code
+from tests.single_machine import best_chapter_words
 from tests.support import assert_matches_sql, assert_rows, dataset_rows, frame, rows_of
 
 LEXICON = "form string, lemma string, word_class string"
@@ -28,24 +28,6 @@ def test_queries_match_their_sql(spark, data_dir, query, statement):
     assert_matches_sql(query(spark, data_dir), statement, data_dir)
 
 
-def best_chapter_words(data_dir, score):
-    """Rank each chapter's words by `score(word, chapter, all chapters)`, one book at a time."""
-    lexicon = dataset_rows(data_dir, "lexicon")
-    stop = {row["form"] for row in lexicon if row["word_class"] == "stop"}
-    nouns = [(row["form"], row["lemma"]) for row in lexicon if row["word_class"] == "noun" and row["lemma"] is not None]
-    lemmas = dict(sorted(nouns, reverse=True))
-    for book in dataset_rows(data_dir, "books"):
-        pieces = regex.split(r"(?i)\bchapter\s{0,3}.{1,5}\b", (book["body"] or "")[655:])
-        chapters = [
-            Counter(lemmas.get(w, w) for w in regex.findall(r"\p{L}+", piece.lower()) if w not in stop)
-            for piece in pieces
-        ]
-        for number, chapter in enumerate(chapters[1:], start=1):
-            scores = {word: score(word, chapter, chapters) for word in chapter if word != (book["hero"] or "").lower()}
-            best = sorted(scores, key=lambda word: (-round(scores[word], 9), word))[:10]
-            yield from ((book["book_id"], number, i + 1, word, scores[word]) for i, word in enumerate(best))
-
-
 def test_chapter_keywords_match_a_single_machine(spark, data_dir, tmp_path):
     books, lexicon = (read_dataset(spark, data_dir, name) for name in ("books", "lexicon"))
     expected = best_chapter_words(data_dir, lambda word, chapter, _: chapter[word])
