@@ -9,6 +9,7 @@ from millrace.functions.rules import recode
 from millrace.plans.shaping import evaluate_once
 from millrace.sources.files import with_positions
 
+# The fields of a card, each with the reader of its type.
 CARD_SCHEMA = {
     "id": json.string,
     "name": json.string,
@@ -24,6 +25,8 @@ CARD_SCHEMA = {
     "mechanics": json.string_array,
 }
 REQUIRED_FIELDS = ["artist", "attack", "health"]
+
+# The rarities, from the most common up.
 RARITY_RANKS = {"FREE": 1, "COMMON": 2, "RARE": 3, "EPIC": 4, "LEGENDARY": 5}
 
 

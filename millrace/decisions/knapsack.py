@@ -18,6 +18,7 @@ from millrace.operators.ordering import running_sums, top_rows
 from millrace.plans.lineage import materialize
 from millrace.plans.shaping import overall, spread_by
 
+# The largest weight and value of a valid item. The core grows with the square of the weight.
 MOST_WEIGHT = 50
 MOST_VALUE = 10**12
 

@@ -15,6 +15,8 @@ from millrace.plans.lineage import materialize
 from millrace.plans.shaping import spread_by
 
 HOURS_PER_WEEK = 168
+
+# The hours that each activity needs at least, and the activities in order of importance.
 LEAST_HOURS = {"research": 3, "job": 2, "fitness": 4}
 PRIORITIES = (
     Criterion("research", maximize=True, concession=Decimal("0.19")),

@@ -6,6 +6,8 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 _PLAIN_DECIMAL = r"^ *\d{1,12}(\.\d{1,6})? *\z"
+
+# The sigmoid's argument is clipped to this, so that the exponential cannot overflow.
 SIGMOID_LIMIT = 500.0
 
 

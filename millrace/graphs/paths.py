@@ -13,6 +13,7 @@ from millrace.graphs.edges import both_ways, vertices
 from millrace.operators.joins import hot_keys, salted_join
 from millrace.plans.lineage import Gathered, materialize
 from millrace.settings import BROADCAST_BYTES
+from millrace.sources.local import local_frame
 
 _ROW_BYTES = 48
 
@@ -38,7 +39,7 @@ class _Network:
         if start is None:
             hub = self.arcs.groupBy("vertex").count().orderBy(F.desc("count"), "vertex").first()
             start = hub.vertex if hub else vertices(edges).agg(F.min("vertex")).first()[0]
-        return edges.sparkSession.range(1, numPartitions=1).select(F.lit(start).cast("bigint").alias("vertex"))
+        return local_frame(edges.sparkSession, [(start,)], "vertex bigint")
 
 
 @contextmanager

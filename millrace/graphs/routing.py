@@ -4,7 +4,8 @@ A tour walks around the group's minimum spanning tree, which makes it at most tw
 the tree is quadratic, so large groups are first cut into map tiles that are solved in parallel. A place
 that has, in every direction, a neighbour nearer than its tile's border can have no tree edge out of the
 tile; only the remaining, exposed places go on to the next level. The tree stays exact. Each tour is one
-result row, so its stops meet in one task at the end, for work that is nearly linear in their number.
+result row, so its stops meet in one task at the end, for work that is nearly linear in their number
+unless they all lie along a line, where every place stays exposed.
 """
 
 from collections.abc import Iterable, Iterator, Sequence

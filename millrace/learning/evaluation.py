@@ -8,7 +8,9 @@ from pyspark.sql import functions as F
 from millrace.functions.numbers import clip, ratio_or_zero
 from millrace.operators.ordering import running_sums
 
+# Log losses keep probabilities this far from 0 and 1.
 PROBABILITY_FLOOR = 1e-15
+
 CONFUSION = ("tp", "fp", "fn", "tn")
 RATES = ("precision", "recall", "accuracy", "f1")
 

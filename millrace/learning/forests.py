@@ -27,7 +27,7 @@ from millrace.plans.shaping import spread_by
 from millrace.settings import ROWS_PER_TASK
 
 _BINS = 32
-_QUANTILES = 512
+_POISSON_TABLE_SIZE = 512
 _CROWN_DEPTHS = (2, 12)
 _BRANCH = ["tree", "leaf"]
 
@@ -45,32 +45,39 @@ def _impurity(weights: np.ndarray) -> np.ndarray:
     return weights[0] * weights[1] / np.maximum(weights[0] + weights[1], 1e-300)
 
 
+def _best_splits(histograms: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """From class weights as [label, node, try, bin]: whether a node gains by a split, and its best try and bin."""
+    below = histograms.cumsum(axis=3)
+    total = below[..., -1:]
+    gains = (_impurity(total) - _impurity(below) - _impurity(total - below)).reshape(histograms.shape[1], -1)
+    return gains.max(axis=1) > 1e-9, *np.divmod(gains.argmax(axis=1), _BINS)
+
+
 def _grow(
     codes: np.ndarray, labels: np.ndarray, weights: np.ndarray, depth: int, random: np.random.Generator
 ) -> list[np.ndarray]:
     """Grow a branch level by level, trying the square root of the number of features at every node."""
     features, tries = codes.shape[1], math.ceil(math.sqrt(codes.shape[1]))
     rows, node_of = np.arange(len(codes)), np.zeros(len(codes), int)
-    levels, first, nodes = [], 0, 1
+    levels, first_node, nodes = [], 0, 1
     while nodes:
         tried = random.random((nodes, features)).argpartition(tries - 1)[:, :tries]
         slots = (labels[rows] * nodes + node_of)[:, None] * tries + np.arange(tries)
         cells = slots * _BINS + codes[rows[:, None], tried[node_of]]
-        histograms = np.bincount(cells.ravel(), weights[rows].repeat(tries), 2 * nodes * tries * _BINS)
-        below = histograms.reshape(2, nodes, tries, _BINS).cumsum(axis=3)
-        total = below[..., -1:]
-        gains = (_impurity(total) - _impurity(below) - _impurity(total - below)).reshape(nodes, -1)
+        shape = 2, nodes, tries, _BINS
+        histograms = np.bincount(cells.ravel(), weights[rows].repeat(tries), math.prod(shape)).reshape(shape)
+        negative, positive = histograms[:, :, 0].sum(axis=2)
 
-        splits = (gains.max(axis=1) > 1e-9) & (len(levels) < depth)
-        best_try, best_bin = np.divmod(gains.argmax(axis=1), _BINS)
+        splits, best_try, best_bin = _best_splits(histograms)
+        splits &= len(levels) < depth
         feature, split_bin = tried[np.arange(nodes), best_try], np.where(splits, best_bin, _BINS)
         first_child = 2 * (splits.cumsum() - 1)
-        left = first + np.where(splits, nodes + first_child, np.arange(nodes))
-        levels.append((feature, split_bin, left, total[1, :, 0, 0] / total[:, :, 0, 0].sum(axis=0)))
+        left = first_node + np.where(splits, nodes + first_child, np.arange(nodes))
+        levels.append((feature, split_bin, left, positive / (negative + positive)))
 
         rows, node_of = rows[splits[node_of]], node_of[splits[node_of]]
         node_of = first_child[node_of] + (codes[rows, feature[node_of]] > split_bin[node_of])
-        first, nodes = first + nodes, 2 * splits.sum()
+        first_node, nodes = first_node + nodes, 2 * splits.sum()
     return [np.concatenate(column) for column in zip(*levels, strict=True)]
 
 
@@ -129,8 +136,8 @@ def _bin_edges(examples: DataFrame) -> np.ndarray:
 def _bootstrap_count(key: Column, seed: int) -> Column:
     """How often a bootstrap sample draws a row, which follows a Poisson distribution of mean 1."""
     cumulative = accumulate(math.exp(-1) / math.factorial(count) for count in range(12))
-    counts = np.searchsorted(list(cumulative), (np.arange(_QUANTILES) + 0.5) / _QUANTILES)
-    return F.lit(counts)[draw(key, seed, "bootstrap", _QUANTILES)]
+    counts = np.searchsorted(list(cumulative), (np.arange(_POISSON_TABLE_SIZE) + 0.5) / _POISSON_TABLE_SIZE)
+    return F.lit(counts)[draw(key, seed, "bootstrap", _POISSON_TABLE_SIZE)]
 
 
 def grow_forest(training: DataFrame, trees: int, depth: int, seed: int, weight: str | None = None) -> DeepForest:

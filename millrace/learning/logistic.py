@@ -21,6 +21,7 @@ from millrace.plans.shaping import shuffled_shards
 from millrace.sources.files import store
 from millrace.sources.local import local_frame
 
+# The learning rates that comparisons try.
 LEARNING_RATES = ("0.01", "0.05", "0.1", "0.5", "1")
 
 _FEWEST_ROWS_PER_SHARD = 2000

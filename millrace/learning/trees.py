@@ -15,6 +15,7 @@ from millrace.learning.forests import grow_forest
 from millrace.plans.lineage import materialize
 from millrace.plans.shaping import overall
 
+# The tree depths that are compared, the last being MLlib's limit, and the trees in a forest.
 SHALLOW, DEEP, DEEPEST = 3, 20, 30
 FOREST_SIZE = 100
 

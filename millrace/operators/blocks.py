@@ -3,7 +3,6 @@
 import pickle
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from contextlib import contextmanager
-from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -12,7 +11,8 @@ from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from millrace.operators.joins import measured_join
-from millrace.plans.lineage import materialize
+from millrace.plans.lineage import materialize, shared_folder
+from millrace.plans.shaping import spread_by
 from millrace.settings import BLOCK_ROWS
 
 Summarize = Callable[[pa.Table, pa.Table], pa.Table]
@@ -76,7 +76,8 @@ def _against_tiles(
         own_block = F.pmod(F.xxhash64(*frame.columns), F.col(f"{own}s")).alias(own)
         other_blocks = F.explode(F.sequence(F.lit(0), F.col(f"{other}s") - 1)).alias(other)
         placed = measured_join(frame, counts, keys).select(*frame.columns, own_block, other_blocks)
-        return placed.toDF(*placed.columns).groupBy(*keys, *tile)
+        # Renaming gives the columns new identities, which a cogroup of a frame with itself needs.
+        return spread_by(placed.toDF(*placed.columns), [*keys, *tile]).groupBy(*keys, *tile)
 
     def run(left: pa.Table, right: pa.Table) -> pa.Table:
         if not (left.num_rows and right.num_rows):
@@ -116,26 +117,18 @@ class Blocks:
         """Make one pass: call `measure` with each block's arrays and add up the tuples it returns."""
         if not self.rows:
             raise ValueError("There are no rows to learn from.")
-
-        def add_up(blocks: Iterator[tuple]) -> Iterator[Sums]:
-            first = next(blocks, None)
-            if first is not None:
-                yield reduce(_add, (measure(*block) for block in blocks), measure(*first))
-
-        partials = self._blocks.mapPartitions(lambda blocks: add_up(iter(blocks)))
+        partials = self._blocks.map(lambda block: measure(*block))
         if partials.getNumPartitions() > _MOST_FETCHED_PARTIALS:
             return partials.treeReduce(_add)
         return partials.reduce(_add)
 
 
 @contextmanager
-def cached_blocks(
-    frame: DataFrame, pack: Callable[[pa.RecordBatch], tuple[np.ndarray, ...]]
-) -> Iterator[Blocks]:
+def cached_blocks(frame: DataFrame, pack: Callable[[pa.RecordBatch], tuple[np.ndarray, ...]]) -> Iterator[Blocks]:
     """Pack every Arrow batch of `frame` into arrays once, and keep them for the length of the context.
 
-    The blocks form an RDD because a pass then costs no query planning. They keep their lineage, so those
-    on a lost executor are rebuilt.
+    The blocks form an RDD because a pass then costs no query planning. It is checkpointed as well: tasks
+    no longer carry the plan behind it, and blocks on a lost executor are simply read again.
     """
 
     def packed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -143,8 +136,9 @@ def cached_blocks(
             if batch.num_rows:
                 yield pa.record_batch({"block": [pickle.dumps(pack(batch))]})
 
+    shared_folder(frame.sparkSession)
     blocks = frame.mapInArrow(packed, "block binary").rdd.map(lambda row: pickle.loads(row.block))
-    blocks.persist(StorageLevel.MEMORY_AND_DISK_DESER)
+    blocks.persist(StorageLevel.MEMORY_AND_DISK_DESER).checkpoint()
     try:
         yield Blocks(blocks, blocks.map(lambda block: len(block[0])).sum())
     finally:

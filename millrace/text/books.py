@@ -17,8 +17,10 @@ from millrace.plans.shaping import evaluate_once, spread_by
 from millrace.sources.files import read_whole_texts
 from millrace.text.terms import best_first, tf_idf
 
+# How books are laid out: the characters that their table of contents takes, and the form of a chapter heading.
 OUTLINE_LENGTH = 655
 CHAPTER_HEADING = r"(?iU)\bchapter\s{0,3}.{1,5}\b"
+
 _CHAPTER = ["book_id", "chapter"]
 
 

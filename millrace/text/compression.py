@@ -10,6 +10,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+# The bits that ratios assume for an uncompressed symbol and for a dictionary code.
 PLAIN_BITS = 8
 LZW_CODE_BITS = 12
 

@@ -2,7 +2,7 @@
 
 from datetime import datetime
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from millrace.audit.trail import OK, argument, decoded, is_call, timed
@@ -11,7 +11,6 @@ from millrace.functions.rules import is_true
 from millrace.functions.times import micros_between
 from millrace.operators.joins import lookup
 from millrace.operators.ordering import first_per_key, top_rows
-from millrace.plans.shaping import overall
 from millrace.sources.files import store
 from millrace.sources.logs import LOG_ORDER
 from millrace.topics.limits import DEFAULT_RETENTION_MS, RETENTION_RANGE_MS
@@ -47,6 +46,11 @@ def retention_settings(audit: DataFrame) -> DataFrame:
     )
 
 
+def _newest_time(log: DataFrame) -> Column:
+    micros = log.agg(F.unix_micros(F.max("appended_at"))).first()[0]
+    return F.timestamp_micros(F.lit(micros).cast("bigint"))
+
+
 def expire_messages(log: DataFrame, audit: DataFrame, output: str, cutoff: datetime | None = None) -> DataFrame:
     """Apply each topic's latest valid retention, and return what is kept and expired per topic.
 
@@ -57,7 +61,7 @@ def expire_messages(log: DataFrame, audit: DataFrame, output: str, cutoff: datet
     settings.where(~F.col("is_valid")).drop("is_valid").write.parquet(f"{output}/refused_settings")
     latest = first_per_key(settings.where("is_valid"), ["topic"], [F.desc("ts"), F.desc("retention_ms")])
 
-    now = F.lit(cutoff) if cutoff else overall(log, F.max("appended_at"))
+    now = F.lit(cutoff) if cutoff else _newest_time(log)
     judged = (
         lookup(log, latest.select("topic", "retention_ms"), ["topic"])
         .fillna({"retention_ms": DEFAULT_RETENTION_MS})

@@ -8,11 +8,12 @@ from tests.support import LARGE_DATA_SETTINGS
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
-    """A session in a time zone far from UTC, on which no result may depend."""
+    """A session that refuses cross joins, in a time zone far from UTC on which no result may depend."""
     overrides = {
         "spark.sql.shuffle.partitions": "8",
         "spark.driver.memory": "8g",
         "spark.ui.showConsoleProgress": "false",
+        "spark.sql.crossJoin.enabled": "false",
         "spark.sql.session.timeZone": "Asia/Kathmandu",
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
     }

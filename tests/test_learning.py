@@ -8,8 +8,11 @@ from pyspark.sql import functions as F
 from millrace.learning import duckdb_sql as sql
 from millrace.learning import queries
 from millrace.learning.evaluation import curves, metrics, score_steps
+from millrace.learning.forests import grow_forest
 from millrace.learning.logistic import Run, train
 from millrace.learning.molecules import build_training_table, descriptor_headers, read_assay_files, usable_molecules
+from millrace.session import temporary_settings
+from millrace.settings import ROWS_PER_TASK
 from tests.single_machine import usable_rows
 from tests.support import assert_matches_sql, assert_rows, frame, rows_of
 
@@ -141,6 +144,18 @@ def test_trees_and_forests_generalise(spark, data_dir):
         assert model.auc >= 0.78 or "tree" in name
 
 
+def test_a_forest_learns_a_chequerboard_beside_a_mass_of_copies(spark):
+    points = np.vstack([np.random.default_rng(9).random((3000, 2)), np.full((1500, 2), 0.1)])
+    labels = (3 * points).astype(int).sum(axis=1) % 2
+    examples = frame(spark, zip(range(len(points)), labels.tolist(), points.tolist(), strict=True), EXAMPLES)
+    with temporary_settings(spark, {ROWS_PER_TASK.name: "700"}):
+        forest = grow_forest(examples.where("id >= 500"), trees=20, depth=12, seed=1)
+    assert forest.branches.where("share < 1").count() >= 3 * 20
+    _, truths, scores = map(np.array, zip(*rows_of(forest.score(examples.where("id < 500"))), strict=True))
+    assert len(scores) == 500
+    assert ((scores > 0.5) == truths).mean() >= 0.9
+
+
 def test_screening_misses_few_active_molecules(spark, data_dir):
     labels, probabilities, predicted = held_out(queries.molecule_high_recall_forest(spark, data_dir), data_dir)
     assert np.array_equal(predicted, probabilities >= 0.2)
