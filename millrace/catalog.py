@@ -23,8 +23,9 @@ from millrace.topics import monitoring, upkeep
 from millrace.warehouse import encoding, preview, writes
 
 FILE_FORMATS = {
-    "audit": trail.read_archive,
     "assays": molecules.read_assay_files,
+    "audit": trail.read_archive,
+    "books": books.read_books,
     "cards": cards.read_dump,
     "crashes": report.read_crash_export,
     "images": folder.read_image_folder,

@@ -15,6 +15,7 @@ from millrace.plans.lineage import Gathered, materialize
 from millrace.settings import BROADCAST_BYTES
 from millrace.sources.local import local_frame
 
+# What one frontier row takes when broadcast, not counting its path.
 _ROW_BYTES = 48
 
 
@@ -95,6 +96,7 @@ def weighted_distances(edges: DataFrame, start: int | None = None) -> DataFrame:
         )
         improved, least = 1, 0
         while improved and least >= 0:
+            # Crossing a negative edge offers a negative distance, which no real path has, and so ends the loop.
             offer = F.when(F.col("weight") < 0, -1).otherwise(F.col("distance") + F.col("weight"))
             offers = network.arcs_from(reached.where("improved"), improved * _ROW_BYTES).select(
                 F.col("neighbour").alias("vertex"), offer.alias("distance"), F.lit(None).alias("known")

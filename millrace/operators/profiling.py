@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from millrace.functions.numbers import clip, is_finite
+from millrace.functions.numbers import clip, is_finite, ratio_or_zero
 from millrace.operators.joins import lookup
 from millrace.operators.ordering import percentiles
 from millrace.plans.lineage import materialize
@@ -69,8 +69,8 @@ def histogram(frame: DataFrame, column: str, bins: int) -> DataFrame:
     def edge(index: Column) -> Column:
         return low + index * (high - low) / bins
 
-    index = F.least(F.floor(bins * (F.col("value") - low) / (high - low)), F.lit(bins - 1))
-    counts = values.groupBy((index if high > low else F.lit(0)).alias("id")).count()
+    index = F.least(F.floor(ratio_or_zero(bins * (F.col("value") - low), F.lit(high - low))), F.lit(bins - 1))
+    counts = values.groupBy(index.alias("id")).count()
     return (
         frame.sparkSession.range(bins)
         .join(counts, "id", "left")

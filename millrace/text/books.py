@@ -24,10 +24,12 @@ CHAPTER_HEADING = r"(?iU)\bchapter\s{0,3}.{1,5}\b"
 _CHAPTER = ["book_id", "chapter"]
 
 
-def read_books(spark: SparkSession, path: str, heroes: DataFrame) -> DataFrame:
-    """Read each file `<book_id>.txt` whole as a `body`, adding its `hero` from a table by `book_id`."""
+def read_books(spark: SparkSession, path: str, heroes: DataFrame | None = None) -> DataFrame:
+    """Read each file `<book_id>.txt` whole as a `body`, adding its `hero` from a table by `book_id` if given."""
     files = read_whole_texts(spark, path)
     bodies = files.select(F.col("name").cast("bigint").alias("book_id"), F.col("text").alias("body"))
+    if heroes is None:
+        return bodies.withColumn("hero", F.lit(None).cast("string"))
     return bodies.join(heroes.select("book_id", "hero"), "book_id", "left")
 
 

@@ -5,7 +5,7 @@ from pyspark.sql import SparkSession
 
 from millrace.catalog import JOBS
 from millrace.cli import build_parser, run
-from tests.support import assert_rows
+from tests.support import assert_rows, frame
 
 
 def test_every_required_parameter_has_an_option(capsys):
@@ -37,3 +37,12 @@ def test_generated_events_flow_from_the_log_to_a_report(spark, tmp_path):
     ):
         run(spark, build_parser().parse_args(command))
     assert_rows(spark.read.parquet(result), [(1, 20, 2), (2, 40, 2)])
+
+
+def test_raw_files_are_named_by_their_format(spark, tmp_path, capsys):
+    (tmp_path / "1.txt").write_text("Chapter I.\nA whale.")
+    lexicon = frame(spark, [("a", None, "stop")], "form string, lemma string, word_class string")
+    lexicon.write.parquet(str(tmp_path / "lexicon"))
+    inputs = ["--books", f"books:{tmp_path}/*.txt", "--lexicon", str(tmp_path / "lexicon")]
+    run(spark, build_parser().parse_args(["books-tfidf", *inputs, "--outline-length", "0"]))
+    assert "whale" in capsys.readouterr().out

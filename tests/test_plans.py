@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from millrace.events.messages import first_events, parse_events
 from millrace.plans.lineage import Gathered, shared_folder
 from millrace.plans.shaping import spread
+from millrace.session import local_shuffle_width
 from millrace.sources.files import read_dataset
 from millrace.sources.logs import of_topic
 from tests.support import assert_rows
@@ -22,6 +23,15 @@ def test_a_cluster_must_name_its_shared_folder():
         shared_folder(SimpleNamespace(sparkContext=context, conf={}))
 
 
+@pytest.mark.parametrize(
+    ("master", "chosen", "expected"), [("local[3]", None, ["3"]), ("local[3]", "50", []), ("yarn", None, [])]
+)
+def test_only_an_untuned_local_session_is_narrowed(master, chosen, expected):
+    context = SimpleNamespace(master=master, defaultParallelism=3)
+    session = SimpleNamespace(sparkContext=context, conf={"spark.sql.shuffle.partitions": chosen})
+    assert list(local_shuffle_width(session).values()) == expected
+
+
 def test_gathering_many_parts_keeps_the_plan_small(spark, capsys):
     gathered = Gathered()
     for number in range(70):

@@ -8,7 +8,7 @@ from millrace.sources.logs import FolderLog
 from millrace.sources.tables import Table
 from millrace.streaming import duckdb_sql as sql
 from millrace.streaming import queries
-from millrace.streaming.delivery import start_delivery, table_sink
+from millrace.streaming.delivery import publishing_sink, start_delivery, table_sink
 from millrace.streaming.ingest import start_event_ingest, start_event_routing
 from millrace.streaming.repeats import watch_archive_for_repeats
 from millrace.streaming.throughput import read_lag_metrics, start_lag_monitor
@@ -89,7 +89,8 @@ def test_ingest_keeps_each_first_event_across_crashes(spark, feed, output):
     early = [message(1, 1, event("a", 0, value=2)), message(0, 1, event("a", 5, value=1)), message(2, 2, "junk")]
     later = [message(3, week, event("a", week, value=3)), message(4, week, event("late", 0, value=4))]
     published = set()
-    feed(start_event_ingest, early, later, publish=lambda rows: published.update(rows_of(rows)))
+    progress = feed(start_event_ingest, early, later, publish=lambda rows: published.update(rows_of(rows)))
+    assert any(name.startswith("rocksdb") for name in progress[-1].stateOperators[0].customMetrics)
     assert_rows(Table(spark, output).read(), published)
     assert_rows(Table(spark, output).read().select("event_id", "value"), [("a", 1.0), ("late", 4.0)])
     assert_rows(Table(spark, f"{output}/dead_letters").read(), [(*early[2], "not_json_object")])
@@ -168,6 +169,24 @@ def test_delivery_outlives_an_outage_and_retries_only_refusals(spark, feed, outp
     assert_rows(Table(spark, f"{output}/parked").read().select("log_offset", "tries", "error"), [(1, 3, "unfit")])
 
 
+def test_a_publisher_that_fails_has_its_whole_batch_parked(spark, feed, output):
+    published = []
+
+    def publish(messages):
+        payloads = rows_of(messages.select("payload"))
+        if ("bad",) in payloads:
+            raise ValueError("unfit")
+        published.extend(payloads)
+
+    def job(source, path, **options):
+        return start_delivery(source, publishing_sink(publish), path, max_tries=1, **options)
+
+    feed(job, [message(0, 0, "good"), message(1, 0, "bad")], [message(2, 1, "later")])
+    assert published == [("later",)]
+    parked = Table(spark, f"{output}/parked").read().select("payload", "error")
+    assert_rows(parked, [("good", "ValueError: unfit"), ("bad", "ValueError: unfit")])
+
+
 def test_live_anchors_survive_restarts_and_expired_ones_are_forgotten(spark, tmp_path, output):
     arrivals = [
         [call(0, "a", "write", {"x": 1, "y": 2}), call(1, "other", "kill_job", {})],
