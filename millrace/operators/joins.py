@@ -11,11 +11,9 @@ from pyspark.sql import types as T
 
 from millrace.operators.ordering import running_maximum
 from millrace.plans.lineage import materialize
+from millrace.plans.shaping import shuffle_width
 from millrace.settings import BROADCAST_BYTES, ROWS_PER_TASK
 
-# Only this many of the heaviest keys are split, which bounds their list. Lighter keys join unsplit.
-_MOST_HOT_KEYS = 10_000
-
 # An as-of join scans a key's versions for every row; with more versions than this, sorting is cheaper.
 _MOST_SCANNED_VERSIONS = 64
 
@@ -35,6 +33,11 @@ def fits_broadcast(frame: DataFrame) -> bool:
     return (frame.agg(F.sum(_row_bytes(frame))).first()[0] or 0) <= BROADCAST_BYTES.of(frame)
 
 
+def broadcast_if_small(frame: DataFrame) -> DataFrame:
+    """Mark a materialized frame for a broadcast join if it measures small enough, else for a merge join."""
+    return F.broadcast(frame) if fits_broadcast(frame) else frame.hint("merge")
+
+
 def join_on(
     left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner", also: Column | None = None
 ) -> DataFrame:
@@ -49,10 +52,8 @@ def join_on(
 def hot_keys(loads: DataFrame, load: str = "count") -> DataFrame | None:
     """From the rows that each key yields, find the keys to split and into how many pieces; None if none."""
     rows_per_task = ROWS_PER_TASK.of(loads)
-    tasks = int(loads.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    pieces = F.least(F.ceil(F.col(load) / rows_per_task), F.lit(4 * tasks))
-    heaviest = loads.where(F.col(load) > rows_per_task).orderBy(F.desc(load)).limit(_MOST_HOT_KEYS)
-    hot = materialize(heaviest.withColumn("_pieces", pieces).drop(load))
+    pieces = F.least(F.ceil(F.col(load) / rows_per_task), F.lit(4 * shuffle_width(loads)))
+    hot = materialize(loads.where(F.col(load) > rows_per_task).withColumn("_pieces", pieces).drop(load))
     return None if hot.isEmpty() else hot
 
 
@@ -66,9 +67,10 @@ def salted_join(
     """
     if hot is None:
         return join_on(left, right.hint("merge"), keys, how)
+    hot = broadcast_if_small(hot)
 
     def salted(side: DataFrame, salt: Column) -> DataFrame:
-        return join_on(side, F.broadcast(hot), keys, "left").withColumn("_salt", salt).drop("_pieces")
+        return join_on(side, hot, keys, "left").withColumn("_salt", salt).drop("_pieces")
 
     pieces = F.coalesce("_pieces", F.lit(1))
     dealt = salted(left, F.pmod(F.xxhash64(*left.columns), pieces))

@@ -19,12 +19,16 @@ def spread(scan: DataFrame) -> DataFrame:
     return scan
 
 
+def shuffle_width(frame: DataFrame) -> int:
+    return int(frame.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+
 def spread_by(frame: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Shuffle by `keys` at full width, in place of the shuffle of a following `groupBy`.
 
     Adaptive execution merges partitions by their bytes, which starves steps that do much work on few bytes.
     """
-    return frame.repartition(int(frame.sparkSession.conf.get("spark.sql.shuffle.partitions")), *keys)
+    return frame.repartition(shuffle_width(frame), *keys)
 
 
 def evaluate_once(frame: DataFrame, **columns: Column) -> DataFrame:
