@@ -6,6 +6,7 @@ are drawn by a fresh hash each time, so the number of levels grows with the loga
 rather than with its diameter.
 """
 
+import math
 from collections.abc import Iterator
 from itertools import count
 
@@ -59,22 +60,29 @@ def _contract(edges: DataFrame, level: int) -> tuple[DataFrame, DataFrame]:
     return ties.where(is_settled).select("vertex", "label"), remaining
 
 
-def connected_components(edges: DataFrame) -> DataFrame:
-    """Every vertex with its `component` (its smallest member), that one's size, and the number of them."""
+def component_labels(edges: DataFrame) -> DataFrame:
+    """Every `vertex` with a `label` that it shares with just the other members of its component."""
     remaining = edges.select(F.coalesce("src", "dst").alias("src"), F.coalesce("dst", "src").alias("dst")).dropna()
     levels = []
     for level in count():
         labels, remaining = _contract(remaining, level)
         levels.append(labels)
-        if remaining.isEmpty():
+        # The fuller a task is, the more it merges, so the shrinking graph gets ever fewer of them.
+        tasks = math.ceil(remaining.count() / ROWS_PER_TASK.of(edges))
+        if not tasks:
             break
-        remaining = remaining.hint("rebalance", "src")
+        remaining = remaining.hint("rebalance", "src").coalesce(tasks)
 
     labels = levels.pop()
     while levels:
         relabelled = measured_join(levels.pop(), labels.toDF("label", "merged_into"), ["label"])
         labels = materialize(relabelled.select("vertex", F.coalesce("merged_into", "label").alias("label")))
+    return labels
+
 
+def connected_components(edges: DataFrame) -> DataFrame:
+    """Every vertex with its `component` (its smallest member), that one's size, and the number of them."""
+    labels = component_labels(edges)
     components = materialize(
         labels.groupBy("label").agg(F.min("vertex").alias("component"), F.count("*").alias("component_size"))
     )

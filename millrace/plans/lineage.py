@@ -7,8 +7,13 @@ from itertools import chain
 
 from pyspark.sql import DataFrame, SparkSession
 
+from millrace.session import temporary_settings
+
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+# Without this, a finished query's shuffle files stay on the executors until a garbage collection finds them.
+_RELEASE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+
 
 def shared_folder(spark: SparkSession) -> str:
     """Return this application's folder under `spark.checkpoint.dir`.
@@ -39,11 +44,13 @@ def spill(frame: DataFrame) -> DataFrame:
     """Like `materialize`, but as a Parquet table, which is slower to set up and faster to read.
 
     It also replaces the plan's size estimate by a true size. A checkpoint keeps the estimate, which a loop
-    that joins a frame with its own summary would square in every pass.
+    that joins a frame with its own summary would square in every pass. The shuffles behind the table are
+    released as soon as it is written.
     """
     spark = frame.sparkSession
     path = scratch_path(spark, "spill")
-    frame.write.parquet(path)
+    with temporary_settings(spark, _RELEASE_SHUFFLES):
+        frame.write.parquet(path)
     return spark.read.schema(frame.schema).parquet(path)
 
 

@@ -34,6 +34,10 @@ class Folder:
         finally:
             stream.close()
 
+    def rename(self, name: str, new_name: str) -> None:
+        if not self._files.rename(self._child(name), self._child(new_name)):
+            raise OSError(f"Could not rename {name} to {new_name} in {self.qualified_name()}.")
+
     def read(self, name: str) -> str:
         stream = self._files.open(self._child(name))
         try:
