@@ -44,10 +44,12 @@ from millrace.plans.shaping import shuffle_width, spread_by
 _BLOCKS = "block bigint, doc_ids array<bigint>, lengths binary, positions binary, n_words int, words binary"
 _WORDS = "shard int, block bigint, slots binary, words binary"
 _ENCODED_WORDS = "block bigint, slots binary, sizes binary, ids binary"
+_SEQUENCES = "doc_id bigint, token_ids array<int>"
 
 # This byte occurs in no UTF-8 text.
 _BETWEEN_WORDS = b"\xff"
 
+_BLOCK_BYTES = 16 << 20
 _POSITIONS_PER_BATCH = 1 << 18
 
 
@@ -136,13 +138,14 @@ def _reassemble(batches: Batches) -> Batches:
             yield pa.record_batch({"doc_id": doc_ids[rows], "token_ids": token_ids})
 
 
-def encode(documents: DataFrame, ranks: Ranks, pattern: str = SPLIT_PATTERN, block_bytes: int = 16 << 20) -> DataFrame:
-    """Return `doc_id` and `token_ids` for every row, encoding each match of `pattern` on its own.
+def _reassemble_and_decode(batches: Batches, table: Broadcast) -> Batches:
+    for batch in _reassemble(batches):
+        id_bytes = pa.array([ids.values.to_numpy().astype("<u4").tobytes() for ids in batch["token_ids"]], pa.binary())
+        decoded = join_tokens(batch["token_ids"], table.value)
+        yield batch.append_column("id_bytes", id_bytes).append_column("decoded", decoded)
 
-    `pattern` must have no capturing groups. There are no special tokens. A null or empty text has no ids, and a
-    long one is encoded whole. Rows are independent, so repeated rows and null ids come out as they went in.
-    Other columns are ignored. `block_bytes` bounds a task's memory and has no effect on the result.
-    """
+
+def _blocks_with_ids(documents: DataFrame, ranks: Ranks, pattern: str, block_bytes: int) -> DataFrame:
     shared_ranks, shards = documents.sparkSession.sparkContext.broadcast(ranks), shuffle_width(documents)
     # Sorting makes a retried task form the same blocks. Both uses of the blocks read this one shuffle.
     texts = id_and_text(documents).sortWithinPartitions("doc_id", "text")
@@ -156,8 +159,32 @@ def encode(documents: DataFrame, ranks: Ranks, pattern: str = SPLIT_PATTERN, blo
         .groupBy("block")
         .agg(F.collect_list(F.struct("slots", "sizes", "ids")).alias("hands"))
     )
-    joined = blocks.join(encoded.hint("merge"), "block", "left")
-    return joined.mapInArrow(_reassemble, "doc_id bigint, token_ids array<int>")
+    return blocks.join(encoded.hint("merge"), "block", "left")
+
+
+def encode(
+    documents: DataFrame, ranks: Ranks, pattern: str = SPLIT_PATTERN, block_bytes: int = _BLOCK_BYTES
+) -> DataFrame:
+    """Return `doc_id` and `token_ids` for every row, encoding each match of `pattern` on its own.
+
+    `pattern` must have no capturing groups. There are no special tokens. A null or empty text has no ids, and a
+    long one is encoded whole. Rows are independent, so repeated rows and null ids come out as they went in.
+    Other columns are ignored. `block_bytes` bounds a task's memory and has no effect on the result.
+    """
+    return _blocks_with_ids(documents, ranks, pattern, block_bytes).mapInArrow(_reassemble, _SEQUENCES)
+
+
+def round_trip(
+    documents: DataFrame, ranks: Ranks, pattern: str = SPLIT_PATTERN, block_bytes: int = _BLOCK_BYTES
+) -> DataFrame:
+    """`encode` and then `decode` in the same Python process, which needs half the memory of one after the other.
+
+    Also returns the ids as `id_bytes`, the little-endian 32-bit integers that training files hold.
+    """
+    table = documents.sparkSession.sparkContext.broadcast(token_table(ranks))
+    return _blocks_with_ids(documents, ranks, pattern, block_bytes).mapInArrow(
+        partial(_reassemble_and_decode, table=table), f"{_SEQUENCES}, id_bytes binary, decoded binary"
+    )
 
 
 def decode(sequences: DataFrame, ranks: Ranks) -> DataFrame:

@@ -1,13 +1,9 @@
 """The training-data operators with production settings, over a folder of Parquet data sets."""
 
-import hashlib
-
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from millrace.llm import backoff, bpe, decontamination, lines, neighbours, resampling, simhash, warc
-from millrace.llm.batches import arrow_function
 from millrace.llm.vocabulary import read_ranks
 from millrace.plans.lineage import scratch_path
 from millrace.sources.files import read_dataset, read_spread
@@ -41,18 +37,12 @@ def documents_without_repeated_lines(spark: SparkSession, data_dir: str) -> Data
     return lines.remove_repeated_lines(read_spread(spark, data_dir, "documents").select("doc_id", "text"))
 
 
-def _id_digests(sequences: pa.Array) -> pa.Array:
-    digests = [hashlib.sha256(ids.values.to_numpy().astype("<u4")).hexdigest() for ids in sequences]
-    return pa.array(digests, pa.string())
-
-
 def document_token_digests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Encode and decode every document, and report the number of ids and digests of both results."""
-    ranks = read_ranks()
-    return bpe.decode(bpe.encode(read_spread(spark, data_dir, "documents"), ranks), ranks).select(
+    return bpe.round_trip(read_spread(spark, data_dir, "documents"), read_ranks()).select(
         "doc_id",
         F.size("token_ids").cast("bigint").alias("n_tokens"),
-        arrow_function(_id_digests, "string")("token_ids").alias("ids_sha256"),
+        F.sha2("id_bytes", 256).alias("ids_sha256"),
         F.sha2("decoded", 256).alias("decoded_sha256"),
     )
 
