@@ -45,8 +45,7 @@ def remove_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Return each row's `doc_id`, `token_ids` and `n_tokens`, and the SHA-256 of what the ids decode to."""
-    ranks = read_ranks()
-    return bpe.decode(bpe.encode(spread(docs), ranks), ranks).select(
+    return bpe.round_trip(spread(docs), read_ranks()).select(
         "doc_id",
         "token_ids",
         F.size("token_ids").cast("bigint").alias("n_tokens"),
