@@ -1,5 +1,7 @@
 """Small metadata operations on any file system that Spark can reach."""
 
+import uuid
+
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
@@ -26,13 +28,18 @@ class Folder:
     def has(self, name: str) -> bool:
         return self._files.exists(self._child(name))
 
-    def create(self, name: str, text: str = "") -> None:
-        """Write a new file; an existing one is an error."""
-        stream = self._files.create(self._child(name), False)
+    def publish(self, name: str, text: str) -> bool:
+        """Make a new file appear whole, unless the name is taken, and say whether it did.
+
+        Between writers of the same instant this is as safe as the store's rename: HDFS refuses the second.
+        """
+        draft = self._child(f".{name}-{uuid.uuid4().hex}")
+        stream = self._files.create(draft, False)
         try:
             stream.write(text.encode())
         finally:
             stream.close()
+        return not self.has(name) and self._files.rename(draft, self._child(name))
 
     def rename(self, name: str, new_name: str) -> None:
         if not self._files.rename(self._child(name), self._child(new_name)):

@@ -4,6 +4,7 @@ import math
 import time
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
+from itertools import batched
 from typing import Protocol
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,9 +19,11 @@ LOG_SCHEMA = (
 LOG_ORDER = ("appended_at", "partition_no", "log_offset")
 MESSAGE_ID = ("topic", "partition_no", "log_offset")
 
-# Bounds on the rows that one core gets from a replayed micro-batch.
-_FEWEST_ROWS_PER_FILE = 5_000
-_MOST_ROWS_PER_CORE = 250_000
+_REPLAYED_BATCH_ROWS = 1_000_000
+_FEWEST_ROWS_PER_FILE = 2_500
+
+# Object stores record modification times to the second.
+_CLOCK_TICK_SECONDS = 1.0
 
 
 class LogSource(Protocol):
@@ -48,18 +51,15 @@ def from_kafka_records(records: DataFrame) -> DataFrame:
 
 
 def replay(rows: DataFrame, order: Sequence[str], batch_size: int | None = None) -> DataFrame:
-    """Stream stored rows in order, in micro-batches of about `batch_size` rows.
+    """Stream stored rows in order, in micro-batches of about `batch_size` rows, by default a million.
 
     The rows are range-partitioned into files in the shared folder. Spark's file source takes files by
-    modification time, so the files are stamped in order. A store that cannot do so gets a single
-    micro-batch, which is in order trivially. By default a batch is as large as the cluster handles
-    comfortably, but at most half of the rows.
+    modification time, so the files are stamped in order. A store that ignores stamps gets the same batches,
+    written again one after another.
     """
-    spark = rows.sparkSession
-    cores = spark.sparkContext.defaultParallelism
-    total = max(1, rows.count())
-    batch_size = min(total, batch_size or min(math.ceil(total / 2), cores * _MOST_ROWS_PER_CORE))
-    files_per_batch = min(cores, math.ceil(batch_size / _FEWEST_ROWS_PER_FILE))
+    spark, total = rows.sparkSession, max(1, rows.count())
+    batch_size = min(total, batch_size or _REPLAYED_BATCH_ROWS)
+    files_per_batch = min(spark.sparkContext.defaultParallelism, math.ceil(batch_size / _FEWEST_ROWS_PER_FILE))
 
     path = scratch_path(spark, "replay")
     rows.repartitionByRange(math.ceil(total / batch_size) * files_per_batch, *order).write.parquet(path)
@@ -68,8 +68,14 @@ def replay(rows: DataFrame, order: Sequence[str], batch_size: int | None = None)
     parts.sort(key=lambda name: int(name.split("-")[1]))
     reader, first_stamp = spark.readStream.schema(rows.schema), int(time.time() * 1000) - len(parts)
     if all(folder.set_modified(name, first_stamp + index) for index, name in enumerate(parts)):
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return reader.parquet(path)
+        return reader.option("maxFilesPerTrigger", files_per_batch).parquet(path)
+
+    in_turn = scratch_path(spark, "replay")
+    for names in batched(parts, files_per_batch):
+        batch = spark.read.schema(rows.schema).parquet(*(f"{path}/{name}" for name in names))
+        batch.coalesce(1).write.parquet(in_turn, mode="append")
+        time.sleep(_CLOCK_TICK_SECONDS)
+    return reader.option("maxFilesPerTrigger", 1).parquet(in_turn)
 
 
 @dataclass(frozen=True)

@@ -22,8 +22,7 @@ def _replayed_log(spark: SparkSession, data_dir: str) -> ReplayedLog:
 def event_ingest_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """The event table after the whole log has been ingested."""
     table = scratch_path(spark, "events")
-    source = _replayed_log(spark, data_dir)
-    start_event_ingest(source, table, batch_size=None, interval_seconds=None).awaitTermination()
+    start_event_ingest(_replayed_log(spark, data_dir), table, interval_seconds=None).awaitTermination()
     return Table(spark, table).read()
 
 

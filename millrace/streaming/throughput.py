@@ -44,7 +44,7 @@ def start_lag_monitor(
 ) -> StreamingQuery:
     """Add each micro-batch's traffic and lag to a table of minutes, and log the batch in `<table>/progress`.
 
-    The table holds sums, which can be added in any order, so the stream needs no state and no watermark.
+    The table holds partial sums, which `read_lag_metrics` adds up, so the stream needs no state and no watermark.
     """
     measured = _per_message(source.stream(topic, batch_size))
     spark = measured.sparkSession
@@ -55,7 +55,7 @@ def start_lag_monitor(
         began, label = time.monotonic(), f"batch-{batch_id}"
         minutes = _per_minute(batch).persist()
         try:
-            metrics.merge(minutes, lambda stored, new: _per_minute(stored.unionByName(new)), label)
+            metrics.append(minutes, label)
             entry = minutes.agg(
                 F.lit(batch_id).alias("batch_id"),
                 F.current_timestamp().alias("finished_at"),
@@ -72,5 +72,5 @@ def start_lag_monitor(
 def read_lag_metrics(spark: SparkSession, table: str) -> DataFrame:
     """Messages, bytes, events and their mean and greatest lag in seconds, per minute of arrival."""
     mean_lag = F.try_divide("lag_sum", "event_count").alias("mean_lag")
-    metrics = Table(spark, table).read()
+    metrics = _per_minute(Table(spark, table).read())
     return metrics.select("minute_start", "messages", "payload_bytes", "event_count", mean_lag, "max_lag")

@@ -42,17 +42,17 @@ def start_sliding_windows(
     """Keep a table of counts and mean values per event type and sliding window current.
 
     Events that reach the log more than `lateness_minutes` after their timestamp are left out. A revised
-    window replaces its earlier row, and only the days with revisions are rewritten. Revised windows also go
-    to `publish` if it is given.
+    window has more events than its earlier row and so replaces it; a micro-batch writes only its revisions.
+    They also go to `publish` if it is given.
     """
     events = parse_events(source.stream(topic, batch_size)).where(~is_late(lateness_minutes))
     windows = window_aggregates(_watermarked_by_arrival(events, lateness_minutes), window_minutes, slide_minutes)
     spark = events.sparkSession
-    target = Table.create(spark, table, f"{WINDOW_SCHEMA}, window_date date", "window_date")
+    schema, keys = f"{WINDOW_SCHEMA}, window_date date", ["window_date", "window_start", "event_type"]
+    target = Table.create(spark, table, schema, "window_date", keys=keys, newest_by=["event_count"])
 
     def revise(batch: DataFrame, label: str) -> None:
-        dated = batch.withColumn("window_date", utc_date(F.col("window_start")))
-        target.upsert(dated, ["window_start", "event_type"], label)
+        target.append(batch.withColumn("window_date", utc_date(F.col("window_start"))), label)
         if publish:
             publish(batch)
 

@@ -1,18 +1,39 @@
 """A first look at the result of an ad hoc query."""
 
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from millrace.plans.shaping import overall
 
 
+@contextmanager
+def _as_views(spark: SparkSession, tables: Mapping[str, DataFrame]) -> Iterator[None]:
+    """Make the tables known by name for the length of the context, then put back any views that they hid."""
+    catalog = spark.catalog
+    known = [name for name in tables if catalog.tableExists(name)]
+    hidden = {name: spark.table(name) for name in known if catalog.getTable(name).isTemporary}
+    try:
+        for name, table in tables.items():
+            table.createOrReplaceTempView(name)
+        yield
+    finally:
+        for name in tables:
+            catalog.dropTempView(name)
+        for name, view in hidden.items():
+            view.createTempView(name)
+
+
 def preview_query(spark: SparkSession, sql: str, limit: int = 100, **tables: DataFrame) -> DataFrame:
     """Return a query's first rows in its own order, numbered, with the size of its whole result.
 
-    The text may name catalog tables, or any of `tables` as `{name}`. The whole result is never sorted or
+    The text is run as it is, and may name catalog tables or any of `tables`. The whole result is never sorted or
     fetched: the preview is a top-k, and the count drops the ordering.
     """
-    result = spark.sql(sql, **tables)
+    with _as_views(spark, tables):
+        result = spark.sql(sql)
     # A limit leaves one partition, within which these ids count up from 0.
     position = (F.monotonically_increasing_id() + 1).cast("int")
     return result.limit(limit).coalesce(1).select(

@@ -12,7 +12,7 @@ from millrace.warehouse.preview import preview_query
 from millrace.warehouse.writes import apply_writes
 
 PURCHASES = """
-SELECT event_id, ts, user_id, value FROM {events} WHERE event_type = 'purchase'
+SELECT event_id, ts, user_id, value FROM events WHERE event_type = 'purchase'
 ORDER BY ts NULLS LAST, event_id NULLS LAST, user_id NULLS LAST, value NULLS LAST
 """
 

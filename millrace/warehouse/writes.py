@@ -1,6 +1,6 @@
 """Applying logged write requests exactly once."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from millrace.audit.trail import STARTED, argument, decoded, is_call, timed
@@ -46,33 +46,25 @@ def _requested_rows(requests: DataFrame) -> DataFrame:
     )
 
 
-def _identity() -> Column:
-    """What makes two rows the same: their key, or for rows without one their place in a request."""
-    origin = F.when(F.col("key_value").isNull(), F.struct("request_id", "position"))
-    return F.struct("table_name", "key_name", "key_value", origin.alias("origin"))
-
-
-def _newest(stored: DataFrame, new: DataFrame) -> DataFrame:
-    rows = stored.unionByName(new).withColumn("identity", _identity())
-    return first_per_key(rows, ["identity"], [F.desc("written_at"), F.desc("request_id"), F.desc("position")])
-
-
-def apply_writes(audit: DataFrame, table: str, buckets: int = 16) -> DataFrame:
+def apply_writes(audit: DataFrame, table: str) -> DataFrame:
     """Merge the write requests that were not applied yet into `table`, and return its rows.
 
-    A row whose request names a deduplication key replaces older rows with that key; other rows are added.
-    Rows are spread over `buckets` partitions by key, which must not change for a table, and only touched
-    buckets are rewritten. Applied request ids go to `<table>/applied` last: merging twice is harmless, so a
-    crash in between loses nothing. The rows written per target table are logged in `<table>/report`.
+    A row whose request names a deduplication key replaces older rows with that key; other rows are added. Only
+    the new requests' rows are written. Applied request ids go to `<table>/applied` last: a row without a key is
+    known by its `origin`, so merging twice is harmless and a crash in between loses nothing. The rows written per
+    target table are logged in `<table>/report`.
     """
     spark = audit.sparkSession
     applied = Table.create(spark, f"{table}/applied", "request_id string")
     requests = materialize(write_requests(audit).join(applied.read(), "request_id", "left_anti"))
-    rows = _requested_rows(requests).withColumn("bucket", F.pmod(F.xxhash64(_identity()), F.lit(buckets)))
+    origin = F.when(F.col("key_value").isNull(), F.struct("request_id", "position"))
+    rows = _requested_rows(requests).withColumn("origin", origin)
 
-    target = Table.create(spark, table, rows.schema, "bucket")
-    target.merge(rows, _newest)
+    keys, age = ["table_name", "key_name", "key_value", "origin"], ["written_at", "request_id", "position"]
+    target = Table.create(spark, table, rows.schema, keys=keys, newest_by=age)
     report = rows.groupBy("table_name").agg(F.count("*").alias("written"), F.current_timestamp().alias("applied_at"))
-    Table.create(spark, f"{table}/report", report.schema).append(report)
-    applied.append(requests)
-    return target.read().drop("bucket")
+    if not requests.isEmpty():
+        target.append(rows)
+        Table.create(spark, f"{table}/report", report.schema).append(report)
+        applied.append(requests)
+    return target.read().drop("origin")

@@ -8,7 +8,7 @@ from millrace.sources.files import read_by_header, read_delimited, store, write_
 from millrace.sources.folders import Folder
 from millrace.sources.jdbc import flatten
 from millrace.sources.logs import KafkaLog, from_kafka_records, replay
-from millrace.sources.tables import Table, compact_table
+from millrace.sources.tables import MERGED_AT_ONCE, ConflictError, Table, compact_table
 from millrace.streaming.running import for_each_batch, start
 from tests.support import assert_rows, at, frame, message, rows_of
 
@@ -82,19 +82,47 @@ def test_a_failed_write_is_invisible_and_can_be_repeated(spark, table):
     assert table.read().count() == 2
 
 
-def test_upserts_rewrite_only_touched_partitions_and_delete_nothing(spark, table):
+def test_upserts_rewrite_nothing_and_compaction_deletes_nothing(spark, tmp_path):
+    table = Table.create(spark, str(tmp_path), SCHEMA, "day", keys=["day", "key"], newest_by=["value"])
     table.append(frame(spark, [(1, "a", 1), (2, "b", 1), (2, None, 1), (None, "c", 1), (None, "d", 1)], SCHEMA))
     first_folders, files = set(table.live_folders()), list(Path(table.path).rglob("*.parquet"))
-    table.upsert(frame(spark, [(2, None, 2), (3, "e", 2), (None, "d", 2)], SCHEMA), ["day", "key"])
+    table.append(frame(spark, [(2, None, 2), (3, "e", 2), (None, "d", 2), (1, "a", 0)], SCHEMA))
     expected = [(1, "a", 1), (2, "b", 1), (2, None, 2), (3, "e", 2), (None, "c", 1), (None, "d", 2)]
     assert_rows(table.read(), expected)
-    assert [Path(folder).name for folder in first_folders & set(table.live_folders())] == ["day=1"]
+    assert first_folders < set(table.live_folders())
 
     compact_table(spark, table.path)
     assert_rows(Table(spark, table.path).read(), expected)
     assert all(path.exists() for path in files)
 
 
+def test_a_handle_keeps_appending_while_others_compact(spark, table):
+    for value, compacts in enumerate([True, True, False, False]):
+        table.append(frame(spark, [(1, "a", value)], SCHEMA), f"batch-{value}")
+        if compacts:
+            compact_table(spark, table.path)
+    Table(spark, table.path).append(frame(spark, [(1, "a", 0)], SCHEMA), "batch-0")
+    assert_rows(Table(spark, table.path).read(), [(1, "a", value) for value in range(4)])
+
+
+def test_replacing_rows_that_have_changed_unseen_is_refused(spark, table):
+    stale = Table(spark, table.path)
+    table.append(frame(spark, [(1, "a", 1)], SCHEMA))
+    with pytest.raises(ConflictError):
+        stale.replace(stale.read())
+    assert_rows(Table(spark, table.path).read(), [(1, "a", 1)])
+
+
+def test_a_reader_opens_few_folders_after_many_appends(spark, tmp_path):
+    table = Table.create(spark, str(tmp_path), "id bigint")
+    for number in range(200):
+        table.append(spark.range(number, number + 1, numPartitions=1), f"batch-{number}")
+    reopened = Table(spark, table.path)
+    assert len(reopened.live_folders()) == sum(divmod(200, MERGED_AT_ONCE))
+    assert_rows(reopened.read(), zip(range(200)))
+    assert_rows(reopened.read("batch-191"), [(191,)])
+
+
 def test_a_table_cannot_be_reopened_with_another_layout(spark, table):
     with pytest.raises(ValueError, match="another layout"):
         Table.create(spark, table.path, "day int, key string", partition_by="day")
@@ -104,11 +132,12 @@ def test_a_table_cannot_be_reopened_with_another_layout(spark, table):
 def test_a_replay_delivers_all_rows_in_order(spark, tmp_path, monkeypatch, can_stamp_files):
     if not can_stamp_files:
         monkeypatch.setattr(Folder, "set_modified", lambda *_: False)
+        monkeypatch.setattr("millrace.sources.logs._CLOCK_TICK_SECONDS", 0.02)
     batches = []
     stream = replay(frame(spark, [(number * 37 % 100,) for number in range(100)], "id int"), ["id"], batch_size=9)
     writer = for_each_batch(stream, lambda batch, _: batches.append(sorted(rows_of(batch))))
     start(spark, writer, str(tmp_path), None).awaitTermination()
-    assert len(batches) == (12 if can_stamp_files else 1)
+    assert len(batches) == 12
     assert [row for batch in batches for row in batch] == [(number,) for number in range(100)]
 
 

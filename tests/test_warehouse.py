@@ -1,3 +1,4 @@
+import pyarrow.parquet as pq
 import pytest
 
 from millrace.sources.tables import Table
@@ -39,8 +40,27 @@ def test_later_requests_merge_into_stored_rows_once(spark, tmp_path):
     assert_rows(Table(spark, str(tmp_path / "report")).read().select("table_name", "written"), [("t", 3), ("t", 3)])
 
 
+def test_a_small_merge_writes_only_its_own_rows_and_a_replay_none(spark, tmp_path):
+    def rows_on_disk(seconds, request_id, keys):
+        args = {"table": "t", "data": [{"id": key and str(key)} for key in keys], "deduplication_key": "id"}
+        assert apply_writes(trail_of(spark, [call(seconds, request_id, "write", args)]), str(tmp_path)).count() == 500
+        return sum(pq.read_metadata(path).num_rows for path in tmp_path.glob("commit=*/*.parquet"))
+
+    assert rows_on_disk(0, "large", range(500)) == 500
+    assert rows_on_disk(1, "small", [1, 2, 3]) == 503
+    assert rows_on_disk(1, "small", [1, 2, 3]) == 503
+
+
+def test_a_preview_runs_text_with_braces_and_leaves_views_as_they_were(spark):
+    spark.range(3).createTempView("digits")
+    text = """SELECT id, get_json_object('{"a": 1}', '$.a') FROM digits WHERE id RLIKE '^[0-9]{2}$' ORDER BY id"""
+    assert_rows(preview_query(spark, text, 1, digits=spark.range(1000)), [(1, 10, "1", 90)])
+    assert spark.table("digits").count() == 3
+    assert spark.catalog.dropTempView("digits")
+
+
 def test_a_preview_keeps_the_order_and_counts_everything(spark):
     numbers = spark.range(1000, numPartitions=5)
-    preview = preview_query(spark, "SELECT id FROM {numbers} ORDER BY id DESC", 2, numbers=numbers)
+    preview = preview_query(spark, "SELECT id FROM numbers ORDER BY id DESC", 2, numbers=numbers)
     assert_rows(preview, [(1, 999, 1000), (2, 998, 1000)])
     assert_rows(preview_query(spark, "SELECT '{}' FROM range(5) WHERE id < 0"), [])
