@@ -8,7 +8,7 @@ import argparse
 import inspect
 import types
 import typing
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -29,29 +29,42 @@ def open_frame(spark: SparkSession, location: str) -> DataFrame:
     return Table(spark, location).read() if Table.exists(spark, location) else spark.read.parquet(location)
 
 
-def open_log(spark: SparkSession, location: str) -> LogSource:
+def open_log(spark: SparkSession, location: str, options: Mapping[str, str]) -> LogSource:
     kind, _, rest = location.partition(":")
     if kind == "kafka":
-        return KafkaLog(spark, rest)
+        return KafkaLog(spark, rest, options)
+    _refuse(options, location)
     return ReplayedLog(open_frame(spark, rest)) if kind == "replay" else FolderLog(spark, location)
 
 
-def open_publisher(_: SparkSession, location: str | None) -> Publisher | None:
-    return jdbc_publisher(*location.rsplit("#", 1)) if location else None
+def open_publisher(_: SparkSession, location: str | None, options: Mapping[str, str]) -> Publisher | None:
+    return jdbc_publisher(*location.rsplit("#", 1), options=options) if location else None
 
 
-def open_sink(spark: SparkSession, location: str) -> Sink:
+def open_sink(spark: SparkSession, location: str, options: Mapping[str, str]) -> Sink:
     if location.startswith("jdbc:"):
-        return publishing_sink(open_publisher(spark, location))
+        return publishing_sink(open_publisher(spark, location, options))
+    _refuse(options, location)
     return table_sink(spark, location)
 
 
-_RESOURCES = {
-    DataFrame: (open_frame, f"Parquet folder, table, or FORMAT:PATH with one of {', '.join(FILE_FORMATS)}"),
+def _refuse(options: Mapping[str, str], location: str) -> None:
+    if options:
+        raise ValueError(f"Only Kafka and JDBC take connector options, not {location}.")
+
+
+def _pair(text: str) -> tuple[str, str]:
+    name, value = text.split("=", 1)
+    return name, value
+
+
+_FRAME_HELP = f"Parquet folder, table, or FORMAT:PATH with one of {', '.join(FILE_FORMATS)}"
+_CONNECTORS = {
     LogSource: (open_log, "kafka:SERVERS, replay:PATH of an archived log, or a folder that log files arrive in"),
     Sink: (open_sink, "JDBC_URL#TABLE, or the path of a table"),
     Publisher | None: (open_publisher, "JDBC_URL#TABLE of a database table that gets the rows too"),
 }
+_PAIRS = {"nargs": "+", "type": _pair, "default": []}
 _SCALARS = {str: str, int: int, float: float, date: date.fromisoformat, datetime: datetime.fromisoformat}
 
 
@@ -59,8 +72,10 @@ def _option(parameter: inspect.Parameter) -> dict | None:
     """How argparse should read a parameter; None for one that only Python callers can set."""
     kind, default = parameter.annotation, parameter.default
     presence = {"required": True} if default is parameter.empty else {"default": default, "help": f"default: {default}"}
-    if kind in _RESOURCES:
-        return {**presence, "help": _RESOURCES[kind][1]}
+    if kind is DataFrame:
+        return {**presence, "help": _FRAME_HELP}
+    if kind in _CONNECTORS:
+        return {**presence, "help": _CONNECTORS[kind][1]}
     if kind in _SCALARS:
         return {**presence, "type": _SCALARS[kind]}
     if kind is bool:
@@ -84,27 +99,36 @@ def build_parser() -> argparse.ArgumentParser:
         signature = inspect.signature(job)
         for parameter in signature.parameters.values():
             if parameter.kind is parameter.VAR_KEYWORD:
-                command.add_argument(f"--{parameter.name}", nargs="+", default=[], metavar="NAME=PATH")
+                command.add_argument(f"--{parameter.name}", metavar="NAME=PATH", **_PAIRS)
             elif option := _option(parameter):
                 command.add_argument(f"--{parameter.name.replace('_', '-')}", **option)
+            if parameter.annotation in _CONNECTORS:
+                purpose = "options for Spark's Kafka or JDBC connector, such as startingOffsets=latest"
+                command.add_argument(f"--{parameter.name}-options", metavar="NAME=VALUE", help=purpose, **_PAIRS)
         if signature.return_annotation is DataFrame:
             command.add_argument("--result", help="new Parquet folder for the result; without it some rows are shown")
     return parser
 
 
-def run(spark: SparkSession, options: argparse.Namespace) -> None:
-    job, given, arguments = JOBS[options.job], vars(options), {}
-    for name, parameter in inspect.signature(job).parameters.items():
+def job_arguments(spark: SparkSession, options: argparse.Namespace) -> dict:
+    """The arguments for the chosen job's function, with its inputs and connectors opened."""
+    given, arguments = vars(options), {}
+    for name, parameter in inspect.signature(JOBS[options.job]).parameters.items():
         if parameter.annotation is SparkSession:
             arguments[name] = spark
         elif parameter.kind is parameter.VAR_KEYWORD:
-            arguments |= {key: open_frame(spark, path) for key, path in (pair.split("=", 1) for pair in given[name])}
-        elif parameter.annotation in _RESOURCES:
-            arguments[name] = _RESOURCES[parameter.annotation][0](spark, given[name])
+            arguments |= {key: open_frame(spark, path) for key, path in given[name]}
+        elif parameter.annotation is DataFrame:
+            arguments[name] = open_frame(spark, given[name])
+        elif parameter.annotation in _CONNECTORS:
+            arguments[name] = _CONNECTORS[parameter.annotation][0](spark, given[name], dict(given[f"{name}_options"]))
         elif name in given:
             arguments[name] = given[name]
+    return arguments
+
 
-    match job(**arguments):
+def run(spark: SparkSession, options: argparse.Namespace) -> None:
+    match JOBS[options.job](**job_arguments(spark, options)):
         case StreamingQuery() as stream:
             stream.awaitTermination()
         case DataFrame() as result if options.result:

@@ -4,7 +4,7 @@ import pytest
 from pyspark.sql import SparkSession
 
 from millrace.catalog import JOBS
-from millrace.cli import build_parser, run
+from millrace.cli import build_parser, job_arguments, run
 from tests.support import assert_rows, frame
 
 
@@ -28,7 +28,7 @@ def test_generated_events_flow_from_the_log_to_a_report(spark, tmp_path):
         [
             "warehouse-preview",
             "--sql",
-            "SELECT count(*) AS n FROM {e} GROUP BY event_date ORDER BY n",
+            "SELECT count(*) AS n FROM e GROUP BY event_date ORDER BY n",
             "--tables",
             f"e={table}",
             "--result",
@@ -39,6 +39,22 @@ def test_generated_events_flow_from_the_log_to_a_report(spark, tmp_path):
     assert_rows(spark.read.parquet(result), [(1, 20, 2), (2, 40, 2)])
 
 
+def test_connector_options_reach_the_kafka_reader(spark):
+    def source(location):
+        options = ["--source-options", "startingOffsets=latest", "kafka.client.id=a=b"]
+        command = ["stream-sliding-windows", "--source", location, *options, "--table", "unused"]
+        return job_arguments(spark, build_parser().parse_args(command))["source"]
+
+    assert source("kafka:broker:9092").reader_options("t", None) == {
+        "kafka.bootstrap.servers": "broker:9092",
+        "kafka.client.id": "a=b",
+        "startingOffsets": "latest",
+        "subscribe": "t",
+    }
+    with pytest.raises(ValueError, match="Only Kafka and JDBC"):
+        source("a-folder")
+
+
 def test_raw_files_are_named_by_their_format(spark, tmp_path, capsys):
     (tmp_path / "1.txt").write_text("Chapter I.\nA whale.")
     lexicon = frame(spark, [("a", None, "stop")], "form string, lemma string, word_class string")
