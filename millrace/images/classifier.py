@@ -3,7 +3,7 @@
 The network is one layer of 3 by 3 filters with ReLU, averaged over the image, and a logistic output.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 from functools import partial
 
 import numpy as np
@@ -15,23 +15,19 @@ from pyspark.sql import functions as F
 
 from millrace.functions.rules import recode
 from millrace.images.folder import with_folder_labels
-from millrace.images.pixels import CHANNELS, FULL_SCALE, IMAGE_FIELDS, is_whole_image, resized
+from millrace.images.network import network_features
+from millrace.images.pixels import CHANNELS, FULL_SCALE, IMAGE_FIELDS, in_parts, is_whole_image, resized
 from millrace.learning.descent import Parameters, averaged_epoch, log_losses, sigmoid
 from millrace.learning.estimators import fit, score
-from millrace.operators.blocks import Sums, cached_blocks, list_array
+from millrace.operators.blocks import Sums, cached_blocks, hashed_blocks
 from millrace.plans.lineage import materialize
-from millrace.plans.shaping import shuffled_shards
 from millrace.sources.local import local_frame
 
-# A backbone maps a stack of square images, as bytes, to a matrix with one row of features per image.
-Backbone = Callable[[np.ndarray], np.ndarray]
-
 CLASSES = ("cat", "dog")
 SIDE = 16
 
 _KERNEL = 3
 _TAPS = _KERNEL * _KERNEL * CHANNELS
-_IMAGES_AT_ONCE = 256
 
 
 def _patches(images: np.ndarray) -> np.ndarray:
@@ -40,17 +36,10 @@ def _patches(images: np.ndarray) -> np.ndarray:
     return sliding_window_view(centred, (_KERNEL, _KERNEL), axis=(1, 2)).reshape(len(images), -1, _TAPS)
 
 
-def _in_parts(images: np.ndarray) -> list[np.ndarray]:
-    return np.split(images, range(_IMAGES_AT_ONCE, len(images), _IMAGES_AT_ONCE))
-
-
-def _pooled_responses(filters: np.ndarray, biases: np.ndarray | float, images: np.ndarray) -> np.ndarray:
-    return np.vstack([np.maximum(_patches(part) @ filters + biases, 0).mean(axis=1) for part in _in_parts(images)])
-
-
 def predict(parameters: Parameters, images: np.ndarray) -> np.ndarray:
     filters, biases, output_weights, output_bias = parameters
-    return sigmoid(_pooled_responses(filters, biases, images) @ output_weights + output_bias)
+    pooled = np.vstack([np.maximum(_patches(part) @ filters + biases, 0).mean(axis=1) for part in in_parts(images)])
+    return sigmoid(pooled @ output_weights + output_bias)
 
 
 def gradients(parameters: Parameters, _: np.random.Generator, images: np.ndarray, labels: np.ndarray) -> Parameters:
@@ -76,7 +65,7 @@ def _split(images: DataFrame, *names: str) -> DataFrame:
 
 
 def _pack(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
-    return resized(*batch.select(IMAGE_FIELDS).columns, SIDE), batch["label"].to_numpy()
+    return resized(*batch.select(IMAGE_FIELDS).columns, SIDE).astype(np.float32), batch["label"].to_numpy()
 
 
 def _loss_and_hits(parameters: Parameters, images: np.ndarray, labels: np.ndarray) -> Sums:
@@ -101,10 +90,12 @@ def train_classifier(
     filters: int = 16,
     learning_rate: float = 0.02,
     batch_size: int = 16,
+    block_rows: int = 256,
     seed: int = 42,
 ) -> DataFrame:
     """Train the network on the 'train' images and score the 'val' and 'test' ones.
 
+    In every epoch each block of about `block_rows` images trains a copy, and the copies are averaged.
     Loss and accuracy after each epoch go to `<output>/history`, the final accuracy to `<output>/accuracy`.
     """
     images, random, history = _labelled(files, classes), np.random.default_rng(seed), []
@@ -114,8 +105,8 @@ def train_classifier(
         random.normal(0, filters**-0.5, filters),
         np.zeros(1),
     ]
-    shards = shuffled_shards(_split(images, "train"), "path", fewest_rows=16 * batch_size)
-    with cached_blocks(shards, _pack) as training, cached_blocks(_split(images, "val"), _pack) as validation:
+    packed = hashed_blocks(_split(images, "train"), "path", block_rows, _pack)
+    with packed as training, cached_blocks(_split(images, "val"), _pack) as validation:
         for epoch in range(1, epochs + 1):
             parameters = averaged_epoch(training, parameters, gradients, (seed, epoch), learning_rate, batch_size)
             for name, blocks in (("train", training), ("val", validation)):
@@ -132,33 +123,14 @@ def train_classifier(
     return _report(_split(images, "val", "test").withColumn("probability", probability(*IMAGE_FIELDS)), output)
 
 
-def pretrain_backbone(images: DataFrame, filters: int = 16) -> Backbone:
-    """Learn a convolutional layer without labels: its filters are the principal components of all patches."""
-
-    def scatter(pixels: np.ndarray) -> Sums:
-        patches = (_patches(part).reshape(-1, _TAPS) for part in _in_parts(pixels))
-        return (sum(part.T @ part for part in patches),)
-
-    with cached_blocks(images.select(*IMAGE_FIELDS), lambda batch: (resized(*batch.columns, SIDE),)) as blocks:
-        (covariance,) = blocks.sum(scatter)
-    return partial(_pooled_responses, np.linalg.eigh(covariance).eigenvectors[:, -filters:], 0.0)
-
-
 def train_on_frozen_features(
-    files: DataFrame, output: str, backbone: Backbone | None = None, side: int = SIDE, classes: Sequence[str] = CLASSES
+    files: DataFrame, network: DataFrame, output: str, side: int = SIDE, classes: Sequence[str] = CLASSES
 ) -> DataFrame:
-    """Turn every image into features with a frozen backbone, and train only a logistic head on them.
+    """Turn every image into features with a pretrained network, and train only a logistic head on them.
 
-    Any pretrained network can be passed as `backbone`, with the `side` of the images that it takes. Without
-    one, a layer is pretrained on the 'train' images. Returns the scored 'val' and 'test' images.
+    `network` is laid out as for `network_features`. Returns the scored 'val' and 'test' images.
     """
-    images = _labelled(files, classes)
-    extract = backbone or pretrain_backbone(_split(images, "train"))
-
-    @F.arrow_udf("array<double>")
-    def features(heights: pa.Array, widths: pa.Array, pixels: pa.Array) -> pa.Array:
-        return list_array(extract(resized(heights, widths, pixels, side)).astype(float))
-
-    examples = materialize(images.withColumn("features", features(*IMAGE_FIELDS)).drop(*IMAGE_FIELDS))
+    images = _labelled(files, classes).withColumn("features", network_features(network, side))
+    examples = materialize(images.drop(*IMAGE_FIELDS))
     head = fit(LogisticRegression(maxIter=30, regParam=0.001), _split(examples, "train"))
     return _report(score(head, _split(examples, "val", "test")).withColumnRenamed("score", "probability"), output)

@@ -13,18 +13,19 @@ from pyspark.sql import functions as F
 
 from millrace.images.pixels import CHANNELS, FULL_SCALE, IMAGE_FIELDS, is_whole_image, resized
 from millrace.learning.descent import Parameters, averaged_epoch, block_random, log_losses, sigmoid
-from millrace.operators.blocks import Sums, cached_blocks
-from millrace.plans.shaping import shuffled_shards
+from millrace.operators.blocks import Sums, hashed_blocks
+from millrace.plans.lineage import materialize
 from millrace.sources.local import local_frame
 
 _NOISE = 16
 _HIDDEN = 64
 _LEAK = 0.2
 _MEAN_DECAY = 0.5
+_AVERAGED_EPOCHS = 5
 
 
 def _network(random: np.random.Generator, inputs: int, outputs: int) -> list[np.ndarray]:
-    first, second = random.normal(0, inputs**-0.5, (inputs, _HIDDEN)), random.normal(0, 0.02, (_HIDDEN, outputs))
+    first, second = random.normal(0, inputs**-0.5, (inputs, _HIDDEN)), random.normal(0, 0.04, (_HIDDEN, outputs))
     return [first, np.zeros(_HIDDEN), second, np.zeros(outputs)]
 
 
@@ -82,18 +83,23 @@ def train_generator(
     epochs: int = 50,
     learning_rate: float = 0.002,
     batch_size: int = 16,
+    block_rows: int = 512,
     seed: int = 42,
 ) -> DataFrame:
     """Train on all whole images, write both losses per epoch to `output`, and return newly drawn images.
 
     The two players circle around their equilibrium, so images are drawn from the mean of the generators of
-    the later half of the epochs (Yazici et al., 2019).
+    the last few epochs (Yazici et al., 2019). A mean of many would blur them.
     """
     spark, random, values = files.sparkSession, np.random.default_rng(seed), side * side * CHANNELS
     parameters = _network(random, _NOISE, values) + _network(random, values, 1)
     history, generators = [], []
-    shards = shuffled_shards(files.where(is_whole_image()), "path", fewest_rows=32 * batch_size)
-    with cached_blocks(shards.select(*IMAGE_FIELDS), lambda batch: (resized(*batch.columns, side),)) as blocks:
+
+    def pack(batch: pa.RecordBatch) -> tuple[np.ndarray]:
+        return (resized(*batch.select(IMAGE_FIELDS).columns, side).astype(np.float32),)
+
+    whole = materialize(files.where(is_whole_image()).select("path", *IMAGE_FIELDS))
+    with hashed_blocks(whole, "path", block_rows, pack) as blocks:
         for epoch in range(1, epochs + 1):
             seeds = seed, epoch
             parameters = averaged_epoch(blocks, parameters, gradients, seeds, learning_rate, batch_size, _MEAN_DECAY)
@@ -101,7 +107,7 @@ def train_generator(
             history.append((epoch, *(total / blocks.rows for total in totals)))
             generators.append(parameters[:4])
     local_frame(spark, history, "epoch int, generator_loss double, discriminator_loss double").write.parquet(output)
-    generator = [np.mean(versions, axis=0) for versions in zip(*generators[epochs // 2 :], strict=True)]
+    generator = [np.mean(versions, axis=0) for versions in zip(*generators[-_AVERAGED_EPOCHS:], strict=True)]
 
     @F.arrow_udf("binary")
     def draw(numbers: pa.Array) -> pa.Array:

@@ -13,6 +13,8 @@ CHANNELS = 3
 FULL_SCALE = 255
 IMAGE_FIELDS = ("height", "width", "pixels")
 
+_IMAGES_AT_ONCE = 256
+
 
 def is_whole_image() -> Column:
     """Whether a row has a positive size and exactly one byte per pixel and channel."""
@@ -26,12 +28,22 @@ def decode(heights: pa.Array, widths: pa.Array, pixels: pa.Array) -> Iterator[np
         yield np.frombuffer(data.as_buffer(), np.uint8).reshape(height, width, CHANNELS)
 
 
+def _area_shares(old: int, new: int) -> np.ndarray:
+    """Along one axis, the share of each new pixel that each old pixel covers."""
+    covered = np.clip(np.arange(old + 1) * new - np.arange(new)[:, None] * old, 0, old)
+    return np.diff(covered, axis=1) / old
+
+
 def resized(heights: pa.Array, widths: pa.Array, pixels: pa.Array, side: int) -> np.ndarray:
-    """Stack whole images as squares of one size, sampling the nearest pixel."""
-    centres = 2 * np.arange(side) + 1
+    """Stack whole images as squares of one size. A new pixel is the unrounded mean of the area that it covers."""
     return np.stack(
         [
-            image[centres * image.shape[0] // (2 * side)][:, centres * image.shape[1] // (2 * side)]
+            _area_shares(image.shape[1], side) @ np.tensordot(_area_shares(image.shape[0], side), image, 1)
             for image in decode(heights, widths, pixels)
         ]
     )
+
+
+def in_parts(images: np.ndarray) -> list[np.ndarray]:
+    """Cut a stack into parts whose convolution patches take little memory."""
+    return np.split(images, range(_IMAGES_AT_ONCE, len(images), _IMAGES_AT_ONCE))

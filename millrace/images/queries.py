@@ -25,8 +25,9 @@ def image_classifier_training(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def image_transfer_learning(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Held-out images scored by a logistic head on a frozen, pretrained layer."""
-    return train_on_frozen_features(read_spread(spark, data_dir, "image_files"), scratch_path(spark, "transfer"))
+    """Held-out images scored by a logistic head on the frozen network of `image_network`."""
+    files, network = read_spread(spark, data_dir, "image_files"), read_dataset(spark, data_dir, "image_network")
+    return train_on_frozen_features(files, network, scratch_path(spark, "transfer"))
 
 
 def image_generator_training(spark: SparkSession, data_dir: str) -> DataFrame:

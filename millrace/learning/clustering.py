@@ -12,12 +12,10 @@ from millrace.linalg.vectors import finite_vector
 from millrace.operators.blocks import Sums, cached_blocks, matrix, summarize_against
 from millrace.operators.ordering import first_per_key
 from millrace.plans.lineage import materialize
-from millrace.plans.shaping import shuffled_shards
 from millrace.sources.local import local_frame
 
 # Distances are computed this many at a time, which keeps them in the processor's cache.
 _DISTANCES_AT_ONCE = 65_536
-_FEWEST_POINTS_PER_SHARD = 20_000
 
 
 def _nearest(points: np.ndarray, centroids: np.ndarray) -> np.ndarray:
@@ -72,8 +70,7 @@ def kmeans(points: DataFrame, key: str, vector: str, clusters: int, iterations:
     assigned_to = centroids = np.array([seed[vector] for seed in seeds], dtype=float)
     counts = []
 
-    shards = shuffled_shards(points, key, _FEWEST_POINTS_PER_SHARD).select(vector)
-    with cached_blocks(shards, lambda batch: (matrix(batch[vector]),)) as blocks:
+    with cached_blocks(points.select(vector), lambda batch: (matrix(batch[vector]),)) as blocks:
         for _ in range(iterations if seeds else 0):
             sums, counts = blocks.sum(partial(_cluster_sums, centroids=centroids))
             means = np.divide(sums, counts[:, None], out=centroids.copy(), where=counts[:, None] > 0)

@@ -7,6 +7,9 @@ from millrace.functions.hashing import hex_value, shuffle_key
 from millrace.functions.rules import recode
 from millrace.plans.lineage import materialize
 
+# MLlib seeds its draws by partition, so a sample always has this many.
+_SAMPLE_PARTITIONS = 8
+
 
 def is_held_out(key: Column, share: float, seed: int) -> Column:
     """Pick about `share` of all keys, in steps of 1/256. A key's side never depends on other rows."""
@@ -19,6 +22,12 @@ def split_examples(examples: DataFrame, test_share: float = 0.25, seed: int = 42
     return marked.where(~F.col("is_test")).drop("is_test"), marked.where("is_test").drop("is_test")
 
 
+def bounded_sample(examples: DataFrame, max_rows: int, seed: int = 42) -> DataFrame:
+    """At most `max_rows` examples, chosen and laid out by hash, so that a model of them is the same on any cluster."""
+    chosen = examples.orderBy(F.xxhash64(F.lit(seed), "id"), "id").limit(max_rows)
+    return materialize(chosen.repartition(_SAMPLE_PARTITIONS, "id").sortWithinPartitions("id"))
+
+
 def with_class_weights(rows: DataFrame, label: Column) -> DataFrame:
     """Add `class_weight`, such that both classes weigh the same and the labelled rows weigh 1 on average."""
     sizes = rows.agg(F.count_if(label == 0), F.count_if(label == 1)).first()

@@ -16,18 +16,13 @@ from millrace.learning.descent import Adam, block_random, log_losses, sigmoid
 from millrace.learning.evaluation import PROBABILITY_FLOOR
 from millrace.learning.examples import split_examples
 from millrace.learning.features import rank_features
-from millrace.operators.blocks import Sums, cached_blocks, list_array, matrix
-from millrace.plans.shaping import shuffled_shards
+from millrace.operators.blocks import Sums, cached_blocks, hashed_blocks, list_array, matrix
 from millrace.sources.files import store
 from millrace.sources.local import local_frame
 
 # The learning rates that comparisons try.
 LEARNING_RATES = ("0.01", "0.05", "0.1", "0.5", "1")
 
-_FEWEST_ROWS_PER_SHARD = 2000
-_MOST_STEPS_PER_BLOCK = 200
-_FEWEST_ROWS_PER_STEP = 4
-
 
 class Run(NamedTuple):
     """One model to train. The optimiser is 'gd', 'adam' or 'sgd'; the rate is text, as it labels results."""
@@ -72,10 +67,14 @@ def _with_ones(features: pa.Array) -> np.ndarray:
 
 
 def _stochastic_shift(
-    inputs: np.ndarray, labels: np.ndarray, weights: np.ndarray, rates: np.ndarray, random: np.random.Generator
+    inputs: np.ndarray,
+    labels: np.ndarray,
+    weights: np.ndarray,
+    rates: np.ndarray,
+    batch_size: int,
+    random: np.random.Generator,
 ) -> np.ndarray:
     """How far an epoch of mini-batches, drawn from one block with replacement, moves the weights."""
-    batch_size = max(_FEWEST_ROWS_PER_STEP, len(inputs) // _MOST_STEPS_PER_BLOCK)
     moved = weights.copy()
     for batch in random.integers(len(inputs), size=(-(-len(inputs) // batch_size), batch_size)):
         drawn = inputs[batch]
@@ -83,11 +82,19 @@ def _stochastic_shift(
     return moved - weights
 
 
-def train(examples: DataFrame, runs: Sequence[Run], epochs: int = 100, seed: int = 42) -> Models:
+def train(
+    examples: DataFrame,
+    runs: Sequence[Run],
+    epochs: int = 100,
+    batch_size: int = 16,
+    block_rows: int = 2000,
+    seed: int = 42,
+) -> Models:
     """Train unpenalised models with a bias from zero, with one pass over the examples per epoch.
 
-    'gd' and 'adam' step once per epoch along the exact mean gradient. 'sgd' takes many small steps within
-    every block, and the blocks' results are averaged. MLlib offers neither these optimisers nor their losses.
+    'gd' and 'adam' step once per epoch along the exact mean gradient. 'sgd' steps after every `batch_size` rows
+    within blocks of about `block_rows`, and the blocks' results are averaged; its model depends on these two and
+    not on the cluster. MLlib offers neither these optimisers nor their losses.
     """
     optimizers = np.array([run.optimizer for run in runs])
     if unknown := set(optimizers) - {"gd", "adam", "sgd"}:
@@ -102,13 +109,15 @@ def train(examples: DataFrame, runs: Sequence[Run], epochs: int = 100, seed: int
     def measure(inputs: np.ndarray, labels: np.ndarray, weights: np.ndarray, epoch: int) -> Sums:
         probabilities, shift = sigmoid(inputs @ weights), np.zeros_like(weights)
         if is_stochastic.any():
+            random = block_random(inputs, seed, epoch)
             shift[:, is_stochastic] = _stochastic_shift(
-                inputs, labels, weights[:, is_stochastic], rates[is_stochastic], block_random(inputs, seed, epoch)
+                inputs, labels, weights[:, is_stochastic], rates[is_stochastic], batch_size, random
             )
         return log_losses(probabilities, labels).sum(axis=0), inputs.T @ (probabilities - labels), len(inputs) * shift
 
     adam, losses = Adam(), []
-    with cached_blocks(shuffled_shards(examples, "id", _FEWEST_ROWS_PER_SHARD), pack) as blocks:
+    packed = hashed_blocks(examples, "id", block_rows, pack) if is_stochastic.any() else cached_blocks(examples, pack)
+    with packed as blocks:
         for epoch in range(epochs if blocks.rows else 0):
             sums = blocks.sum(partial(measure, weights=weights, epoch=epoch))
             loss, gradient, shift = (total / blocks.rows for total in sums)
@@ -128,10 +137,17 @@ def full_batch_curves(examples: DataFrame, epochs: int = 100) -> DataFrame:
     return train(training, _runs("gd", "adam"), epochs).learning_curves(examples.sparkSession)
 
 
-def train_stochastically(examples: DataFrame, output: str, learning_rate: str = "0.1", epochs: int = 100) -> DataFrame:
+def train_stochastically(
+    examples: DataFrame,
+    output: str,
+    learning_rate: str = "0.1",
+    epochs: int = 100,
+    batch_size: int = 16,
+    block_rows: int = 2000,
+) -> DataFrame:
     """Train one model by 'sgd', write its `weights` and `losses` under `output`, and score the test split."""
     training, test = split_examples(examples)
-    models = train(training, [Run("sgd", learning_rate)], epochs)
+    models = train(training, [Run("sgd", learning_rate)], epochs, batch_size, block_rows)
     models.coefficients(examples.sparkSession).write.parquet(f"{output}/weights")
     models.learning_curves(examples.sparkSession).write.parquet(f"{output}/losses")
     predicted = (F.col("probability") > 0.5).cast("int").alias("predicted")

@@ -1,4 +1,8 @@
-"""Decision trees and random forests, judged on held-out examples."""
+"""Decision trees and random forests, judged on held-out examples.
+
+MLlib assembles a model in one process, and a deep tree grows with its examples. So every job here fits on at most
+`max_training_rows` of the training split, and scores the whole test split.
+"""
 
 import math
 from functools import partial
@@ -10,8 +14,7 @@ from pyspark.sql import functions as F
 
 from millrace.learning.estimators import fit, score, side_by_side
 from millrace.learning.evaluation import CONFUSION, RATES, curves, metrics, score_steps
-from millrace.learning.examples import split_examples, with_class_weights
-from millrace.learning.forests import grow_forest
+from millrace.learning.examples import bounded_sample, split_examples, with_class_weights
 from millrace.plans.lineage import materialize
 from millrace.plans.shaping import overall
 
@@ -19,19 +22,28 @@ from millrace.plans.shaping import overall
 SHALLOW, DEEP, DEEPEST = 3, 20, 30
 FOREST_SIZE = 100
 
+MAX_TRAINING_ROWS = 20_000
+
+
+def forest(depth: int, seed: int, trees: int = FOREST_SIZE) -> RandomForestClassifier:
+    return RandomForestClassifier(numTrees=trees, maxDepth=depth, minInstancesPerNode=5, cacheNodeIds=True, seed=seed)
+
 
-def compare_trees(examples: DataFrame, output: str, seed: int = 42) -> DataFrame:
+def compare_trees(
+    examples: DataFrame, output: str, max_training_rows: int = MAX_TRAINING_ROWS, seed: int = 42
+) -> DataFrame:
     """Test a shallow and a deep tree and forest, and write their ROC and precision-recall curves."""
     training, test = split_examples(examples)
+    sample = bounded_sample(training, max_training_rows, seed)
 
     def tested(estimator: Estimator) -> DataFrame:
-        return score(fit(estimator, training), test)
+        return score(fit(estimator, sample), test)
 
     experiments = {
         "small_tree": partial(tested, DecisionTreeClassifier(maxDepth=SHALLOW, seed=seed)),
         "deep_tree": partial(tested, DecisionTreeClassifier(maxDepth=DEEP, seed=seed, cacheNodeIds=True)),
-        "small_forest": partial(tested, RandomForestClassifier(numTrees=FOREST_SIZE, maxDepth=SHALLOW, seed=seed)),
-        "deep_forest": lambda: grow_forest(training, FOREST_SIZE, DEEP, seed).score(test),
+        "small_forest": partial(tested, forest(SHALLOW, seed)),
+        "deep_forest": partial(tested, forest(DEEP, seed)),
     }
     steps = materialize(score_steps(side_by_side(examples.sparkSession, experiments), ["model"]))
     curves(steps, ["model"]).write.parquet(output, partitionBy="model")
@@ -47,11 +59,14 @@ def compare_trees(examples: DataFrame, output: str, seed: int = 42) -> DataFrame
     )
 
 
-def screen_for_recall(examples: DataFrame, output: str, threshold: float = 0.2, seed: int = 42) -> DataFrame:
+def screen_for_recall(
+    examples: DataFrame, output: str, threshold: float = 0.2, max_training_rows: int = MAX_TRAINING_ROWS, seed: int = 42
+) -> DataFrame:
     """Score the test split with a class-balanced forest and a low threshold; its metrics go to `output`."""
     training, test = split_examples(examples)
-    forest = grow_forest(with_class_weights(training, F.col("label")), FOREST_SIZE, DEEP, seed, "class_weight")
-    scored, is_flagged = materialize(forest.score(test)), F.col("score") >= threshold
+    sample = with_class_weights(bounded_sample(training, max_training_rows, seed), F.col("label"))
+    model = fit(forest(DEEP, seed).setWeightCol("class_weight"), sample)
+    scored, is_flagged = materialize(score(model, test)), F.col("score") >= threshold
     metrics(score_steps(scored, []), [], {f">={threshold}": is_flagged}).write.parquet(output)
     return scored.select("id", "label", F.col("score").alias("probability"), is_flagged.cast("int").alias("predicted"))
 
@@ -69,14 +84,21 @@ def _grid_around(examples: DataFrame, step: float, border: float) -> DataFrame:
     return grid.withColumn("features", F.array("x", "y"))
 
 
-def decision_surfaces(examples: DataFrame, step: float = 0.05, border: float = 0.5, seed: int = 1) -> DataFrame:
+def decision_surfaces(
+    examples: DataFrame,
+    step: float = 0.05,
+    border: float = 0.5,
+    max_training_rows: int = MAX_TRAINING_ROWS,
+    seed: int = 1,
+) -> DataFrame:
     """Predict on a grid around examples of two features, with trees of several depths and leaf sizes."""
     training, test = split_examples(examples, test_share=0.3, seed=seed)
+    sample = bounded_sample(training, max_training_rows, seed)
     grid, predicted = _grid_around(training, step, border), (F.col("score") > 0.5).cast("int")
 
     def surface(depth: int, leaf_size: int = 1) -> DataFrame:
         estimator = DecisionTreeClassifier(maxDepth=depth, minInstancesPerNode=leaf_size, seed=seed, cacheNodeIds=True)
-        tree = fit(estimator, training)
+        tree = fit(estimator, sample)
         accuracy = overall(score(tree, test), F.avg((predicted == F.col("label")).cast("int")))
         return score(tree, grid).select(
             "x_step", "y_step", "x", "y", predicted.alias("predicted"), accuracy.alias("test_accuracy")

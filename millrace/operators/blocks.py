@@ -1,25 +1,32 @@
 """Numpy work on bounded blocks of rows, with Spark doing the partitioning and the shuffles."""
 
+import math
 import pickle
 from collections.abc import Callable, Iterable, Iterator, Sequence
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
+from functools import reduce
+from itertools import groupby
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
-from pyspark import RDD, StorageLevel
+from pyspark import RDD, StorageLevel, TaskContext
 from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from millrace.operators.joins import measured_join
 from millrace.plans.lineage import materialize, shared_folder
-from millrace.plans.shaping import spread_by
+from millrace.plans.shaping import shuffle_width, spread_by
 from millrace.settings import BLOCK_ROWS
 
 Summarize = Callable[[pa.Table, pa.Table], pa.Table]
 Sums = tuple[np.ndarray | float, ...]
+Pack = Callable[[pa.RecordBatch], tuple[np.ndarray, ...]]
 
-# With more partitions than this, partial sums are combined on executors before they are fetched.
-_MOST_FETCHED_PARTIALS = 64
+_PACKED = "number bigint, block binary"
+
+# More partial sums than this are combined on executors before they are fetched.
+_PARTIALS_ADDED_AT_ONCE = 64
 
 
 def matrix(vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:
@@ -106,40 +113,78 @@ def _add(left: Sums, right: Sums) -> Sums:
     return tuple(a + b for a, b in zip(left, right, strict=True))
 
 
+def _add_in_order(numbered: Iterable[tuple[int, Sums]]) -> Sums:
+    return reduce(_add, (sums for _, sums in sorted(numbered, key=itemgetter(0))))
+
+
 class Blocks:
-    """Rows packed into numpy blocks and cached on the executors, for jobs that make many passes."""
+    """Rows packed into numbered numpy blocks and cached on the executors, for jobs that make many passes."""
 
-    def __init__(self, blocks: RDD, rows: int):
+    def __init__(self, blocks: RDD):
         self._blocks = blocks
-        self.rows = rows
+        extents = blocks.map(lambda block: (len(block[1][0]), block[0]))
+        self.rows, self._last = extents.fold((0, 0), lambda one, other: (one[0] + other[0], max(one[1], other[1])))
 
     def sum(self, measure: Callable[..., Sums]) -> Sums:
-        """Make one pass: call `measure` with each block's arrays and add up the tuples it returns."""
+        """Make one pass: call `measure` with each block's arrays and add up the tuples it returns.
+
+        They are added in the order of the blocks' numbers, so rounding does not depend on where blocks lie.
+        """
         if not self.rows:
             raise ValueError("There are no rows to learn from.")
-        partials = self._blocks.map(lambda block: measure(*block))
-        if partials.getNumPartitions() > _MOST_FETCHED_PARTIALS:
-            return partials.treeReduce(_add)
-        return partials.reduce(_add)
 
+        def measured(blocks: Iterable[tuple[int, tuple]]) -> Iterator[tuple[int, Sums]]:
+            for number, alike in groupby(blocks, itemgetter(0)):
+                yield number, reduce(_add, (measure(*arrays) for _, arrays in alike))
 
-@contextmanager
-def cached_blocks(frame: DataFrame, pack: Callable[[pa.RecordBatch], tuple[np.ndarray, ...]]) -> Iterator[Blocks]:
-    """Pack every Arrow batch of `frame` into arrays once, and keep them for the length of the context.
+        partials, last = self._blocks.mapPartitions(measured), self._last
+        while last := last // _PARTIALS_ADDED_AT_ONCE:
+            neighbours = partials.groupBy(lambda partial: partial[0] // _PARTIALS_ADDED_AT_ONCE)
+            partials = neighbours.mapValues(_add_in_order)
+        return _add_in_order(partials.collect())
 
-    The blocks form an RDD because a pass then costs no query planning. It is checkpointed as well: tasks
-    no longer carry the plan behind it, and blocks on a lost executor are simply read again.
-    """
 
-    def packed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            if batch.num_rows:
-                yield pa.record_batch({"block": [pickle.dumps(pack(batch))]})
+@contextmanager
+def _cached(packed: DataFrame) -> Iterator[Blocks]:
+    """Keep blocks as an RDD, because a pass then costs no query planning.
 
-    shared_folder(frame.sparkSession)
-    blocks = frame.mapInArrow(packed, "block binary").rdd.map(lambda row: pickle.loads(row.block))
+    It is checkpointed as well: tasks no longer carry the plan behind it, and blocks on a lost executor are simply
+    read again.
+    """
+    shared_folder(packed.sparkSession)
+    blocks = packed.rdd.map(lambda row: (row.number, pickle.loads(row.block)))
     blocks.persist(StorageLevel.MEMORY_AND_DISK_DESER).checkpoint()
     try:
-        yield Blocks(blocks, blocks.map(lambda block: len(block[0])).sum())
+        yield Blocks(blocks)
     finally:
         blocks.unpersist()
+
+
+def cached_blocks(frame: DataFrame, pack: Pack) -> AbstractContextManager[Blocks]:
+    """Pack rows into arrays where they lie, for sums that come out the same however rows are cut into blocks.
+
+    Every pass pays for every task, so the rows are counted first and a small frame gets few tasks.
+    """
+
+    def packed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in filter(len, batches):
+            yield pa.record_batch({"number": [TaskContext.get().partitionId()], "block": [pickle.dumps(pack(batch))]})
+
+    tasks = max(1, math.ceil(frame.count() / BLOCK_ROWS.of(frame)))
+    return _cached(frame.coalesce(tasks).mapInArrow(packed, _PACKED))
+
+
+def hashed_blocks(frame: DataFrame, key: str, block_rows: int, pack: Pack) -> AbstractContextManager[Blocks]:
+    """Pack a materialized frame into blocks of about `block_rows`, for training that takes steps within a block.
+
+    A hash of the unique `key` decides a row's block, so the blocks are the same on any cluster and in any layout.
+    """
+
+    def packed(number: tuple[pa.Scalar, ...], rows: pa.Table) -> pa.Table:
+        (batch,) = rows.sort_by(key).combine_chunks().to_batches()
+        return pa.table({"number": [number[0].as_py()], "block": [pickle.dumps(pack(batch))]})
+
+    count = max(1, math.ceil(frame.count() / block_rows))
+    dealt = frame.withColumn("_block", F.pmod(F.xxhash64(key), F.lit(count)))
+    in_tasks = dealt.repartition(min(count, shuffle_width(frame)), "_block")
+    return _cached(in_tasks.groupBy("_block").applyInArrow(packed, _PACKED))

@@ -1,6 +1,5 @@
 """Control over where, and how often, per-row work runs."""
 
-import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -46,13 +45,3 @@ def evaluate_once(frame: DataFrame, **columns: Column) -> DataFrame:
 def overall(frame: DataFrame, aggregate: Column) -> Column:
     """Return one aggregate of all of `frame` as a scalar subquery, for use in any other frame."""
     return frame.agg(aggregate).scalar()
-
-
-def shuffled_shards(frame: DataFrame, key: str, fewest_rows: int, most_rows: int = 500_000) -> DataFrame:
-    """Deal rows, mixed by a hash of `key`, into one partition per core, within limits on a partition's size.
-
-    Iterative training pays for every task in every pass, and learns little from tiny or sorted shards.
-    """
-    rows, cores = frame.count(), frame.sparkSession.sparkContext.defaultParallelism
-    shards = max(1, math.ceil(rows / most_rows), min(cores, math.ceil(rows / fewest_rows)))
-    return frame.repartition(shards, key).sortWithinPartitions(F.xxhash64(key))

@@ -10,6 +10,8 @@ from pyspark.sql import functions as F
 from millrace.images import classifier, generator, queries
 from millrace.images.folder import load_labelled_images, read_image_folder, read_photo_folder
 from millrace.images.layers import convolve, pool
+from millrace.images.network import network_features
+from millrace.images.pixels import IMAGE_FIELDS, is_whole_image, resized
 from millrace.learning.descent import log_losses
 from millrace.sources.files import read_dataset
 from tests.support import assert_rows, frame, rows_of
@@ -153,3 +155,47 @@ def test_the_generator_learns_the_colour_of_its_images(spark, tmp_path):
     pixels = np.frombuffer(b"".join(row[3] for row in rows_of(samples)), np.uint8).reshape(64, 4, 3)
     assert np.abs(pixels.mean(axis=(0, 1)) - colour).max() < 25
     assert spark.read.parquet(str(tmp_path / "losses")).count() == 20
+
+
+def spreads(images):
+    """How much pixels vary within an image, and how much the same pixel varies between images."""
+    return images.std(axis=(1, 2)).mean(), images.std(axis=0).mean()
+
+
+def test_generated_images_vary_within_and_between_themselves_like_real_ones(spark, data_root):
+    real = read_dataset(spark, f"{data_root}/sf0.1", "image_files").where(is_whole_image())
+    drawn = queries.image_generator_training(spark, f"{data_root}/sf0.1")
+    real, drawn = (resized(*images.select(*IMAGE_FIELDS).toArrow().columns, 8) for images in (real, drawn))
+    assert drawn.mean(axis=(0, 1, 2)) == pytest.approx(real.mean(axis=(0, 1, 2)), abs=20)
+    assert spreads(drawn) == pytest.approx(spreads(real), rel=0.4)
+
+
+def by_areas(image, side):
+    height, width, _ = image.shape
+    return image.repeat(side, axis=0).repeat(side, axis=1).reshape(side, height, side, width, 3).mean(axis=(1, 3))
+
+
+def test_network_features_match_their_definition(spark):
+    draw, images = np.random.default_rng(5), sample_images()
+    layers = [draw.normal(0.1, 1, (2, 9 * channels)) for channels in (3, 2)]
+    layers[0][0, :2] = layers[1][1, 10:] = 0
+    filters = [
+        (7, 1, 0.1, [None, math.inf, *layers[0][0, 2:]]),
+        (8, 1, 0.1, [*layers[0][1], 5.0]),
+        (1, 2, 0.1, [*layers[1][0]]),
+        (2, 2, 0.1, [*layers[1][1, :10]]),
+    ]
+
+    def features(image):
+        values = by_areas(image, 8) / 255
+        for weights in layers:
+            cells, values = dict(np.ndenumerate(values)), np.zeros((len(values) // 2, len(values) // 2, 2))
+            for row, col, out in np.ndindex(2 * len(values), 2 * len(values), 2):
+                taps = np.ndenumerate(weights[out].reshape(-1, 3, 3))
+                z = 0.1 + sum(weight * cells.get((row + i - 1, col + j - 1, c), 0) for (c, i, j), weight in taps)
+                values[row // 2, col // 2, out] = max(values[row // 2, col // 2, out], z)
+        return values.ravel().tolist()
+
+    network = frame(spark, filters, "filter_id bigint, layer int, bias double, weights array<double>")
+    result = images_of(spark, images).where(is_whole_image()).select("path", network_features(network, 8))
+    assert_rows(result, [(path, features(image)) for path, image in images.items()])

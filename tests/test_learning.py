@@ -7,14 +7,15 @@ from pyspark.sql import functions as F
 
 from millrace.learning import duckdb_sql as sql
 from millrace.learning import queries
+from millrace.learning.estimators import fit, score
 from millrace.learning.evaluation import curves, metrics, score_steps
-from millrace.learning.forests import grow_forest
+from millrace.learning.examples import bounded_sample
 from millrace.learning.logistic import Run, train
 from millrace.learning.molecules import build_training_table, descriptor_headers, read_assay_files, usable_molecules
+from millrace.learning.trees import forest
 from millrace.session import temporary_settings
-from millrace.settings import ROWS_PER_TASK
 from tests.single_machine import usable_rows
-from tests.support import assert_matches_sql, assert_rows, frame, rows_of
+from tests.support import LARGE_DATA_SETTINGS, assert_matches_sql, assert_rows, frame, rows_of
 
 EXAMPLES = "id bigint, label int, features array<double>"
 
@@ -144,18 +145,38 @@ def test_trees_and_forests_generalise(spark, data_dir):
         assert model.auc >= 0.78 or "tree" in name
 
 
-def test_a_forest_learns_a_chequerboard_beside_a_mass_of_copies(spark):
+def in_two_layouts(examples, compute):
+    """The results for few large partitions, and for many small ones under low size limits."""
+    with temporary_settings(examples.sparkSession, {**LARGE_DATA_SETTINGS, "spark.sql.shuffle.partitions": "5"}):
+        scattered = compute(examples.repartition(11))
+    return compute(examples.coalesce(1)), scattered
+
+
+def test_a_forest_learns_a_chequerboard_beside_a_mass_of_copies_alike_in_any_layout(spark):
     points = np.vstack([np.random.default_rng(9).random((3000, 2)), np.full((1500, 2), 0.1)])
     labels = (3 * points).astype(int).sum(axis=1) % 2
     examples = frame(spark, zip(range(len(points)), labels.tolist(), points.tolist(), strict=True), EXAMPLES)
-    with temporary_settings(spark, {ROWS_PER_TASK.name: "700"}):
-        forest = grow_forest(examples.where("id >= 500"), trees=20, depth=12, seed=1)
-    assert forest.branches.where("share < 1").count() >= 3 * 20
-    _, truths, scores = map(np.array, zip(*rows_of(forest.score(examples.where("id < 500"))), strict=True))
-    assert len(scores) == 500
+
+    def scored(rows):
+        sample = bounded_sample(rows.where("id >= 500"), 3000)
+        assert sample.count() == 3000
+        return sorted(rows_of(score(fit(forest(12, seed=1, trees=20), sample), rows.where("id < 500"))))
+
+    first, second = in_two_layouts(examples, scored)
+    _, truths, scores = map(np.array, zip(*first, strict=True))
+    assert first == second and len(scores) == 500
     assert ((scores > 0.5) == truths).mean() >= 0.9
 
 
+def test_a_stochastic_model_is_the_same_to_the_last_bit_in_any_layout(spark):
+    features = np.random.default_rng(1).random((3000, 3))
+    labels = (features[:, 0] > features[:, 1]).astype(int)
+    examples = frame(spark, zip(range(3000), labels.tolist(), features.tolist(), strict=True), EXAMPLES)
+    first, second = in_two_layouts(examples, lambda rows: train(rows, [Run("sgd", "1")], 3, 4, block_rows=40))
+    assert np.array_equal(first.weights, second.weights)
+    assert first.losses[-1] < first.losses[0]
+
+
 def test_screening_misses_few_active_molecules(spark, data_dir):
     labels, probabilities, predicted = held_out(queries.molecule_high_recall_forest(spark, data_dir), data_dir)
     assert np.array_equal(predicted, probabilities >= 0.2)
