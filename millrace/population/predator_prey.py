@@ -1,122 +1,89 @@
-"""Fitting the Lotka-Volterra equations to many pairs of series at once.
+"""Fitting the Lotka-Volterra equations to the yearly counts of many sites at once.
 
-    d prey / dt      = prey * (prey_growth - predation * predators)
-    d predators / dt = predators * (conversion * prey - predator_death)
+    d ln(prey) / dt      = prey_growth - predation * predators
+    d ln(predators) / dt = conversion * prey - predator_death
 
-Spark groups the series and deals them out; a task searches the rates of many of them together.
+Over one year, each species' log growth is a straight line in the other's mean size. So the four rates are two
+weighted regressions, and take only sums per site: no equation has to be simulated.
 """
 
-import numpy as np
-import pyarrow as pa
-from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
-
-from millrace.operators.blocks import list_array, matrix
-from millrace.plans.shaping import spread_by
-
-# The range searched for each rate, per time step of the series.
-RATE_BOUNDS = {
-    "prey_growth": (0.1, 3.0),
-    "predation": (0.1, 2.0),
-    "predator_death": (0.1, 3.0),
-    "conversion": (0.1, 3.0),
-}
-_LOW, _HIGH = np.array(list(RATE_BOUNDS.values())).T[..., None, None]
-
-_CANDIDATES = 60
-_CROSSOVER = 0.7
-_SUBSTEPS = 16
-_SERIES_PER_SEARCH = 128
-_POLISHING_STEPS = 10
-_DAMPINGS = np.geomspace(1e-9, 1e2, 12)
-_NUDGE = 1e-7
+import math
 
-# What a residual counts for once the model has blown up.
-_WORST_RESIDUAL = 1e6
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import functions as F
 
+from millrace.operators.ordering import first_per_key
+from millrace.population.trends import peak_weight
+
+_OTHER = {"prey": "predators", "predators": "prey"}
+_FEWEST_STEPS = 3
+
+# Below this variance a series counts as constant, and nothing can be regressed on it.
+_LEAST_VARIANCE = 1e-12
+
+
+def _mean_size(size: Column, by_year: WindowSpec) -> Column:
+    """The mean size since the census before: halfway between the two, corrected by how the series bends at them."""
+    has_neighbours = F.lead("census_year").over(by_year) - F.lag("census_year").over(by_year) == 2
+    bend = F.when(has_neighbours, F.lead(size).over(by_year) - 2 * size + F.lag(size).over(by_year))
+    bend_before = F.lag(bend).over(by_year)
+    mean_bend = F.coalesce((bend_before + bend) / 2, bend_before, bend, F.lit(0))
+    return (F.lag(size).over(by_year) + size) / 2 - mean_bend / 12
+
+
+def _yearly_steps(counts: DataFrame) -> DataFrame:
+    """For successive years with both species present: each one's size before, after and on average, and a weight."""
+    census = ["site_id", "census_year"]
+    present = counts.dropna(subset=census).where((F.col("prey") > 0) & (F.col("predators") > 0))
+    # One row per year is left, so a window over a site is small.
+    years, site = first_per_key(present, census, [F.desc("row_no")]), Window.partitionBy("site_id")
+    by_year, peak = site.orderBy("census_year"), F.max(F.greatest(*_OTHER)).over(site)
+    return (
+        years.withColumns({species: F.col(species) / peak for species in _OTHER})
+        .withColumn("census_year", F.col("census_year").cast("bigint"))
+        .withColumns({f"{name}_before": F.lag(name).over(by_year) for name in ("census_year", *_OTHER)})
+        .withColumns({f"{species}_weight": peak_weight(F.col(species), site) for species in _OTHER})
+        .withColumns({f"{species}_mean": _mean_size(F.col(species), by_year) for species in _OTHER})
+        .where(F.col("census_year_before") + 1 == F.col("census_year"))
+    )
 
-def _residuals(rates: np.ndarray, steps: np.ndarray) -> np.ndarray:
-    """Weighted residuals as [series, candidate, residual], for `rates` as [rate, series, candidate].
 
-    `steps` is [series, t, 4]: the prey, its weight, the predators and their weight. The model starts at the
-    first observations and is advanced by leapfrog steps, which keep populations positive and cycles closed.
-    """
-    growth, predation, death, conversion = rates / _SUBSTEPS
-    (prey, _, predators, _), *later = steps.transpose(1, 2, 0)[..., None]
-    residuals = []
-    with np.errstate(over="ignore", invalid="ignore"):
-        for seen_prey, prey_weight, seen_predators, predator_weight in later:
-            prey = prey * np.exp((growth - predation * predators) / 2)
-            for remaining in reversed(range(_SUBSTEPS)):
-                predators = predators * np.exp(conversion * prey - death)
-                change = growth - predation * predators
-                prey *= np.exp(change if remaining else change / 2)
-            residuals += [prey_weight**0.5 * (prey - seen_prey), predator_weight**0.5 * (predators - seen_predators)]
-    return np.fmin(np.stack(residuals, axis=-1), _WORST_RESIDUAL)
+def _growth_line(species: str) -> Column:
+    """The site's weighted least-squares `intercept` and `slope` of a species' log growth in the other's size."""
+    weight, site = F.col(f"{species}_weight"), Window.partitionBy("site_id")
+    size, growth = F.col(f"{_OTHER[species]}_mean"), F.log(F.col(species) / F.col(f"{species}_before"))
 
+    def mean(value: Column) -> Column:
+        return F.sum(weight * value).over(site) / F.sum(weight).over(site)
 
-def _errors(rates: np.ndarray, steps: np.ndarray) -> np.ndarray:
-    return np.square(_residuals(rates, steps)).sum(axis=-1)
+    variance = mean(size * size) - mean(size) ** 2
+    slope = F.when(variance > _LEAST_VARIANCE, (mean(size * growth) - mean(size) * mean(growth)) / variance)
+    return F.struct((mean(growth) - slope * mean(size)).alias("intercept"), slope.alias("slope"))
 
 
-def _best(rates: np.ndarray, errors: np.ndarray) -> np.ndarray:
-    return rates[:, np.arange(len(errors)), errors.argmin(axis=1), None]
+def _squared_error(species: str) -> Column:
+    line = F.col(f"{species}_line")
+    predicted = F.col(f"{species}_before") * F.exp(line.intercept + line.slope * F.col(f"{_OTHER[species]}_mean"))
+    return F.col(f"{species}_weight") * (predicted - F.col(species)) ** 2
 
 
-def _evolve(steps: np.ndarray, generations: int, seed: int) -> np.ndarray:
-    """Find each series' best valley by differential evolution.
+def fit_predator_prey(counts: DataFrame) -> DataFrame:
+    """Fit the four yearly rates of each site, in units of its largest count.
 
-    All series share one sequence of random numbers, so a result does not depend on its neighbours.
+    `counts` has `site_id`, `census_year`, `prey` and `predators`. Rows without both species are left out, and of a
+    year's other rows the one with the greatest `row_no` counts. A site needs three `steps` from one year to the next.
+    `error` sums the squared errors of those steps, weighted towards peaks and troughs, and `cycle_years` is the
+    period of small cycles. Rates that a constant series leaves open are null.
     """
-    random, shape = np.random.default_rng(seed), (len(RATE_BOUNDS), 1, _CANDIDATES)
-    rates = np.repeat(random.uniform(_LOW, _HIGH, shape), len(steps), axis=1)
-    errors = _errors(rates, steps)
-    for _ in range(generations):
-        spread = rates[..., random.permutation(_CANDIDATES)] - rates[..., random.permutation(_CANDIDATES)]
-        mutants = np.clip(_best(rates, errors) + random.uniform(0.5, 1.5, _CANDIDATES) * spread, _LOW, _HIGH)
-        trials = np.where(random.random(shape) < _CROSSOVER, mutants, rates)
-        trial_errors = _errors(trials, steps)
-        rates, errors = np.where(trial_errors < errors, trials, rates), np.minimum(trial_errors, errors)
-    return _best(rates, errors)
-
-
-def _polish(best: np.ndarray, steps: np.ndarray) -> np.ndarray:
-    """Descend to the valley's floor by Gauss-Newton steps, trying all dampings at once and keeping the best."""
-    identity = np.eye(len(RATE_BOUNDS))
-    for _ in range(_POLISHING_STEPS):
-        residuals = _residuals(best, steps)
-        slopes = (_residuals(best + _NUDGE * identity[:, None], steps) - residuals) / _NUDGE
-        curvatures = (slopes @ slopes.mT)[:, None] + _DAMPINGS[:, None, None] * identity
-        moves = np.linalg.pinv(curvatures, hermitian=True) @ (slopes @ residuals.mT)[:, None]
-        trials = np.dstack([best, np.clip(best - moves[..., 0].transpose(2, 0, 1), _LOW, _HIGH)])
-        best = _best(trials, _errors(trials, steps))
-    return best
-
-
-def fit_predator_prey(
-    paired: DataFrame, key: str, prey: str, predator: str, generations: int = 100, seed: int = 42
-) -> DataFrame:
-    """The rates with the least weighted `error` for each key of `paired_series`."""
-
-    @F.arrow_udf("array<double>")
-    def fit(histories: pa.Array) -> pa.Array:
-        lengths = histories.value_lengths().to_numpy()
-        fits = np.empty((len(histories), len(RATE_BOUNDS) + 1))
-        for length in np.unique(lengths):
-            alike = np.flatnonzero(lengths == length)
-            for rows in np.split(alike, range(_SERIES_PER_SEARCH, len(alike), _SERIES_PER_SEARCH)):
-                steps = matrix(histories.take(rows)).reshape(len(rows), -1, 4)
-                best = _polish(_evolve(steps, generations, seed), steps)
-                fits[rows] = np.hstack([*best, _errors(best, steps)])
-        return list_array(fits)
-
-    measurement = F.struct("t", F.col("series") == predator, F.array("observed", "weight").alias("numbers"))
-    history = F.flatten(F.sort_array(F.collect_list(measurement))["numbers"])
-    fitted = (
-        spread_by(paired.where(F.col("series").isin(prey, predator)), [key])
-        .groupBy(key)
-        .agg((F.max("t") + 1).alias("points"), history.alias("history"))
-        .withColumn("fit", fit("history"))
+    fitted = _yearly_steps(counts).withColumns({f"{species}_line": _growth_line(species) for species in _OTHER})
+    rates = fitted.groupBy("site_id").agg(
+        F.count("*").alias("steps"),
+        F.first("prey_line.intercept").alias("prey_growth"),
+        (-F.first("prey_line.slope")).alias("predation"),
+        (-F.first("predators_line.intercept")).alias("predator_death"),
+        F.first("predators_line.slope").alias("conversion"),
+        F.sum(sum(map(_squared_error, _OTHER))).alias("error"),
     )
-    results = (F.col("fit")[index].alias(name) for index, name in enumerate([*RATE_BOUNDS, "error"]))
-    return fitted.select(key, "points", *results)
+    growth, death = F.col("prey_growth"), F.col("predator_death")
+    cycle_years = F.when((growth > 0) & (death > 0), 2 * math.pi / F.sqrt(growth * death))
+    return rates.where(F.col("steps") >= _FEWEST_STEPS).withColumn("cycle_years", cycle_years)

@@ -1,10 +1,10 @@
-"""The population jobs, run on the `age_sheets` data set of a folder."""
+"""The population jobs, run on the `age_sheets` and `wildlife_counts` data sets of a folder."""
 
 from pyspark.sql import DataFrame, SparkSession
 
 from millrace.population.demography import fertility, project_population, sex_ratios, survival_rates
 from millrace.population.predator_prey import fit_predator_prey
-from millrace.population.trends import fit_trends, trend_errors, youngest_by_sex
+from millrace.population.trends import fit_trends, trend_errors
 from millrace.sources.files import read_dataset
 
 
@@ -43,5 +43,5 @@ def paired_series_model_error(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def predator_prey_fit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Predator-prey rates per area, with the series of the two sexes in the two roles."""
-    return fit_predator_prey(youngest_by_sex(_sheets(spark, data_dir)), "area_code", "male", "female")
+    """Predator-prey rates for every site of `wildlife_counts`."""
+    return fit_predator_prey(read_dataset(spark, data_dir, "wildlife_counts"))

@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from millrace.plans.shaping import evaluate_once
@@ -35,6 +35,13 @@ def fit_trends(sheets: DataFrame, origin_year: int = 1950) -> DataFrame:
     )
 
 
+def peak_weight(observed: Column, series: WindowSpec) -> Column:
+    """One, plus two for every standard deviation between a value and the mean of its series."""
+    varies = F.min(observed).over(series) < F.max(observed).over(series)
+    deviations = F.try_divide(F.abs(observed - F.avg(observed).over(series)), F.stddev_pop(observed).over(series))
+    return 1 + 2 * F.when(varies, deviations).otherwise(0.0)
+
+
 def paired_series(pairs: DataFrame, key: str, time: str, first: str, second: str) -> DataFrame:
     """Put two series side by side into long form: `key`, `series`, `t`, `observed` and `weight`.
 
@@ -56,10 +63,7 @@ def paired_series(pairs: DataFrame, key: str, time: str, first: str, second: str
         .unpivot([key, "t", "peak"], [first, second], "series", "size")
         .select(key, "series", "t", (F.col("size") / F.col("peak")).alias("observed"))
     )
-    series, observed = Window.partitionBy(key, "series"), F.col("observed")
-    varies = F.min(observed).over(series) < F.max(observed).over(series)
-    deviations = F.try_divide(F.abs(observed - F.avg(observed).over(series)), F.stddev_pop(observed).over(series))
-    return steps.withColumn("weight", 1 + 2 * F.when(varies, deviations).otherwise(0.0))
+    return steps.withColumn("weight", peak_weight(F.col("observed"), Window.partitionBy(key, "series")))
 
 
 def youngest_by_sex(sheets: DataFrame) -> DataFrame:

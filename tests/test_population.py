@@ -6,12 +6,13 @@ import pytest
 from millrace.population import duckdb_sql as sql
 from millrace.population import queries
 from millrace.population.maps import colour_map
-from millrace.population.predator_prey import RATE_BOUNDS, fit_predator_prey
+from millrace.population.predator_prey import fit_predator_prey
 from millrace.population.sheets import load_long_table, read_sheet_files
 from millrace.population.trends import paired_series
-from tests.support import assert_matches_sql, assert_rows, frame, rows_of, run_sql
+from tests.support import assert_matches_sql, assert_rows, frame, rows_of
 
 SHEETS = "row_no bigint, sheet string, area_name string, area_code bigint, ref_year int, cells array<string>"
+COUNTS = "row_no bigint, site_id bigint, census_year int, prey bigint, predators bigint"
 PAIRS = "area int, year int, hares double, lynxes double"
 
 
@@ -76,22 +77,31 @@ def cycle(rates, years):
             sizes = sizes + slope(sizes + slope(sizes) / 1000) / 500
 
 
-def test_known_predator_prey_rates_are_recovered(spark):
+def test_known_predator_prey_rates_are_recovered_across_gaps_and_corrections(spark):
     truths = {1: ((0.6, 1.5, 0.8, 1.6), 14), 2: ((0.4, 1.0, 0.5, 1.2), 20), 3: ((0.5, 1.2, 0.9, 2.0), 14)}
-    series = {area: list(cycle(*truth)) for area, truth in truths.items()}
-    rows = [(area, year, *sizes) for area, steps in series.items() for year, sizes in enumerate(steps)]
-    paired = paired_series(frame(spark, rows, PAIRS), "area", "year", "hares", "lynxes")
-    fits = rows_of(fit_predator_prey(paired, "area", "hares", "lynxes"))
+    series = {site: list(cycle(*truth)) for site, truth in truths.items()}
+    rows = [(1, 3, 5, 5), (2, 6, -1, 5), (3, 6, 0, None), (None, 1, 5, 5), (4, 1, 5, 5), (4, 2, 6, 6)]
+    rows += [
+        (site, year, *(round(size * 1e9) for size in sizes))
+        for site, steps in series.items()
+        for year, sizes in enumerate(steps)
+        if year != 6
+    ]
+    fits = rows_of(fit_predator_prey(frame(spark, [(number, *row) for number, row in enumerate(rows)], COUNTS)))
     assert len(fits) == len(truths)
-    for area, points, *rates, error in fits:
-        peak = np.max(series[area])
-        assert points == truths[area][1] and error < 1e-4
-        assert rates == pytest.approx(np.multiply(truths[area][0], [1, peak, 1, peak]), rel=0.02)
-
-
-def test_every_paired_area_gets_rates_within_bounds(spark, data_dir):
-    fits = rows_of(queries.predator_prey_fit(spark, data_dir))
-    assert {fit[0] for fit in fits} == {row[0] for row in run_sql(sql.PAIRED_TREND_ERRORS, data_dir)[1]}
-    for _, _, *rates, error in fits:
-        assert np.isfinite(error)
-        assert all(low <= rate <= high for rate, (low, high) in zip(rates, RATE_BOUNDS.values(), strict=True))
+    for site, steps, *rates, error, _ in fits:
+        peak = np.max(series[site])
+        assert steps == truths[site][1] - 3 and error < 5e-3
+        assert rates == pytest.approx(np.multiply(truths[site][0], [1, peak, 1, peak]), rel=0.02)
+
+
+def test_a_constant_series_leaves_its_rates_open(spark):
+    counts = frame(spark, [(year, 1, year, 2**year, 3) for year in range(5)], COUNTS)
+    assert_rows(fit_predator_prey(counts), [(1, 4, None, None, 0.0, 0.0, None, None)])
+
+
+def test_fitted_cycles_are_as_long_as_those_in_the_counts(spark, data_root):
+    fits = queries.predator_prey_fit(spark, f"{data_root}/sf0.1").where("steps >= 10").dropna(subset="error").toPandas()
+    assert len(fits) > 100
+    assert (fits[["prey_growth", "predation", "predator_death", "conversion"]] > 0).all(axis=1).mean() >= 0.95
+    assert fits.cycle_years.between(7, 18).mean() >= 0.9
