@@ -3,37 +3,42 @@
 from collections.abc import Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
-from functools import cached_property
 from itertools import count
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from millrace.graphs.edges import both_ways, vertices
-from millrace.operators.joins import hot_keys, salted_join
-from millrace.plans.lineage import Gathered, materialize
+from millrace.operators.joins import broadcast_if_small, hot_keys, lookup
+from millrace.plans.lineage import Gathered, materialize, spill
+from millrace.plans.shaping import spread_by
 from millrace.settings import BROADCAST_BYTES
 from millrace.sources.local import local_frame
 
-# What one frontier row takes when broadcast, not counting its path.
+# What one frontier row takes when broadcast.
 _ROW_BYTES = 48
 
+_PIECE = ["vertex", "piece"]
 
-@dataclass
-class _Network:
-    """Cached arcs, one per `vertex` and `neighbour`."""
 
-    arcs: DataFrame
+def _in_pieces(rows: DataFrame, hubs: DataFrame | None, piece: Column) -> DataFrame:
+    sized = rows.withColumn("_pieces", F.lit(1)) if hubs is None else rows.join(hubs, "vertex", "left")
+    return sized.fillna({"_pieces": 1}).withColumn("piece", piece).drop("_pieces")
+
+
+@dataclass(frozen=True)
+class Network:
+    """Arcs, one per `vertex` and `neighbour`, cached in partitions by vertex. Those of `hubs` lie in several pieces."""
 
-    @cached_property
-    def _hubs(self) -> DataFrame | None:
-        return hot_keys(self.arcs.groupBy("vertex").count())
+    arcs: DataFrame
+    hubs: DataFrame | None
 
-    def arcs_from(self, frontier: DataFrame, frontier_bytes: int) -> DataFrame:
-        """Join a frontier to its arcs. A small one is broadcast; for a large one the hubs are split."""
-        if frontier_bytes <= BROADCAST_BYTES.of(frontier):
+    def arcs_from(self, frontier: DataFrame, frontier_rows: int) -> DataFrame:
+        """Bring a frontier to its arcs, which never move: by a broadcast if it is small, else by a shuffle."""
+        if frontier_rows * _ROW_BYTES <= BROADCAST_BYTES.of(frontier):
             return self.arcs.join(F.broadcast(frontier), "vertex")
-        return salted_join(self.arcs, frontier, ["vertex"], self._hubs)
+        every_piece = F.explode(F.sequence(F.lit(0).cast("bigint"), F.col("_pieces") - 1))
+        return self.arcs.join(_in_pieces(frontier, self.hubs, every_piece).hint("merge"), _PIECE)
 
     def origin(self, edges: DataFrame, start: int | None) -> DataFrame:
         """The start as a frame: the given vertex, or else the smallest of those with the most neighbours."""
@@ -44,14 +49,33 @@ class _Network:
 
 
 @contextmanager
-def _network(arcs: DataFrame) -> Iterator[_Network]:
-    arcs = arcs.where(F.col("neighbour").isNotNull()).persist()
+def cached_network(arcs: DataFrame) -> Iterator[Network]:
+    arcs = arcs.where(F.col("neighbour").isNotNull())
+    hubs = hot_keys(arcs.groupBy("vertex").count())
+    hubs = None if hubs is None else broadcast_if_small(hubs)
+    dealt = _in_pieces(arcs, hubs, F.pmod(F.xxhash64("neighbour"), "_pieces"))
+    arcs = spread_by(dealt, _PIECE).sortWithinPartitions(*_PIECE).persist()
     try:
-        yield _Network(arcs)
+        # Spark knows how a cached frame is partitioned only once it has been computed.
+        arcs.count()
+        yield Network(arcs, hubs)
     finally:
         arcs.unpersist()
 
 
+def _paths_from_parents(tree: DataFrame, depth: int) -> DataFrame:
+    """Every step puts in front of a vertex's `path` that of the ancestor `above` it, which doubles its length."""
+    paths = tree.select("vertex", F.col("parent").alias("above"), F.array("vertex").alias("path"))
+    finished = Gathered()
+    for _ in range(depth.bit_length()):
+        finished.add(paths.where(F.col("above").isNull()))
+        unfinished, ancestors = paths.dropna(subset="above"), finished.rows().unionByName(paths.dropna(subset="above"))
+        longer = lookup(unfinished, ancestors.toDF("above", "further", "lead"), ["above"])
+        paths = spill(longer.select("vertex", F.col("further").alias("above"), F.concat("lead", "path").alias("path")))
+    finished.add(paths)
+    return finished.rows()
+
+
 def hop_paths(edges: DataFrame, start: int | None = None) -> DataFrame:
     """Breadth-first search: every vertex's `hops`, `parent` and `path`, all null if it is unreachable.
 
@@ -59,25 +83,24 @@ def hop_paths(edges: DataFrame, start: int | None = None) -> DataFrame:
     an undirected graph a step can only lead back to the last two levels, so only those are checked.
     """
     levels = Gathered()
-    with _network(both_ways(edges).distinct()) as network:
-        frontier = network.origin(edges, start).withColumn("path", F.array("vertex"))
+    with cached_network(both_ways(edges).distinct()) as network:
+        frontier = network.origin(edges, start).withColumn("parent", F.lit(None).cast("bigint"))
         behind, size = frontier, 1
-        for hops in count(1):
+        for depth in count():
             levels.add(frontier)
-            steps = network.arcs_from(frontier, size * (_ROW_BYTES + 8 * hops))
-            arrivals = steps.select(F.col("neighbour").alias("vertex"), F.struct("vertex", "path").alias("via"))
-            visited = frontier.union(behind).select("vertex", F.lit(None).alias("via"))
+            arrivals = network.arcs_from(frontier, size).select("neighbour", "vertex").toDF("vertex", "parent")
             behind, frontier = frontier, materialize(
-                arrivals.union(visited)
+                arrivals.union(frontier.union(behind).select("vertex", F.lit(None)))
                 .groupBy("vertex")
-                .agg(F.min("via").alias("via"), F.bool_and(F.col("via").isNotNull()).alias("is_new"))
+                .agg(F.min("parent").alias("parent"), F.bool_and(F.col("parent").isNotNull()).alias("is_new"))
                 .where("is_new")
-                .select("vertex", F.array_append("via.path", F.col("vertex")).alias("path"))
+                .drop("is_new")
             )
             size = frontier.count()
             if not size:
+                paths = _paths_from_parents(levels.rows(), depth)
                 break
-    return vertices(edges).join(levels.rows(), "vertex", "left").select(
+    return vertices(edges).join(paths, "vertex", "left").select(
         "vertex", (F.array_size("path") - 1).alias("hops"), F.try_element_at("path", F.lit(-2)).alias("parent"), "path"
     )
 
@@ -86,31 +109,36 @@ def weighted_distances(edges: DataFrame, start: int | None = None) -> DataFrame:
     """The least total weight from `start` to every vertex, null if it is unreachable.
 
     A null or zero weight means no edge, and of parallel edges the lightest counts. Only vertices whose
-    distance has just improved are expanded. A reachable negative edge can be crossed back and forth without
+    distance has just improved are expanded. Those more than the heaviest edge behind all of these are out of their
+    reach, and leave the loop for good. A reachable negative edge can be crossed back and forth without
     end, so the search stops on meeting one and reports a `negative_cycle` with no distances.
     """
-    weighted = both_ways(edges.where(F.col("weight") != 0), "weight")
-    with _network(weighted.groupBy("vertex", "neighbour").agg(F.min("weight").alias("weight"))) as network:
+    weighted, settled = both_ways(edges.where(F.col("weight") != 0), "weight"), Gathered()
+    with cached_network(weighted.groupBy("vertex", "neighbour").agg(F.min("weight").alias("weight"))) as network:
+        heaviest = network.arcs.agg(F.max(F.greatest("weight", F.lit(0)))).first()[0] or 0
         reached = network.origin(edges, start).select(
             "vertex", F.lit(0).cast("bigint").alias("distance"), F.lit(True).alias("improved")
         )
         improved, least = 1, 0
         while improved and least >= 0:
+            is_behind = F.col("distance") < least - heaviest
+            settled.add(reached.where(is_behind))
             # Crossing a negative edge offers a negative distance, which no real path has, and so ends the loop.
             offer = F.when(F.col("weight") < 0, -1).otherwise(F.col("distance") + F.col("weight"))
-            offers = network.arcs_from(reached.where("improved"), improved * _ROW_BYTES).select(
+            offers = network.arcs_from(reached.where("improved"), improved).select(
                 F.col("neighbour").alias("vertex"), offer.alias("distance"), F.lit(None).alias("known")
             )
             reached = materialize(
-                offers.union(reached.select("vertex", "distance", F.col("distance").alias("known")))
+                offers.union(reached.where(~is_behind).select("vertex", "distance", F.col("distance").alias("known")))
                 .groupBy("vertex")
                 .agg(
                     F.min("distance").alias("distance"),
                     (~F.min("known").eqNullSafe(F.min("distance"))).alias("improved"),
                 )
             )
-            improved, least = reached.agg(F.count_if("improved"), F.min("distance")).first()
-    negative_cycle = F.lit(least < 0)
-    return vertices(edges).join(reached, "vertex", "left").select(
+            improved, least = reached.where("improved").agg(F.count("*"), F.min("distance")).first()
+    settled.add(reached)
+    negative_cycle = F.lit(improved > 0)
+    return vertices(edges).join(settled.rows(), "vertex", "left").select(
         "vertex", F.when(~negative_cycle, F.col("distance")).alias("distance"), negative_cycle.alias("negative_cycle")
     )

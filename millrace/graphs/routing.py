@@ -1,31 +1,27 @@
 """Short closed tours through many groups of places on the globe.
 
-A tour walks around the group's minimum spanning tree, which makes it at most twice the optimum. Finding
-the tree is quadratic, so large groups are first cut into map tiles that are solved in parallel. A place
-that has, in every direction, a neighbour nearer than its tile's border can have no tree edge out of the
-tile; only the remaining, exposed places go on to the next level. The tree stays exact. Each tour is one
-result row, so its stops meet in one task at the end, for work that is nearly linear in their number
-unless they all lie along a line, where every place stays exposed.
+A tour walks around the group's minimum spanning tree, which makes it at most twice the optimum. Python only proposes
+edges for that tree, from map tiles of bounded size; the tree, the walk and the tour are built by joins. A place that
+has, in every direction, a neighbour nearer than its tile's border can have no tree edge out of the tile, so only the
+remaining, exposed places go on to the next level of tiles. The tree stays exact.
 """
 
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Sequence
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from millrace.functions.geo import EARTH_RADIUS_KM
+from millrace.functions.geo import great_circle_km
 from millrace.functions.numbers import quotient
-from millrace.operators.joins import measured_join
-from millrace.operators.ordering import number_rows
-from millrace.plans.lineage import materialize, spill
+from millrace.graphs.spanning import minimum_spanning_forest, walk_order
+from millrace.operators.joins import join_on, measured_join
+from millrace.operators.ordering import first_per_key, number_rows, running_sums
+from millrace.plans.lineage import Gathered, materialize, spill
 from millrace.plans.shaping import spread_by
 
-Edge = tuple[int, int]
-
-_MOST_PLACES_UNTANGLED = 400
-_LEAST_GAIN_KM = 1e-9
+_LINKS = "src bigint, dst bigint, weight double"
 
 # Below this squared angle, rounding noise decides in which direction a neighbour lies.
 _NO_DISTANCE = 1e-26
@@ -36,94 +32,24 @@ def _unit_vectors(latitude: np.ndarray, longitude: np.ndarray) -> np.ndarray:
     return np.column_stack([np.cos(north) * np.cos(east), np.cos(north) * np.sin(east), np.sin(north)])
 
 
-def _kilometres(start: np.ndarray, end: np.ndarray) -> np.ndarray:
-    chord = np.sqrt(np.square(start - end).sum(axis=-1))
-    return 2 * EARTH_RADIUS_KM * np.arcsin(np.minimum(chord / 2, 1))
-
-
-def _spanning_tree(points: np.ndarray) -> list[Edge]:
-    """Prim's algorithm, in memory linear in the points. Those in the tree are moved out to infinity."""
-    outside = points.T.copy()
-    gaps, attachments = np.full(len(points), np.inf), np.zeros(len(points), dtype=int)
-    edges, newest = [], 0
+def _link_places(tile: pa.Table) -> pa.Table:
+    """Link each place to its parent in the tile's own spanning tree, by Prim's algorithm; the first to itself."""
+    tile = tile.sort_by("place_id")
+    points = _unit_vectors(tile["latitude"].to_numpy(), tile["longitude"].to_numpy())
+    gaps, parents = np.full(len(points), np.inf), np.zeros(len(points), dtype=int)
+    outside, newest = points.copy(), 0
     for _ in range(len(points) - 1):
-        outside[:, newest] = gaps[newest] = np.inf
-        offsets = outside - points[newest, :, None]
-        offered = np.einsum("ij,ij->j", offsets, offsets)
-        attachments[offered < gaps] = newest
-        newest = int(np.minimum(gaps, offered, out=gaps).argmin())
-        edges.append((newest, int(attachments[newest])))
-    return edges
-
-
-def _lightest_tree(points: np.ndarray, edges: list[Edge]) -> Iterator[Edge]:
-    """Kruskal's algorithm on candidate edges."""
-    leaders = list(range(len(points)))
-
-    def leader(place: int) -> int:
-        while leaders[place] != place:
-            leaders[place] = leaders[leaders[place]]
-            place = leaders[place]
-        return place
-
-    starts, ends = np.array(edges).T
-    for index in np.argsort(_kilometres(points[starts], points[ends])):
-        first, second = map(leader, edges[index])
-        if first != second:
-            leaders[first] = second
-            yield edges[index]
-
-
-def _walk_around(tree: Iterable[Edge], size: int) -> np.ndarray:
-    neighbours = [[] for _ in range(size)]
-    for start, end in tree:
-        neighbours[start].append(end)
-        neighbours[end].append(start)
-    order, waiting = [], [(0, -1)]
-    while waiting:
-        place, came_from = waiting.pop()
-        order.append(place)
-        waiting.extend((other, place) for other in sorted(neighbours[place]) if other != came_from)
-    return np.array(order)
-
-
-def _untangle(points: np.ndarray, order: np.ndarray) -> np.ndarray:
-    """Reverse stretches of the tour for as long as that shortens it (2-opt)."""
-    distances = _kilometres(points[:, None], points[None])
-    while True:
-        following = np.roll(order, -1)
-        legs = distances[order, following]
-        rewired = distances[order[:, None], order] + distances[following[:, None], following]
-        gains = np.triu(legs[:, None] + legs - rewired, 2)
-        first, last = divmod(gains.argmax(), len(order))
-        if gains[first, last] < _LEAST_GAIN_KM:
-            return order
-        order[first + 1 : last + 1] = order[last:first:-1].copy()
-
-
-def _plan_tour(places: list[dict]) -> dict:
-    """Order places, given in order of their first visit, and list their stops from the smallest id."""
-    points = _unit_vectors(*(np.array([place[axis] for place in places]) for axis in ("latitude", "longitude")))
-    exposed = [index for index, place in enumerate(places) if place["is_exposed"]]
-    tree = [(exposed[start], exposed[end]) for start, end in _spanning_tree(points[exposed])]
-    if len(exposed) < len(places):
-        index_of = {place["place_id"]: index for index, place in enumerate(places)}
-        links = [(index, index_of[other]) for index, place in enumerate(places) for other in place["links"]]
-        tree = _lightest_tree(points, tree + links)
-
-    def length(order: np.ndarray) -> float:
-        return float(_kilometres(points[order], points[np.roll(order, -1)]).sum())
-
-    order = min(_walk_around(tree, len(places)), np.arange(len(places)), key=length)
-    if len(places) <= _MOST_PLACES_UNTANGLED:
-        order = _untangle(points, order)
-    route = [stop for index in order for stop in places[index]["stop_ids"]]
-    start = route.index(min(route))
-    return {"route": route[start:] + route[:start], "tour_km": length(order)}
+        outside[newest] = gaps[newest] = np.inf
+        offered = np.square(outside - points[newest]).sum(axis=1)
+        parents[offered < gaps] = newest
+        newest = np.minimum(gaps, offered, out=gaps).argmin()
+    squared_chords = np.square(points - points[parents]).sum(axis=1)
+    return pa.table({"src": tile["place_id"], "dst": tile["place_id"].take(parents), "weight": squared_chords})
 
 
 def _solve_tile(tile: pa.Table) -> pa.Table:
-    """Link a tile's places by their own spanning tree, and mark those that may connect to other tiles."""
+    """Link a tile's places, and mark those that may connect to other tiles."""
+    tile = tile.sort_by("place_id")
     latitude, longitude = tile["latitude"].to_numpy(), tile["longitude"].to_numpy()
     points = _unit_vectors(latitude, longitude)
     north, east = np.radians(latitude), np.radians(longitude)
@@ -138,39 +64,54 @@ def _solve_tile(tile: pa.Table) -> pa.Table:
     is_near = (squared_sines > _NO_DISTANCE) & (squared_sines < np.sin(margin[:, None]) ** 2) & (points @ points.T > 0)
     octants = np.uint8(4) * (eastward > 0) + np.uint8(2) * (northward > 0) + (abs(eastward) > abs(northward))
     is_exposed = np.bitwise_or.reduce(is_near.view(np.uint8) << octants, axis=1) != 0xFF
+    return _link_places(tile).append_column("is_exposed", pa.array(is_exposed))
+
+
+def _solve_map_tiles(places: DataFrame, keys: Sequence[str], tile_size: int) -> DataFrame:
+    """Cut each group of `count` places into strips by longitude, and those into tiles by latitude."""
+    strip_size = tile_size * F.ceil(F.sqrt(F.col("count") / tile_size))
+    strips = number_rows(places, keys, ["longitude", "place_id"], "x")
+    strips = strips.withColumn("strip", quotient(F.col("x") - 1, strip_size))
+    tiles, tile = number_rows(strips, [*keys, "strip"], ["latitude", "place_id"], "y"), [*keys, "strip", "tile"]
+    tiles = spread_by(tiles.withColumn("tile", quotient(F.col("y") - 1, tile_size)), tile)
+    return tiles.groupBy(*tile).applyInArrow(_solve_tile, f"{_LINKS}, is_exposed boolean")
 
-    ids = tile["place_id"].to_pylist()
-    links = {start: ids[end] for start, end in _spanning_tree(points)}
-    link = pa.array([links.get(index) for index in range(len(ids))], pa.int64())
-    return pa.table({"place_id": tile["place_id"], "link": link, "stays_exposed": is_exposed})
+
+def _link_tile_pairs(places: DataFrame, keys: Sequence[str], tile_size: int) -> DataFrame:
+    """Link the places of every two tiles of a group. There is only one, unless its places lie along a line."""
+    tiles = F.coalesce(F.ceil(F.col("count") / tile_size), F.lit(1))
+    own, pair = F.pmod(F.xxhash64("place_id"), tiles), [*keys, "low", "high"]
+    paired = places.withColumn("other", F.explode(F.sequence(F.lit(0), tiles - 1))).withColumns(
+        {"low": F.least(own, "other"), "high": F.greatest(own, "other")}
+    )
+    return spread_by(paired, pair).groupBy(*pair).applyInArrow(_link_places, _LINKS)
 
 
-def _reduce_large_groups(places: DataFrame, keys: Sequence[str], tile_size: int) -> DataFrame:
+def _candidate_links(places: DataFrame, keys: Sequence[str], tile_size: int) -> DataFrame:
     """Settle places tile by tile until no group has more than `tile_size` exposed, or that stops helping."""
-    previous = None
+    exposed, links, previous = places.select(*keys, "place_id", "latitude", "longitude"), Gathered(), float("inf")
     while True:
-        exposed = places.where("is_exposed").select(*keys, "place_id", "latitude", "longitude")
         large = materialize(exposed.groupBy(*keys).count().where(F.col("count") > tile_size))
         remaining = large.agg(F.sum("count")).first()[0]
-        if not remaining or (previous and remaining > 0.9 * previous):
-            return places
-        previous = remaining
-
-        strip_size = tile_size * F.ceil(F.sqrt(F.col("count") / tile_size))
-        strips = number_rows(measured_join(exposed, large, keys, "inner"), keys, ["longitude", "place_id"], "x")
-        strips = strips.withColumn("strip", quotient(F.col("x") - 1, strip_size))
-        tiles = number_rows(strips, [*keys, "strip"], ["latitude", "place_id"], "y")
-        tile = [*keys, "strip", "tile"]
-        solved = (
-            spread_by(tiles.withColumn("tile", quotient(F.col("y") - 1, tile_size)), tile)
-            .groupBy(*tile)
-            .applyInArrow(_solve_tile, "place_id bigint, link bigint, stays_exposed boolean")
-        )
-        updates = {
-            "links": F.array_compact(F.array_append("links", F.col("link"))),
-            "is_exposed": F.coalesce("stays_exposed", "is_exposed"),
-        }
-        places = spill(places.join(solved, "place_id", "left").withColumns(updates).select(*places.columns))
+        if not remaining or remaining > 0.9 * previous:
+            links.add(_link_tile_pairs(measured_join(exposed, large, keys), keys, tile_size))
+            return links.rows()
+        solved = materialize(_solve_map_tiles(measured_join(exposed, large, keys, "inner"), keys, tile_size))
+        links.add(solved.drop("is_exposed"))
+        settled = solved.where(~F.col("is_exposed")).select(F.col("src").alias("place_id"))
+        exposed, previous = spill(exposed.join(settled, "place_id", "left_anti")), remaining
+
+
+def _in_order(places: DataFrame, keys: Sequence[str], tile_size: int) -> DataFrame:
+    """Every place twice, with its `turn` in the walk around the tree and in the order of first visits."""
+    roots = places.groupBy(*keys).agg(F.min("place_id").alias("vertex"))
+    steps = walk_order(minimum_spanning_forest(_candidate_links(places, keys, tile_size)), roots)
+    both = (
+        places.join(steps.toDF("place_id", "step"), "place_id", "left")
+        .withColumn("by_time", F.explode(F.lit([False, True])))
+        .withColumn("step", F.when(~F.col("by_time"), F.col("step")))
+    )
+    return running_sums(both, [*keys, "by_time"], ["step", "first_visit"], turn=F.lit(1))
 
 
 def short_tours(stops: DataFrame, keys: Sequence[str], tile_size: int = 2000) -> DataFrame:
@@ -184,23 +125,21 @@ def short_tours(stops: DataFrame, keys: Sequence[str], tile_size: int = 2000) ->
             F.min(F.struct("visited_at", "stop_id")).alias("first_visit"),
             F.min("stop_id").alias("place_id"),
             F.sort_array(F.collect_list("stop_id")).alias("stop_ids"),
-            F.array().cast("array<bigint>").alias("links"),
-            F.lit(True).alias("is_exposed"),
         )
     )
-    places = _reduce_large_groups(places, keys, tile_size)
-
-    @F.arrow_udf("route array<bigint>, tour_km double")
-    def plan(groups: pa.Array) -> pa.Array:
-        tour = pa.struct({"route": pa.list_(pa.int64()), "tour_km": pa.float64()})
-        return pa.array([_plan_tour(group.as_py()) for group in groups], tour)
-
-    place = F.struct("place_id", "latitude", "longitude", "stop_ids", "links", "is_exposed").alias("place")
-    in_visiting_order = F.sort_array(F.collect_list(F.struct("first_visit", place)))["place"]
-    return (
-        spread_by(places, keys)
-        .groupBy(*keys)
-        .agg(in_visiting_order.alias("places"))
-        .select(*keys, plan("places").alias("tour"))
-        .select(*keys, F.size("tour.route").cast("bigint").alias("stops"), "tour.*")
+    visits, tour = materialize(_in_order(places, keys, tile_size)), [*keys, "by_time"]
+    here, next_turn = F.struct("latitude", "longitude"), F.col("turn") % F.col("turn_overall") + 1
+    departures = visits.select(*tour, next_turn.alias("turn"), here.alias("before"))
+    tours = (
+        join_on(visits, departures, [*tour, "turn"])
+        .groupBy(*tour)
+        .agg(
+            F.flatten(F.sort_array(F.collect_list(F.struct("turn", "stop_ids")))["stop_ids"]).alias("ids"),
+            F.sum(great_circle_km(F.col("before"), here)).alias("tour_km"),
+        )
+    )
+    start, size = F.array_position("ids", F.array_min("ids")), F.size("ids")
+    route = F.concat(F.slice("ids", start, size), F.slice("ids", 1, start - 1))
+    return first_per_key(tours, keys, ["tour_km", "by_time"]).select(
+        *keys, size.cast("bigint").alias("stops"), route.alias("route"), "tour_km"
     )

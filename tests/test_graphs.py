@@ -3,17 +3,20 @@ from collections import defaultdict
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from millrace.functions.geo import EARTH_RADIUS_KM
 from millrace.graphs import duckdb_sql as sql
 from millrace.graphs import queries
 from millrace.graphs.components import connected_components
-from millrace.graphs.edges import adjacency_pages
+from millrace.graphs.edges import adjacency_pages, both_ways
 from millrace.graphs.grids import cross_grids
-from millrace.graphs.paths import hop_paths, weighted_distances
+from millrace.graphs.paths import cached_network, hop_paths, weighted_distances
 from millrace.graphs.routing import short_tours
+from millrace.graphs.spanning import minimum_spanning_forest, walk_order
+from millrace.session import temporary_settings
 from tests.single_machine import distances, expected_crossing
-from tests.support import assert_matches_sql, assert_rows, dataset_rows, frame, rows_of
+from tests.support import LARGE_DATA_SETTINGS, assert_matches_sql, assert_rows, dataset_rows, frame, rows_of
 
 EDGES = "src bigint, dst bigint, weight int"
 ODD_EDGES = [(-5, -5, 1), (None, -6, 1), (None, None, 1), (0, 1, None), (1, 0, 0), (-7, 2**63 - 1, -3)]
@@ -109,6 +112,37 @@ def test_only_a_reachable_negative_edge_is_a_cycle(spark):
     assert_rows(weighted_distances(edges, start=9).dropna(), [(9, 0, False), (8, 4, False)])
 
 
+@pytest.mark.parametrize(("_query", "job", "expected"), SEARCHES[1:])
+def test_searches_along_a_ladder_that_leaves_vertices_far_behind(spark, _query, job, expected):
+    edges = [(vertex, vertex + reach, 1 + (vertex * reach) % 3) for vertex in range(36) for reach in (1, 2)]
+    assert_rows(job(frame(spark, edges, EDGES)), expected(edges))
+
+
+def test_a_large_frontier_is_shuffled_to_arcs_that_stay_put(spark, capsys):
+    arcs = both_ways(frame(spark, [(0, other, 1) for other in range(1, 60)], EDGES))
+    with temporary_settings(spark, LARGE_DATA_SETTINGS), cached_network(arcs) as network:
+        steps = network.arcs_from(spark.range(2).toDF("vertex"), 2)
+        assert len(steps.collect()) == 60
+        assert steps.where("vertex = 0").select(F.spark_partition_id()).distinct().count() > 1
+        steps.explain()
+    above_arcs = capsys.readouterr().out.partition("InMemoryTableScan")[0]
+    assert "SortMergeJoin" in above_arcs and "Exchange" not in above_arcs
+
+
+def test_the_spanning_forest_is_minimal_despite_ties(any_scale):
+    weights = np.random.default_rng(4).integers(1, 9, (14, 14))
+    edges = frame(any_scale, [(*map(int, ends), int(weight)) for ends, weight in np.ndenumerate(weights)], EDGES)
+    forest = rows_of(minimum_spanning_forest(edges))
+    assert len(forest) == 13 and len(distances(network(forest), 0)) == 14
+    assert sum(edge[2] for edge in forest) == spanning_tree_length(np.minimum(weights, weights.T) * (1 - np.eye(14)))
+
+
+def test_a_walk_visits_each_tree_depth_first_from_its_root(spark):
+    forest = frame(spark, [(1, 5, 0), (1, 2, 0), (2, 3, 0), (2, 0, 0), (3, 4, 0), (8, 9, 0)], EDGES)
+    walked = [row[0] for row in rows_of(walk_order(forest, frame(spark, [(1,), (9,)], "vertex bigint")).sort("step"))]
+    assert sorted(walked, key=lambda vertex: vertex > 5) == [1, 2, 3, 4, 0, 5, 9, 8]
+
+
 def test_a_hub_is_split_into_pages(any_scale):
     pages = adjacency_pages(frame(any_scale, [(0, other, 1) for other in range(8)], EDGES), page_size=3)
     assert_rows(pages.where("vertex = 0"), [(0, 0, 7, [1, 2, 3]), (0, 1, 7, [4, 5, 6]), (0, 2, 7, [7])])
