@@ -7,7 +7,7 @@ from millrace.audit.metrics import duration_histogram
 from millrace.audit.trail import OK, argument, decoded, is_call, outcome, timed
 from millrace.functions import json
 from millrace.functions.times import seconds_between
-from millrace.operators.joins import join_on, lookup, measured_join
+from millrace.operators.joins import join_on, many_to_many_join, measured_join
 from millrace.operators.ordering import first_per_key, percentiles, running_sums
 from millrace.plans.lineage import materialize
 
@@ -103,11 +103,11 @@ def topic_relations(audit: DataFrame) -> DataFrame:
     job = ["submission_id", "job_type"]
     submitted = materialize(submissions(audit).select("request_id", *job, "input_topic").distinct())
     consumed = submitted.select(*job, F.col("input_topic").alias("topic"), F.lit("consume").alias("operation"))
-    operations = (
+    operations = materialize(
         decoded(audit.where(F.col("status") == OK))
         .select("request_id", json.string(argument("topic")).alias("topic"), F.col("tool").alias("operation"))
         .dropna()
         .distinct()
     )
-    accompanying = lookup(submitted.drop("input_topic"), operations, ["request_id"], "inner").drop("request_id")
+    accompanying = many_to_many_join(submitted.drop("input_topic"), operations, ["request_id"]).drop("request_id")
     return consumed.dropna(subset="topic").unionByName(accompanying).distinct()

@@ -1,16 +1,23 @@
 """The options that no other option beats on all criteria."""
 
+import math
 from collections.abc import Iterator, Sequence
+from functools import partial, reduce
+from operator import and_
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from millrace.decisions.criteria import Criterion
-from millrace.operators.blocks import chunks, summarize_against
-from millrace.operators.joins import lookup
+from millrace.functions.numbers import quotient
+from millrace.operators.blocks import chunks
+from millrace.operators.joins import lookup, many_to_many_join, measured_join
+from millrace.operators.ordering import running_sums
 from millrace.plans.lineage import materialize
+from millrace.plans.shaping import spread_by
 from millrace.settings import BLOCK_ROWS
 
 _RIVALS_PER_SWEEP = 128
@@ -31,15 +38,16 @@ def _is_dominated(costs: pa.Table, rivals: pa.Table) -> np.ndarray:
     return dominated
 
 
+def _local_fronts(batches: Iterator[pa.RecordBatch], block_rows: int) -> Iterator[pa.RecordBatch]:
+    for block in chunks(batches, block_rows):
+        distinct = block.group_by(block.column_names, use_threads=False).aggregate([])
+        yield from distinct.filter(~_is_dominated(distinct, distinct)).to_batches()
+
+
 def _thin_out(costs: DataFrame) -> DataFrame:
     """Drop the vectors that are beaten within their own block, again and again while that halves them."""
     block_rows = BLOCK_ROWS.of(costs)
-
-    def local_fronts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for block in chunks(batches, block_rows):
-            distinct = block.group_by(block.column_names, use_threads=False).aggregate([])
-            yield from distinct.filter(~_is_dominated(distinct, distinct)).to_batches()
-
+    local_fronts = partial(_local_fronts, block_rows=block_rows)
     before = float("inf")
     while True:
         costs = materialize(costs.mapInArrow(local_fronts, costs.schema).distinct())
@@ -49,11 +57,56 @@ def _thin_out(costs: DataFrame) -> DataFrame:
         before = after
 
 
+def in_boxes(costs: DataFrame) -> DataFrame:
+    """Add a `box` number, cutting by the range of one cost after another until a box has at most one block of rows."""
+    boxed, blocks = costs.withColumn("box", F.lit(0).cast("bigint")), costs.count() / BLOCK_ROWS.of(costs)
+    # On a front, the other costs confine the last one.
+    axes = costs.columns[:-1] or costs.columns
+    for done, axis in enumerate(axes):
+        cuts = math.ceil(blocks ** (1 / (len(axes) - done)))
+        if cuts > 1:
+            ranked = running_sums(boxed, ["box"], [axis, *costs.drop(axis).columns], place=F.lit(1))
+            part = quotient((F.col("place") - 1) * cuts, F.col("place_overall"))
+            boxed, blocks = ranked.select(*costs.columns, (F.col("box") * cuts + part).alias("box")), blocks / cuts
+    return materialize(boxed)
+
+
+def rival_boxes(boxed: DataFrame) -> DataFrame:
+    """For each `box`, every `rival` whose best corner is no worse than its worst; no other can hold a better vector."""
+    vector = boxed.drop("box").columns
+    best, worst = (F.struct(*(extreme(name).alias(name) for name in vector)) for extreme in (F.min, F.max))
+    corners = materialize(boxed.groupBy("box").agg(best.alias("best"), worst.alias("worst")))
+    every_box = F.explode(F.sequence(F.lit(0), F.lit(corners.agg(F.max("box")).first()[0])))
+    pairs = corners.select("box", "worst", every_box.alias("rival"))
+    pairs = measured_join(pairs, corners.select(F.col("box").alias("rival"), "best"), ["rival"], "inner")
+    may_beat = reduce(and_, (F.col("best")[name] <= F.col("worst")[name] for name in vector))
+    return materialize(pairs.where(may_beat).select("box", F.col("rival").cast("bigint")))
+
+
+def _unbeaten(costs: DataFrame) -> DataFrame:
+    """The distinct vectors that no other beats. If they fill several blocks, each box meets only its rivals."""
+    block_rows, vector, pair = BLOCK_ROWS.of(costs), costs.columns, ["box", "rival"]
+    if costs.count() <= block_rows:
+        return costs.coalesce(1).mapInArrow(partial(_local_fronts, block_rows=block_rows), costs.schema)
+    boxed = in_boxes(costs)
+    pairs = rival_boxes(boxed)
+
+    def members(side: str) -> GroupedData:
+        dealt = many_to_many_join(boxed.withColumnRenamed("box", side), pairs, [side]).select(*vector, *pair)
+        # Renaming gives the columns new identities, which a cogroup of a frame with itself needs.
+        return spread_by(dealt.toDF(*dealt.columns), pair).groupBy(*pair)
+
+    def beaten(block: pa.Table, rivals: pa.Table) -> pa.Table:
+        return block.select(vector).filter(_is_dominated(block.select(vector), rivals))
+
+    return costs.subtract(members("box").cogroup(members("rival")).applyInArrow(beaten, costs.schema))
+
+
 def pareto_front(options: DataFrame, criteria: Sequence[Criterion], keep_equal: bool = True) -> DataFrame:
     """Keep the options for which no other is at least as good on all criteria and better on one.
 
     Without `keep_equal`, options that are equal on all criteria also remove each other. Blocks discard
-    what they can locally before any shuffle; the survivors are then checked against one another in blocks,
+    what they can locally before any shuffle; the survivors are then checked against those in nearby ranges,
     so the front may be of any size.
     """
 
@@ -63,13 +116,9 @@ def pareto_front(options: DataFrame, criteria: Sequence[Criterion], keep_equal:
             return (criterion.cost() * 10**data_type.scale).cast("bigint")
         return criterion.cost()
 
-    def beaten(block: pa.Table, rivals: pa.Table) -> pa.Table:
-        return block.filter(_is_dominated(block, rivals))
-
     costs = {f"_cost_{criterion.column}": exact_cost(criterion) for criterion in criteria}
     vector, priced = list(costs), options.withColumns(costs)
-    survivors = _thin_out(priced.select(*vector))
-    front = survivors.subtract(summarize_against(survivors, survivors, beaten, survivors.schema.toDDL()))
+    front = _unbeaten(_thin_out(priced.select(*vector)))
     if not keep_equal:
         front = front.intersect(priced.groupBy(*vector).count().where("count = 1").drop("count"))
     return lookup(priced, front, vector, "inner").drop(*vector)

@@ -78,10 +78,35 @@ def salted_join(
     return join_on(dealt, copied.hint("merge"), [*keys, "_salt"], how).drop("_salt")
 
 
+def many_to_many_join(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Inner join of two materialized frames of distinct rows, in either of which a key may be frequent.
+
+    A key costs the product of its rows on the two sides. If that is too much for one task, its rows on the larger
+    side are dealt out and those on the smaller side are copied.
+    """
+    sides = left.select(*keys, F.lit(True).alias("_is_left")).union(right.select(*keys, F.lit(False)))
+    on_left, on_right = F.count_if("_is_left"), F.count_if(~F.col("_is_left"))
+    cost, deals_left = (on_left.cast("double") * on_right).alias("_cost"), (on_left >= on_right).alias("_deals_left")
+    hot = hot_keys(sides.groupBy(*keys).agg(cost, deals_left), "_cost")
+    if hot is None:
+        return join_on(left, right, keys)
+    hot = broadcast_if_small(hot)
+
+    def salted(side: DataFrame, is_dealt: Column) -> DataFrame:
+        pieces = F.coalesce("_pieces", F.lit(1))
+        own, every = F.array(F.pmod(F.xxhash64(*side.columns), pieces)), F.sequence(F.lit(0), pieces - 1)
+        salt = F.explode(F.when(is_dealt, own).otherwise(every))
+        return join_on(side, hot, keys, "left").select(*side.columns, salt.alias("_salt"))
+
+    salted_sides = salted(left, F.col("_deals_left")), salted(right, ~F.col("_deals_left")).hint("merge")
+    return join_on(*salted_sides, [*keys, "_salt"]).drop("_salt")
+
+
 def measured_join(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
     """Inner or left join with a materialized table, by the strategy that its size calls for.
 
     A small table is broadcast; otherwise both sides are shuffled with the frequent keys of `rows` split.
+    The table should have few rows per key; see `many_to_many_join` if it may not.
     Without keys the table must have at most one row, which is attached as a scalar subquery.
     """
     if not keys:

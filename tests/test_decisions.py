@@ -10,8 +10,10 @@ from millrace.decisions import queries
 from millrace.decisions.criteria import Criterion
 from millrace.decisions.knapsack import solve_knapsacks
 from millrace.decisions.loans import OFFER_HEADERS, best_offer_per_bank, rank_offers, read_offer_files
-from millrace.decisions.pareto import pareto_front
+from millrace.decisions.pareto import in_boxes, pareto_front, rival_boxes
 from millrace.decisions.time_budgets import allocate_hours
+from millrace.session import temporary_settings
+from millrace.settings import BLOCK_ROWS
 from tests.support import assert_matches_sql, assert_rows, dataset_rows, frame
 
 OFFERS = "offer_id bigint, " + ", ".join(f"{name} string" for name in list(OFFER_HEADERS)[1:])
@@ -88,6 +90,16 @@ def test_a_large_front_matches_pairwise_comparison(any_scale, keep_equal):
     )
 
 
+def test_a_front_of_many_blocks_is_exact_although_most_pairs_of_them_are_skipped(spark):
+    plane = spark.range(3600).selectExpr("id % 60 AS a", "id DIV 60 AS b", "-(id % 60) - id DIV 60 AS c")
+    options = plane.union(plane.where("a % 7 = 0").selectExpr("a", "b", "c + 1"))
+    with temporary_settings(spark, {BLOCK_ROWS.name: "25"}):
+        boxed = in_boxes(plane)
+        assert_rows(boxed.groupBy("box").count(), [(box, 25) for box in range(144)])
+        assert rival_boxes(boxed).count() < 0.05 * 144**2
+        assert_rows(pareto_front(options, [Criterion(name, False) for name in "abc"]), plane.collect())
+
+
 def expected_knapsacks(rows):
     groups, solved = defaultdict(list), []
     for key, weight, value in rows:

@@ -1,11 +1,11 @@
 import random
-from collections import defaultdict
+from collections import Counter, defaultdict
 from itertools import accumulate
 
 import numpy as np
 from pyspark.sql import functions as F
 
-from millrace.operators.joins import as_of_join, hot_keys, lookup, salted_join
+from millrace.operators.joins import as_of_join, hot_keys, lookup, many_to_many_join, salted_join
 from millrace.operators.ordering import number_rows, percentiles, running_minimum, running_sums, top_rows
 from millrace.operators.profiling import (
     approximate_column_profile,
@@ -145,3 +145,18 @@ def test_correlations_are_pairwise_and_undefined_for_constants(spark):
     assert np.allclose([cells["a", "b"], cells["b", "a"]], (3, -1.0))
     assert cells["a", "c"] == cells["c", "c"] == (4, None)
     assert cells["d", "a"] == (0, None)
+
+
+def test_a_key_that_is_heavy_on_either_side_is_spread_over_tasks(spark):
+    sizes = {"left": (60, 1), "right": (1, 60), None: (9, 9), "light": (1, 2), "unmatched": (3, 0)}
+    left, right = ([(key, row) for key, size in sizes.items() for row in range(size[side])] for side in (0, 1))
+    with temporary_settings(spark, LARGE_DATA_SETTINGS):
+        sides = frame(spark, left, "key string, a int"), frame(spark, right, "key string, b int")
+        joined = many_to_many_join(*sides, ["key"])
+        assert_rows(joined, [(key, a, b) for key, a in left for other, b in right if key == other])
+        tasks = Counter(key for key, _ in set(rows_of(joined.select("key", F.spark_partition_id()))))
+    assert min(tasks["left"], tasks["right"], tasks[None]) > 2 and tasks["light"] == 1
+
+
+def test_every_hot_key_is_listed_however_many_there_are(spark):
+    assert hot_keys(spark.range(12_000).withColumn("count", F.lit(10**7))).count() == 12_000
