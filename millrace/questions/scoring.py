@@ -5,7 +5,7 @@ from collections.abc import Callable, Iterator, Sequence
 from itertools import batched
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from millrace.functions import json
@@ -51,8 +51,25 @@ def _ask(scorer: Scorer, requests: Sequence[dict]) -> list[str | None]:
         return [None] if len(requests) == 1 else [_ask(scorer, [request])[0] for request in requests]
 
 
+def _reading(reply: Column) -> Column:
+    """What a parsed reply says, or null if it lacks what its row's `technique` asks for. Nothing is coerced."""
+    technique, predicted = F.col("technique"), json.boolean(reply, "answer")
+    confidence = F.when(technique == "few_shot", json.number(reply, "confidence"))
+    explanation = recode(
+        technique, {"chain_of_thought": json.string(reply, "reasoning"), "role": json.string(reply, "evidence")}
+    )
+    has_details = (technique == "naive") | confidence.between(0, 1) | explanation.isNotNull()
+    fields = predicted.alias("predicted"), confidence.alias("confidence"), explanation.alias("explanation")
+    return F.when(predicted.isNotNull() & has_details, F.struct(*fields))
+
+
+def _by_technique(items: DataFrame) -> DataFrame:
+    complete = items.where(F.col("data_split") == VALIDATION).dropna(subset=["question", "passage"])
+    return complete.withColumn("technique", F.explode(F.lit(list(INSTRUCTIONS))))
+
+
 def _try_once(requests: DataFrame, scorer: Scorer, batch_size: int) -> DataFrame:
-    """Get a reply to each request and read it by its technique's schema; nothing is coerced."""
+    """Get a reply to each request, and add its `reading`."""
 
     def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -61,21 +78,8 @@ def _try_once(requests: DataFrame, scorer: Scorer, batch_size: int) -> DataFrame
             yield batch.append_column("reply", pa.array(replies, pa.string()))
 
     replied = requests.mapInArrow(ask, requests.withColumn("reply", F.lit(None).cast("string")).schema)
-    reply, technique = F.col("reply"), F.col("technique")
-    fields = {
-        "predicted": json.boolean(reply, "answer"),
-        "confidence": F.when(technique == "few_shot", json.number(reply, "confidence")),
-        "explanation": recode(
-            technique, {"chain_of_thought": json.string(reply, "reasoning"), "role": json.string(reply, "evidence")}
-        ),
-    }
-    has_details = (technique == "naive") | F.col("confidence").between(0, 1) | F.col("explanation").isNotNull()
-    return (
-        evaluate_once(replied, reply=json.parse_embedded(reply))
-        .withColumns(fields)
-        .withColumn("is_valid", is_true(F.col("predicted").isNotNull() & has_details))
-        .drop("reply")
-    )
+    parsed = evaluate_once(replied, reply=json.parse_embedded(F.col("reply")))
+    return parsed.withColumn("reading", _reading(F.col("reply"))).drop("reply")
 
 
 def score_questions(
@@ -88,14 +92,9 @@ def score_questions(
     """
     if max_tries < 1:
         raise ValueError("A question needs at least one try.")
-    technique, is_valid = F.col("technique"), F.col("is_valid")
+    technique, is_valid = F.col("technique"), F.col("reading").isNotNull()
     question = F.when(technique == "few_shot", few_shot_prompt(items)).otherwise(plain_prompt())
-    requests = (
-        items.where(F.col("data_split") == VALIDATION)
-        .dropna(subset=["question", "passage"])
-        .withColumn("technique", F.explode(F.lit(list(INSTRUCTIONS))))
-        .withColumn("prompt", joined(recode(technique, INSTRUCTIONS), "\n\n", question))
-    )
+    requests = _by_technique(items).withColumn("prompt", joined(recode(technique, INSTRUCTIONS), "\n\n", question))
     settled, pending = Gathered(), requests
     for attempt in range(1, max_tries + 1):
         tried = materialize(_try_once(pending.withColumn("attempt", F.lit(attempt)), scorer, batch_size))
@@ -106,21 +105,29 @@ def score_questions(
         "technique",
         F.col("attempt").alias("tries"),
         (~is_valid).alias("defaulted"),
-        (is_valid & F.col("predicted")).alias("predicted"),
-        *(F.when(is_valid, F.col(name)).alias(name) for name in ("confidence", "explanation")),
+        is_true(F.col("reading.predicted")).alias("predicted"),
+        "reading.confidence",
+        "reading.explanation",
         "answer",
     )
 
 
-def compare_techniques(items: DataFrame, scorer: Scorer = recorded_replies, max_tries: int = 2) -> DataFrame:
-    """Accuracy, precision, recall and F1 of every technique on the labelled validation items."""
-    predicted, answer = F.col("predicted"), F.col("answer")
+def compare_techniques(items: DataFrame, max_tries: int = 2) -> DataFrame:
+    """Accuracy, precision, recall and F1 of every technique, by the `replies` of the labelled validation items."""
+
+    def reading_of(attempt: int) -> Column:
+        entries = F.filter("replies", lambda entry: (entry.technique == F.col("technique")) & (entry.attempt == attempt))
+        replies = F.transform(F.slice(entries, 1, 1), lambda entry: json.parse_embedded(entry.reply))
+        return F.get(F.transform(replies, _reading), 0)
+
+    first_valid = F.coalesce(*map(reading_of, range(1, max_tries + 1)))
+    predicted, answer = is_true(F.col("said")), F.col("answer")
     counts = (
-        score_questions(items.dropna(subset="answer"), scorer, max_tries)
+        evaluate_once(_by_technique(items.dropna(subset="answer")), said=first_valid["predicted"])
         .groupBy("technique")
         .agg(
             F.count("*").alias("item_count"),
-            F.count_if("defaulted").alias("defaulted"),
+            F.count_if(F.col("said").isNull()).alias("defaulted"),
             F.count_if(predicted & answer).alias("tp"),
             F.count_if(predicted & ~answer).alias("fp"),
             F.count_if(~predicted & answer).alias("fn"),

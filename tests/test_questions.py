@@ -65,4 +65,11 @@ def test_a_crashing_scorer_fails_only_the_items_that_it_crashes_on(spark, batch_
 
 
 def test_every_technique_is_listed_without_items(spark):
-    assert_rows(compare_techniques(frame(spark, [], ITEMS)).drop("technique"), [(0, 0, 0.0, 0.0, 0.0, 0.0)] * 4)
+    items = frame(spark, [], f"{ITEMS}, replies array<struct<technique: string, attempt: int, reply: string>>")
+    assert_rows(compare_techniques(items).drop("technique"), [(0, 0, 0.0, 0.0, 0.0, 0.0)] * 4)
+
+
+def test_techniques_are_compared_without_python_or_a_checkpoint(spark, data_dir, capsys):
+    queries.qa_technique_comparison(spark, data_dir).explain()
+    plan = capsys.readouterr().out
+    assert "FileScan" in plan and not any(node in plan for node in ("Python", "InArrow", "ExistingRDD"))
