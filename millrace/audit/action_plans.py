@@ -20,10 +20,14 @@ FALLBACK_KEYWORDS = {"kafka_create_topic": ("topic", "create"), "kafka_list_topi
 _THINKING = r"(?s)<think>.*?</think>"
 
 
-def _with_plan(audit: DataFrame, *statuses: str) -> DataFrame:
-    calls = decoded(audit.where(is_call("make_plan", *statuses)).distinct())
+def with_plan(calls: DataFrame) -> DataFrame:
+    """Decode planning calls and add `plan`: the JSON in the reply outside the model's thinking, or null."""
     answer = F.regexp_replace(json.string(outcome("reply")), _THINKING, "")
-    return evaluate_once(calls, plan=json.parse_embedded(answer))
+    return evaluate_once(decoded(calls), plan=json.parse_embedded(answer))
+
+
+def _plans(audit: DataFrame, *statuses: str) -> DataFrame:
+    return with_plan(audit.where(is_call("make_plan", *statuses)).distinct())
 
 
 def extract_plans(audit: DataFrame) -> DataFrame:
@@ -39,7 +43,7 @@ def extract_plans(audit: DataFrame) -> DataFrame:
     guess = first_match(
         {tool: request.contains(noun) & request.contains(verb) for tool, (noun, verb) in FALLBACK_KEYWORDS.items()}
     )
-    return _with_plan(audit, OK, ERROR).select(
+    return _plans(audit, OK, ERROR).select(
         "request_id",
         F.when(plan.isNull(), "fallback").otherwise("model").alias("origin"),
         F.when(plan.isNull(), F.array_compact(F.array(guess))).otherwise(F.coalesce(planned, no_tools)).alias("tools"),
@@ -81,5 +85,5 @@ def check_actions(audit: DataFrame) -> DataFrame:
 
     actions = F.array_compact(F.transform(json.array(F.col("plan"), "actions"), check))
     all_ok = F.forall("actions", lambda action: F.size(action["errors"]) == 0)
-    plans = evaluate_once(_with_plan(audit, OK), actions=actions).withColumn("all_ok", all_ok)
+    plans = evaluate_once(_plans(audit, OK), actions=actions).withColumn("all_ok", all_ok)
     return plans.select("request_id", F.inline("actions"), "all_ok")

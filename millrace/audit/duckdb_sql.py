@@ -34,12 +34,14 @@ runs AS (
         ON r.submission_id = s.submission_id AND r.ts >= s.ts
     QUALIFY row_number() OVER (PARTITION BY s.submission_id ORDER BY r.ts, reported) = 1)"""
 
-_PLANS = rf"""
+_PLAN = rf"""try_cast(regexp_extract(
+    regexp_replace({json_string("result_preview", "reply")}, '(?s)<think>.*?</think>', '', 'g'),
+    '(?s)\{{.*\}}') AS JSON)"""
+
+_PLANS = f"""
 plans AS (
     SELECT row_number() OVER () AS plan_no, request_id, status, lower({json_string("args", "content")}) AS content,
-        try_cast(regexp_extract(
-            regexp_replace({json_string("result_preview", "reply")}, '(?s)<think>.*?</think>', '', 'g'),
-            '(?s)\{{.*\}}') AS JSON) AS plan
+        {_PLAN} AS plan
     FROM (SELECT DISTINCT * FROM audit_log) WHERE tool = 'make_plan' AND status IN ('OK', 'ERROR'))"""
 
 TRAIL_OVERVIEW = f"""
@@ -142,3 +144,26 @@ checked AS (
 SELECT request_id, position, tool, nullif(regexp_extract(tool, '^(kafka|spark|clickhouse)_', 1), '') AS server, errors,
     bool_and(len(errors) = 0) OVER (PARTITION BY plan_no) AS all_ok
 FROM checked"""
+
+TRACED_ACTIONS = f"""WITH {CALLS},
+plans AS (
+    SELECT request_id, ts AS planned_at, {_PLAN} AS plan FROM timed WHERE tool = 'make_plan' AND status = 'OK'
+    QUALIFY row_number() OVER (PARTITION BY request_id ORDER BY ts, result_preview NULLS LAST) = 1),
+steps AS (
+    SELECT request_id, planned_at, unnest(listed) AS step, (generate_subscripts(listed, 1) - 1)::INT AS position
+    FROM (SELECT *, {json_array("plan", "actions")} AS listed FROM plans)),
+actions AS (SELECT *, {json_string("step", "tool")} AS tool FROM steps WHERE {json_kind("step")} = 'OBJECT'),
+judged AS (
+    SELECT a.request_id, position, a.tool, count(*) FILTER (status = 'STARTED') AS attempts,
+        CASE WHEN regexp_matches(a.tool, '^(kafka|spark|clickhouse)_') IS NOT TRUE THEN 'unknown_tool'
+            WHEN bool_or(status = 'OK') THEN 'succeeded' WHEN bool_or(status = 'ERROR') THEN 'failed'
+            WHEN bool_or(status = 'STARTED') THEN 'unfinished' END AS own,
+        first(error ORDER BY ts DESC, error NULLS LAST) FILTER (status = 'ERROR') AS last_error
+    FROM actions a LEFT JOIN timed c ON c.request_id = a.request_id AND ts >= planned_at
+        AND a.tool IN ('kafka_' || c.tool, 'spark_' || c.tool, 'clickhouse_' || c.tool)
+    GROUP BY a.request_id, position, a.tool)
+SELECT request_id, position, tool, attempts,
+    coalesce(own, if(min(position) FILTER (own IN ('failed', 'unknown_tool')) OVER (PARTITION BY request_id) < position,
+        'blocked', 'not_run')) AS outcome,
+    if(own = 'failed', last_error, NULL) AS error
+FROM judged"""

@@ -7,6 +7,7 @@ from millrace.audit.trail import OK, STARTED, STATE_CHANGING_TOOLS, argument, ti
 from millrace.functions import json
 from millrace.functions.canonical import canonical_json
 from millrace.functions.hashing import short_digest
+from millrace.functions.rules import first_match
 from millrace.functions.strings import joined
 from millrace.operators.joins import measured_join
 from millrace.plans.lineage import materialize
@@ -24,6 +25,19 @@ def request_id_from(headers: Column) -> Column:
     return F.coalesce(*(F.nullif(headers[name], F.lit("")) for name in REQUEST_ID_HEADERS))
 
 
+def assign_request_ids(calls: DataFrame, headers: str = "headers", prefix: str = "agent-") -> DataFrame:
+    """Add to each call its `header_id`, the `origin` of its id, and a `request_id` that is never null.
+
+    Without an id in the map `headers`, the origin is 'generated' and the id is `prefix` and ten random hex digits.
+    The result is stored, so that reading it again or retrying a task gives the same ids.
+    """
+    given = F.col(headers)
+    origin = first_match({**{name: given[name] != "" for name in REQUEST_ID_HEADERS}, "generated": F.lit(True)})
+    request_id = F.coalesce(request_id_from(given), joined(prefix, F.right(F.uuid(), F.lit(10))))
+    added = {"header_id": request_id_from(given), "origin": origin, "request_id": request_id}
+    return materialize(calls.withColumns(added))
+
+
 def idempotency_key(operation: Column, args: Column) -> Column:
     """Digest an operation and its JSON arguments, whatever their key order and white space."""
     return short_digest(joined(operation, ":", canonical_json(args)))

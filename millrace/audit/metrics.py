@@ -30,8 +30,11 @@ def _sample(metric: str, applies: Column, labels: Sequence[Column], amount: Colu
 
 def labelled_metrics(audit: DataFrame) -> DataFrame:
     """One row per metric and combination of labels. Repeated rows count once, retries each time."""
-    rows = decoded(timed(audit.distinct()))
     status, topic = F.col("status"), json.string(argument("topic"))
+
+    def rows(are_needed: Column) -> DataFrame:
+        return decoded(timed(audit.where(are_needed).distinct()))
+
     increments = [
         _sample(
             "requests",
@@ -50,7 +53,8 @@ def labelled_metrics(audit: DataFrame) -> DataFrame:
         ),
     ]
     counters = (
-        rows.select(F.inline(F.array(*increments)))
+        rows(status.isin(OK, ERROR) | is_call("submit_job", STARTED))
+        .select(F.inline(F.array(*increments)))
         .where(F.col("metric").isNotNull())
         .groupBy("metric", *_LABELS)
         .agg(F.sum("value").alias("value"))
@@ -58,7 +62,7 @@ def labelled_metrics(audit: DataFrame) -> DataFrame:
 
     creates_topic = is_call("create_topic", STARTED)
     reading = _sample("topic_partitions", creates_topic, [topic], json.integer(argument("partitions")))
-    readings = rows.where(creates_topic).select("ts", F.inline(F.array(reading))).where(F.col("metric").isNotNull())
+    readings = rows(creates_topic).select("ts", F.inline(F.array(reading))).where(F.col("metric").isNotNull())
     gauges = first_per_key(readings, ["metric", *_LABELS], [F.desc("ts"), F.desc("value")])
     return counters.unionByName(gauges.drop("ts"))
 

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from millrace.audit.action_plans import check_actions, extract_plans
+from millrace.audit.executions import trace_plans
 from millrace.audit.idempotency import cached_results, idempotency_keys
 from millrace.audit.job_runs import active_jobs, run_time_histogram, sla_report, topic_relations
 from millrace.audit.metrics import labelled_metrics, latency_histogram
@@ -70,3 +71,8 @@ def plan_extraction(spark: SparkSession, data_dir: str) -> DataFrame:
 def plan_prerequisite_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every proposed action with its service and its faults."""
     return check_actions(_audit(spark, data_dir))
+
+
+def plan_execution_trace(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every planned action, and whether it ran, failed or never started."""
+    return trace_plans(_audit(spark, data_dir), scratch_path(spark, "plan-summaries"))

@@ -1,6 +1,6 @@
 """The jobs and raw file formats that the command line offers."""
 
-from millrace.audit import action_plans, idempotency, job_runs, metrics, trail
+from millrace.audit import action_plans, executions, idempotency, job_runs, metrics, trail
 from millrace.cards import catalog as cards
 from millrace.cards import duels
 from millrace.crashes import hotspots, report, tours
@@ -14,7 +14,7 @@ from millrace.linalg import products, vectors
 from millrace.operators import profiling
 from millrace.population import demography, maps, predator_prey, sheets, trends
 from millrace.questions import items, prompts, scoring
-from millrace.schemas import conformance, registry
+from millrace.schemas import conformance, registry, validity
 from millrace.sources import tables
 from millrace.streaming import delivery, ingest, repeats, throughput
 from millrace.streaming import windows as window_streams
@@ -58,6 +58,7 @@ JOBS = {
     "schemas-registry": registry.build_registry,
     "schemas-changes": registry.field_changes,
     "schemas-validate": conformance.validate_messages,
+    "schemas-validity": validity.validity_report,
     "schemas-as-of": conformance.schemas_as_of,
     "audit-archive": trail.archive_trail,
     "audit-keys": idempotency.idempotency_keys,
@@ -70,6 +71,8 @@ JOBS = {
     "audit-job-topics": job_runs.topic_relations,
     "audit-plans": action_plans.extract_plans,
     "audit-check-actions": action_plans.check_actions,
+    "audit-trace-plans": executions.trace_plans,
+    "audit-request-ids": idempotency.assign_request_ids,
     "warehouse-apply-writes": writes.apply_writes,
     "warehouse-preview": preview.preview_query,
     "warehouse-encode-nations": encoding.encode_nations,

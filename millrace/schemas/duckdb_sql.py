@@ -85,3 +85,28 @@ SCHEMAS_AS_OF = f"""WITH {_PROPOSALS}
 SELECT m.topic, m.partition_no, m.log_offset, schema_no, s.appended_at AS schema_at, len(fields)::INT AS field_count
 FROM log m LEFT JOIN readable s ON s.subject = m.topic AND s.appended_at <= m.appended_at WHERE m.topic <> '_schemas'
 QUALIFY row_number() OVER (PARTITION BY m.topic, m.partition_no, m.log_offset ORDER BY schema_no DESC) = 1"""
+
+VALIDITY_REPORT = f"""WITH
+listed AS (
+    SELECT *, {json_string("payload", "name")} AS record,
+        list_transform({json_array("payload", "fields")}, lambda f: struct_pack(
+            name := {json_string("f", "name")}, kinds := coalesce({json_array("f", "type")}, [f.type]))) AS fields
+    FROM topic_log WHERE topic = '_schemas'),
+faulted AS (
+    SELECT *, [f.name FOR f IN fields IF len([g FOR g IN fields IF g.name = f.name]) > 1] AS repeated,
+        [f.name FOR f IN fields IF 'OBJECT' IN [{json_kind("k")} FOR k IN f.kinds]] AS nested,
+        [f.name FOR f IN fields IF NOT list_has_all(
+            [record, 'null', 'boolean', 'int', 'long', 'float', 'double', 'bytes', 'string'],
+            [{json_string("k")} FOR k IN f.kinds])] AS strange,
+        [f FOR f IN fields IF f.name IS NULL
+            OR NOT list_has_all(['VARCHAR', 'OBJECT'], [{json_kind("k")} FOR k IN f.kinds])] AS malformed
+    FROM listed)
+SELECT partition_no, log_offset, msg_key AS subject,
+    CASE WHEN {json_kind("payload")} <> 'OBJECT' THEN 'not_json_object'
+        WHEN ({json_string("payload", "type")} = 'record' AND record <> '') IS NOT TRUE THEN 'not_record'
+        WHEN fields IS NULL THEN 'no_fields' WHEN len(malformed) > 0 THEN 'malformed_field'
+        WHEN len(repeated) > 0 THEN 'repeated_field' WHEN len(nested) > 0 THEN 'nested_type'
+        WHEN len(strange) > 0 THEN 'unknown_type' ELSE 'valid' END AS verdict,
+    list_sort(list_distinct(CASE verdict WHEN 'repeated_field' THEN repeated WHEN 'nested_type' THEN nested
+        WHEN 'unknown_type' THEN strange ELSE [] END)) AS offending_fields
+FROM faulted"""

@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from millrace.plans.lineage import scratch_path
 from millrace.schemas.conformance import schemas_as_of, validate_messages
 from millrace.schemas.registry import build_registry, field_changes
+from millrace.schemas.validity import validity_report
 from millrace.sources.files import read_dataset, read_spread
 
 
@@ -26,3 +27,8 @@ def message_schema_validation(spark: SparkSession, data_dir: str) -> DataFrame:
 def message_schema_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every message with the schema that was current when it arrived."""
     return schemas_as_of(read_dataset(spark, data_dir, "topic_log"))
+
+
+def schema_validity_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every proposed schema judged on its own."""
+    return validity_report(read_dataset(spark, data_dir, "topic_log"))

@@ -8,13 +8,20 @@ from pyspark.sql import functions as F
 from millrace.audit import duckdb_sql as sql
 from millrace.audit import queries
 from millrace.audit.action_plans import check_actions, extract_plans
-from millrace.audit.idempotency import cached_results, idempotency_key, idempotency_keys, request_id_from
+from millrace.audit.executions import trace_plans
+from millrace.audit.idempotency import (
+    assign_request_ids,
+    cached_results,
+    idempotency_key,
+    idempotency_keys,
+    request_id_from,
+)
 from millrace.audit.job_runs import active_jobs, sla_report
 from millrace.audit.metrics import latency_histogram
 from millrace.audit.repeats import mark_repeats, state_changing_requests
 from millrace.audit.trail import STATE_CHANGING_TOOLS, archive_trail, read_archive
 from tests.single_machine import sequential_verdicts
-from tests.support import assert_matches_sql, assert_rows, at, call, dataset_rows, frame, trail_of
+from tests.support import assert_matches_sql, assert_rows, at, call, dataset_rows, frame, rows_of, trail_of
 
 
 def digest(text):
@@ -34,6 +41,7 @@ def digest(text):
         (queries.job_topic_relation, sql.TOPIC_RELATIONS),
         (queries.plan_extraction, sql.EXTRACTED_PLANS),
         (queries.plan_prerequisite_check, sql.CHECKED_ACTIONS),
+        (queries.plan_execution_trace, sql.TRACED_ACTIONS),
     ],
 )
 def test_queries_match_their_sql(spark, data_dir, query, statement):
@@ -179,3 +187,31 @@ def test_action_arguments_are_checked_at_their_bounds(spark):
     assert_rows(
         checked.select("position", "errors", "all_ok"), [(i + 1, case[2], False) for i, case in enumerate(cases)]
     )
+
+
+def test_actions_are_followed_from_the_first_plan_on(spark, tmp_path):
+    def plan(seconds, request_id, *actions):
+        # The model's reply is made up for the test.
+        reply = "<think>{no}</think>" + json.dumps({"actions": actions})
+        return call(seconds, request_id, "make_plan", {}, "OK", {"reply": reply})
+
+    tools = ["kafka_early", "kafka_retried", "spark_hung", "clickhouse_broken", "kafka_later", "other"]
+    calls = [plan(10, "r", 7, *({"tool": tool} for tool in tools)), plan(20, "r", {}), plan(0, "idle")]
+    calls += [call(9, "r", "early", {}, "OK"), call(10, "r", "hung", {}), call(10, "r", "hung", {})]
+    calls += [call(11 + n, "r", "retried", {}, status) for n, status in enumerate(["STARTED", "ERROR", "STARTED", "OK"])]
+    errors = [(15, "a"), (16, None), (16, "c"), (16, "b")]
+    calls += [call(seconds, "r", "broken", {}, "ERROR", error=error) for seconds, error in errors]
+    traced = trace_plans(trail_of(spark, calls), str(tmp_path / "summaries"))
+    outcomes = [(0, "not_run"), (2, "succeeded"), (1, "unfinished"), (0, "failed"), (0, "blocked"), (0, "unknown_tool")]
+    expected = [("r", n + 1, tools[n], *outcome, "b" if n == 3 else None) for n, outcome in enumerate(outcomes)]
+    assert_rows(traced, expected)
+    assert_rows(spark.read.parquet(str(tmp_path / "summaries")), [("r", 6, 3), ("idle", 0, 0)])
+
+
+def test_calls_without_an_id_in_their_headers_get_new_ones_that_stay(spark):
+    given = [{"X-Request-ID": " a", "x-request-id": "b"}, {"X-Request-ID": "", "x-request-id": "b"}]
+    lacking = [{"X-REQUEST-ID": "c"}, {"x-request-id": None}, {}, None, None]
+    assigned = assign_request_ids(frame(spark, zip(given + lacking), "sent map<string, string>"), "sent").drop("sent")
+    assert_rows(assigned.dropna(), [(" a", "X-Request-ID", " a"), ("b", "x-request-id", "b")])
+    generated = assigned.where("header_id IS NULL AND origin = 'generated' AND request_id RLIKE '^agent-[0-9a-f]{10}$'")
+    assert len({*rows_of(generated), *rows_of(generated.repartition(2))}) == len(lacking)

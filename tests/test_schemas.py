@@ -8,6 +8,7 @@ from millrace.schemas import duckdb_sql as sql
 from millrace.schemas import queries
 from millrace.schemas.conformance import validate_messages
 from millrace.schemas.registry import MIGRATION_HINTS, build_registry, field_changes, judge_proposals
+from millrace.schemas.validity import validity_report
 from tests.support import assert_matches_sql, assert_rows, log_of, message
 
 
@@ -24,6 +25,7 @@ def proposal(offset, fields, subject="t"):
         (queries.schema_field_changes, sql.FIELD_CHANGES),
         (queries.message_schema_validation, sql.MESSAGE_VERDICTS),
         (queries.message_schema_as_of, sql.SCHEMAS_AS_OF),
+        (queries.schema_validity_report, sql.VALIDITY_REPORT),
     ],
 )
 def test_queries_match_their_sql(spark, data_dir, query, statement):
@@ -93,3 +95,29 @@ def test_types_admit_only_their_own_values(spark):
     verdicts = validate_messages(log_of(spark, [*messages, message(9, 0, None, topic="u"), proposal(99, schema)]))
     expected = [(i, *verdict) for i, verdict in enumerate(payloads.values())]
     assert_rows(verdicts.drop("topic", "partition_no"), [*expected, (9, "no_schema", [], [])])
+
+
+def test_each_schema_gets_its_first_fault(spark):
+    def record(*fields, **changes):
+        return {"type": "record", "name": "Node", "fields": [dict(zip(("name", "type"), f)) for f in fields]} | changes
+
+    cases = [
+        (None, "not_json_object", []),
+        ([1], "not_json_object", []),
+        (record(type="Record"), "not_record", []),
+        (record(name=""), "not_record", []),
+        (record(name=5), "not_record", []),
+        (record(fields={}), "no_fields", []),
+        (record(fields=["a"]), "malformed_field", []),
+        (record(("a",), ("a", "int")), "malformed_field", []),
+        (record((1, "int")), "malformed_field", []),
+        (record(("a", ["int", None])), "malformed_field", []),
+        (record(("a", [["int"]])), "malformed_field", []),
+        (record(*[(name, {}) for name in "bbbcaa"]), "repeated_field", ["a", "b"]),
+        (record(("b", ["null", {}]), ("a", {"type": "map"}), ("c", "strng")), "nested_type", ["a", "b"]),
+        (record(("b", ["null", "strng"]), ("a", "String"), ("c", "int")), "unknown_type", ["a", "b"]),
+        (record(("next", ["null", "Node"]), ("Next", []), ("", "bytes")), "valid", []),
+        (record(), "valid", []),
+    ]
+    messages = [message(n, n, case[0] and json.dumps(case[0]), topic="_schemas") for n, case in enumerate(cases)]
+    assert_rows(validity_report(log_of(spark, messages)), [(0, n, None, *case[1:]) for n, case in enumerate(cases)])
