@@ -6,19 +6,19 @@
 3. The ids are joined back to their blocks, and put together by position.
 
 A word leaves a block once however often it occurs there, so frequent words cause no skew. The words that go from
-one block to one shard travel together, as one compressed row.
+one block to one shard travel together as one compressed row, a hand.
 """
 
 import zlib
 from array import array
 from collections import defaultdict
+from collections.abc import Callable
 from functools import cache, partial
-from itertools import count, groupby
+from itertools import batched, count, groupby
 from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
-import regex
 import xxhash
 import zstandard
 from pyspark import Broadcast
@@ -38,7 +38,7 @@ from millrace.llm.batches import (
     unpack,
 )
 from millrace.llm.documents import id_and_text
-from millrace.llm.vocabulary import SPLIT_PATTERN, Ranks, encode_word, join_tokens, token_table
+from millrace.llm.vocabulary import SPLIT_PATTERN, Ranks, encode_word, join_tokens, splitter, token_table
 from millrace.plans.shaping import shuffle_width, spread_by
 
 _BLOCKS = "block bigint, doc_ids array<bigint>, lengths binary, positions binary, n_words int, words binary"
@@ -51,6 +51,10 @@ _BETWEEN_WORDS = b"\xff"
 
 _BLOCK_BYTES = 16 << 20
 _POSITIONS_PER_BATCH = 1 << 18
+_HANDS_PER_BATCH = 32
+
+# A shard streams its rows and holds only its part of the vocabulary. More shards would just make the rows tiny.
+_MOST_SHARDS = 4096
 
 
 def _pack_words(words: list[bytes]) -> bytes:
@@ -62,7 +66,7 @@ def _unpack_words(packed: bytes) -> list[bytes]:
 
 
 def _explode_pre_tokens(batches: Batches, pattern: str, block_bytes: int) -> Batches:
-    pre_tokens = regex.compile(pattern).findall
+    pre_tokens = splitter(pattern)
     for block in text_blocks(batches, block_bytes):
         slots, positions, ends = defaultdict(count().__next__), array("i"), [0]
         for text in strings(block["text"]):
@@ -101,17 +105,19 @@ def _deal_words(batches: Batches, shards: int) -> Batches:
         )
 
 
+def _encode_hand(hand: dict, encode_once: Callable[[bytes], bytes]) -> dict:
+    encoded = list(map(encode_once, _unpack_words(hand["words"])))
+    ids = np.frombuffer(b"".join(encoded), np.intc)
+    sizes = np.fromiter(map(len, encoded), np.int64) // ids.itemsize
+    return {"block": hand["block"], "slots": hand["slots"], "sizes": pack(sizes), "ids": pack(ids)}
+
+
 def _encode_distinct_words(batches: Batches, shared_ranks: Broadcast) -> Batches:
     ranks = shared_ranks.value
     for _, hands in groupby(each_row(batches), itemgetter("shard")):
         encode_once = cache(lambda word: array("i", encode_word(word, ranks)).tobytes())
-        for hand in hands:
-            encoded = list(map(encode_once, _unpack_words(hand["words"])))
-            ids = np.frombuffer(b"".join(encoded), np.intc)
-            sizes = np.fromiter(map(len, encoded), np.int64) // ids.itemsize
-            yield pa.record_batch(
-                {"block": [hand["block"]], "slots": [hand["slots"]], "sizes": [pack(sizes)], "ids": [pack(ids)]}
-            )
+        for some in batched(hands, _HANDS_PER_BATCH):
+            yield pa.RecordBatch.from_pylist([_encode_hand(hand, encode_once) for hand in some])
 
 
 def _ids_by_slot(block: dict) -> pa.ListArray:
@@ -146,13 +152,14 @@ def _reassemble_and_decode(batches: Batches, table: Broadcast) -> Batches:
 
 
 def _blocks_with_ids(documents: DataFrame, ranks: Ranks, pattern: str, block_bytes: int) -> DataFrame:
-    shared_ranks, shards = documents.sparkSession.sparkContext.broadcast(ranks), shuffle_width(documents)
+    shared_ranks = documents.sparkSession.sparkContext.broadcast(ranks)
+    shards = min(shuffle_width(documents), _MOST_SHARDS)
     # Sorting makes a retried task form the same blocks. Both uses of the blocks read this one shuffle.
     texts = id_and_text(documents).sortWithinPartitions("doc_id", "text")
     blocks = texts.mapInArrow(partial(_explode_pre_tokens, pattern=pattern, block_bytes=block_bytes), _BLOCKS)
     blocks = spread_by(blocks, ["block"])
 
-    words = spread_by(blocks.mapInArrow(partial(_deal_words, shards=shards), _WORDS), ["shard"])
+    words = blocks.mapInArrow(partial(_deal_words, shards=shards), _WORDS).repartitionById(shards, "shard")
     encoded = (
         words.sortWithinPartitions("shard")
         .mapInArrow(partial(_encode_distinct_words, shared_ranks=shared_ranks), _ENCODED_WORDS)
