@@ -14,7 +14,6 @@ from urllib.parse import quote, unquote
 
 import numpy as np
 import pyarrow as pa
-import regex
 from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -22,7 +21,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from millrace.llm.batches import Batches, runs
-from millrace.llm.vocabulary import SPLIT_PATTERN, Ranks, encode_word, token_table
+from millrace.llm.vocabulary import Ranks, encode_word, splitter, token_table
 from millrace.operators.joins import lookup
 from millrace.operators.ordering import running_sums
 
@@ -41,7 +40,7 @@ _TRANSCRIPTS = "conv_id bigint, turns array<struct<role: string, text: string>>,
 _WRITTEN_TURN = re.compile(f"{re.escape(TURN_START)}(.*?)\n(.*?){re.escape(TURN_END)}\n", re.DOTALL)
 
 _REMEMBERED_WORDS = 1 << 17
-_ROWS_PER_BATCH = 64
+_ROWS_PER_BATCH = 16
 
 
 def escape(text: str) -> str:
@@ -89,7 +88,7 @@ class _Tree:
 
 
 def _turn_encoder(ranks: Ranks, trained_role: str) -> Callable[[Turn], tuple[list[int], list[bool]]]:
-    pre_tokens, start_id = regex.compile(SPLIT_PATTERN).findall, max(ranks.values()) + 1
+    pre_tokens, start_id = splitter(), max(ranks.values()) + 1
     word_ids = lru_cache(_REMEMBERED_WORDS)(lambda word: encode_word(word.encode(), ranks))
 
     def encode(text: str) -> list[int]:
