@@ -4,8 +4,8 @@ For each order, the n-grams of all documents are exploded and partitioned by the
 part of the count table and joins it to the exploded n-grams, which are already there. The counts are then joined to
 the documents' positions, backed off where they are zero, and summed per document.
 
-N-grams are counted within a block of documents before the shuffle, so a frequent one causes no skew. Those that go
-from one block to one partition travel together, as one compressed row. An n-gram is known by a 64-bit hash.
+N-grams are counted within a block of documents before the shuffle, so a frequent one causes no skew. An n-gram is
+known by a 64-bit hash.
 """
 
 import math
@@ -16,7 +16,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from millrace.llm.batches import Batches, by_frequency, each_row, offsets, pack, runs, strings, text_blocks, unpack
+from millrace.llm.batches import Batches, by_frequency, each_row, pack, strings, text_blocks, unpack
+from millrace.llm.counting import PARCELS, cut_parcels, join_totals, plan_levels
 from millrace.llm.documents import id_and_text
 from millrace.llm.words import Words, split_words
 from millrace.plans.lineage import spill
@@ -24,8 +25,6 @@ from millrace.plans.shaping import shuffle_width, spread_by
 from millrace.settings import ROWS_PER_TASK
 
 _BLOCKS = "doc_ids array<bigint>, lengths binary, words binary, positions binary, n_tokens bigint, n_texts bigint"
-_NGRAMS = "shard bigint, block bigint, is_scored boolean, keys binary, counts binary"
-_COUNTS = "shard bigint, block bigint, counts binary"
 _SCORES = "doc_id bigint, n_tokens bigint, n_backoffs bigint, log10_score double"
 
 
@@ -51,41 +50,17 @@ def _words_of(block: dict) -> Words:
 
 
 def _explode_ngrams(batches: Batches, order: int, shards: int) -> Batches:
-    """Cut each block's distinct n-grams, in ascending order of hash, into the hash ranges of the shards."""
     for block in each_row(batches):
-        if not block["n_tokens"]:
-            continue
-        *_, ngrams = _words_of(block).ngrams(order)
-        keys, counts = np.unique(ngrams, return_counts=True)
-        shard_of = (keys >> 32) * shards >> 32
-        parts = runs(shard_of)
-        yield pa.record_batch(
-            {
-                "shard": [int(shard_of[part.start]) for part in parts],
-                "block": [block["block"]] * len(parts),
-                "is_scored": [block["is_scored"]] * len(parts),
-                "keys": [pack(np.diff(keys[part], prepend=np.uint64(0))) for part in parts],
-                "counts": [pack(counts[part] * block["is_counted"]) for part in parts],
-            }
-        )
-
-
-def _join_count_table(ngrams: pa.Table) -> pa.Table:
-    """Sum one shard of the count table, and give each n-gram of a scored block its count from it."""
-    keys = [np.cumsum(unpack(packed.as_py(), np.uint64)) for packed in ngrams["keys"]]
-    counts = np.concatenate([unpack(packed.as_py()) for packed in ngrams["counts"]])
-    _, entries = np.unique(np.concatenate(keys), return_inverse=True)
-    count_table = np.bincount(entries, counts).astype(np.int64)
-    joined = np.split(count_table[entries], offsets([len(part) for part in keys])[1:-1])
-    answers = ngrams.select(["shard", "block"]).append_column("counts", pa.array(map(pack, joined), pa.binary()))
-    return answers.filter(ngrams["is_scored"])
+        if block["n_tokens"]:
+            *_, ngrams = _words_of(block).ngrams(order)
+            keys, counts = np.unique(ngrams, return_counts=True)
+            yield from cut_parcels(block["block"], keys, counts * block["is_counted"], shards).to_batches()
 
 
-def _corpus_counts(blocks: DataFrame, order: int, shards: int) -> DataFrame:
+def _corpus_counts(blocks: DataFrame, order: int, levels: int, fan_out: int) -> DataFrame:
     """Store the corpus counts of the blocks' n-grams of one order, so that only one order is ever in the shuffle."""
-    ngrams = blocks.mapInArrow(partial(_explode_ngrams, order=order, shards=shards), _NGRAMS)
-    counts = spread_by(ngrams, ["shard"]).groupBy("shard").applyInArrow(_join_count_table, _COUNTS)
-    return spill(counts).withColumn("order", F.lit(order))
+    ngrams = blocks.mapInArrow(partial(_explode_ngrams, order=order, shards=fan_out), PARCELS)
+    return spill(join_totals(ngrams, levels, fan_out)).toDF("shard", "block", "counts").withColumn("order", F.lit(order))
 
 
 def _counts_by_position(block: dict, order: int, ngrams: np.ndarray, owners: np.ndarray) -> np.ndarray:
@@ -125,6 +100,7 @@ def backoff_scores(
     order: int = 3,
     backoff: float = 0.4,
     block_bytes: int = 4 << 20,
+    max_fan_out: int = 4096,
 ) -> DataFrame:
     """Score every document under the n-gram counts of `corpus`, or else under those of all other documents.
 
@@ -135,7 +111,7 @@ def backoff_scores(
     Returns `doc_id`, `n_tokens`, `n_backoffs` (tokens whose longest n-gram was unseen), `log10_score` (the sum) and
     `perplexity`. A null or empty text has no tokens, a score of 0 and a null perplexity; a long one is scored
     whole. Each row is a document of its own, even if it is repeated or has a null id. Other columns are ignored.
-    `block_bytes` bounds a task's memory and has no effect on the result.
+    `block_bytes` bounds a task's memory and `max_fan_out` the shuffled rows per block; neither affects the result.
     """
     if order < 1 or not 0 < backoff <= 1:
         raise ValueError("The order must be at least 1, and the backoff factor above 0 and at most 1.")
@@ -152,8 +128,9 @@ def backoff_scores(
     counted = [F.sum(F.when(F.col("is_counted"), F.col(name))) for name in ("n_tokens", "n_texts")]
     all_tokens, n_tokens, n_texts = (total or 0 for total in blocks.agg(F.sum("n_tokens"), *counted).first())
     shards = max(shuffle_width(blocks), math.ceil(all_tokens / ROWS_PER_TASK.of(blocks)))
+    levels, fan_out = plan_levels(shards, max_fan_out)
 
-    counts = reduce(DataFrame.unionByName, [_corpus_counts(blocks, n, shards) for n in range(order, 0, -1)])
+    counts = reduce(DataFrame.unionByName, [_corpus_counts(blocks, n, levels, fan_out) for n in range(order, 0, -1)])
     parts = F.sort_array(F.collect_list(F.struct("order", "shard", "counts"))).alias("parts")
     joined = spread_by(blocks.where("is_scored"), ["block"]).join(
         counts.groupBy("block").agg(parts).hint("merge"), "block", "left"

@@ -68,6 +68,13 @@ def test_odd_rows_in_many_blocks_and_shards(any_scale, order):
     assert_rows(result, sequential_scores(rows, order=order))
 
 
+@pytest.mark.parametrize("max_fan_out", [2, 3])
+def test_counts_that_pass_through_relays_give_the_same_scores(spark, max_fan_out):
+    rows = small_corpus(2)
+    result = backoff_scores(documents_of(spark, rows), block_bytes=60, max_fan_out=max_fan_out)
+    assert_rows(result, sequential_scores(rows))
+
+
 @pytest.mark.parametrize("corpus", [small_corpus(1), []])
 def test_long_and_odd_texts_under_another_corpus(spark, corpus):
     rows = [*small_corpus(0), (30, " a ".join(prose(0, 20_000)))]
