@@ -18,9 +18,9 @@ from pyspark.sql import functions as F
 from millrace.llm.batches import Batches, each_row, pack, strings, text_blocks, unpack
 from millrace.llm.documents import id_and_text, only, without
 from millrace.llm.words import mix, split_words
-from millrace.operators.joins import lookup
+from millrace.operators.joins import broadcast_if_small
 from millrace.operators.ordering import running_sums
-from millrace.plans.lineage import materialize
+from millrace.plans.lineage import materialize, spill
 
 _REPEATED_PHRASE_WORDS = 4
 _UNIFORM_BITS = 52
@@ -86,7 +86,7 @@ def _fit_models(texts: DataFrame, buckets: int) -> tuple[np.ndarray, np.ndarray]
     partials = texts.mapInArrow(partial(_count_features, buckets=buckets), schema)
     counts = np.zeros(2 * buckets, np.int64)
     slices = np.array_split(counts, _SLICES)
-    for number, total in partials.groupBy("slice").applyInArrow(_add_counts, schema).collect():
+    for number, total in spill(partials.groupBy("slice").applyInArrow(_add_counts, schema)).collect():
         slices[number][:] = unpack(total)
     others, target = counts.reshape(-1, 2).T
     return target, others + target
@@ -122,7 +122,7 @@ def importance_weights(documents: DataFrame, target: Target, buckets: int = 1 <<
     are left out when it is weighed, so labelled and unlabelled documents are treated alike.
     """
     verdicts = target.labels.dropna(subset="doc_id").groupBy("doc_id").agg(F.bool_and("wanted").alias("wanted"))
-    texts = lookup(id_and_text(documents), verdicts, ["doc_id"])
+    texts = id_and_text(documents).join(broadcast_if_small(materialize(verdicts)), "doc_id", "left")
     models = documents.sparkSession.sparkContext.broadcast(_fit_models(texts, buckets))
     log_ratios = partial(_log_ratios, significance=target.significance, least_log_ratio=target.least_log_ratio)
     weigh = partial(_weigh, models=models, log_ratios=log_ratios)
@@ -140,7 +140,7 @@ def gumbel_top_k(weights: DataFrame, k: int | None = None, loss_cost: int = 4, s
     Without `k`, the labels choose it: it is the largest k with the least cost of errors, where an unwanted document
     in the sample costs 1 and a wanted one outside it `loss_cost`. If none is unwanted, everything is selected.
     """
-    keyed = materialize(weights.withColumn("sample_key", F.col("log_weight") + _gumbel_noise(F.col("doc_id"), seed)))
+    keyed = spill(weights.withColumn("sample_key", F.col("log_weight") + _gumbel_noise(F.col("doc_id"), seed)))
     gain = F.when(F.col("wanted"), loss_cost).when(~F.col("wanted"), -1).otherwise(0)
     ranked = materialize(running_sums(keyed, [], [F.desc("sample_key"), "doc_id"], draw_no=F.lit(1), gain=gain))
     if k is None:
