@@ -60,7 +60,8 @@ def _explode_ngrams(batches: Batches, order: int, shards: int) -> Batches:
 def _corpus_counts(blocks: DataFrame, order: int, levels: int, fan_out: int) -> DataFrame:
     """Store the corpus counts of the blocks' n-grams of one order, so that only one order is ever in the shuffle."""
     ngrams = blocks.mapInArrow(partial(_explode_ngrams, order=order, shards=fan_out), PARCELS)
-    return spill(join_totals(ngrams, levels, fan_out)).toDF("shard", "block", "counts").withColumn("order", F.lit(order))
+    totals = spill(join_totals(ngrams, levels, fan_out))
+    return totals.toDF("shard", "block", "counts").withColumn("order", F.lit(order))
 
 
 def _counts_by_position(block: dict, order: int, ngrams: np.ndarray, owners: np.ndarray) -> np.ndarray:

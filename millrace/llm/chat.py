@@ -153,11 +153,9 @@ def prefix_trees(
     Turns are ordered by `turn` with nulls last, then by role and text; repeated rows are repeated turns. A null role
     or text is empty, and rows with a null `conv_id` form one conversation. Other columns are ignored.
     """
-    turns = conversations.select(
-        F.col("conv_id").cast("bigint"),
-        F.col("turn").cast("bigint"),
-        *(F.coalesce(F.make_valid_utf8(F.col(name).cast("string")), F.lit("")).alias(name) for name in ("role", "text")),
-    )
+    texts = (F.coalesce(F.make_valid_utf8(F.col(name).cast("string")), F.lit("")) for name in ("role", "text"))
+    numbers = (F.col(name).cast("bigint") for name in ("conv_id", "turn"))
+    turns = conversations.select(*numbers, *texts).toDF("conv_id", "turn", "role", "text")
     in_order = (
         lookup(turns, _places(turns, tree_bytes), ["conv_id"])
         .repartition("root", "piece")

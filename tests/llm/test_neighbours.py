@@ -69,7 +69,8 @@ def test_probing_everything_is_exact_with_ties_and_a_very_common_vector(any_scal
 
 def test_odd_vectors_take_no_part_and_few_candidates_are_all_returned(spark):
     unusable = [None, [], [0.0, 0.0], [1.0, None], [float("nan"), 1.0], [float("-inf"), 1.0]]
-    rows = [*enumerate(unusable, 10), (None, [1.0, 1.0]), (1, [1.0, 2.0]), (1, [1.0, 2.0]), (2, [3.0]), (3, [0.0, -1.0])]
+    rows = [*enumerate(unusable, 10), (None, [1.0, 1.0])]
+    rows += [(1, [1.0, 2.0]), (1, [1.0, 2.0]), (2, [3.0]), (3, [0.0, -1.0])]
     embeddings = embeddings_of(spark, rows)
     expected = brute_force({1: [1.0, 2.0], 2: [3.0, 0.0], 3: [0.0, -1.0]}, [1, 2, 3], 20)
     assert_rows(search(build_index(embeddings), embeddings), expected)
