@@ -116,7 +116,7 @@ def compare_techniques(items: DataFrame, max_tries: int = 2) -> DataFrame:
     """Accuracy, precision, recall and F1 of every technique, by the `replies` of the labelled validation items."""
 
     def reading_of(attempt: int) -> Column:
-        entries = F.filter("replies", lambda entry: (entry.technique == F.col("technique")) & (entry.attempt == attempt))
+        entries = F.filter("replies", lambda each: (each.technique == F.col("technique")) & (each.attempt == attempt))
         replies = F.transform(F.slice(entries, 1, 1), lambda entry: json.parse_embedded(entry.reply))
         return F.get(F.transform(replies, _reading), 0)
 

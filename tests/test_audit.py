@@ -198,7 +198,7 @@ def test_actions_are_followed_from_the_first_plan_on(spark, tmp_path):
     tools = ["kafka_early", "kafka_retried", "spark_hung", "clickhouse_broken", "kafka_later", "other"]
     calls = [plan(10, "r", 7, *({"tool": tool} for tool in tools)), plan(20, "r", {}), plan(0, "idle")]
     calls += [call(9, "r", "early", {}, "OK"), call(10, "r", "hung", {}), call(10, "r", "hung", {})]
-    calls += [call(11 + n, "r", "retried", {}, status) for n, status in enumerate(["STARTED", "ERROR", "STARTED", "OK"])]
+    calls += [call(n, "r", "retried", {}, status) for n, status in enumerate(["STARTED", "ERROR", "STARTED", "OK"], 11)]
     errors = [(15, "a"), (16, None), (16, "c"), (16, "b")]
     calls += [call(seconds, "r", "broken", {}, "ERROR", error=error) for seconds, error in errors]
     traced = trace_plans(trail_of(spark, calls), str(tmp_path / "summaries"))
