@@ -17,7 +17,8 @@ def text_of(seed, words=60):
 @pytest.fixture(scope="module")
 def folder(spark, tmp_path_factory):
     path = tmp_path_factory.mktemp("corpus")
-    ratings = [(1, 1, 0), (2, 1, None), (3, 1, 0), (20, 0, 0), (5, None, None)]
+    # Selection stops at the best document rated poor. That is 21, so the unrated junk in 20 must rank below it.
+    ratings = [(1, 1, 0), (2, 1, None), (3, 1, 0), (21, 0, 0), (5, None, None)]
     frame(spark, ratings, "doc_id bigint, quality int, toxic int").write.parquet(str(path / "labels.parquet"))
     frame(spark, [(0, text_of(99, 20))], "item_id bigint, text string").write.parquet(str(path / "benchmark.parquet"))
     return str(path)
