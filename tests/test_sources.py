@@ -123,6 +123,12 @@ def test_a_reader_opens_few_folders_after_many_appends(spark, tmp_path):
     assert_rows(reopened.read("batch-191"), [(191,)])
 
 
+def test_a_table_of_an_older_release_is_refused(spark, tmp_path):
+    (tmp_path / "_table.json").write_text('{"schema": {}, "partition_by": null, "sort_by": []}')
+    with pytest.raises(ValueError, match="older release"):
+        Table(spark, str(tmp_path))
+
+
 def test_a_table_cannot_be_reopened_with_another_layout(spark, table):
     with pytest.raises(ValueError, match="another layout"):
         Table.create(spark, table.path, "day int, key string", partition_by="day")
