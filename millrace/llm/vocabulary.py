@@ -3,13 +3,17 @@
 import base64
 import heapq
 import os
+import sys
 from collections.abc import Callable, Sequence
-from functools import partial
+from functools import cache
+from itertools import batched
 from pathlib import Path
 
+import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import regex
+import tiktoken
 
 from millrace.llm.batches import offsets, runs
 
@@ -20,6 +24,9 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 
 MULTILINGUAL_RANKS = "byte_bpe_multi_50k.tiktoken"
 
+_ALPHANUMERIC = r"[\p{L}\p{N}]"
+_CHARACTERS_PER_PROBE = 1 << 12
+
 _IDS_PER_LOOKUP = 1 << 20
 
 
@@ -32,9 +39,33 @@ def read_ranks(name: str = MULTILINGUAL_RANKS, folder: str | None = None) -> Ran
     return ranks
 
 
+@cache
+def _recent_alphanumerics() -> frozenset[str]:
+    """The letters and numbers that `regex` knows and the Unicode tables of the installed tiktoken do not."""
+    everything = np.arange(sys.maxunicode + 1, dtype="<u4").tobytes().decode("utf-32-le", "ignore")
+    known = "".join(regex.findall(f"{_ALPHANUMERIC}+", everything))
+    # With no merges, the ids are the bytes of whatever the pattern matches.
+    single_bytes = {bytes([value]): value for value in range(256)}
+    probe = tiktoken.Encoding("alphanumerics", pat_str=_ALPHANUMERIC, mergeable_ranks=single_bytes, special_tokens={})
+    recent = set()
+    for some in map("".join, batched(known, _CHARACTERS_PER_PROBE)):
+        recent |= set(some) - set(bytes(probe.encode_ordinary(some)).decode())
+    return frozenset(recent)
+
+
+@cache
 def splitter(pattern: str = SPLIT_PATTERN) -> Callable[[str], list[str]]:
-    """A function from a text to its pre-tokens. Keeping the interpreter's lock between matches saves a quarter."""
-    return partial(regex.compile(pattern).findall, concurrent=False)
+    """A function from a text to its pre-tokens, as in tiktoken: letters too recent for that library are signs."""
+    compiled, recent = regex.compile(pattern), _recent_alphanumerics()
+    as_signs = dict.fromkeys(map(ord, recent), "\N{REPLACEMENT CHARACTER}")
+
+    def split(text: str) -> list[str]:
+        if text.isascii() or recent.isdisjoint(text):
+            # Keeping the interpreter's lock between matches saves a quarter of the time.
+            return compiled.findall(text, concurrent=False)
+        return [text[match.start() : match.end()] for match in compiled.finditer(text.translate(as_signs))]
+
+    return split
 
 
 def encode_word(word: bytes, ranks: Ranks) -> list[int]:

@@ -1,4 +1,6 @@
 import hashlib
+import sys
+import unicodedata
 
 import numpy as np
 import pytest
@@ -8,7 +10,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from millrace.llm import bpe, queries
-from millrace.llm.vocabulary import SPLIT_PATTERN, encode_word
+from millrace.llm.vocabulary import SPLIT_PATTERN, encode_word, splitter
 from tests.llm.support import documents_of, final_plan, prose
 from tests.support import assert_rows, dataset_rows, frame
 
@@ -37,6 +39,13 @@ def test_merges_match_the_tokenizer_library(ranks, library, text):
     assert ids == library.encode_ordinary(text)
 
 
+def test_recently_assigned_letters_split_as_in_the_tokenizer_library(ranks, library):
+    unassigned = "".join(sign for sign in map(chr, range(sys.maxunicode + 1)) if unicodedata.category(sign) == "Cn")
+    text = " ".join(f"{letter}'s 1{letter}." for letter in regex.findall(r"[\p{L}\p{N}]", unassigned))
+    ids = [token for word in splitter()(text) for token in encode_word(word.encode(), ranks)]
+    assert ids == library.encode_ordinary(text)
+
+
 def test_the_corpus_encodes_as_in_the_library_and_decodes_to_itself(spark, data_dir, library):
     def digests(text):
         ids = np.array(library.encode_ordinary(text), "<u4")
