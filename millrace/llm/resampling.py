@@ -25,8 +25,8 @@ from millrace.plans.lineage import materialize, spill
 _REPEATED_PHRASE_WORDS = 4
 _UNIFORM_BITS = 52
 
-# Ratios are comparable only at one length, so a text of over 256 words is weighed as an average stretch that long.
-_EXAMPLE_FEATURES = 2 * 256
+# Ratios are comparable only at one length, so a longer text is weighed as an average stretch of this many words.
+_EXAMPLE_WORDS = 256
 
 # The tasks' counts are added up in this many slices of the buckets.
 _SLICES = 64
@@ -38,15 +38,31 @@ class Target(NamedTuple):
     The model departs from that of the corpus only in buckets whose count is `significance` standard deviations off,
     and whose log ratio is at least `least_log_ratio` in size. Raise the latter where a few telling words set the
     target apart, since slight differences in all the others would drown them out.
+
+    With `stem_letters`, the character n-gram of that length which opens each word is counted too. The forms of a
+    rare word, each too scarce to be significant, then pool their evidence.
     """
 
     labels: DataFrame
     significance: float = 4.0
     least_log_ratio: float = 0.0
+    stem_letters: int | None = None
+
+
+class _Features(NamedTuple):
+    """The text and the bucket of every n-gram of a block, and the number of words in each text."""
+
+    owners: np.ndarray
+    buckets: np.ndarray
+    n_words: np.ndarray
+
+
+def _bucket_of(hashes: np.ndarray, buckets: int) -> np.ndarray:
+    return ((hashes >> 32) * (buckets - 1) >> 32).view(np.int64) + 1
 
 
-def _features(texts: pa.ChunkedArray, buckets: int) -> tuple[np.ndarray, np.ndarray]:
-    """The text and the bucket of every unigram and bigram, with case and symbols kept.
+def _features(texts: pa.ChunkedArray, buckets: int, stem_letters: int | None) -> _Features:
+    """Hash every unigram and bigram, with case and symbols kept, and every case-folded stem if those are asked for.
 
     A bag of n-grams cannot see a text repeat itself, so those that end a phrase which their text already holds
     are all put into bucket 0.
@@ -56,19 +72,25 @@ def _features(texts: pa.ChunkedArray, buckets: int) -> tuple[np.ndarray, np.ndar
     unigrams, bigrams, *_, phrases = words.ngrams(_REPEATED_PHRASE_WORDS)
     phrases = mix(phrases) + owners.view(np.uint64)
     order = np.argsort(phrases)
-    features = ((np.stack([unigrams, bigrams]) >> 32) * (buckets - 1) >> 32).view(np.int64) + 1
+    features = _bucket_of(np.stack([unigrams, bigrams]), buckets)
     features[:, order[1:][np.diff(phrases[order]) == 0]] = 0
-    return np.tile(owners, 2), features.ravel()
+    owners, features = np.tile(owners, 2), features.ravel()
+    if stem_letters:
+        stems = split_words(map(str.casefold, strings(texts)), stem_letters=stem_letters)
+        owners = np.concatenate([owners, stems.owners()])
+        # Mixing once more keeps a stem apart from the short word that is spelled like it.
+        features = np.concatenate([features, _bucket_of(mix(stems.hashes), buckets)])
+    return _Features(owners, features, words.lengths)
 
 
 def _is_target(block: pa.Table) -> np.ndarray:
     return block["wanted"].fill_null(False).to_numpy()
 
 
-def _count_features(batches: Batches, buckets: int) -> Batches:
+def _count_features(batches: Batches, buckets: int, stem_letters: int | None) -> Batches:
     counts = np.zeros(2 * buckets, np.int64)
     for block in text_blocks(batches):
-        owners, features = _features(block["text"], buckets)
+        owners, features, _ = _features(block["text"], buckets, stem_letters)
         np.add.at(counts, 2 * features + _is_target(block)[owners], 1)
     if counts.any():
         packed = [pack(part) for part in np.array_split(counts, _SLICES)]
@@ -80,10 +102,10 @@ def _add_counts(key: tuple[pa.Scalar, ...], batches: Batches) -> Batches:
     yield pa.record_batch({"slice": [key[0].as_py()], "counts": [pack(total)]})
 
 
-def _fit_models(texts: DataFrame, buckets: int) -> tuple[np.ndarray, np.ndarray]:
+def _fit_models(texts: DataFrame, buckets: int, stem_letters: int | None) -> tuple[np.ndarray, np.ndarray]:
     """The count of every bucket in the target, and in the whole corpus."""
     schema = "slice bigint, counts binary"
-    partials = texts.mapInArrow(partial(_count_features, buckets=buckets), schema)
+    partials = texts.mapInArrow(partial(_count_features, buckets=buckets, stem_letters=stem_letters), schema)
     counts = np.zeros(2 * buckets, np.int64)
     slices = np.array_split(counts, _SLICES)
     for number, total in spill(partials.groupBy("slice").applyInArrow(_add_counts, schema)).collect():
@@ -99,11 +121,16 @@ def _log_ratios(found: np.ndarray, expected: np.ndarray, significance: float, le
     return np.where((deviances >= significance**2) & (np.abs(logs) >= least_log_ratio), logs, 0)
 
 
-def _weigh(batches: Batches, models: Broadcast, log_ratios: Callable[[np.ndarray, np.ndarray], np.ndarray]) -> Batches:
+def _weigh(
+    batches: Batches,
+    models: Broadcast,
+    log_ratios: Callable[[np.ndarray, np.ndarray], np.ndarray],
+    stem_letters: int | None,
+) -> Batches:
     target, raw = models.value
     buckets, target_total, raw_total = len(raw), target.sum(), raw.sum()
     for block in text_blocks(batches):
-        owners, features = _features(block["text"], buckets)
+        owners, features, n_words = _features(block["text"], buckets, stem_letters)
         is_target, sizes = _is_target(block), np.bincount(owners, minlength=block.num_rows)
         target_share = (target_total - sizes * is_target) / np.maximum(raw_total - sizes, 1)
         pairs, own = np.unique(features * block.num_rows + owners, return_counts=True)
@@ -111,7 +138,7 @@ def _weigh(batches: Batches, models: Broadcast, log_ratios: Callable[[np.ndarray
         found = target[features] - own * is_target[owners]
         expected = (raw[features] - own) * target_share[owners]
         log_weights = np.bincount(owners, own * log_ratios(found, expected), block.num_rows)
-        log_weights = log_weights / np.maximum(sizes / _EXAMPLE_FEATURES, 1)
+        log_weights = log_weights / np.maximum(n_words / _EXAMPLE_WORDS, 1)
         yield from block.drop_columns("text").append_column("log_weight", pa.array(log_weights)).to_batches()
 
 
@@ -123,9 +150,9 @@ def importance_weights(documents: DataFrame, target: Target, buckets: int = 1 <<
     """
     verdicts = target.labels.dropna(subset="doc_id").groupBy("doc_id").agg(F.bool_and("wanted").alias("wanted"))
     texts = id_and_text(documents).join(broadcast_if_small(materialize(verdicts)), "doc_id", "left")
-    models = documents.sparkSession.sparkContext.broadcast(_fit_models(texts, buckets))
+    models = documents.sparkSession.sparkContext.broadcast(_fit_models(texts, buckets, target.stem_letters))
     log_ratios = partial(_log_ratios, significance=target.significance, least_log_ratio=target.least_log_ratio)
-    weigh = partial(_weigh, models=models, log_ratios=log_ratios)
+    weigh = partial(_weigh, models=models, log_ratios=log_ratios, stem_letters=target.stem_letters)
     return texts.mapInArrow(weigh, "doc_id bigint, wanted boolean, log_weight double")
 
 
@@ -182,5 +209,6 @@ def resample_in_turn(documents: DataFrame, targets: Mapping[str, Target], seed:
 def select_by_quality(documents: DataFrame, ratings: DataFrame) -> DataFrame:
     """Draw well-written documents and from those harmless ones, given 0/1 ratings `quality` and `toxic` of some."""
     well_written = Target(ratings.select("doc_id", (F.col("quality") == 1).alias("wanted")))
-    harmless = Target(ratings.select("doc_id", (F.col("toxic") == 0).alias("wanted")), least_log_ratio=1.0)
+    not_toxic = ratings.select("doc_id", (F.col("toxic") == 0).alias("wanted"))
+    harmless = Target(not_toxic, least_log_ratio=1.0, stem_letters=5)
     return resample_in_turn(documents, {"quality": well_written, "toxicity": harmless})

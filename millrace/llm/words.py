@@ -59,7 +59,7 @@ def _kind(character: str, symbols: bool) -> int:
     return _SYMBOL if symbols and not character.isspace() else _GAP
 
 
-def _hash_words(text: str, symbols: bool) -> tuple[np.ndarray, np.ndarray]:
+def _hash_words(text: str, symbols: bool, stem_letters: int | None) -> tuple[np.ndarray, np.ndarray]:
     """The start and the polynomial hash of each word of a text that ends in white space."""
     points = np.frombuffer(text.encode("utf-32-le"), "<u4").astype(np.int64)
     present = np.flatnonzero(np.bincount(points))
@@ -70,6 +70,8 @@ def _hash_words(text: str, symbols: bool) -> tuple[np.ndarray, np.ndarray]:
     edges = np.flatnonzero((kinds != np.roll(kinds, 1)) | (kinds == _IDEOGRAPH))
     opening = np.flatnonzero(kinds[edges])
     starts, stops = edges[opening], edges[opening + 1]
+    if stem_letters:
+        stops = np.minimum(stops, starts + stem_letters)
 
     powers = np.cumprod(np.full(len(points), _GOLDEN, np.uint64))
     sums = np.zeros(len(points) + 1, np.uint64)
@@ -78,16 +80,17 @@ def _hash_words(text: str, symbols: bool) -> tuple[np.ndarray, np.ndarray]:
     return starts, mix((sums[stops] - sums[starts]) * to_origin)
 
 
-def split_words(texts: Iterable[str], symbols: bool = False) -> Words:
+def split_words(texts: Iterable[str], symbols: bool = False, stem_letters: int | None = None) -> Words:
     """Split texts into runs of letters, marks and digits. An East Asian character is a word by itself.
 
-    With `symbols`, runs of anything else but white space are words too.
+    With `symbols`, runs of anything else but white space are words too. With `stem_letters`, words that agree in
+    that many leading characters get the same hash.
     """
     texts = list(texts)
     joined, start, found = "\n".join(texts) + "\n", 0, []
     while start < len(joined):
         stop = _SPACE.search(joined, min(start + CACHED_TEXT_BYTES // 4, len(joined) - 1)).end()
-        starts, hashes = _hash_words(joined[start:stop], symbols)
+        starts, hashes = _hash_words(joined[start:stop], symbols, stem_letters)
         found.append((starts + start, hashes))
         start = stop
     starts, hashes = map(np.concatenate, zip(*found, strict=True))

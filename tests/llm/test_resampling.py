@@ -22,7 +22,7 @@ def test_held_out_documents_are_kept_if_clean_and_rejected_if_poor_or_toxic(spar
     kept = dict(rows_of(judged.groupBy(kind).agg(F.avg(F.col("selected").cast("int")))))
     assert kept["clean"] >= 0.99
     assert kept["poor"] <= 0.05
-    assert kept["toxic"] <= 0.3
+    assert kept["toxic"] <= 0.15
 
 
 def test_every_document_gets_one_verdict_whatever_the_partitioning(spark, data_dir):
@@ -39,6 +39,20 @@ def test_a_weight_is_the_ratio_of_the_other_documents_counts(spark):
     assert_rows(weights, [(1, True, 0.0), (2, None, like), (3, False, unlike), (4, None, unlike)])
 
 
+def test_stems_pool_the_evidence_of_forms_that_each_occur_once(spark):
+    # Made-up texts. Every unwanted one holds a form of its own of one invented insult.
+    endings = prose(1, 200)
+    rows = [(n, f"what a {'Grumbl' if n < 100 else 'splend'}{ending} day") for n, ending in enumerate(endings)]
+    documents, labels = documents_of(spark, rows), [(n, n >= 100) for n in range(0, 200, 2)]
+
+    def unwanted_weights(**options):
+        weights = importance_weights(documents, target_of(spark, labels, least_log_ratio=1.0, **options))
+        return [weight for doc_id, _, weight in rows_of(weights) if doc_id < 100]
+
+    assert set(unwanted_weights()) == {0.0}
+    assert max(unwanted_weights(stem_letters=5)) < -3
+
+
 def test_exactly_k_rows_are_drawn_in_proportion_to_their_weights(any_scale):
     weights = any_scale.range(100_000).selectExpr("id doc_id", "true wanted", "ln(1 + 2 * (id % 2)) log_weight")
     drawn = rows_of(gumbel_top_k(weights, 2_000).where("selected"))
@@ -46,12 +60,13 @@ def test_exactly_k_rows_are_drawn_in_proportion_to_their_weights(any_scale):
     assert sum(row[0] % 2 for row in drawn) / 2_000 == pytest.approx(0.75, abs=0.03)
 
 
-def test_odd_rows_and_labels(any_scale):
+@pytest.mark.parametrize("stem_letters", [None, 5])
+def test_odd_rows_and_labels(any_scale, stem_letters):
     rows = [(doc_id, f"the plain words of text {doc_id}") for doc_id in range(100)]
     rows += [(doc_id, "buy now " * 200) for doc_id in range(100, 120)]
     rows += [(200, None), (201, ""), (202, " ".join(prose(0, 80_000))), (203, "the"), (203, "the"), (None, "the")]
     labels = [*((doc_id, True) for doc_id in range(50)), (100, False), (100, True), (50, None), (None, False)]
-    sample = resample(documents_of(any_scale, rows), target_of(any_scale, labels), k=106)
+    sample = resample(documents_of(any_scale, rows), target_of(any_scale, labels, stem_letters=stem_letters), k=106)
     assert_rows(sample.select("doc_id", "selected"), [(doc_id, doc_id not in range(100, 120)) for doc_id, _ in rows])
     assert_rows(sample.where("doc_id in (200, 201)").select("log_weight"), [(0.0,), (0.0,)])
 
