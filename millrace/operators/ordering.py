@@ -57,7 +57,10 @@ def _scan(
     for name, value in values.items():
         added[name] = combine(F.col(f"_before_{name}"), aggregate(value).over(up_to_row))
         added[f"{name}_overall"] = F.coalesce(f"_all_{name}", aggregate(value).over(whole_slice))
-    corrected = sliced.join(F.broadcast(corrections), ["_group", "_slice"], "left")
+    # Spark cannot tell that a slice is a partition. Left to hash them, it would scatter the rows once more and put
+    # several slices of a large group into one task. This way every task hands its rows to exactly one other.
+    in_place = sliced.repartitionById(max(sliced.rdd.getNumPartitions(), 1), "_slice")
+    corrected = in_place.join(F.broadcast(corrections), ["_group", "_slice"], "left")
     return corrected.select(*frame.columns, *(column.alias(name) for name, column in added.items()))
 
 

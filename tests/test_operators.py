@@ -46,6 +46,14 @@ def test_running_aggregates_cross_slices(any_scale):
     assert_rows(running_minimum(summed, ["key"], ["id"], "least", F.col("value")), expected)
 
 
+def test_every_slice_of_a_large_group_keeps_a_task_of_its_own(spark):
+    with temporary_settings(spark, LARGE_DATA_SETTINGS):
+        summed = running_sums(spark.range(8_000), [], ["id"], position=F.lit(1))
+        tasks = by_key(rows_of(summed.select(F.spark_partition_id(), "position")))
+    assert len(tasks) == 8
+    assert [position for task in sorted(tasks) for _, position in sorted(tasks[task])] == list(range(1, 8_001))
+
+
 def test_total_numbering_puts_nan_last_of_numbers(any_scale):
     values = [*range(40), float("inf"), float("nan"), None]
     rows = frame(any_scale, [(value if value is None else float(value),) for value in values], "value double")
