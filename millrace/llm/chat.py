@@ -7,7 +7,7 @@ sees every conversation exactly as if it stood alone.
 
 import re
 from collections.abc import Callable, Iterator
-from functools import lru_cache, partial
+from functools import partial
 from itertools import batched, chain, groupby
 from operator import itemgetter
 from urllib.parse import quote, unquote
@@ -21,7 +21,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from millrace.llm.batches import Batches, runs
-from millrace.llm.vocabulary import Ranks, encode_word, splitter, token_table
+from millrace.llm.vocabulary import Ranks, text_encoder, token_table
 from millrace.operators.joins import lookup
 from millrace.operators.ordering import running_sums
 
@@ -39,7 +39,6 @@ _TRANSCRIPTS = "conv_id bigint, turns array<struct<role: string, text: string>>,
 
 _WRITTEN_TURN = re.compile(f"{re.escape(TURN_START)}(.*?)\n(.*?){re.escape(TURN_END)}\n", re.DOTALL)
 
-_REMEMBERED_WORDS = 1 << 17
 _ROWS_PER_BATCH = 16
 
 
@@ -88,11 +87,7 @@ class _Tree:
 
 
 def _turn_encoder(ranks: Ranks, trained_role: str) -> Callable[[Turn], tuple[list[int], list[bool]]]:
-    pre_tokens, start_id = splitter(), max(ranks.values()) + 1
-    word_ids = lru_cache(_REMEMBERED_WORDS)(lambda word: encode_word(word.encode(), ranks))
-
-    def encode(text: str) -> list[int]:
-        return list(chain.from_iterable(map(word_ids, pre_tokens(text))))
+    encode, start_id = text_encoder(ranks), max(ranks.values()) + 1
 
     def encode_turn(turn: Turn) -> tuple[list[int], list[bool]]:
         role, text = turn

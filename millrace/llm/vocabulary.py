@@ -6,7 +6,7 @@ import os
 import sys
 from collections.abc import Callable, Sequence
 from functools import cache
-from itertools import batched
+from itertools import batched, chain
 from pathlib import Path
 
 import numpy as np
@@ -27,6 +27,9 @@ MULTILINGUAL_RANKS = "byte_bpe_multi_50k.tiktoken"
 _ALPHANUMERIC = r"[\p{L}\p{N}]"
 _CHARACTERS_PER_PROBE = 1 << 12
 
+# tiktoken may take n² steps for a word of n bytes, and a very long run of white space overflows its matcher's stack.
+_LONGEST_COMPILED_TEXT = 1 << 14
+
 _IDS_PER_LOOKUP = 1 << 20
 
 
@@ -90,6 +93,19 @@ def encode_word(word: bytes, ranks: Ranks) -> list[int]:
     return [ranks[word[start : stops[start]]] for start in range(size) if stops[start]]
 
 
+def text_encoder(ranks: Ranks, pattern: str = SPLIT_PATTERN) -> Callable[[str], list[int]]:
+    """A function from a text to its ids. tiktoken encodes short texts and `encode_word` long ones, to the same ids."""
+    compiled = tiktoken.Encoding("ranks", pat_str=pattern, mergeable_ranks=ranks, special_tokens={})
+
+    def encode(text: str) -> list[int]:
+        if len(text) <= _LONGEST_COMPILED_TEXT:
+            return compiled.encode_ordinary(text)
+        word_ids = cache(lambda word: encode_word(word.encode(), ranks))
+        return list(chain.from_iterable(map(word_ids, splitter(pattern)(text))))
+
+    return encode
+
+
 def token_table(ranks: Ranks, specials: Sequence[str] = ()) -> pa.Array:
     """The bytes of every id, null for unused ones. `specials` take the ids after the last rank."""
     tokens = {rank: token for token, rank in ranks.items()}

@@ -10,7 +10,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from millrace.llm import bpe, queries
-from millrace.llm.vocabulary import SPLIT_PATTERN, encode_word, splitter
+from millrace.llm.vocabulary import SPLIT_PATTERN, encode_word, splitter, text_encoder
 from tests.llm.support import documents_of, final_plan, prose
 from tests.support import assert_rows, dataset_rows, frame
 
@@ -46,6 +46,11 @@ def test_recently_assigned_letters_split_as_in_the_tokenizer_library(ranks, libr
     assert ids == library.encode_ordinary(text)
 
 
+def test_single_texts_of_any_length_encode_as_in_the_tokenizer_library(ranks, library):
+    texts = [text or "" for _, text in ODD_ROWS]
+    assert list(map(text_encoder(ranks), texts)) == list(map(library.encode_ordinary, texts))
+
+
 def test_the_corpus_encodes_as_in_the_library_and_decodes_to_itself(spark, data_dir, library):
     def digests(text):
         ids = np.array(library.encode_ordinary(text), "<u4")
