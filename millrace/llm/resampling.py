@@ -11,6 +11,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -31,6 +32,12 @@ _EXAMPLE_WORDS = 256
 # The tasks' counts are added up in this many slices of the buckets.
 _SLICES = 64
 
+# Every bucket is counted apart for three kinds of documents.
+_KINDS = _UNLABELLED, _WANTED, _UNWANTED = range(3)
+
+# By how many standard deviations a corroborated count may exceed the one that the labelled documents suggest.
+_SAMPLING_DEVIATIONS = 2
+
 
 class Target(NamedTuple):
     """The documents that `labels` (`doc_id`, `wanted`) marks true, and how their model is smoothed.
@@ -41,12 +48,17 @@ class Target(NamedTuple):
 
     With `stem_letters`, the character n-gram of that length which opens each word is counted too. The forms of a
     rare word, each too scarce to be significant, then pool their evidence.
+
+    Set `corroborate` where the labels are a sample of the corpus, with unwanted documents among them. A bucket's corpus
+    count is then believed only as far as that sample bears it out. Otherwise a text with many copies, none of them
+    labelled, looks unlike the target merely because nobody has rated it.
     """
 
     labels: DataFrame
     significance: float = 4.0
     least_log_ratio: float = 0.0
     stem_letters: int | None = None
+    corroborate: bool = False
 
 
 class _Features(NamedTuple):
@@ -83,15 +95,15 @@ def _features(texts: pa.ChunkedArray, buckets: int, stem_letters: int | None) ->
     return _Features(owners, features, words.lengths)
 
 
-def _is_target(block: pa.Table) -> np.ndarray:
-    return block["wanted"].fill_null(False).to_numpy()
+def _kinds(block: pa.Table) -> np.ndarray:
+    return pc.if_else(block["wanted"], _WANTED, _UNWANTED).fill_null(_UNLABELLED).to_numpy()
 
 
 def _count_features(batches: Batches, buckets: int, stem_letters: int | None) -> Batches:
-    counts = np.zeros(2 * buckets, np.int64)
+    counts = np.zeros(len(_KINDS) * buckets, np.int64)
     for block in text_blocks(batches):
         owners, features, _ = _features(block["text"], buckets, stem_letters)
-        np.add.at(counts, 2 * features + _is_target(block)[owners], 1)
+        np.add.at(counts, len(_KINDS) * features + _kinds(block)[owners], 1)
     if counts.any():
         packed = [pack(part) for part in np.array_split(counts, _SLICES)]
         yield pa.record_batch({"slice": np.arange(_SLICES), "counts": packed})
@@ -102,16 +114,15 @@ def _add_counts(key: tuple[pa.Scalar, ...], batches: Batches) -> Batches:
     yield pa.record_batch({"slice": [key[0].as_py()], "counts": [pack(total)]})
 
 
-def _fit_models(texts: DataFrame, buckets: int, stem_letters: int | None) -> tuple[np.ndarray, np.ndarray]:
-    """The count of every bucket in the target, and in the whole corpus."""
+def _fit_models(texts: DataFrame, buckets: int, stem_letters: int | None) -> np.ndarray:
+    """One row per bucket, with its count in each kind of document."""
     schema = "slice bigint, counts binary"
     partials = texts.mapInArrow(partial(_count_features, buckets=buckets, stem_letters=stem_letters), schema)
-    counts = np.zeros(2 * buckets, np.int64)
+    counts = np.zeros(len(_KINDS) * buckets, np.int64)
     slices = np.array_split(counts, _SLICES)
     for number, total in spill(partials.groupBy("slice").applyInArrow(_add_counts, schema)).collect():
         slices[number][:] = unpack(total)
-    others, target = counts.reshape(-1, 2).T
-    return target, others + target
+    return counts.reshape(buckets, len(_KINDS))
 
 
 def _log_ratios(found: np.ndarray, expected: np.ndarray, significance: float, least_log_ratio: float) -> np.ndarray:
@@ -126,17 +137,24 @@ def _weigh(
     models: Broadcast,
     log_ratios: Callable[[np.ndarray, np.ndarray], np.ndarray],
     stem_letters: int | None,
+    corroborate: bool,
 ) -> Batches:
-    target, raw = models.value
-    buckets, target_total, raw_total = len(raw), target.sum(), raw.sum()
+    counts = models.value
+    buckets, totals = len(counts), np.array([counts[:, kind].sum() for kind in _KINDS])
     for block in text_blocks(batches):
         owners, features, n_words = _features(block["text"], buckets, stem_letters)
-        is_target, sizes = _is_target(block), np.bincount(owners, minlength=block.num_rows)
-        target_share = (target_total - sizes * is_target) / np.maximum(raw_total - sizes, 1)
+        is_target, sizes = _kinds(block) == _WANTED, np.bincount(owners, minlength=block.num_rows)
+        target_total = totals[_WANTED] - sizes * is_target
+        share_of_corpus = target_total / np.maximum(totals.sum() - sizes, 1)
+        share_of_labelled = target_total / np.maximum(target_total + totals[_UNWANTED], 1)
         pairs, own = np.unique(features * block.num_rows + owners, return_counts=True)
         features, owners = np.divmod(pairs, block.num_rows)
-        found = target[features] - own * is_target[owners]
-        expected = (raw[features] - own) * target_share[owners]
+        unlabelled, wanted, unwanted = counts.take(features, axis=0).T
+        found = wanted - own * is_target[owners]
+        expected = (unlabelled + wanted + unwanted - own) * share_of_corpus[owners]
+        if corroborate:
+            suggested = (found + unwanted) * share_of_labelled[owners]
+            expected = np.minimum(expected, suggested + _SAMPLING_DEVIATIONS * np.sqrt(suggested + 1))
         log_weights = np.bincount(owners, own * log_ratios(found, expected), block.num_rows)
         log_weights = log_weights / np.maximum(n_words / _EXAMPLE_WORDS, 1)
         yield from block.drop_columns("text").append_column("log_weight", pa.array(log_weights)).to_batches()
@@ -152,7 +170,9 @@ def importance_weights(documents: DataFrame, target: Target, buckets: int = 1 <<
     texts = id_and_text(documents).join(broadcast_if_small(materialize(verdicts)), "doc_id", "left")
     models = documents.sparkSession.sparkContext.broadcast(_fit_models(texts, buckets, target.stem_letters))
     log_ratios = partial(_log_ratios, significance=target.significance, least_log_ratio=target.least_log_ratio)
-    weigh = partial(_weigh, models=models, log_ratios=log_ratios, stem_letters=target.stem_letters)
+    weigh = partial(
+        _weigh, models=models, log_ratios=log_ratios, stem_letters=target.stem_letters, corroborate=target.corroborate
+    )
     return texts.mapInArrow(weigh, "doc_id bigint, wanted boolean, log_weight double")
 
 
@@ -208,7 +228,7 @@ def resample_in_turn(documents: DataFrame, targets: Mapping[str, Target], seed:
 
 def select_by_quality(documents: DataFrame, ratings: DataFrame) -> DataFrame:
     """Draw well-written documents and from those harmless ones, given 0/1 ratings `quality` and `toxic` of some."""
-    well_written = Target(ratings.select("doc_id", (F.col("quality") == 1).alias("wanted")))
+    well_written = Target(ratings.select("doc_id", (F.col("quality") == 1).alias("wanted")), corroborate=True)
     not_toxic = ratings.select("doc_id", (F.col("toxic") == 0).alias("wanted"))
-    harmless = Target(not_toxic, least_log_ratio=1.0, stem_letters=5)
+    harmless = Target(not_toxic, least_log_ratio=1.0, stem_letters=5, corroborate=True)
     return resample_in_turn(documents, {"quality": well_written, "toxicity": harmless})

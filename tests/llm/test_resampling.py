@@ -79,3 +79,18 @@ def test_without_unwanted_examples_everything_is_selected(spark, labels):
 
 def test_no_documents_give_no_rows(spark):
     assert_rows(resample(documents_of(spark, []), target_of(spark, [(1, True)])), [])
+
+
+def test_clean_texts_stay_however_many_unlabelled_copies_they_have(spark, data_dir):
+    texts = {row["doc_id"]: row["text"] for row in dataset_rows(data_dir, "documents")}
+    rated = [row for row in dataset_rows(data_dir, "labels") if 800 < len(texts[row["doc_id"]]) < 3_000]
+    clean = [texts[row["doc_id"]] for row in rated if row["quality"] and not row["toxic"]]
+    poor = next(texts[row["doc_id"]] for row in rated if not row["quality"])
+    copies = [clean[0]] * 200 + [clean[1]] * 20 + [f"{clean[2]} {word}" for word in prose(0, 50)]
+    added = dict(enumerate(copies + [poor] * 50, max(texts) + 1))
+
+    judged = select_by_quality(documents_of(spark, (texts | added).items()), read_dataset(spark, data_dir, "labels"))
+    assert_rows(
+        judged.where(F.col("doc_id") > max(texts)).select("doc_id", "selected"),
+        [(doc_id, text != poor) for doc_id, text in added.items()],
+    )
