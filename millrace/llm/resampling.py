@@ -52,6 +52,8 @@ class Target(NamedTuple):
     Set `corroborate` where the labels are a sample of the corpus, with unwanted documents among them. A bucket's corpus
     count is then believed only as far as that sample bears it out. Otherwise a text with many copies, none of them
     labelled, looks unlike the target merely because nobody has rated it.
+
+    Log weights are divided by `temperature` for the draw. Below 1, noise saves fewer documents with a slight fault.
     """
 
     labels: DataFrame
@@ -59,6 +61,7 @@ class Target(NamedTuple):
     least_log_ratio: float = 0.0
     stem_letters: int | None = None
     corroborate: bool = False
+    temperature: float = 1.0
 
 
 class _Features(NamedTuple):
@@ -181,13 +184,18 @@ def _gumbel_noise(key: Column, seed: int) -> Column:
     return -F.log(-F.log(uniform))
 
 
-def gumbel_top_k(weights: DataFrame, k: int | None = None, loss_cost: int = 4, seed: int = 0) -> DataFrame:
-    """Mark as `selected` the `k` rows of `importance_weights` with the largest log weight plus noise.
+def gumbel_top_k(
+    weights: DataFrame, k: int | None = None, loss_cost: int = 4, seed: int = 0, temperature: float = 1.0
+) -> DataFrame:
+    """Mark as `selected` the `k` rows of `importance_weights` with the largest log weight / `temperature` + noise.
 
     Without `k`, the labels choose it: it is the largest k with the least cost of errors, where an unwanted document
     in the sample costs 1 and a wanted one outside it `loss_cost`. If none is unwanted, everything is selected.
     """
-    keyed = spill(weights.withColumn("sample_key", F.col("log_weight") + _gumbel_noise(F.col("doc_id"), seed)))
+    if temperature <= 0:
+        raise ValueError("The temperature must be above 0.")
+    sample_key = F.col("log_weight") / temperature + _gumbel_noise(F.col("doc_id"), seed)
+    keyed = spill(weights.withColumn("sample_key", sample_key))
     gain = F.when(F.col("wanted"), loss_cost).when(~F.col("wanted"), -1).otherwise(0)
     ranked = materialize(running_sums(keyed, [], [F.desc("sample_key"), "doc_id"], draw_no=F.lit(1), gain=gain))
     if k is None:
@@ -203,7 +211,7 @@ def resample(documents: DataFrame, target: Target, k: int | None = None, seed: i
     seed alone, and ties go to the smaller id, a null one first. Repeated rows are counted and drawn separately. A
     null label says nothing, and of contradicting labels false wins. Other columns are ignored.
     """
-    return gumbel_top_k(importance_weights(documents, target), k, seed=seed)
+    return gumbel_top_k(importance_weights(documents, target), k, seed=seed, temperature=target.temperature)
 
 
 def resample_in_turn(documents: DataFrame, targets: Mapping[str, Target], seed: int = 0) -> DataFrame:
@@ -230,5 +238,5 @@ def select_by_quality(documents: DataFrame, ratings: DataFrame) -> DataFrame:
     """Draw well-written documents and from those harmless ones, given 0/1 ratings `quality` and `toxic` of some."""
     well_written = Target(ratings.select("doc_id", (F.col("quality") == 1).alias("wanted")), corroborate=True)
     not_toxic = ratings.select("doc_id", (F.col("toxic") == 0).alias("wanted"))
-    harmless = Target(not_toxic, least_log_ratio=1.0, stem_letters=5, corroborate=True)
+    harmless = Target(not_toxic, least_log_ratio=1.0, stem_letters=5, corroborate=True, temperature=0.25)
     return resample_in_turn(documents, {"quality": well_written, "toxicity": harmless})

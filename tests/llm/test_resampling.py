@@ -60,6 +60,14 @@ def test_exactly_k_rows_are_drawn_in_proportion_to_their_weights(any_scale):
     assert sum(row[0] % 2 for row in drawn) / 2_000 == pytest.approx(0.75, abs=0.03)
 
 
+def test_halving_the_temperature_squares_the_weights(spark):
+    weights = spark.range(100_000).selectExpr("id doc_id", "true wanted", "ln(1 + 2 * (id % 2)) log_weight")
+    drawn = rows_of(gumbel_top_k(weights, 2_000, temperature=0.5).where("selected"))
+    assert sum(row[0] % 2 for row in drawn) / 2_000 == pytest.approx(0.9, abs=0.03)
+    with pytest.raises(ValueError, match="temperature"):
+        gumbel_top_k(weights, temperature=0)
+
+
 @pytest.mark.parametrize("stem_letters", [None, 5])
 def test_odd_rows_and_labels(any_scale, stem_letters):
     rows = [(doc_id, f"the plain words of text {doc_id}") for doc_id in range(100)]
