@@ -8,7 +8,7 @@ import argparse
 import inspect
 import types
 import typing
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -58,6 +58,7 @@ def _pair(text: str) -> tuple[str, str]:
     return name, value
 
 
+_FRAMES = (DataFrame, DataFrame | None)
 _FRAME_HELP = f"Parquet folder, table, or FORMAT:PATH with one of {', '.join(FILE_FORMATS)}"
 _CONNECTORS = {
     LogSource: (open_log, "kafka:SERVERS, replay:PATH of an archived log, or a folder that log files arrive in"),
@@ -72,7 +73,7 @@ def _option(parameter: inspect.Parameter) -> dict | None:
     """How argparse should read a parameter; None for one that only Python callers can set."""
     kind, default = parameter.annotation, parameter.default
     presence = {"required": True} if default is parameter.empty else {"default": default, "help": f"default: {default}"}
-    if kind is DataFrame:
+    if kind in _FRAMES:
         return {**presence, "help": _FRAME_HELP}
     if kind in _CONNECTORS:
         return {**presence, "help": _CONNECTORS[kind][1]}
@@ -89,13 +90,14 @@ def _option(parameter: inspect.Parameter) -> dict | None:
     return None
 
 
-def build_parser() -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser(prog="millrace", description="Run one of the library's Spark jobs.")
+def build_parser(jobs: Mapping[str, Callable] = JOBS, program: str = "millrace") -> argparse.ArgumentParser:
+    parser = argparse.ArgumentParser(prog=program, description="Run one of the library's Spark jobs.")
     commands = parser.add_subparsers(dest="job", required=True, metavar="JOB")
-    for name, job in JOBS.items():
+    for name, job in jobs.items():
         description = inspect.getdoc(job)
         summary = description.splitlines()[0].replace("%", "%%")
         command = commands.add_parser(name, help=summary, description=description)
+        command.set_defaults(job_function=job)
         signature = inspect.signature(job)
         for parameter in signature.parameters.values():
             if parameter.kind is parameter.VAR_KEYWORD:
@@ -113,12 +115,12 @@ def build_parser() -> argparse.ArgumentParser:
 def job_arguments(spark: SparkSession, options: argparse.Namespace) -> dict:
     """The arguments for the chosen job's function, with its inputs and connectors opened."""
     given, arguments = vars(options), {}
-    for name, parameter in inspect.signature(JOBS[options.job]).parameters.items():
+    for name, parameter in inspect.signature(options.job_function).parameters.items():
         if parameter.annotation is SparkSession:
             arguments[name] = spark
         elif parameter.kind is parameter.VAR_KEYWORD:
             arguments |= {key: open_frame(spark, path) for key, path in given[name]}
-        elif parameter.annotation is DataFrame:
+        elif parameter.annotation in _FRAMES and given[name] is not None:
             arguments[name] = open_frame(spark, given[name])
         elif parameter.annotation in _CONNECTORS:
             arguments[name] = _CONNECTORS[parameter.annotation][0](spark, given[name], dict(given[f"{name}_options"]))
@@ -128,7 +130,7 @@ def job_arguments(spark: SparkSession, options: argparse.Namespace) -> dict:
 
 
 def run(spark: SparkSession, options: argparse.Namespace) -> None:
-    match JOBS[options.job](**job_arguments(spark, options)):
+    match options.job_function(**job_arguments(spark, options)):
         case StreamingQuery() as stream:
             stream.awaitTermination()
         case DataFrame() as result if options.result:
@@ -137,6 +139,6 @@ def run(spark: SparkSession, options: argparse.Namespace) -> None:
             result.show()
 
 
-def main(argv: Sequence[str] | None = None) -> None:
-    options = build_parser().parse_args(argv)
-    run(build_session(f"millrace {options.job}"), options)
+def main(argv: Sequence[str] | None = None, jobs: Mapping[str, Callable] = JOBS, program: str = "millrace") -> None:
+    options = build_parser(jobs, program).parse_args(argv)
+    run(build_session(f"{program} {options.job}"), options)
