@@ -1,18 +1,15 @@
 """Finding benchmark items inside documents.
 
-A window slides over every document word by word, and prefix sums give the SimHash of the words at each position.
-Multi-index hashing (Norouzi et al., 2012) finds every item fingerprint within a radius of it: the 64 bits are cut
-into four blocks, one of which differs in at most a quarter of the radius, and the index lists each item under all
-block values that close. Candidates are then verified by their exact shingles.
-
-Item lengths are rounded down to a ladder of window sizes, so that a few sizes serve all items. An item is indexed by
-each of its stretches of that size, which cover at least four fifths of it.
+A window that is similar enough to an item lacks only so many of its shingles. Each item is indexed by one shingle more
+than that, its anchors, so every such window holds an anchor, however the item was cut or edited. All shingles of the
+documents are looked up among the anchors, and all windows around a hit are verified by their exact shingles.
 """
 
 import math
-from collections import Counter, defaultdict
+from collections import Counter
 from collections.abc import Iterator
 from functools import partial, reduce
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -36,28 +33,6 @@ _MATCH_FIELDS = pa.schema(
 _MATCHES = "doc_id bigint, item_id bigint, similarity double, first_word bigint, n_words bigint"
 
 _BLOCKS, _BLOCK_VALUES = 4, 1 << 16
-_WINDOWS_PER_STEP = 1 << 13
-
-
-def _window_size(item_words: int) -> int:
-    size = 1
-    while (larger := size + 1 + size // 4) <= item_words:
-        size = larger
-    return size
-
-
-def _running_votes(hashes: np.ndarray, largest_window: int) -> np.ndarray:
-    """For each bit, how many of the hashes before each position set it. Only differences are meaningful."""
-    votes = np.zeros((len(hashes) + 1, 64), np.min_scalar_type(largest_window))
-    votes[1:] = np.unpackbits(hashes.view(np.uint8)).reshape(-1, 64)
-    # Several counters are added as one machine word. Their carries cancel out in a window that fits a counter.
-    return np.cumsum(votes.view(np.uint64), axis=0).view(votes.dtype)
-
-
-def _window_fingerprints(running_votes: np.ndarray, size: int) -> np.ndarray:
-    packed = running_votes.view(np.uint64)
-    votes = (packed[size:] - packed[:-size]).view(running_votes.dtype)
-    return np.packbits(votes > size // 2).view(np.uint64)
 
 
 def hamming_index(fingerprints: np.ndarray, radius: int) -> list[tuple[np.ndarray, ...]]:
@@ -65,7 +40,7 @@ def hamming_index(fingerprints: np.ndarray, radius: int) -> list[tuple[np.ndarra
     values = np.arange(_BLOCK_VALUES, dtype=np.uint16)
     errors = values[np.bitwise_count(values) <= radius // _BLOCKS]
     tables = []
-    for block in fingerprints.view(np.uint16).reshape(-1, _BLOCKS).T:
+    for block in fingerprints.view(np.uint16).reshape(-1, _BLOCKS).T[: radius + 1]:
         keys = (block[:, None] ^ errors).ravel()
         counts = np.bincount(keys, minlength=_BLOCK_VALUES)
         listed = np.argsort(keys, kind="stable") // len(errors)
@@ -77,7 +52,8 @@ def within_radius(
     probes: np.ndarray, fingerprints: np.ndarray, index: list[tuple[np.ndarray, ...]], radius: int
 ) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """The positions of probes and of indexed fingerprints at most `radius` bits apart; each pair at least once."""
-    for block, (counts, starts, listed) in zip(probes.view(np.uint16).reshape(-1, _BLOCKS).T, index, strict=True):
+    blocks = probes.view(np.uint16).reshape(-1, _BLOCKS).T[: radius + 1]
+    for block, (counts, starts, listed) in zip(blocks, index, strict=True):
         sizes = counts.take(block)
         hits = np.flatnonzero(sizes > 0)
         sizes = sizes[hits]
@@ -92,64 +68,95 @@ def _folded_words(texts: pa.ChunkedArray) -> Words:
     return split_words(map(str.casefold, strings(texts)))
 
 
-def _index_items(items: pa.Table, shingle_words: int, radius: int) -> dict:
-    """The items' ids and words, and for each window size their stretches with a Hamming index over them."""
+def _shingle_keys(words: Words, shingle_words: int) -> np.ndarray:
+    """The hash of the shingle that ends at each word."""
+    *_, keys = words.ngrams(shingle_words)
+    return keys
+
+
+def _anchors(words: Words, shingle_words: int, min_similarity: float) -> Iterator[np.ndarray]:
+    """Each item's anchors. Rare shingles are preferred, so that a phrase which items share does not hit them all."""
+    keys = _shingle_keys(words, shingle_words)
+    _, kinds, counts = np.unique(keys, return_inverse=True, return_counts=True)
+    for start, stop in pairwise(offsets(words.lengths)):
+        ends = np.arange(start + shingle_words - 1, stop)
+        needed = sum(held / len(ends) >= min_similarity for held in range(1, len(ends) + 1))
+        yield np.unique(keys[ends[np.lexsort((keys[ends], counts[kinds[ends]]))[:needed]]])
+
+
+def _index_items(items: pa.Table, shingle_words: int, min_similarity: float) -> dict:
+    """The items' ids and words, and their anchors with an index over them."""
     words = _folded_words(items["text"])
-    item_words, stretches = np.split(words.hashes, offsets(words.lengths)[1:-1]), defaultdict(list)
-    for item, hashes in enumerate(item_words):
-        if len(hashes) >= shingle_words:
-            size = _window_size(len(hashes))
-            prints, skips = np.unique(_window_fingerprints(_running_votes(hashes, size), size), return_index=True)
-            stretches[size].append((prints, np.full(len(skips), item), skips))
-
-    sizes = {}
-    for size, parts in stretches.items():
-        prints, owners, skips = map(np.concatenate, zip(*parts, strict=True))
-        sizes[size] = (prints, hamming_index(prints, radius), owners, skips)
-    return {"ids": items["item_id"].to_pylist(), "words": item_words, "sizes": sizes}
-
-
-def _candidates(words: Words, sizes: dict, radius: int) -> set[tuple[int, int, int]]:
-    """Each (text, item, position) at which the item would begin if a window is the stretch that it resembles."""
-    owners, largest, found = words.owners(), max(sizes, default=1), set()
-    for step in range(0, len(owners), _WINDOWS_PER_STEP):
-        votes = _running_votes(words.hashes[step : step + _WINDOWS_PER_STEP + largest], largest)
-        for size, (prints, index, items, skips) in sizes.items():
-            probes = _window_fingerprints(votes[: _WINDOWS_PER_STEP + size], size)
-            for probe, entry in within_radius(probes, prints, index, radius):
-                start = probe + step
-                placed = np.column_stack([owners[start], items[entry], start - skips[entry]])
-                found.update(map(tuple, placed[owners[start] == owners[start + size - 1]].tolist()))
-    return found
-
-
-def _shingles(hashes: np.ndarray, shingle_words: int) -> Counter:
-    words = hashes.tolist()
-    return Counter(zip(*(words[skip:] for skip in range(shingle_words)), strict=False))
+    anchors = list(_anchors(words, shingle_words, min_similarity))
+    keys = np.concatenate([np.empty(0, np.uint64), *anchors])
+    return {
+        "ids": items["item_id"].to_pylist(),
+        "words": np.split(words.hashes, offsets(words.lengths)[1:-1]),
+        "anchors": keys,
+        "owners": np.repeat(np.arange(len(anchors)), [*map(len, anchors)]),
+        "index": hamming_index(keys, 0),
+    }
+
 
+def _candidates(words: Words, items: dict, shingle_words: int) -> Iterator[tuple[int, int, int, int]]:
+    """Each (text, item, start, stop) of a passage that spans all windows around neighbouring hits, in order."""
+    owners, bounds, passages = words.owners(), offsets(words.lengths).tolist(), {}
+    for ends, entries in within_radius(_shingle_keys(words, shingle_words), items["anchors"], items["index"], 0):
+        for text, item, end in np.column_stack([owners[ends], items["owners"][entries], ends]).tolist():
+            reach = len(items["words"][item])
+            start, stop = max(end + 1 - reach, bounds[text]), min(end + reach, bounds[text + 1])
+            open_start, open_stop = passages.get((text, item), (start, stop))
+            if start > open_stop:
+                yield text, item, open_start, open_stop
+                open_start = start
+            passages[text, item] = open_start, stop
+    yield from (pair + passage for pair, passage in passages.items())
 
-def _search(batches: Batches, shared: Broadcast, shingle_words: int, min_similarity: float, radius: int) -> Batches:
-    items = shared.value
+
+def _shingles(hashes: np.ndarray, shingle_words: int) -> list[tuple[int, ...]]:
+    words = hashes.tolist()
+    return list(zip(*(words[skip:] for skip in range(shingle_words)), strict=False))
+
+
+def _best_window(passage: np.ndarray, item: np.ndarray, shingle_words: int) -> tuple[float, int]:
+    """The greatest similarity of a window of the item's length, and where the first such window starts."""
+    shingles, lacking = _shingles(passage, shingle_words), Counter(_shingles(item, shingle_words))
+    total, held, most, first = lacking.total(), 0, 0, 0
+    for position, shingle in enumerate(shingles):
+        if position >= total and (passed := shingles[position - total]) in lacking:
+            lacking[passed] += 1
+            held -= lacking[passed] > 0
+        if shingle in lacking:
+            held += lacking[shingle] > 0
+            lacking[shingle] -= 1
+        if held > most:
+            most, first = held, max(position + 1 - total, 0)
+    return most / total, first
+
+
+def _matches(block: pa.Table, items: dict, shingle_words: int, min_similarity: float) -> Batches:
+    words, doc_ids = _folded_words(block["text"]), block["doc_id"].to_pylist()
+    bounds, best = offsets(words.lengths).tolist(), {}
+    for text, item, start, stop in _candidates(words, items, shingle_words):
+        to_beat = best[text, item]["similarity"] if (text, item) in best else 0
+        if to_beat == 1:
+            continue
+        similarity, first = _best_window(words.hashes[start:stop], items["words"][item], shingle_words)
+        if similarity >= min_similarity and similarity > to_beat:
+            best[text, item] = {
+                "doc_id": doc_ids[text],
+                "item_id": items["ids"][item],
+                "similarity": similarity,
+                "first_word": start + first - bounds[text],
+                "n_words": min(len(items["words"][item]), stop - start),
+            }
+    if best:
+        yield pa.RecordBatch.from_pylist(list(best.values()), _MATCH_FIELDS)
+
+
+def _search(batches: Batches, shared: Broadcast, shingle_words: int, min_similarity: float) -> Batches:
     for block in text_blocks(batches):
-        words, doc_ids = _folded_words(block["text"]), block["doc_id"].to_pylist()
-        bounds, best = offsets(words.lengths).tolist(), {}
-        for text, item, start in sorted(_candidates(words, items["sizes"], radius)):
-            to_beat = best[text, item]["similarity"] if (text, item) in best else 0
-            if to_beat == 1:
-                continue
-            first, stop = max(start, bounds[text]), min(start + len(items["words"][item]), bounds[text + 1])
-            wanted = _shingles(items["words"][item], shingle_words)
-            similarity = (wanted & _shingles(words.hashes[first:stop], shingle_words)).total() / wanted.total()
-            if similarity >= min_similarity and similarity > to_beat:
-                best[text, item] = {
-                    "doc_id": doc_ids[text],
-                    "item_id": items["ids"][item],
-                    "similarity": similarity,
-                    "first_word": first - bounds[text],
-                    "n_words": stop - first,
-                }
-        if best:
-            yield pa.RecordBatch.from_pylist(list(best.values()), _MATCH_FIELDS)
+        yield from _matches(block, shared.value, shingle_words, min_similarity)
 
 
 def find_benchmark_items(
@@ -157,15 +164,14 @@ def find_benchmark_items(
     benchmark: DataFrame,
     shingle_words: int = 5,
     min_similarity: float = 0.8,
-    radius: int = 7,
     index_bytes: int = 1 << 20,
 ) -> DataFrame:
     """Return one row per document and item of `benchmark` (`item_id`, `text`) that the document holds.
 
     Words are case-folded, and punctuation is ignored. Shingles are weighted by how often they occur, and
     `similarity` is the share of the item's weight that a window of its length holds. The best window, or the
-    first of equals, is given by `first_word` (from 0) and `n_words`. An item that is there word for word is always
-    found; an edited one is found if some stretch of it stays within `radius` bits.
+    first of equals, is given by `first_word` (from 0) and `n_words`. A document shorter than the item is one window.
+    Every item that reaches `min_similarity` is found, whether it is there word for word, cut or edited.
 
     The benchmark is measured and dealt into parts of about `index_bytes` of text. Each part's index is broadcast
     for one scan of the documents, which are never shuffled. The parts have no effect on the result.
@@ -180,10 +186,8 @@ def find_benchmark_items(
 
     def matches(part: int) -> DataFrame:
         dealt = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(parts)) == part).toArrow()
-        shared = documents.sparkSession.sparkContext.broadcast(_index_items(dealt, shingle_words, radius))
-        search = partial(
-            _search, shared=shared, shingle_words=shingle_words, min_similarity=min_similarity, radius=radius
-        )
+        shared = documents.sparkSession.sparkContext.broadcast(_index_items(dealt, shingle_words, min_similarity))
+        search = partial(_search, shared=shared, shingle_words=shingle_words, min_similarity=min_similarity)
         return id_and_text(documents).mapInArrow(search, _MATCHES)
 
     return reduce(DataFrame.unionByName, map(matches, range(parts)))

@@ -1,3 +1,6 @@
+import random
+from collections import Counter
+
 import numpy as np
 import pytest
 import regex
@@ -16,6 +19,25 @@ def joined(*parts):
     return " ".join(word for part in parts for word in part)
 
 
+def matches_of_all_windows(texts, items, min_similarity=0.8):
+    def shingles(words):
+        return Counter(tuple(words[start : start + 5]) for start in range(len(words) - 4))
+
+    for item_id, item in enumerate(items):
+        wanted = shingles(item)
+        for doc_id, text in enumerate(texts):
+            if wanted & shingles(text):
+                size = min(len(item), len(text))
+                windows = (text[first : first + size] for first in range(len(text) - size + 1))
+                shares = [(wanted & shingles(window)).total() / wanted.total() for window in windows]
+                if max(shares) >= min_similarity:
+                    yield doc_id, item_id, max(shares), shares.index(max(shares)), size
+
+
+def numbered(texts):
+    return enumerate(map(joined, texts))
+
+
 @pytest.mark.parametrize("radius", [0, 3, 7, 10])
 def test_the_index_finds_exactly_the_fingerprints_within_the_radius(radius):
     draw = np.random.default_rng(radius)
@@ -68,6 +90,31 @@ def test_nearly_all_edited_copies_are_found_and_shuffled_ones_are_not(spark):
     assert len(found) >= 95
 
 
+@pytest.mark.parametrize("min_similarity", [0.5, 0.8])
+def test_cut_and_edited_quotes_are_found_as_by_comparing_all_windows(any_scale, min_similarity):
+    # The quotes and their damage are made up for the test.
+    items, texts = [prose(length, length) for length in (15, 29, 37, 44, 47, 59)], []
+    for item in items:
+        middle, spare = len(item) // 2, round((len(item) - 4) * (1 - min_similarity))
+        quotes = [quote for cut in (spare - 1, spare, spare + 1) for quote in (item[:-cut], item[cut:])]
+        quotes += [item[:at] + prose(1, added) + item[at:] for at in (2, middle) for added in (1, 5)]
+        quotes += [item[:middle] + item[middle + 2 :], item[middle:] + item[:middle]]
+        quotes += [item[:-spare] + prose(2, 150) + item[cut:] for cut in (1, spare)]
+        texts += [prose(3, around) + quote + prose(4, around) for quote in quotes for around in (0, 3, 70)]
+    expected = list(matches_of_all_windows(texts, items, min_similarity))
+    assert len(texts) / 2 < len(expected) < len(texts)
+    documents, benchmark = documents_of(any_scale, numbered(texts)), benchmark_of(any_scale, numbered(items))
+    assert_rows(find_benchmark_items(documents, benchmark, min_similarity=min_similarity), expected)
+
+
+def test_repeated_shingles_are_weighted_as_by_comparing_all_windows(any_scale):
+    draw = random.Random(0)
+    items = [draw.choices(["tick", "tock"], [3, 1], k=length) for length in range(5, 40, 3)]
+    texts = [draw.choices(["tick", "tock"], [3, 1], k=length) for length in range(1, 120, 4)]
+    documents, benchmark = documents_of(any_scale, numbered(texts)), benchmark_of(any_scale, numbered(items))
+    assert_rows(find_benchmark_items(documents, benchmark), matches_of_all_windows(texts, items))
+
+
 def test_odd_documents_and_items(any_scale):
     item = prose(0, 20)
     benchmark = [(1, joined(item)), (1, joined(item)), (None, joined(item)), (2, None), (3, ""), (4, "too short")]
