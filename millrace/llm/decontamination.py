@@ -68,18 +68,18 @@ def _folded_words(texts: pa.ChunkedArray) -> Words:
     return split_words(map(str.casefold, strings(texts)))
 
 
-def _shingle_keys(words: Words, shingle_words: int) -> np.ndarray:
-    """The hash of the shingle that ends at each word."""
-    *_, keys = words.ngrams(shingle_words)
-    return keys
+def _shingle_sizes(lengths: np.ndarray, shingle_words: int) -> np.ndarray:
+    """The words in each item's shingles. A short item is one shingle of its own length."""
+    return np.clip(lengths, 1, shingle_words)
 
 
 def _anchors(words: Words, shingle_words: int, min_similarity: float) -> Iterator[np.ndarray]:
     """Each item's anchors. Rare shingles are preferred, so that a phrase which items share does not hit them all."""
-    keys = _shingle_keys(words, shingle_words)
+    sizes = _shingle_sizes(words.lengths, shingle_words)
+    keys = np.stack([*words.ngrams(shingle_words)])[sizes[words.owners()] - 1, np.arange(len(words.hashes))]
     _, kinds, counts = np.unique(keys, return_inverse=True, return_counts=True)
-    for start, stop in pairwise(offsets(words.lengths)):
-        ends = np.arange(start + shingle_words - 1, stop)
+    for size, (start, stop) in zip(sizes, pairwise(offsets(words.lengths)), strict=True):
+        ends = np.arange(start + size - 1, stop)
         needed = sum(held / len(ends) >= min_similarity for held in range(1, len(ends) + 1))
         yield np.unique(keys[ends[np.lexsort((keys[ends], counts[kinds[ends]]))[:needed]]])
 
@@ -92,16 +92,24 @@ def _index_items(items: pa.Table, shingle_words: int, min_similarity: float) ->
     return {
         "ids": items["item_id"].to_pylist(),
         "words": np.split(words.hashes, offsets(words.lengths)[1:-1]),
+        "sizes": set(_shingle_sizes(words.lengths, shingle_words).tolist()),
         "anchors": keys,
         "owners": np.repeat(np.arange(len(anchors)), [*map(len, anchors)]),
         "index": hamming_index(keys, 0),
     }
 
 
+def _hits(words: Words, items: dict, shingle_words: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """The words at which anchors end, and which anchors those are."""
+    for size, keys in enumerate(words.ngrams(shingle_words), 1):
+        if size in items["sizes"]:
+            yield from within_radius(keys, items["anchors"], items["index"], 0)
+
+
 def _candidates(words: Words, items: dict, shingle_words: int) -> Iterator[tuple[int, int, int, int]]:
     """Each (text, item, start, stop) of a passage that spans all windows around neighbouring hits, in order."""
     owners, bounds, passages = words.owners(), offsets(words.lengths).tolist(), {}
-    for ends, entries in within_radius(_shingle_keys(words, shingle_words), items["anchors"], items["index"], 0):
+    for ends, entries in _hits(words, items, shingle_words):
         for text, item, end in np.column_stack([owners[ends], items["owners"][entries], ends]).tolist():
             reach = len(items["words"][item])
             start, stop = max(end + 1 - reach, bounds[text]), min(end + reach, bounds[text + 1])
@@ -120,7 +128,8 @@ def _shingles(hashes: np.ndarray, shingle_words: int) -> list[tuple[int, ...]]:
 
 def _best_window(passage: np.ndarray, item: np.ndarray, shingle_words: int) -> tuple[float, int]:
     """The greatest similarity of a window of the item's length, and where the first such window starts."""
-    shingles, lacking = _shingles(passage, shingle_words), Counter(_shingles(item, shingle_words))
+    size = min(shingle_words, len(item))
+    shingles, lacking = _shingles(passage, size), Counter(_shingles(item, size))
     total, held, most, first = lacking.total(), 0, 0, 0
     for position, shingle in enumerate(shingles):
         if position >= total and (passed := shingles[position - total]) in lacking:
@@ -176,9 +185,9 @@ def find_benchmark_items(
     The benchmark is measured and dealt into parts of about `index_bytes` of text. Each part's index is broadcast
     for one scan of the documents, which are never shuffled. The parts have no effect on the result.
 
-    Null and empty texts match nothing, and neither does an item shorter than one shingle. Long texts are searched
-    whole. Repeated items count once, repeated documents each get their rows, and null ids are passed on. Other
-    columns are ignored.
+    An item shorter than one shingle is found only word for word. Null texts and texts without words match nothing.
+    Long texts are searched whole. Repeated items count once, repeated documents each get their rows, and null ids are
+    passed on. Other columns are ignored.
     """
     items = benchmark.select(F.col("item_id").cast("bigint"), F.col("text").cast("string"))
     items = items.where(F.col("text") != "").distinct()

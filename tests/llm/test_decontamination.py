@@ -115,12 +115,22 @@ def test_repeated_shingles_are_weighted_as_by_comparing_all_windows(any_scale):
     assert_rows(find_benchmark_items(documents, benchmark), matches_of_all_windows(texts, items))
 
 
+def test_an_item_shorter_than_a_shingle_is_found_word_for_word(any_scale):
+    items = [prose(length, length) for length in range(1, 6)]
+    texts = [prose(10, before) + item + prose(11, after) for item in items for before, after in [(0, 0), (7, 9)]]
+    expected = [(2 * n + inside, n, 1.0, 7 * inside, n + 1) for n in range(5) for inside in (0, 1)]
+    texts += [items[3][:2], items[3][2:], items[3][::-1], ["?!"]]
+    documents = documents_of(any_scale, numbered(texts)).coalesce(1).sortWithinPartitions("doc_id")
+    assert_rows(find_benchmark_items(documents, benchmark_of(any_scale, numbered([*items, ["?!"]]))), expected)
+
+
 def test_odd_documents_and_items(any_scale):
     item = prose(0, 20)
     benchmark = [(1, joined(item)), (1, joined(item)), (None, joined(item)), (2, None), (3, ""), (4, "too short")]
     rows = [(1, None), (2, ""), (3, "too short"), (4, joined(item[:10])), (5, joined(item[10:]))]
     rows += [(6, joined(item, item)), (6, joined(item, item)), (None, joined(item))]
     expected = [(doc_id, item_id, 1.0, 0, 20) for doc_id in (6, 6, None) for item_id in (1, None)]
+    expected.append((3, 4, 1.0, 0, 2))
     documents = documents_of(any_scale, rows).coalesce(1).sortWithinPartitions("doc_id")
     assert_rows(find_benchmark_items(documents, benchmark_of(any_scale, benchmark)), expected)
 
