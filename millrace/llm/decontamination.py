@@ -5,10 +5,9 @@ than that, its anchors, so every such window holds an anchor, however the item w
 documents are looked up among the anchors, and all windows around a hit are verified by their exact shingles.
 """
 
-import math
 from collections import Counter
 from collections.abc import Iterator
-from functools import partial, reduce
+from functools import partial
 from itertools import pairwise
 
 import numpy as np
@@ -20,6 +19,9 @@ from pyspark.sql import functions as F
 from millrace.llm.batches import Batches, offsets, strings, text_blocks
 from millrace.llm.documents import id_and_text
 from millrace.llm.words import Words, split_words
+from millrace.operators.joins import broadcast_if_small, fits_broadcast
+from millrace.plans.lineage import materialize, spill
+from millrace.settings import BLOCK_ROWS
 
 _MATCH_FIELDS = pa.schema(
     {
@@ -31,6 +33,7 @@ _MATCH_FIELDS = pa.schema(
     }
 )
 _MATCHES = "doc_id bigint, item_id bigint, similarity double, first_word bigint, n_words bigint"
+_ITEMS = "item_id bigint, words binary, shingle_size bigint, anchors array<bigint>"
 
 _BLOCKS, _BLOCK_VALUES = 4, 1 << 16
 
@@ -84,32 +87,49 @@ def _anchors(words: Words, shingle_words: int, min_similarity: float) -> Iterato
         yield np.unique(keys[ends[np.lexsort((keys[ends], counts[kinds[ends]]))[:needed]]])
 
 
-def _index_items(items: pa.Table, shingle_words: int, min_similarity: float) -> dict:
-    """The items' ids and words, and their anchors with an index over them."""
-    words = _folded_words(items["text"])
-    anchors = list(_anchors(words, shingle_words, min_similarity))
-    keys = np.concatenate([np.empty(0, np.uint64), *anchors])
+def _prepare_items(batches: Batches, shingle_words: int, min_similarity: float, index_bytes: int) -> Batches:
+    for block in text_blocks(batches, index_bytes):
+        words = _folded_words(block["text"])
+        anchors = [keys.view(np.int64) for keys in _anchors(words, shingle_words, min_similarity)]
+        yield pa.record_batch(
+            {
+                "item_id": block["item_id"].combine_chunks(),
+                "words": [hashes.tobytes() for hashes in np.split(words.hashes, offsets(words.lengths)[1:-1])],
+                "shingle_size": _shingle_sizes(words.lengths, shingle_words),
+                "anchors": pa.array(anchors, pa.list_(pa.int64())),
+            }
+        )
+
+
+def _index_items(items: pa.Table) -> dict:
+    """The prepared items' ids and words, and their anchors with an index over them."""
+    anchors = items["anchors"].combine_chunks()
+    keys = anchors.flatten().to_numpy().view(np.uint64)
     return {
         "ids": items["item_id"].to_pylist(),
-        "words": np.split(words.hashes, offsets(words.lengths)[1:-1]),
-        "sizes": set(_shingle_sizes(words.lengths, shingle_words).tolist()),
+        "words": [np.frombuffer(hashes, np.uint64) for hashes in items["words"].to_pylist()],
+        "sizes": set(items["shingle_size"].to_pylist()),
         "anchors": keys,
-        "owners": np.repeat(np.arange(len(anchors)), [*map(len, anchors)]),
+        "owners": anchors.value_parent_indices().to_numpy(),
         "index": hamming_index(keys, 0),
     }
 
 
-def _hits(words: Words, items: dict, shingle_words: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+def _shingle_keys(words: Words, sizes: set[int]) -> Iterator[np.ndarray]:
+    """For each of the sizes, the hash of the shingle that ends at each word."""
+    return (keys for size, keys in enumerate(words.ngrams(max(sizes, default=1)), 1) if size in sizes)
+
+
+def _hits(words: Words, items: dict) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """The words at which anchors end, and which anchors those are."""
-    for size, keys in enumerate(words.ngrams(shingle_words), 1):
-        if size in items["sizes"]:
-            yield from within_radius(keys, items["anchors"], items["index"], 0)
+    for keys in _shingle_keys(words, items["sizes"]):
+        yield from within_radius(keys, items["anchors"], items["index"], 0)
 
 
-def _candidates(words: Words, items: dict, shingle_words: int) -> Iterator[tuple[int, int, int, int]]:
+def _candidates(words: Words, items: dict) -> Iterator[tuple[int, int, int, int]]:
     """Each (text, item, start, stop) of a passage that spans all windows around neighbouring hits, in order."""
     owners, bounds, passages = words.owners(), offsets(words.lengths).tolist(), {}
-    for ends, entries in _hits(words, items, shingle_words):
+    for ends, entries in _hits(words, items):
         for text, item, end in np.column_stack([owners[ends], items["owners"][entries], ends]).tolist():
             reach = len(items["words"][item])
             start, stop = max(end + 1 - reach, bounds[text]), min(end + reach, bounds[text + 1])
@@ -143,12 +163,15 @@ def _best_window(passage: np.ndarray, item: np.ndarray, shingle_words: int) -> t
     return most / total, first
 
 
-def _matches(block: pa.Table, items: dict, shingle_words: int, min_similarity: float) -> Batches:
+def _matches(
+    block: pa.Table, items: dict, shingle_words: int, min_similarity: float, pairs: set[tuple[int, int]] | None = None
+) -> Batches:
+    """The matches of all texts and items, or of only the given (text, item) pairs."""
     words, doc_ids = _folded_words(block["text"]), block["doc_id"].to_pylist()
     bounds, best = offsets(words.lengths).tolist(), {}
-    for text, item, start, stop in _candidates(words, items, shingle_words):
+    for text, item, start, stop in _candidates(words, items):
         to_beat = best[text, item]["similarity"] if (text, item) in best else 0
-        if to_beat == 1:
+        if to_beat == 1 or (pairs is not None and (text, item) not in pairs):
             continue
         similarity, first = _best_window(words.hashes[start:stop], items["words"][item], shingle_words)
         if similarity >= min_similarity and similarity > to_beat:
@@ -164,8 +187,40 @@ def _matches(block: pa.Table, items: dict, shingle_words: int, min_similarity: f
 
 
 def _search(batches: Batches, shared: Broadcast, shingle_words: int, min_similarity: float) -> Batches:
+    items = _index_items(shared.value)
     for block in text_blocks(batches):
-        yield from _matches(block, shared.value, shingle_words, min_similarity)
+        yield from _matches(block, items, shingle_words, min_similarity)
+
+
+def _list_shingles(batches: Batches, sizes: set[int]) -> Batches:
+    for block in text_blocks(batches):
+        words = _folded_words(block["text"])
+        digests = block["digest"].to_numpy()[words.owners()]
+        for keys in _shingle_keys(words, sizes):
+            yield pa.record_batch({"digest": digests, "key": keys.view(np.int64)})
+
+
+def _search_listed(batches: Batches, shingle_words: int, min_similarity: float) -> Batches:
+    """Search each text for the items that its row lists."""
+    for block in text_blocks(batches):
+        lists = block["items"].combine_chunks()
+        items = pa.Table.from_struct_array(lists.flatten())
+        _, firsts, numbers = np.unique(items["item_no"].to_numpy(), return_index=True, return_inverse=True)
+        pairs = set(zip(lists.value_parent_indices().to_pylist(), numbers.tolist(), strict=True))
+        yield from _matches(block, _index_items(items.take(firsts)), shingle_words, min_similarity, pairs)
+
+
+def _with_candidates(texts: DataFrame, items: DataFrame) -> DataFrame:
+    """The texts that hold anchors, each with those anchors' items in one or more lists of bounded length."""
+    # Ids may be null or repeated, so rows are told apart by a hash. A collision only adds candidates.
+    texts = texts.withColumn("digest", F.xxhash64("doc_id", "text"))
+    sizes = set(items.agg(F.collect_set("shingle_size")).first()[0])
+    shingles = texts.mapInArrow(partial(_list_shingles, sizes=sizes), "digest bigint, key bigint")
+    anchors = broadcast_if_small(items.select("item_no", F.explode("anchors").alias("key")))
+    pairs = shingles.join(anchors, "key").select("digest", "item_no").distinct().join(items.hint("merge"), "item_no")
+    lists = pairs.groupBy("digest", F.floor(F.col("item_no") / BLOCK_ROWS.of(items)).alias("list_no"))
+    listed = spill(lists.agg(F.collect_list(F.struct(*items.columns)).alias("items")).drop("list_no"))
+    return texts.join(broadcast_if_small(listed), "digest")
 
 
 def find_benchmark_items(
@@ -182,8 +237,9 @@ def find_benchmark_items(
     first of equals, is given by `first_word` (from 0) and `n_words`. A document shorter than the item is one window.
     Every item that reaches `min_similarity` is found, whether it is there word for word, cut or edited.
 
-    The benchmark is measured and dealt into parts of about `index_bytes` of text. Each part's index is broadcast
-    for one scan of the documents, which are never shuffled. The parts have no effect on the result.
+    Tasks choose the items' anchors in parts of about `index_bytes` of text. If the prepared items measure small
+    enough, they are broadcast for one scan of the documents. Otherwise their anchors are joined with the documents'
+    shingles, and a second scan verifies the candidates. Neither choice has an effect on the result.
 
     An item shorter than one shingle is found only word for word. Null texts and texts without words match nothing.
     Long texts are searched whole. Repeated items count once, repeated documents each get their rows, and null ids are
@@ -191,12 +247,10 @@ def find_benchmark_items(
     """
     items = benchmark.select(F.col("item_id").cast("bigint"), F.col("text").cast("string"))
     items = items.where(F.col("text") != "").distinct()
-    parts = max(1, math.ceil((items.agg(F.sum(F.octet_length("text"))).first()[0] or 0) / index_bytes))
-
-    def matches(part: int) -> DataFrame:
-        dealt = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(parts)) == part).toArrow()
-        shared = documents.sparkSession.sparkContext.broadcast(_index_items(dealt, shingle_words, min_similarity))
-        search = partial(_search, shared=shared, shingle_words=shingle_words, min_similarity=min_similarity)
-        return id_and_text(documents).mapInArrow(search, _MATCHES)
-
-    return reduce(DataFrame.unionByName, map(matches, range(parts)))
+    rule = {"shingle_words": shingle_words, "min_similarity": min_similarity}
+    items = items.mapInArrow(partial(_prepare_items, index_bytes=index_bytes, **rule), _ITEMS)
+    items = materialize(items.where(F.size("anchors") > 0).withColumn("item_no", F.monotonically_increasing_id()))
+    if fits_broadcast(items):
+        shared = documents.sparkSession.sparkContext.broadcast(items.toArrow())
+        return id_and_text(documents).mapInArrow(partial(_search, shared=shared, **rule), _MATCHES)
+    return _with_candidates(id_and_text(documents), items).mapInArrow(partial(_search_listed, **rule), _MATCHES)

@@ -7,8 +7,10 @@ import regex
 
 from millrace.llm import queries
 from millrace.llm.decontamination import find_benchmark_items, hamming_index, within_radius
+from millrace.session import temporary_settings
+from millrace.settings import BROADCAST_BYTES
 from tests.llm.support import documents_of, prose, with_clashing_columns
-from tests.support import assert_rows, dataset_rows, frame, rows_of
+from tests.support import LARGE_DATA_SETTINGS, assert_rows, dataset_rows, frame, rows_of
 
 
 def benchmark_of(spark, rows):
@@ -124,6 +126,21 @@ def test_an_item_shorter_than_a_shingle_is_found_word_for_word(any_scale):
     assert_rows(find_benchmark_items(documents, benchmark_of(any_scale, numbered([*items, ["?!"]]))), expected)
 
 
+@pytest.mark.parametrize("limit", ["0", "10000"])
+def test_a_benchmark_over_the_broadcast_limit_is_joined_and_never_collected(spark, monkeypatch, limit):
+    items = [prose(seed, 30) for seed in range(40)]
+    texts = [[word for item in items for word in item], *items]
+    expected = [row for n in range(40) for row in [(0, n, 1.0, 30 * n, 30), (n + 1, n, 1.0, 0, 30)]]
+    documents, benchmark = documents_of(spark, numbered(texts)), benchmark_of(spark, numbered(items))
+    with temporary_settings(spark, LARGE_DATA_SETTINGS | {BROADCAST_BYTES.name: limit}):
+        with monkeypatch.context() as patch:
+            patch.setattr(type(benchmark), "toArrow", lambda _: pytest.fail("collected"))
+            patch.setattr(type(spark.sparkContext), "broadcast", lambda *_: pytest.fail("broadcast"))
+            found = find_benchmark_items(documents, benchmark, index_bytes=1_000)
+        assert_rows(found, expected)
+        assert_rows(find_benchmark_items(documents_of(spark, []), benchmark), [])
+
+
 def test_odd_documents_and_items(any_scale):
     item = prose(0, 20)
     benchmark = [(1, joined(item)), (1, joined(item)), (None, joined(item)), (2, None), (3, ""), (4, "too short")]
