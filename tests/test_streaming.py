@@ -11,6 +11,7 @@ from millrace.streaming import queries
 from millrace.streaming.delivery import publishing_sink, start_delivery, table_sink
 from millrace.streaming.ingest import start_event_ingest, start_event_routing
 from millrace.streaming.repeats import watch_archive_for_repeats
+from millrace.streaming.running import side_by_side
 from millrace.streaming.throughput import read_lag_metrics, start_lag_monitor
 from millrace.streaming.windows import start_closed_windows, start_sliding_windows
 from tests.single_machine import sequential_verdicts
@@ -201,3 +202,16 @@ def test_live_anchors_survive_restarts_and_expired_ones_are_forgotten(spark, tmp
     verdicts = Table(spark, output).read().select("request_id", "is_repeat", "anchor_request_id")
     assert_rows(verdicts, [("a", False, "a"), ("other", False, "other"), ("b", True, "a"), ("c", False, "c")])
     assert_rows(Table(spark, f"{output}/anchors").read().select("request_id"), [("c",)])
+
+
+def test_ingest_commits_few_state_stores_and_only_their_changes(feed, output):
+    progress = feed(start_event_ingest, [message(0, 0, event("a", 0))])
+    assert progress[0].stateOperators[0].numShufflePartitions == 4
+    assert len(list(Path(output, "_checkpoint", "state").glob("0/*/1.changelog"))) == 4
+
+
+def test_a_failed_write_is_raised_after_those_beside_it_have_ended(spark):
+    ended = []
+    with pytest.raises(ZeroDivisionError):
+        side_by_side(spark, lambda: 1 / 0, lambda: ended.append(spark.range(3).count()))
+    assert ended == [3]
