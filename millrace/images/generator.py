@@ -36,12 +36,15 @@ def _forward(network: Parameters, inputs: np.ndarray) -> tuple[np.ndarray, np.nd
     return hidden, hidden @ network[2] + network[3]
 
 
-def _backward(
-    network: Parameters, inputs: np.ndarray, hidden: np.ndarray, errors: np.ndarray
-) -> tuple[list[np.ndarray], np.ndarray]:
-    """Carry the slopes at the outputs back to the parameters and to the inputs."""
-    inner = errors @ network[2].T * np.where(hidden > 0, 1, _LEAK)
-    return [inputs.T @ inner, inner.sum(axis=0), hidden.T @ errors, errors.sum(axis=0)], inner @ network[0].T
+def _hidden_slopes(network: Parameters, hidden: np.ndarray, errors: np.ndarray) -> np.ndarray:
+    """Carry the slopes at the outputs back to the sums of the hidden layer."""
+    return np.dot(errors, network[2].T) * np.maximum(hidden > 0, _LEAK)
+
+
+def _backward(network: Parameters, inputs: np.ndarray, hidden: np.ndarray, errors: np.ndarray) -> list[np.ndarray]:
+    """Carry the slopes at the outputs back to the parameters."""
+    inner = _hidden_slopes(network, hidden, errors)
+    return [inputs.T @ inner, inner.sum(axis=0), hidden.T @ errors, errors.sum(axis=0)]
 
 
 def _flattened(images: np.ndarray) -> np.ndarray:
@@ -58,9 +61,9 @@ def gradients(parameters: Parameters, random: np.random.Generator, images: np.nd
     shown = np.vstack([fakes, _flattened(images)])
     hidden, verdicts = _forward(discriminator, shown)
     beliefs, is_real = sigmoid(verdicts), np.arange(2 * rows)[:, None] >= rows
-    discriminator_slopes, _ = _backward(discriminator, shown, hidden, (beliefs - is_real) / rows)
-    _, towards_real = _backward(discriminator, fakes, hidden[:rows], (beliefs[:rows] - 1) / rows)
-    generator_slopes, _ = _backward(generator, noise, drafts, towards_real * (1 - fakes**2))
+    discriminator_slopes = _backward(discriminator, shown, hidden, (beliefs - is_real) / rows)
+    towards_real = _hidden_slopes(discriminator, hidden[:rows], (beliefs[:rows] - 1) / rows) @ discriminator[0].T
+    generator_slopes = _backward(generator, noise, drafts, towards_real * (1 - fakes**2))
     return generator_slopes + discriminator_slopes
 
 

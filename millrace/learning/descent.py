@@ -11,6 +11,8 @@ from millrace.operators.blocks import Blocks
 
 Parameters = Sequence[np.ndarray]
 
+_EPSILON = 1e-8
+
 
 def sigmoid(logits: np.ndarray) -> np.ndarray:
     return 1 / (1 + np.exp(-np.clip(logits, -SIGMOID_LIMIT, SIGMOID_LIMIT)))
@@ -40,7 +42,37 @@ class Adam:
         self._square = self._square_decay * self._square + (1 - self._square_decay) * gradient**2
         mean = self._mean / (1 - self._mean_decay**self._steps)
         square = self._square / (1 - self._square_decay**self._steps)
-        return mean / (np.sqrt(square) + 1e-8)
+        return mean / (np.sqrt(square) + _EPSILON)
+
+
+class AdamCopy:
+    """A copy of some parameters that takes Adam's steps in place.
+
+    The `parts` are views of one vector, so that a step is a few passes over memory that is already there. For small
+    mini-batches, the step would otherwise cost more than the gradient. It rounds exactly as `Adam` does.
+    """
+
+    def __init__(self, parameters: Parameters, rate: float, mean_decay: float = 0.9, square_decay: float = 0.999):
+        self._rate, self._mean_decay, self._square_decay = rate, mean_decay, square_decay
+        self._values = np.concatenate(parameters, axis=None)
+        self._mean, self._square, self._work, self._spare = (np.zeros_like(self._values) for _ in range(4))
+        self._steps = 0
+        pieces = np.split(self._values, np.cumsum([part.size for part in parameters])[:-1])
+        self.parts = [piece.reshape(part.shape) for piece, part in zip(pieces, parameters, strict=True)]
+
+    def step(self, slopes: Parameters) -> None:
+        self._steps += 1
+        work, spare = np.concatenate([slope.ravel() for slope in slopes], out=self._work), self._spare
+        self._mean *= self._mean_decay
+        self._mean += np.multiply(work, 1 - self._mean_decay, out=spare)
+        self._square *= self._square_decay
+        self._square += np.multiply(np.square(work, out=work), 1 - self._square_decay, out=work)
+        np.sqrt(np.divide(self._square, 1 - self._square_decay**self._steps, out=spare), out=spare)
+        spare += _EPSILON
+        np.divide(self._mean, 1 - self._mean_decay**self._steps, out=work)
+        work /= spare
+        work *= self._rate
+        self._values -= work
 
 
 def averaged_epoch(
@@ -60,11 +92,9 @@ def averaged_epoch(
 
     def train_copy(*arrays: np.ndarray) -> tuple[np.ndarray, ...]:
         rows, random = len(arrays[0]), block_random(arrays[0], *seeds)
-        copies, optimizers = [part.copy() for part in parameters], [Adam(mean_decay) for _ in parameters]
+        copy = AdamCopy(parameters, learning_rate, mean_decay)
         for batch in np.array_split(random.permutation(rows), -(-rows // batch_size)):
-            slopes = gradients(copies, random, *(array[batch] for array in arrays))
-            for part, optimizer, slope in zip(copies, optimizers, slopes, strict=True):
-                part -= learning_rate * optimizer.direction(slope)
-        return tuple(rows * part for part in copies)
+            copy.step(gradients(copy.parts, random, *(array[batch] for array in arrays)))
+        return tuple(rows * part for part in copy.parts)
 
     return [total / blocks.rows for total in blocks.sum(train_copy)] if blocks.rows else parameters

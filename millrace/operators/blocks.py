@@ -28,6 +28,9 @@ _PACKED = "number bigint, block binary"
 # More partial sums than this are combined on executors before they are fetched.
 _PARTIALS_ADDED_AT_ONCE = 64
 
+# The most hashed blocks that share a number, and with it a task and a partial sum.
+_MOST_BLOCKS_PER_BUNDLE = 16
+
 
 def matrix(vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:
     """View a non-empty Arrow column of equally long lists as a matrix with one row per list."""
@@ -130,16 +133,20 @@ class Blocks:
 
         They are added in the order of the blocks' numbers, so rounding does not depend on where blocks lie.
         """
+        return self.sum_bundles(lambda bundle: (measure(*arrays) for arrays in bundle))
+
+    def sum_bundles(self, measure: Callable[[Iterator[tuple[np.ndarray, ...]]], Iterable[Sums]]) -> Sums:
+        """Like `sum`, but `measure` gets all blocks of one number and yields their tuples."""
         if not self.rows:
             raise ValueError("There are no rows to learn from.")
 
         def measured(blocks: Iterable[tuple[int, tuple]]) -> Iterator[tuple[int, Sums]]:
             for number, alike in groupby(blocks, itemgetter(0)):
-                yield number, reduce(_add, (measure(*arrays) for _, arrays in alike))
+                yield number, reduce(_add, measure(arrays for _, arrays in alike))
 
         partials, last = self._blocks.mapPartitions(measured), self._last
         while last := last // _PARTIALS_ADDED_AT_ONCE:
-            neighbours = partials.groupBy(lambda partial: partial[0] // _PARTIALS_ADDED_AT_ONCE)
+            neighbours = partials.groupBy(lambda partial: partial[0] // _PARTIALS_ADDED_AT_ONCE, last + 1)
             partials = neighbours.mapValues(_add_in_order)
         return _add_in_order(partials.collect())
 
@@ -178,6 +185,7 @@ def hashed_blocks(frame: DataFrame, key: str, block_rows: int, pack: Pack) -> Ab
     """Pack a materialized frame into blocks of about `block_rows`, for training that takes steps within a block.
 
     A hash of the unique `key` decides a row's block, so the blocks are the same on any cluster and in any layout.
+    Many blocks are bundled under one number, so that a pass adds their sums where they lie instead of shuffling them.
     """
 
     def packed(number: tuple[pa.Scalar, ...], rows: pa.Table) -> pa.Table:
@@ -186,5 +194,7 @@ def hashed_blocks(frame: DataFrame, key: str, block_rows: int, pack: Pack) -> Ab
 
     count = max(1, math.ceil(frame.count() / block_rows))
     dealt = frame.withColumn("_block", F.pmod(F.xxhash64(key), F.lit(count)))
-    in_tasks = dealt.repartition(min(count, shuffle_width(frame)), "_block")
-    return _cached(in_tasks.groupBy("_block").applyInArrow(packed, _PACKED))
+    bundle_size = min(math.ceil(count / _PARTIALS_ADDED_AT_ONCE), _MOST_BLOCKS_PER_BUNDLE)
+    bundled = dealt.withColumn("_bundle", (F.col("_block") / bundle_size).cast("int"))
+    in_tasks = bundled.repartitionById(min(math.ceil(count / bundle_size), shuffle_width(frame)), "_bundle")
+    return _cached(in_tasks.groupBy("_bundle", "_block").applyInArrow(packed, _PACKED))

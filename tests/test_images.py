@@ -12,7 +12,7 @@ from millrace.images.folder import load_labelled_images, read_image_folder, read
 from millrace.images.layers import convolve, pool
 from millrace.images.network import network_features
 from millrace.images.pixels import IMAGE_FIELDS, is_whole_image, resized
-from millrace.learning.descent import log_losses
+from millrace.learning.descent import Adam, AdamCopy, log_losses
 from millrace.sources.files import read_dataset
 from tests.support import assert_rows, frame, rows_of
 
@@ -199,3 +199,15 @@ def test_network_features_match_their_definition(spark):
     network = frame(spark, filters, "filter_id bigint, layer int, bias double, weights array<double>")
     result = images_of(spark, images).where(is_whole_image()).select("path", network_features(network, 8))
     assert_rows(result, [(path, features(image)) for path, image in images.items()])
+
+
+def test_steps_in_place_follow_adam_and_leave_the_original_alone():
+    draw = np.random.default_rng(6)
+    original = [draw.standard_normal(shape) for shape in [(3, 4), 4, 1]]
+    copy, optimizers, wanted = AdamCopy(original, 0.1, 0.5), [Adam(0.5) for _ in original], original
+    for scale in (0, 1e-9, 1, 100, 1):
+        slopes = [scale * draw.standard_normal(part.shape) for part in original]
+        copy.step(slopes)
+        wanted = [part - 0.1 * adam.direction(slope) for part, adam, slope in zip(wanted, optimizers, slopes)]
+    for found, start, end in zip(copy.parts, original, wanted, strict=True):
+        assert np.array_equal(found, end) and not np.array_equal(found, start)

@@ -5,6 +5,7 @@ from itertools import accumulate
 import numpy as np
 from pyspark.sql import functions as F
 
+from millrace.operators.blocks import hashed_blocks
 from millrace.operators.joins import as_of_join, hot_keys, lookup, many_to_many_join, salted_join
 from millrace.operators.ordering import number_rows, percentiles, running_minimum, running_sums, top_rows
 from millrace.operators.profiling import (
@@ -168,3 +169,14 @@ def test_a_key_that_is_heavy_on_either_side_is_spread_over_tasks(spark):
 
 def test_every_hot_key_is_listed_however_many_there_are(spark):
     assert hot_keys(spark.range(12_000).withColumn("count", F.lit(10**7))).count() == 12_000
+
+
+def test_many_blocks_are_added_up_without_a_shuffle(spark, monkeypatch):
+    with hashed_blocks(spark.range(6000), "id", 20, lambda batch: (batch["id"].to_numpy(),)) as blocks:
+        monkeypatch.delattr("pyspark.RDD.groupBy")
+        assert blocks.sum(lambda ids: (1, len(ids), ids.sum())) == (300, 6000, sum(range(6000)))
+
+
+def test_very_many_blocks_are_all_added_up(spark):
+    with hashed_blocks(spark.range(22_000), "id", 20, lambda batch: (batch["id"].to_numpy(),)) as blocks:
+        assert blocks.sum(lambda ids: (1, len(ids), ids.sum())) == (1100, 22_000, sum(range(22_000)))
