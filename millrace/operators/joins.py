@@ -121,6 +121,23 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "l
     return measured_join(rows, materialize(table), keys, how)
 
 
+def frequency_join(rows: DataFrame, table: DataFrame, keys: Sequence[str], frequency: str) -> DataFrame:
+    """Inner join of materialized rows with a materialized table that gives each key's `frequency` among them.
+
+    As many of the most frequent keys as fit are broadcast, so only the rows of the rare ones are shuffled.
+    """
+    magnitude = F.floor(F.log2(frequency))
+    sizes = dict(table.groupBy(magnitude).agg(F.sum(_row_bytes(table))).collect())
+    room = BROADCAST_BYTES.of(table)
+    for level in sorted(sizes, reverse=True):
+        room -= sizes[level]
+        if room < 0:
+            frequent, rare = F.broadcast(table.where(magnitude > level)), table.where(magnitude <= level)
+            others, hot = join_on(rows, frequent, keys, "left_anti"), hot_keys(rare.select(*keys, frequency), frequency)
+            return join_on(rows, frequent, keys).unionByName(salted_join(others, rare, keys, hot))
+    return join_on(rows, F.broadcast(table), keys)
+
+
 def as_of_join(
     rows: DataFrame, versions: DataFrame, keys: Sequence[str], at: str, since: str, ties: Sequence[str] = ()
 ) -> DataFrame:

@@ -1,10 +1,15 @@
 """Control over where, and how often, per-row work runs."""
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from millrace.settings import GROUPED_ROWS
+
+_BYTES_PER_WORD = 6
+
 
 def spread(scan: DataFrame) -> DataFrame:
     """Deal the rows of a small file scan out to all cores ahead of heavy per-row work.
@@ -22,12 +27,24 @@ def shuffle_width(frame: DataFrame) -> int:
     return int(frame.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
-def spread_by(frame: DataFrame, keys: Sequence[str]) -> DataFrame:
+def width_for(frame: DataFrame, rows: float) -> int:
+    """The tasks that it takes to group this many rows in memory, and no fewer than a shuffle has anyway."""
+    return max(shuffle_width(frame), math.ceil(rows / GROUPED_ROWS.of(frame)))
+
+
+def spread_by(frame: DataFrame, keys: Sequence[str], rows: float = 0) -> DataFrame:
     """Shuffle by `keys` at full width, in place of the shuffle of a following `groupBy`.
 
-    Adaptive execution merges partitions by their bytes, which starves steps that do much work on few bytes.
+    Adaptive execution merges partitions by their bytes, which starves steps that do much work on few bytes. Nor does
+    it add any, so the shuffle is widened here if the following steps are known to group many `rows`.
     """
-    return frame.repartition(shuffle_width(frame), *keys)
+    return frame.repartition(width_for(frame, rows), *keys)
+
+
+def spread_texts(frame: DataFrame, keys: Sequence[str], text: str) -> DataFrame:
+    """Measure the column `text`, and shuffle by `keys` so widely that a task can count its words in memory."""
+    size = frame.agg(F.sum(F.octet_length(text))).first()[0] or 0
+    return spread_by(frame, keys, size / _BYTES_PER_WORD)
 
 
 def evaluate_once(frame: DataFrame, **columns: Column) -> DataFrame:

@@ -21,5 +21,8 @@ BROADCAST_BYTES = Limit("spark.millrace.broadcastBytes", 32 * 1024 * 1024)
 # Join keys that yield more rows than this are split over several tasks.
 ROWS_PER_TASK = Limit("spark.millrace.rowsPerTask", 1_000_000)
 
+# Shuffles ahead of large aggregations are widened until a task groups about this many rows.
+GROUPED_ROWS = Limit("spark.millrace.groupedRows", 1_000_000)
+
 # The most rows that a Python task holds in memory as one unit of work.
 BLOCK_ROWS = Limit("spark.millrace.blockRows", 20_000)

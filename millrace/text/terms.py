@@ -4,14 +4,18 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from millrace.functions.strings import word_count, words
-from millrace.operators.joins import lookup
+from millrace.operators.joins import frequency_join
 from millrace.operators.ordering import top_rows
 from millrace.plans.lineage import materialize, spill
-from millrace.plans.shaping import evaluate_once, overall, spread_by
+from millrace.plans.shaping import evaluate_once, overall, spread_texts
+from millrace.session import temporary_settings
 
 # Scores are ranked at this precision, so that rounding noise cannot break a tie.
 _RANKING_DECIMALS = 9
 
+# Stored term counts swell about tenfold when read, and a task sorts all that it reads.
+_SMALL_SPLITS = {"spark.sql.files.maxPartitionBytes": "16m"}
+
 
 def tf_idf(count: Column, length: Column, containing: Column, documents: Column) -> Column:
     """A term's share of its document times the log of its rarity. Unlike MLlib's IDF, it is not smoothed."""
@@ -31,17 +35,19 @@ def count_words(documents: DataFrame) -> DataFrame:
 def distinctive_terms(documents: DataFrame, limit: int = 10) -> DataFrame:
     """Each document's terms with the highest TF-IDF against the whole corpus.
 
-    Documents are partitioned by id, so their terms are counted and cut to the best few without moving.
+    Documents are partitioned by id, so their terms are counted without moving. Common terms are then scored and cut
+    to the best few where they lie; only terms too rare to be broadcast are shuffled to their document counts.
     """
     counts = spill(
-        evaluate_once(spread_by(documents, ["doc_id"]), terms=words(F.col("text")))
+        evaluate_once(spread_texts(documents, ["doc_id"], "text"), terms=words(F.col("text")))
         .withColumn("length", F.size("terms"))
         .select("doc_id", "length", F.explode("terms").alias("term"))
         .groupBy("doc_id", "length", "term")
         .agg(F.count("*").alias("term_count"))
     )
-    frequencies = counts.groupBy("term").agg(F.count("*").alias("document_count"))
+    frequencies = spill(counts.groupBy("term").agg(F.count("*").alias("document_count")))
     score = tf_idf(F.col("term_count"), F.col("length"), F.col("document_count"), F.lit(documents.count()))
-    scored = lookup(counts, frequencies, ["term"], "inner").withColumn("score", score)
+    scored = frequency_join(counts, frequencies, ["term"], "document_count").withColumn("score", score)
     ranked = top_rows(scored, ["doc_id"], best_first("score", "term"), limit)
-    return ranked.select("doc_id", "position", "term", "term_count", "document_count", "score")
+    with temporary_settings(documents.sparkSession, _SMALL_SPLITS):
+        return spill(ranked.select("doc_id", "position", "term", "term_count", "document_count", "score"))
