@@ -3,9 +3,11 @@
 A tour walks around the group's minimum spanning tree, which makes it at most twice the optimum. Python only proposes
 edges for that tree, from map tiles of bounded size; the tree, the walk and the tour are built by joins. A place that
 has, in every direction, a neighbour nearer than its tile's border can have no tree edge out of the tile, so only the
-remaining, exposed places go on to the next level of tiles. The tree stays exact.
+remaining, exposed places go on to the next level of tiles. The tree stays exact. A group that fits in one tile needs
+none of these joins: its tree is complete at once, and is walked where it was found.
 """
 
+from bisect import bisect
 from collections.abc import Sequence
 
 import numpy as np
@@ -19,30 +21,65 @@ from millrace.graphs.spanning import minimum_spanning_forest, walk_order
 from millrace.operators.joins import join_on, measured_join
 from millrace.operators.ordering import first_per_key, number_rows, running_sums
 from millrace.plans.lineage import Gathered, materialize, spill
-from millrace.plans.shaping import spread_by
+from millrace.plans.shaping import evaluate_once, spread_by
 
 _LINKS = "src bigint, dst bigint, weight double"
 
 # Below this squared angle, rounding noise decides in which direction a neighbour lies.
 _NO_DISTANCE = 1e-26
 
+_PLACES_AT_ONCE = 20_000
+
 
 def _unit_vectors(latitude: np.ndarray, longitude: np.ndarray) -> np.ndarray:
     north, east = np.radians(latitude), np.radians(longitude)
     return np.column_stack([np.cos(north) * np.cos(east), np.cos(north) * np.sin(east), np.sin(north)])
 
 
+def _tree_parents(points: np.ndarray) -> np.ndarray:
+    """Each point's parent in the spanning tree of its tile, by Prim's algorithm on a stack of equally full tiles."""
+    tiles = np.arange(len(points))
+    gaps, parents = np.full(points.shape[:2], np.inf), np.zeros(points.shape[:2], dtype=int)
+    outside, newest = points.copy(), np.zeros_like(tiles)
+    for _ in range(points.shape[1] - 1):
+        outside[tiles, newest] = gaps[tiles, newest] = np.inf
+        offered = np.square(outside - points[tiles, newest][:, None]).sum(axis=2)
+        np.copyto(parents, newest[:, None], where=offered < gaps)
+        newest = np.minimum(gaps, offered, out=gaps).argmin(axis=1)
+    return parents
+
+
+def _walk(parents: Sequence[int]) -> list[int]:
+    """The vertices of a tree with the root 0, in the order that `walk_order` gives them."""
+    children = [[] for _ in parents]
+    for vertex in range(1, len(parents)):
+        children[parents[vertex]].append(vertex)
+    order, waiting = [], [0]
+    while waiting:
+        order.append(vertex := waiting.pop())
+        if below := children[vertex]:
+            first = bisect(below, parents[vertex])
+            waiting += reversed(below[first:] + below[:first])
+    return order
+
+
+def _walk_tiles(latitudes: pa.Array, longitudes: pa.Array) -> pa.Array:
+    """For each list of places, their indices in the order of the walk around their spanning tree."""
+    points = _unit_vectors(latitudes.flatten().to_numpy(), longitudes.flatten().to_numpy())
+    sizes = latitudes.value_lengths().to_numpy()
+    starts, order = np.append(0, sizes.cumsum()), np.zeros(len(points), np.int32)
+    for size in np.unique(sizes[sizes > 0]):
+        alike = starts[:-1][sizes == size, None] + np.arange(size)
+        for tiles in np.array_split(alike, min(len(alike), -(-alike.size // _PLACES_AT_ONCE))):
+            order[tiles] = list(map(_walk, _tree_parents(points[tiles]).tolist()))
+    return pa.ListArray.from_arrays(starts.astype(np.int32), order)
+
+
 def _link_places(tile: pa.Table) -> pa.Table:
-    """Link each place to its parent in the tile's own spanning tree, by Prim's algorithm; the first to itself."""
+    """Link each place to its parent in the tile's own spanning tree; the first to itself."""
     tile = tile.sort_by("place_id")
     points = _unit_vectors(tile["latitude"].to_numpy(), tile["longitude"].to_numpy())
-    gaps, parents = np.full(len(points), np.inf), np.zeros(len(points), dtype=int)
-    outside, newest = points.copy(), 0
-    for _ in range(len(points) - 1):
-        outside[newest] = gaps[newest] = np.inf
-        offered = np.square(outside - points[newest]).sum(axis=1)
-        parents[offered < gaps] = newest
-        newest = np.minimum(gaps, offered, out=gaps).argmin()
+    (parents,) = _tree_parents(points[None])
     squared_chords = np.square(points - points[parents]).sum(axis=1)
     return pa.table({"src": tile["place_id"], "dst": tile["place_id"].take(parents), "weight": squared_chords})
 
@@ -114,6 +151,41 @@ def _in_order(places: DataFrame, keys: Sequence[str], tile_size: int) -> DataFra
     return running_sums(both, [*keys, "by_time"], ["step", "first_visit"], turn=F.lit(1))
 
 
+def _tours_across_tiles(places: DataFrame, keys: Sequence[str], tile_size: int) -> DataFrame:
+    """The stops' `ids` and the `tour_km` of groups of any size, around the tree and `by_time`."""
+    visits, tour = materialize(_in_order(places, keys, tile_size)), [*keys, "by_time"]
+    here, next_turn = F.struct("latitude", "longitude"), F.col("turn") % F.col("turn_overall") + 1
+    departures = visits.select(*tour, next_turn.alias("turn"), here.alias("before"))
+    return (
+        join_on(visits, departures, [*tour, "turn"])
+        .groupBy(*tour)
+        .agg(
+            F.flatten(F.sort_array(F.collect_list(F.struct("turn", "stop_ids")))["stop_ids"]).alias("ids"),
+            F.sum(great_circle_km(F.col("before"), here)).alias("tour_km"),
+        )
+    )
+
+
+def _tours_within_tiles(places: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The same two tours for groups that fit in one tile, and so in one row."""
+    place = F.struct("place_id", "latitude", "longitude", "first_visit", "stop_ids")
+    tiles = (
+        spread_by(places, keys, places.count())
+        .groupBy(*keys)
+        .agg(F.sort_array(F.collect_list(place)).alias("places"))
+        .where(F.size("places") > 0)
+        .withColumn("walk", F.arrow_udf(_walk_tiles, "array<int>")("places.latitude", "places.longitude"))
+    )
+    timed = F.sort_array(F.transform("places", lambda each, index: F.struct(each.first_visit, index.alias("index"))))
+    orders = F.create_map(F.lit(False), F.col("walk"), F.lit(True), timed["index"])
+    both = tiles.select(*keys, "places", F.explode(orders).alias("by_time", "order"))
+    before = F.concat(F.slice("visits", -1, 1), F.slice("visits", 1, F.size("visits") - 1))
+    length = F.aggregate(F.zip_with(before, "visits", great_circle_km), F.lit(0.0), lambda total, leg: total + leg)
+    return evaluate_once(both, visits=F.transform("order", lambda index: F.get("places", index))).select(
+        *keys, "by_time", F.flatten("visits.stop_ids").alias("ids"), length.alias("tour_km")
+    )
+
+
 def short_tours(stops: DataFrame, keys: Sequence[str], tile_size: int = 2000) -> DataFrame:
     """One row per group: its number of `stops`, their ids in order as `route`, and its `tour_km`.
 
@@ -127,17 +199,13 @@ def short_tours(stops: DataFrame, keys: Sequence[str], tile_size: int = 2000) ->
             F.sort_array(F.collect_list("stop_id")).alias("stop_ids"),
         )
     )
-    visits, tour = materialize(_in_order(places, keys, tile_size)), [*keys, "by_time"]
-    here, next_turn = F.struct("latitude", "longitude"), F.col("turn") % F.col("turn_overall") + 1
-    departures = visits.select(*tour, next_turn.alias("turn"), here.alias("before"))
-    tours = (
-        join_on(visits, departures, [*tour, "turn"])
-        .groupBy(*tour)
-        .agg(
-            F.flatten(F.sort_array(F.collect_list(F.struct("turn", "stop_ids")))["stop_ids"]).alias("ids"),
-            F.sum(great_circle_km(F.col("before"), here)).alias("tour_km"),
-        )
-    )
+    large = materialize(places.groupBy(*keys).count().where(F.col("count") > tile_size))
+    if large.isEmpty():
+        tours = _tours_within_tiles(places, keys)
+    else:
+        sized, is_small = measured_join(places, large, keys), F.col("count").isNull()
+        across = _tours_across_tiles(materialize(sized.where(~is_small).drop("count")), keys, tile_size)
+        tours = _tours_within_tiles(sized.where(is_small), keys).unionByName(across)
     start, size = F.array_position("ids", F.array_min("ids")), F.size("ids")
     route = F.concat(F.slice("ids", start, size), F.slice("ids", 1, start - 1))
     return first_per_key(tours, keys, ["tour_km", "by_time"]).select(

@@ -209,3 +209,12 @@ def test_tiling_a_large_group_does_not_change_its_tour(spark):
     draw = np.random.default_rng(3)
     stops = stops_of(spark, {"towns": draw.uniform(40, 60, (6, 2)).repeat(500, axis=0) + draw.normal(0, 1, (3000, 2))})
     assert_rows(short_tours(stops, ["name"], tile_size=400), rows_of(short_tours(stops, ["name"], tile_size=3000)))
+
+
+def test_small_groups_get_the_same_tours_without_iterated_joins(spark, monkeypatch):
+    draw = np.random.default_rng(4)
+    sizes = {"a": 12, "b": 12, "c": 25, None: 12}
+    stops = stops_of(spark, {name: draw.uniform(40, 41, (size, 2)) for name, size in sizes.items()})
+    by_joins = rows_of(short_tours(stops, ["name"], tile_size=11))
+    monkeypatch.delattr("millrace.graphs.routing.minimum_spanning_forest")
+    assert_rows(short_tours(stops, ["name"]), by_joins)
