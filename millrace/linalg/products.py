@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 from millrace.functions.numbers import is_finite
 from millrace.operators.blocks import matrix
 from millrace.operators.joins import hot_keys, salted_join
-from millrace.plans.shaping import spread_by
+from millrace.plans.shaping import shuffle_width, spread_by, width_for
+from millrace.settings import ROWS_PER_TASK
 
 
 def coordinate_entries(frame: DataFrame, row: str, column: str, value: str) -> DataFrame:
@@ -19,11 +20,16 @@ def coordinate_entries(frame: DataFrame, row: str, column: str, value: str) -> D
     return entries.where(F.col("i").isNotNull() & F.col("j").isNotNull() & is_finite(F.col("value")))
 
 
+def _possible_cells(left: DataFrame, right: DataFrame) -> int:
+    return left.agg(F.approx_count_distinct("i")).first()[0] * right.agg(F.approx_count_distinct("j")).first()[0]
+
+
 def sparse_product(left: DataFrame, right: DataFrame) -> DataFrame:
     """Multiply two matrices of entries `i`, `j`, `value`, in which repeated entries add up.
 
     An inner index costs the product of its entries on the two sides. Those that cost too much for one task
-    are split by left row, and partial sums are combined before the final shuffle.
+    are split by left row. The number of tasks grows with the total cost, so that their memory does not. If the result
+    can only have few cells, partial sums are combined before the final shuffle.
     """
     left, right = left.toDF("i", "k", "a"), right.toDF("k", "j", "b")
     costs = (
@@ -32,13 +38,19 @@ def sparse_product(left: DataFrame, right: DataFrame) -> DataFrame:
         .groupBy("k")
         .agg(((F.count_if("is_left") + 1.0) * (F.count_if(~F.col("is_left")) + 1.0)).alias("cost"))
     )
-    hot = hot_keys(costs, "cost")
-    if hot is None:
-        # One shuffle of each side then serves both the adding up and the join.
-        left, right = spread_by(left, ["k"]), spread_by(right, ["k"])
-    left, right = left.groupBy("i", "k").agg(F.sum("a").alias("a")), right.groupBy("k", "j").agg(F.sum("b").alias("b"))
-    terms = salted_join(left, right, ["k"], hot)
-    return terms.groupBy("i", "j").agg(F.sum(F.col("a") * F.col("b")).alias("value"))
+    summary = costs.agg(F.sum("cost"), F.max("cost"), F.count_if(F.col("k").isNull())).first()
+    total, highest, nulls = (figure or 0 for figure in summary)
+    cells = min(total, _possible_cells(left, right)) if width_for(left, total) > shuffle_width(left) else total
+    hot = hot_keys(costs, "cost") if highest > ROWS_PER_TASK.of(costs) else None
+    # With a plain join, one shuffle of each side serves the adding up too. One that matches nulls shuffles again.
+    is_plain = hot is None and not nulls
+    left = spread_by(left, ["k"] if is_plain else ["i", "k"], total).groupBy("i", "k").agg(F.sum("a").alias("a"))
+    right = spread_by(right, ["k"] if is_plain else ["k", "j"], total).groupBy("k", "j").agg(F.sum("b").alias("b"))
+    pairs = left.join(right.hint("merge"), "k") if is_plain else salted_join(left, right, ["k"], hot)
+    terms = pairs.select("i", "j", (F.col("a") * F.col("b")).alias("value"))
+    if width_for(terms, cells) > shuffle_width(terms):
+        terms = spread_by(terms, ["i", "j"], cells)
+    return terms.groupBy("i", "j").agg(F.sum("value").alias("value"))
 
 
 def gram_matrix(rows: DataFrame, vector: str, width: int) -> DataFrame:

@@ -5,6 +5,8 @@ from millrace.linalg import duckdb_sql as sql
 from millrace.linalg import queries
 from millrace.linalg.products import coordinate_entries, gram_matrix, sparse_product
 from millrace.linalg.vectors import reduce_vectors
+from millrace.session import temporary_settings
+from millrace.settings import GROUPED_ROWS
 from tests.support import assert_matches_sql, assert_rows, frame
 
 
@@ -45,3 +47,12 @@ def test_broken_vectors_reduce_to_null(spark):
     )
     expected = [(0, 6.0, 6.0, 3.0, 10.75, 3.0)] + [(i, None, None, None, None, 3.0) for i in range(1, 5)]
     assert_rows(reduce_vectors(vectors, "id", "v"), expected)
+
+
+@pytest.mark.parametrize("size", [60, 120])
+def test_a_larger_product_is_summed_by_more_tasks(spark, size):
+    diagonal = frame(spark, [(i, i, 3.0) for i in range(size)], "i int, j int, value double")
+    with temporary_settings(spark, {GROUPED_ROWS.name: "20"}):
+        squared = sparse_product(diagonal, diagonal)
+    assert squared.rdd.getNumPartitions() == size // 5
+    assert_rows(squared, [(i, i, 9.0) for i in range(size)])
