@@ -2,7 +2,7 @@
 
 Stop words, lemmas and word classes come from a lexicon table of `form`, `lemma` and `word_class`. Words are
 counted before they are looked up in it. A book is a single row, so books are partitioned by id once, and all
-counting and ranking within them needs no further shuffle.
+counting and ranking within them needs no further shuffle. The number of partitions grows with the text.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -13,7 +13,7 @@ from millrace.functions.strings import joined, sentences, words
 from millrace.operators.joins import lookup
 from millrace.operators.ordering import top_rows
 from millrace.plans.lineage import materialize
-from millrace.plans.shaping import evaluate_once, spread_by
+from millrace.plans.shaping import evaluate_once, spread_texts
 from millrace.sources.files import read_whole_texts
 from millrace.text.terms import best_first, tf_idf
 
@@ -36,7 +36,8 @@ def read_books(spark: SparkSession, path: str, heroes: DataFrame | None = None)
 def _stories(books: DataFrame, outline_length: int) -> DataFrame:
     """Each book's lower-cased hero, and its text after the table of contents."""
     story = F.substr("body", F.lit(outline_length + 1))
-    return spread_by(books, ["book_id"]).select("book_id", F.lower("hero").alias("hero"), story.alias("story"))
+    dealt = spread_texts(books, ["book_id"], "body")
+    return dealt.select("book_id", F.lower("hero").alias("hero"), story.alias("story"))
 
 
 def _with_lemmas(counts: DataFrame, lexicon: DataFrame, word_class: str) -> DataFrame:

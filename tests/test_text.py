@@ -4,6 +4,8 @@ from itertools import pairwise
 
 import pytest
 
+from millrace.session import temporary_settings
+from millrace.settings import GROUPED_ROWS
 from millrace.sources.files import read_dataset
 from millrace.text import duckdb_sql as sql
 from millrace.text import queries
@@ -118,3 +120,14 @@ def test_compressed_sizes_match_plain_coders(spark, data_root):
     assert_rows(
         queries.document_compression_ratios(spark, folder).select("doc_id", "huffman_bits", "lzw_codes"), expected
     )
+
+
+@pytest.mark.parametrize("count", [12, 24])
+def test_more_books_are_counted_by_more_tasks(spark, tmp_path, count):
+    body = "Chapter 1\nwhale whale ship".ljust(60)
+    books = frame(spark, [(i, None, body) for i in range(count)], "book_id bigint, hero string, body string")
+    lexicon = frame(spark, [("the", None, "stop")], LEXICON)
+    with temporary_settings(spark, {GROUPED_ROWS.name: "10"}):
+        keywords = chapter_keywords(books, lexicon, str(tmp_path / "report"), outline_length=0)
+    assert keywords.rdd.getNumPartitions() == count
+    assert_rows(keywords, [(i, 1, *entry) for i in range(count) for entry in [(1, "whale", 2), (2, "ship", 1)]])
