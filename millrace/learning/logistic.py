@@ -1,9 +1,9 @@
 """Logistic regression by several optimisers and learning rates, all trained in the same passes."""
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
 from functools import partial
-from itertools import product
+from itertools import batched, product
 from typing import NamedTuple
 
 import numpy as np
@@ -23,6 +23,8 @@ from millrace.sources.local import local_frame
 # The learning rates that comparisons try.
 LEARNING_RATES = ("0.01", "0.05", "0.1", "0.5", "1")
 
+_BLOCKS_STEPPED_AT_ONCE = 16
+
 
 class Run(NamedTuple):
     """One model to train. The optimiser is 'gd', 'adam' or 'sgd'; the rate is text, as it labels results."""
@@ -66,19 +68,26 @@ def _with_ones(features: pa.Array) -> np.ndarray:
     return np.column_stack([matrix(features), np.ones(len(features))])
 
 
-def _stochastic_shift(
-    inputs: np.ndarray,
-    labels: np.ndarray,
-    weights: np.ndarray,
-    rates: np.ndarray,
-    batch_size: int,
-    random: np.random.Generator,
+def _stochastic_shifts(
+    blocks: Sequence[tuple[np.ndarray, ...]], weights: np.ndarray, rates: np.ndarray, batch_size: int, *seeds: int
 ) -> np.ndarray:
-    """How far an epoch of mini-batches, drawn from one block with replacement, moves the weights."""
-    moved = weights.copy()
-    for batch in random.integers(len(inputs), size=(-(-len(inputs) // batch_size), batch_size)):
-        drawn = inputs[batch]
-        moved -= rates / batch_size * (drawn.T @ (sigmoid(drawn @ moved) - labels[batch]))
+    """For each block, how far an epoch of mini-batches drawn from it with replacement moves the weights.
+
+    One mini-batch is too little work for a numpy call, so all blocks step together. Those that are done stand still.
+    """
+    steps = [-(-len(inputs) // batch_size) for inputs, _ in blocks]
+    batches = np.zeros((max(steps), len(blocks), batch_size), dtype=int)
+    strides, first_row = np.zeros((max(steps), len(blocks), 1, len(rates))), 0
+    for block, ((inputs, _), count) in enumerate(zip(blocks, steps, strict=True)):
+        draws = block_random(inputs, *seeds).integers(len(inputs), size=(count, batch_size))
+        batches[:count, block], strides[:count, block] = first_row + draws, rates / batch_size
+        first_row += len(inputs)
+
+    inputs, labels = map(np.concatenate, zip(*blocks, strict=True))
+    moved = np.repeat(weights[None], len(blocks), axis=0)
+    for batch, wanted, stride in zip(batches, labels[batches].astype(float), strides, strict=True):
+        drawn = inputs.take(batch, axis=0)
+        moved -= stride * (drawn.mT @ (sigmoid(drawn @ moved) - wanted))
     return moved - weights
 
 
@@ -106,20 +115,23 @@ def train(
     def pack(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
         return _with_ones(batch["features"]), batch["label"].to_numpy()[:, None]
 
-    def measure(inputs: np.ndarray, labels: np.ndarray, weights: np.ndarray, epoch: int) -> Sums:
-        probabilities, shift = sigmoid(inputs @ weights), np.zeros_like(weights)
-        if is_stochastic.any():
-            random = block_random(inputs, seed, epoch)
-            shift[:, is_stochastic] = _stochastic_shift(
-                inputs, labels, weights[:, is_stochastic], rates[is_stochastic], batch_size, random
-            )
-        return log_losses(probabilities, labels).sum(axis=0), inputs.T @ (probabilities - labels), len(inputs) * shift
+    def measure(bundle: Iterable[tuple[np.ndarray, ...]], weights: np.ndarray, epoch: int) -> Iterator[Sums]:
+        for some in batched(bundle, _BLOCKS_STEPPED_AT_ONCE):
+            shifts = np.zeros((len(some), *weights.shape))
+            if is_stochastic.any():
+                shifts[:, :, is_stochastic] = _stochastic_shifts(
+                    some, weights[:, is_stochastic], rates[is_stochastic], batch_size, seed, epoch
+                )
+            for (inputs, labels), shift in zip(some, shifts, strict=True):
+                probabilities = sigmoid(inputs @ weights)
+                loss = log_losses(probabilities, labels).sum(axis=0)
+                yield loss, inputs.T @ (probabilities - labels), len(inputs) * shift
 
     adam, losses = Adam(), []
     packed = hashed_blocks(examples, "id", block_rows, pack) if is_stochastic.any() else cached_blocks(examples, pack)
     with packed as blocks:
         for epoch in range(epochs if blocks.rows else 0):
-            sums = blocks.sum(partial(measure, weights=weights, epoch=epoch))
+            sums = blocks.sum_bundles(partial(measure, weights=weights, epoch=epoch))
             loss, gradient, shift = (total / blocks.rows for total in sums)
             direction = np.where(optimizers == "adam", adam.direction(gradient), gradient)
             weights = weights + np.where(is_stochastic, shift, -rates * direction)

@@ -7,10 +7,11 @@ from pyspark.sql import functions as F
 
 from millrace.learning import duckdb_sql as sql
 from millrace.learning import queries
+from millrace.learning.descent import block_random, sigmoid
 from millrace.learning.estimators import fit, score
 from millrace.learning.evaluation import curves, metrics, score_steps
 from millrace.learning.examples import bounded_sample
-from millrace.learning.logistic import Run, train
+from millrace.learning.logistic import Run, _stochastic_shifts, train
 from millrace.learning.molecules import build_training_table, descriptor_headers, read_assay_files, usable_molecules
 from millrace.learning.trees import forest
 from millrace.session import temporary_settings
@@ -193,3 +194,14 @@ def test_shallow_surfaces_are_simpler_than_deep_ones(spark, data_dir):
     }
     assert len(surfaces) == 4 and not any(surface.isna().any(axis=None) for surface in surfaces.values())
     assert len(surfaces["depth_2"].drop_duplicates()) <= 3 < len(surfaces["deep"].drop_duplicates())
+
+
+def test_blocks_that_step_together_move_as_each_would_alone():
+    draw, rates = np.random.default_rng(2), np.array([0.1, 1.0])
+    blocks = [(draw.random((rows, 3)), draw.integers(0, 2, (rows, 1))) for rows in (9, 1, 30, 16)]
+    weights = draw.standard_normal((3, 2))
+    for (inputs, labels), shift in zip(blocks, _stochastic_shifts(blocks, weights, rates, 4, 42, 7), strict=True):
+        moved = weights.copy()
+        for batch in block_random(inputs, 42, 7).integers(len(inputs), size=(math.ceil(len(inputs) / 4), 4)):
+            moved -= rates / 4 * (inputs[batch].T @ (sigmoid(inputs[batch] @ moved) - labels[batch]))
+        assert shift == pytest.approx(moved - weights, abs=1e-13)
