@@ -1,8 +1,8 @@
 """Asking an external model every question in several ways, with validation and retries."""
 
 import logging
+import math
 from collections.abc import Callable, Iterator, Sequence
-from itertools import batched
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -16,6 +16,7 @@ from millrace.plans.lineage import Gathered, materialize
 from millrace.plans.shaping import evaluate_once
 from millrace.questions.items import VALIDATION
 from millrace.questions.prompts import few_shot_prompt, plain_prompt
+from millrace.session import temporary_settings
 
 # A scorer gets a batch of requests and returns one raw reply, or None, for each. A request holds the item's
 # columns other than its answer, and its `technique`, `prompt` and `attempt` number.
@@ -29,6 +30,9 @@ INSTRUCTIONS = {
     "role": 'You check facts for a living. Reply with a JSON object holding the "evidence" and a boolean "answer".',
 }
 
+# Requests carry whole passages and prompts, so Python gets far fewer at once than Spark would send.
+_REQUESTS_AT_ONCE = 256
+
 
 def recorded_replies(requests: Sequence[dict]) -> list[str | None]:
     """A scorer that plays back the `replies` stored with each item, to evaluate a run without the model."""
@@ -69,17 +73,20 @@ def _by_technique(items: DataFrame) -> DataFrame:
 
 
 def _try_once(requests: DataFrame, scorer: Scorer, batch_size: int) -> DataFrame:
-    """Get a reply to each request, and add its `reading`."""
+    """Get a reply to each request, and store the requests with their `reading`."""
 
     def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            visible = batch.drop_columns("answer").to_pylist()
-            replies = [reply for some in batched(visible, batch_size) for reply in _ask(scorer, some)]
+            visible, replies = batch.drop_columns("answer"), []
+            for start in range(0, len(visible), batch_size):
+                replies += _ask(scorer, visible.slice(start, batch_size).to_pylist())
             yield batch.append_column("reply", pa.array(replies, pa.string()))
 
     replied = requests.mapInArrow(ask, requests.withColumn("reply", F.lit(None).cast("string")).schema)
     parsed = evaluate_once(replied, reply=json.parse_embedded(F.col("reply")))
-    return parsed.withColumn("reading", _reading(F.col("reply"))).drop("reply")
+    at_once = batch_size * math.ceil(_REQUESTS_AT_ONCE / batch_size)
+    with temporary_settings(requests.sparkSession, {"spark.sql.execution.arrow.maxRecordsPerBatch": str(at_once)}):
+        return materialize(parsed.withColumn("reading", _reading(F.col("reply"))).drop("reply"))
 
 
 def score_questions(
@@ -92,12 +99,14 @@ def score_questions(
     """
     if max_tries < 1:
         raise ValueError("A question needs at least one try.")
+    if batch_size < 1:
+        raise ValueError("A batch needs at least one request.")
     technique, is_valid = F.col("technique"), F.col("reading").isNotNull()
     question = F.when(technique == "few_shot", few_shot_prompt(items)).otherwise(plain_prompt())
     requests = _by_technique(items).withColumn("prompt", joined(recode(technique, INSTRUCTIONS), "\n\n", question))
     settled, pending = Gathered(), requests
     for attempt in range(1, max_tries + 1):
-        tried = materialize(_try_once(pending.withColumn("attempt", F.lit(attempt)), scorer, batch_size))
+        tried = _try_once(pending.withColumn("attempt", F.lit(attempt)), scorer, batch_size)
         settled.add(tried.where(is_valid) if attempt < max_tries else tried)
         pending = tried.where(~is_valid).select(*requests.columns)
     return settled.rows().select(

@@ -1,4 +1,7 @@
+import sys
+
 import pytest
+from pyspark.sql import functions as F
 
 from millrace.questions import duckdb_sql as sql
 from millrace.questions import queries
@@ -73,3 +76,17 @@ def test_techniques_are_compared_without_python_or_a_checkpoint(spark, data_dir,
     queries.qa_technique_comparison(spark, data_dir).explain()
     plan = capsys.readouterr().out
     assert "FileScan" in plan and not any(node in plan for node in ("Python", "InArrow", "ExistingRDD"))
+
+
+def test_the_scorer_runs_beside_no_more_objects_when_there_are_more_items(spark):
+    def scorer(requests):
+        # The replies are made up for the test, and report how many objects their Python process holds.
+        return [f'{{"answer": true, "evidence": "{sys.getallocatedblocks()}"}}'] * len(requests)
+
+    def most_objects(count):
+        items = frame(spark, [(i, "validation", "q", "p", None) for i in range(count)], ITEMS).coalesce(1)
+        scored = score_questions(items.withColumn("notes", F.array_repeat(F.lit("note"), 500)), scorer, max_tries=1)
+        assert scored.count() == 4 * count
+        return scored.agg(F.max(F.col("explanation").cast("bigint"))).first()[0]
+
+    assert most_objects(1000) < most_objects(1) + 1_000_000
